@@ -1,0 +1,279 @@
+"""A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) over a table of chains.
+
+A labelling's score is the sum of a `bias` weight per token, an `emit` weight per token feature and a
+`trans` weight per adjacent pair of labels. Models are exchanged as rows (factor, feature, label, weight).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists
+from litlode.functions.lattice import best_path, posterior
+from litlode.models.chain_blocks import (
+    Block,
+    Template,
+    map_blocks,
+    map_weighted_blocks,
+    pack_blocks,
+    shared_parameters,
+    store_blocks,
+)
+from litlode.operators.joins import fits_broadcast
+from litlode.storage.scratch import checkpoint
+
+_PARAMETER_PARTS = (
+    "substring_index(parameter, ':', 1) AS factor",
+    "substring(parameter, instr(parameter, ':') + 1) AS feature",
+)
+_COUNTS_SCHEMA = "parameter string, observed array<double>, expected array<double>"
+_TOTALS = "loglik:"
+
+
+@dataclass(frozen=True)
+class ChainSpec:
+    """The columns that identify a chain, the labels in order of preference, and the features of a token."""
+
+    keys: tuple[str, ...]
+    labels: tuple[str, ...] = ("A", "B")
+    templates: tuple[Template, ...] = (Template("word_feature"), Template("case_feature"))
+
+
+@dataclass(frozen=True)
+class AdaGrad:
+    """Each step adds `rate * g / (delta + sqrt(sum of g squared so far))` (Duchi, Hazan and Singer, 2011)."""
+
+    steps: int = 10
+    rate: float = 1.0
+    delta: float = 0.1
+
+    def move(self, observed: Column, expected: Column, squares: Column) -> Column:
+        return self.rate * (observed - expected) / (self.delta + F.sqrt(squares))
+
+
+@dataclass(frozen=True)
+class IterativeScaling:
+    """Each step adds `rate * log(observed / expected)`, smoothed (after Darroch and Ratcliff, 1972).
+
+    Rare and frequent features settle equally fast, so a few passes give a good tagger.
+    """
+
+    steps: int = 4
+    rate: float = 0.2
+    smoothing: float = 0.1
+
+    def move(self, observed: Column, expected: Column, squares: Column) -> Column:
+        return self.rate * F.log((observed + self.smoothing) / (expected + self.smoothing))
+
+
+def _lattice(block: Block, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n_labels = weights.shape[1]
+    scores = sum(weights.T.take(slots, axis=1) for slots in block.slots) + weights[0][:, None]
+    trans = np.broadcast_to(weights[1 : 1 + n_labels, :, None], (n_labels, n_labels, len(block.lengths)))
+    return scores, trans, block.lengths
+
+
+def _emission_counts(slots: np.ndarray, probs: np.ndarray, n_parameters: int) -> np.ndarray:
+    """counts[label, parameter], given each token's label probabilities."""
+    return np.stack([sum(np.bincount(own, row, n_parameters) for own in slots) for row in probs])
+
+
+def _given_labelling(block: Block, n_labels: int) -> tuple[np.ndarray, np.ndarray]:
+    """The given labels in the form of `Posterior.probs` and `Posterior.pairs`."""
+    later = np.flatnonzero(positions_in(block.lengths))
+    pairs = np.zeros((n_labels, n_labels, len(block.lengths)))
+    np.add.at(pairs, (block.given[later - 1], block.given[later], owners_of(block.lengths)[later]), 1)
+    return (block.given == np.arange(n_labels)[:, None]).astype(float), pairs
+
+
+def _parameter_counts(block: Block, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Observed and expected counts[parameter, label], and the block's total log partition sum."""
+
+    def counts(probs: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        table = _emission_counts(block.slots, probs, len(weights)).T
+        table[0], table[1 : 1 + len(probs)] = probs.sum(axis=1), pairs.sum(axis=2)
+        return table
+
+    model = posterior(*_lattice(block, weights), pairs=True)
+    return counts(*_given_labelling(block, weights.shape[1])), counts(model.probs, model.pairs), model.log_z.sum()
+
+
+def _rows(keys: pa.StructArray, **columns) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(keys.type.names, keys.flatten())) | columns)
+
+
+def _key_schema(chains: DataFrame, spec: ChainSpec) -> str:
+    return ", ".join(f"{key} {chains.schema[key].dataType.simpleString()}" for key in spec.keys)
+
+
+def _count_rows(parameters: pa.Array, observed: np.ndarray, expected: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"parameter": parameters, "observed": to_lists(observed), "expected": to_lists(expected)})
+
+
+def _sum_by_parameter(rows: DataFrame, spec: ChainSpec) -> DataFrame:
+    """Add up every list column label by label; a missing list counts as zeros."""
+
+    def total(column: str) -> Column:
+        sums = ", ".join(f"coalesce(sum({column}[{at}]), 0D)" for at in range(len(spec.labels)))
+        return F.expr(f"array({sums}) AS {column}")
+
+    return rows.groupBy("parameter").agg(*[total(column) for column in rows.columns if column != "parameter"])
+
+
+def _by_label(parameters: DataFrame, spec: ChainSpec, *values: str) -> DataFrame:
+    """From one row per parameter to one per factor, feature and label."""
+    labelled = parameters.withColumn("label", F.lit(list(spec.labels)).cast("array<string>"))
+    return labelled.selectExpr(*_PARAMETER_PARTS, f"inline(arrays_zip(label, {', '.join(values)}))")
+
+
+def _apply(chains: DataFrame, weights: DataFrame, spec: ChainSpec, work, schema: str, labelled: bool = False) -> DataFrame:
+    per_label = [F.coalesce(F.max(F.when(F.col("label") == label, F.col("weight"))), F.lit(0.0)) for label in spec.labels]
+    parameter = F.concat_ws(":", "factor", "feature").alias("parameter")
+    model = checkpoint(weights.groupBy(parameter).agg(F.array(*per_label).alias("weight")))
+    blocks = pack_blocks(chains, spec.keys, spec.labels, spec.templates, labelled)
+    return map_weighted_blocks(blocks, model, fits_broadcast(model), len(spec.labels), work, schema)
+
+
+def chain_marginals(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
+    """One row per token: its `pos`, its exact label `probs` in the order of the labels, and its chain's `log_z`."""
+
+    def infer(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
+        model, chain = posterior(*_lattice(block, matrix)), owners_of(block.lengths)
+        pos = positions_in(block.lengths).astype(np.int32)
+        return _rows(block.keys.take(chain), pos=pos, probs=to_lists(model.probs.T), log_z=model.log_z[chain])
+
+    return _apply(chains, weights, spec, infer, f"{_key_schema(chains, spec)}, pos int, probs array<double>, log_z double")
+
+
+def chain_summaries(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
+    """One row per chain: `n_tokens`, `log_z`, its first token's `first_probs` and each label's `expected` count."""
+
+    def infer(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
+        model, starts = posterior(*_lattice(block, matrix)), starts_of(block.lengths)
+        return _rows(
+            block.keys,
+            n_tokens=block.lengths.astype(np.int32),
+            log_z=model.log_z,
+            first_probs=to_lists(model.probs[:, starts].T),
+            expected=to_lists(np.add.reduceat(model.probs, starts, axis=1).T),
+        )
+
+    figures = "n_tokens int, log_z double, first_probs array<double>, expected array<double>"
+    return _apply(chains, weights, spec, infer, f"{_key_schema(chains, spec)}, {figures}")
+
+
+def chain_best_labels(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
+    """One row per chain: the `best_label` list of its most probable whole labelling, and its `best_score`."""
+
+    def decode(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
+        path, scores = best_path(*_lattice(block, matrix))
+        offsets = np.append(0, np.cumsum(block.lengths))
+        return _rows(block.keys, best_label=pa.ListArray.from_arrays(offsets, pa.array(spec.labels).take(path)), best_score=scores)
+
+    return _apply(chains, weights, spec, decode, f"{_key_schema(chains, spec)}, best_label array<string>, best_score double")
+
+
+def chain_likelihood(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
+    """Each weight's `observed` count in the given labellings and its `expected` count under the model.
+
+    Their difference is the gradient of the log-likelihood. A further row, of factor 'loglik', has the
+    given labellings' total score and the total log partition sum, whose difference is the log-likelihood.
+    """
+
+    def count(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
+        observed, expected, log_z = _parameter_counts(block, matrix)
+        totals = np.zeros((2, len(spec.labels)))
+        totals[:, 0] = (observed * matrix).sum(), log_z
+        parameters = pa.concat_arrays([block.parameters, pa.array([_TOTALS], block.parameters.type)])
+        return _count_rows(parameters, np.vstack([observed, totals[0]]), np.vstack([expected, totals[1]]))
+
+    partial = _apply(chains, weights, spec, count, _COUNTS_SCHEMA, labelled=True)
+    even_if_unused = chains.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([*shared_parameters(spec.labels), _TOTALS])).alias("parameter")
+    )
+    totals = _sum_by_parameter(partial.unionByName(even_if_unused, allowMissingColumns=True), spec)
+    is_weight = F.col("factor") != "loglik"
+    rows = _by_label(totals, spec, "observed", "expected").where(is_weight | (F.col("label") == spec.labels[0]))
+    return rows.withColumn("label", F.when(is_weight, F.col("label")).otherwise(""))
+
+
+def occurring_labels(chains: DataFrame, most: int = 1000) -> tuple[str, ...]:
+    """The sorted labels of the chains. Inference is quadratic in them, so more than `most` is taken for a mistake."""
+    labels = [row.label for row in chains.select(F.explode("label").alias("label")).distinct().take(most + 1)]
+    if len(labels) > most:
+        raise ValueError(f"The chains have more than {most} different labels")
+    return tuple(sorted(labels))
+
+
+def fit_chain_model(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad | IterativeScaling = AdaGrad()) -> DataFrame:
+    """Train one model on all chains by full-batch steps from zero, with a weight per occurring feature and label.
+
+    Each step is one pass over the stored blocks and one shuffle, which sums their counts by parameter and
+    meets the optimizer's state there. The state is a table, so the model may outgrow any one machine.
+    """
+
+    def count(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
+        observed, expected, _ = _parameter_counts(block, matrix)
+        return _count_rows(block.parameters, observed, expected)
+
+    squares = F.transform(
+        F.arrays_zip("observed", "expected", "squares"),
+        lambda one: one.squares + (one.observed - one.expected) * (one.observed - one.expected),
+    )
+    weight = F.transform(
+        F.arrays_zip("observed", "expected", "squares", "weight"),
+        lambda one: one.weight + optimizer.move(one.observed, one.expected, one.squares),
+    )
+    blocks = store_blocks(pack_blocks(chains, spec.keys, spec.labels, spec.templates, labelled=True))
+    state = chains.sparkSession.sql("SELECT '' AS parameter, array(0D) AS weight, array(0D) AS squares LIMIT 0")
+    is_small = True
+    for step in range(optimizer.steps if spec.labels else 0):
+        partial = map_weighted_blocks(blocks, state, is_small, len(spec.labels), count, _COUNTS_SCHEMA)
+        totals = _sum_by_parameter(partial.unionByName(state, allowMissingColumns=True), spec)
+        state = checkpoint(totals.withColumn("squares", squares).select("parameter", weight.alias("weight"), "squares"))
+        if step == 0:
+            is_small = fits_broadcast(state.drop("squares"))
+    return _by_label(state, spec, "weight")
+
+
+def fit_each_chain(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad = AdaGrad()) -> DataFrame:
+    """Train a model of its own on each chain; one row per chain with `n_features`, `log_z` and `first_probs`.
+
+    The models are independent, so all those of a block take their steps together and nothing is shuffled.
+    """
+
+    def fit(block: Block) -> pa.RecordBatch:
+        n_labels, n_parameters = len(spec.labels), len(block.parameters)
+        # Every chain gets its own copy of the parameters it uses; slot 0 is the bias.
+        with_bias = np.vstack([np.zeros_like(block.given), block.slots])
+        copies, slots = np.unique(with_bias + owners_of(block.lengths) * n_parameters, return_inverse=True)
+        slots = slots.reshape(with_bias.shape)
+        given_probs, given_pairs = _given_labelling(block, n_labels)
+        emit, trans = np.zeros((n_labels, len(copies))), np.zeros_like(given_pairs)
+        squares = np.zeros_like(emit), np.zeros_like(trans)
+
+        def infer():
+            return posterior(sum(emit.take(own, axis=1) for own in slots), trans, block.lengths, pairs=True)
+
+        for _ in range(optimizer.steps):
+            model = infer()
+            gradients = _emission_counts(slots, given_probs - model.probs, len(copies)), given_pairs - model.pairs
+            for weights, so_far, gradient in zip((emit, trans), squares, gradients):
+                so_far += gradient**2
+                weights += optimizer.rate * gradient / (optimizer.delta + np.sqrt(so_far))
+        model = infer()
+        return _rows(
+            block.keys,
+            n_features=(np.bincount(copies // n_parameters) - 1).astype(np.int32),
+            log_z=model.log_z,
+            first_probs=to_lists(model.probs[:, starts_of(block.lengths)].T),
+        )
+
+    blocks = pack_blocks(chains, spec.keys, spec.labels, spec.templates, labelled=True)
+    return map_blocks(blocks, fit, f"{_key_schema(chains, spec)}, n_features int, log_z double, first_probs array<double>")

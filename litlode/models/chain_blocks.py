@@ -1,0 +1,147 @@
+"""Packing chains into blocks, and bringing each block the weights that it uses.
+
+A block is one row with many whole chains, their features encoded against the block's own list of
+parameters. Training then reads integers, and a frequent word sends one gradient row per block and
+not one per token.
+
+A parameter is named `<factor>:<feature>` and has one weight per label. A block lists the bias first,
+then the transitions out of each label, then its emission features.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from litlode.functions.arrays import positions_in, starts_of
+from litlode.storage.scratch import checkpoint
+
+_BLOCK_TOKENS = 200_000
+
+
+class Template(NamedTuple):
+    """Gives each token the element of the list `column` that lies `offset` tokens away."""
+
+    column: str
+    offset: int = 0
+
+    @property
+    def prefix(self) -> str:
+        """How this template's parameters start. On its own, it is the parameter for 'beyond the chain'."""
+        return f"emit:{self.offset:+d}:" if self.offset else "emit:"
+
+
+class Block(NamedTuple):
+    """`slots[template, token]` indexes `parameters`, `given[token]` the labels, and `keys` names the chains."""
+
+    keys: pa.StructArray
+    lengths: np.ndarray
+    parameters: pa.Array
+    slots: np.ndarray
+    given: np.ndarray
+
+
+def shared_parameters(labels: Sequence[str]) -> list[str]:
+    """The parameters that every block starts with."""
+    return ["bias:", *(f"trans:{label}" for label in labels)]
+
+
+def _pack(chains: pa.RecordBatch, labels: Sequence[str], templates: Sequence[Template]) -> pa.RecordBatch:
+    lengths = pc.list_value_length(chains[templates[0].column])
+    position, length = positions_in(lengths.to_numpy()), np.repeat(lengths.to_numpy(), lengths.to_numpy())
+    encoded = {column: chains[column].flatten().dictionary_encode() for column in {t.column for t in templates}}
+    names, slots = [pa.array(shared_parameters(labels))], []
+    for template in templates:
+        values, codes = encoded[template.column].dictionary, encoded[template.column].indices.to_numpy()
+        if template.offset:
+            inside = (position + template.offset >= 0) & (position + template.offset < length)
+            codes = np.where(inside, np.roll(codes, -template.offset), len(values))
+            values = pa.concat_arrays([values, pa.array([""], values.type)])
+        slots.append(codes + sum(map(len, names)))
+        names.append(pc.binary_join_element_wise(template.prefix, values.cast(pa.string()), ""))
+    given = pc.index_in(chains["label"].flatten(), pa.array(labels)).to_numpy()
+    lists = {"keys": chains["key"], "lengths": lengths, "parameters": pa.concat_arrays(names)}
+    numbers = {"slots": np.concatenate(slots), "given": given}
+    return pa.record_batch(
+        {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        | {name: [values.astype("<i4").tobytes()] for name, values in numbers.items()}
+    )
+
+
+def _unpack(row: pa.RecordBatch) -> Block:
+    lengths = row["lengths"].flatten().to_numpy().astype(np.intp)
+    slots, given = (np.frombuffer(row[name][0].as_buffer(), "<i4").astype(np.intp) for name in ("slots", "given"))
+    return Block(row["keys"].flatten(), lengths, row["parameters"].flatten(), slots.reshape(-1, lengths.sum()), given)
+
+
+def pack_blocks(
+    chains: DataFrame, keys: Sequence[str], labels: Sequence[str], templates: Sequence[Template], labelled: bool
+) -> DataFrame:
+    """Pack non-empty chains where they are, without a shuffle. Their `label` lists are read only if `labelled`."""
+    features = sorted({template.column for template in templates})
+    given = F.col("label") if labelled else F.array().cast("array<string>")
+    rows = chains.select(F.struct(*keys).alias("key"), given.alias("label"), *features)
+
+    def pack(batches):
+        for batch in batches:
+            numbers = starts_of(pc.list_value_length(batch[features[0]]).to_numpy()) // _BLOCK_TOKENS
+            for _, first, count in zip(*np.unique(numbers, return_index=True, return_counts=True)):
+                yield _pack(batch.slice(first, count), labels, templates)
+
+    key_type = rows.schema["key"].dataType.simpleString()
+    schema = f"keys array<{key_type}>, lengths array<int>, parameters array<string>, slots binary, given binary"
+    return rows.mapInArrow(pack, schema)
+
+
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Number and store blocks that will be read more than once."""
+    return blocks if "block_id" in blocks.columns else checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
+
+
+def map_blocks(blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+    """Call `work(block)` on every block."""
+    return blocks.mapInArrow(lambda batches: (work(_unpack(row)) for row in _rows(batches)), schema)
+
+
+def _rows(batches):
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
+def map_weighted_blocks(
+    blocks: DataFrame,
+    weights: DataFrame,
+    broadcast: bool,
+    n_labels: int,
+    work: Callable[[Block, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Call `work(block, weights[parameter, label])` on every block. Weights that the model lacks are 0.
+
+    A model that was measured and found small is `broadcast`. Any other stays a table, and is joined
+    so that each block receives only its own parameters.
+    """
+    weights, shared = weights.select("parameter", "weight"), None
+    if broadcast:
+        shared = blocks.sparkSession.sparkContext.broadcast(weights.toArrow().combine_chunks())
+    else:
+        blocks = store_blocks(blocks)
+        used = blocks.select("block_id", F.explode("parameters").alias("parameter")).join(weights.hint("merge"), "parameter")
+        own = used.groupBy("block_id").agg(F.collect_list(F.struct("parameter", "weight")).alias("weights"))
+        blocks = blocks.join(own.hint("merge"), "block_id", "left")
+
+    def run(batches):
+        for row in _rows(batches):
+            block = _unpack(row)
+            table = shared.value if shared else pa.RecordBatch.from_struct_array(row["weights"].flatten())
+            slots = np.asarray(pc.index_in(table["parameter"], block.parameters).fill_null(-1))
+            matrix = np.zeros((len(block.parameters), n_labels))
+            matrix[slots[slots >= 0]] = np.asarray(pc.list_flatten(table["weight"])).reshape(-1, n_labels)[slots >= 0]
+            yield work(block, matrix)
+
+    return blocks.mapInArrow(run, schema)
