@@ -12,8 +12,8 @@ WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]"
 
 # A run of letters and numbers with single hyphens inside, or any other visible character on its own.
-# The quantifiers are possessive so that a very long hyphenated run cannot overflow the matcher's stack.
-TOKEN = r"[\p{L}\p{N}]++(?:-[\p{L}\p{N}]++)*+|[^ \t\r\n]"
+# The group is possessive so that a very long hyphenated run cannot overflow the matcher's stack.
+TOKEN = r"[\p{L}\p{N}]+(?:-[\p{L}\p{N}]+)*+|[^ \t\r\n]"
 NUMERIC_CHAR_REF = r"&#(?:[0-9]+|[xX][0-9A-Fa-f]+);"
 
 # Maps each byte to one character and back, which lets a pattern work on bytes of any encoding.
@@ -22,7 +22,8 @@ _BYTE_CHARSET = "ISO-8859-1"
 
 def ascii_only(text: Column | str) -> Column:
     """The text without its characters above U+007F."""
-    return F.regexp_replace(text, r"[^\x00-\x7F]+", "")
+    has_others = F.octet_length(text) > F.length(text)
+    return F.coalesce(F.when(has_others, F.regexp_replace(text, r"\P{ASCII}", "")), text)
 
 
 def without_char_refs(content: Column | str) -> Column:
@@ -50,6 +51,11 @@ def tokens_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
+def evaluated_once(value: Column) -> Column:
+    """The same value, selected so that Spark cannot copy its costly expression into a later filter."""
+    return F.explode(F.array(value))
+
+
 def is_lower_case_word(word: Column | str) -> Column:
     """Whether a word is made of lower-case letters and nothing else."""
     return F.regexp_like(word, F.lit(r"\A\p{Ll}+\z"))

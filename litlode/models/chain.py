@@ -6,7 +6,6 @@ A labelling's score is the sum of a `bias` weight per token, an `emit` weight pe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +15,7 @@ from pyspark.sql import functions as F
 
 from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists
 from litlode.functions.lattice import best_path, posterior
-from litlode.models.chain_blocks import (
-    Block,
-    Template,
-    map_blocks,
-    map_weighted_blocks,
-    pack_blocks,
-    shared_parameters,
-    store_blocks,
-)
+from litlode.models.chain_blocks import Block, Blocks, ChainSpec
 from litlode.operators.joins import fits_broadcast
 from litlode.storage.scratch import checkpoint
 
@@ -36,15 +27,6 @@ _COUNTS_SCHEMA = "parameter string, observed array<double>, expected array<doubl
 _TOTALS = "loglik:"
 
 
-@dataclass(frozen=True)
-class ChainSpec:
-    """The columns that identify a chain, the labels in order of preference, and the features of a token."""
-
-    keys: tuple[str, ...]
-    labels: tuple[str, ...] = ("A", "B")
-    templates: tuple[Template, ...] = (Template("word_feature"), Template("case_feature"))
-
-
 @dataclass(frozen=True)
 class AdaGrad:
     """Each step adds `rate * g / (delta + sqrt(sum of g squared so far))` (Duchi, Hazan and Singer, 2011)."""
@@ -53,8 +35,8 @@ class AdaGrad:
     rate: float = 1.0
     delta: float = 0.1
 
-    def move(self, observed: Column, expected: Column, squares: Column) -> Column:
-        return self.rate * (observed - expected) / (self.delta + F.sqrt(squares))
+    def move(self, observed: str, expected: str, squares: str) -> str:
+        return f"{self.rate}D * ({observed} - {expected}) / ({self.delta}D + sqrt({squares}))"
 
 
 @dataclass(frozen=True)
@@ -68,8 +50,8 @@ class IterativeScaling:
     rate: float = 0.2
     smoothing: float = 0.1
 
-    def move(self, observed: Column, expected: Column, squares: Column) -> Column:
-        return self.rate * F.log((observed + self.smoothing) / (expected + self.smoothing))
+    def move(self, observed: str, expected: str, squares: str) -> str:
+        return f"{self.rate}D * ln(({observed} + {self.smoothing}D) / ({expected} + {self.smoothing}D))"
 
 
 def _lattice(block: Block, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,14 +98,14 @@ def _count_rows(parameters: pa.Array, observed: np.ndarray, expected: np.ndarray
     return pa.record_batch({"parameter": parameters, "observed": to_lists(observed), "expected": to_lists(expected)})
 
 
-def _sum_by_parameter(rows: DataFrame, spec: ChainSpec) -> DataFrame:
-    """Add up every list column label by label; a missing list counts as zeros."""
+def _total(column: str) -> str:
+    """SQL for a group's sum of one label's element in a list column, for use in `_per_label`."""
+    return f"coalesce(sum({column}[{{label}}]), 0D)"
 
-    def total(column: str) -> Column:
-        sums = ", ".join(f"coalesce(sum({column}[{at}]), 0D)" for at in range(len(spec.labels)))
-        return F.expr(f"array({sums}) AS {column}")
 
-    return rows.groupBy("parameter").agg(*[total(column) for column in rows.columns if column != "parameter"])
+def _per_label(sql: str, spec: ChainSpec) -> Column:
+    """The list of an expression's values, with each label's index in place of `{label}`."""
+    return F.expr(f"array({', '.join(sql.format(label=at) for at in range(len(spec.labels)))})")
 
 
 def _by_label(parameters: DataFrame, spec: ChainSpec, *values: str) -> DataFrame:
@@ -132,12 +114,15 @@ def _by_label(parameters: DataFrame, spec: ChainSpec, *values: str) -> DataFrame
     return labelled.selectExpr(*_PARAMETER_PARTS, f"inline(arrays_zip(label, {', '.join(values)}))")
 
 
-def _apply(chains: DataFrame, weights: DataFrame, spec: ChainSpec, work, schema: str, labelled: bool = False) -> DataFrame:
-    per_label = [F.coalesce(F.max(F.when(F.col("label") == label, F.col("weight"))), F.lit(0.0)) for label in spec.labels]
+def _apply(
+    chains: DataFrame, weights: DataFrame, spec: ChainSpec, work, schema: str, labelled: bool = False
+) -> DataFrame:
+    per_label = [
+        F.coalesce(F.max(F.when(F.col("label") == label, F.col("weight"))), F.lit(0.0)) for label in spec.labels
+    ]
     parameter = F.concat_ws(":", "factor", "feature").alias("parameter")
     model = checkpoint(weights.groupBy(parameter).agg(F.array(*per_label).alias("weight")))
-    blocks = pack_blocks(chains, spec.keys, spec.labels, spec.templates, labelled)
-    return map_weighted_blocks(blocks, model, fits_broadcast(model), len(spec.labels), work, schema)
+    return Blocks.of(chains, spec, labelled).map_with_weights(work, schema, model, fits_broadcast(model))
 
 
 def chain_marginals(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
@@ -148,7 +133,9 @@ def chain_marginals(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> D
         pos = positions_in(block.lengths).astype(np.int32)
         return _rows(block.keys.take(chain), pos=pos, probs=to_lists(model.probs.T), log_z=model.log_z[chain])
 
-    return _apply(chains, weights, spec, infer, f"{_key_schema(chains, spec)}, pos int, probs array<double>, log_z double")
+    return _apply(
+        chains, weights, spec, infer, f"{_key_schema(chains, spec)}, pos int, probs array<double>, log_z double"
+    )
 
 
 def chain_summaries(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
@@ -174,9 +161,15 @@ def chain_best_labels(chains: DataFrame, weights: DataFrame, spec: ChainSpec) ->
     def decode(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
         path, scores = best_path(*_lattice(block, matrix))
         offsets = np.append(0, np.cumsum(block.lengths))
-        return _rows(block.keys, best_label=pa.ListArray.from_arrays(offsets, pa.array(spec.labels).take(path)), best_score=scores)
+        return _rows(
+            block.keys,
+            best_label=pa.ListArray.from_arrays(offsets, pa.array(spec.labels).take(path)),
+            best_score=scores,
+        )
 
-    return _apply(chains, weights, spec, decode, f"{_key_schema(chains, spec)}, best_label array<string>, best_score double")
+    return _apply(
+        chains, weights, spec, decode, f"{_key_schema(chains, spec)}, best_label array<string>, best_score double"
+    )
 
 
 def chain_likelihood(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
@@ -195,15 +188,16 @@ def chain_likelihood(chains: DataFrame, weights: DataFrame, spec: ChainSpec) ->
 
     partial = _apply(chains, weights, spec, count, _COUNTS_SCHEMA, labelled=True)
     even_if_unused = chains.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([*shared_parameters(spec.labels), _TOTALS])).alias("parameter")
+        F.explode(F.lit([*spec.shared_parameters, _TOTALS])).alias("parameter")
     )
-    totals = _sum_by_parameter(partial.unionByName(even_if_unused, allowMissingColumns=True), spec)
+    sums = [_per_label(_total(name), spec).alias(name) for name in ("observed", "expected")]
+    totals = partial.unionByName(even_if_unused, allowMissingColumns=True).groupBy("parameter").agg(*sums)
     is_weight = F.col("factor") != "loglik"
     rows = _by_label(totals, spec, "observed", "expected").where(is_weight | (F.col("label") == spec.labels[0]))
     return rows.withColumn("label", F.when(is_weight, F.col("label")).otherwise(""))
 
 
-def occurring_labels(chains: DataFrame, most: int = 1000) -> tuple[str, ...]:
+def occurring_labels(chains: DataFrame, most: int = 200) -> tuple[str, ...]:
     """The sorted labels of the chains. Inference is quadratic in them, so more than `most` is taken for a mistake."""
     labels = [row.label for row in chains.select(F.explode("label").alias("label")).distinct().take(most + 1)]
     if len(labels) > most:
@@ -222,21 +216,17 @@ def fit_chain_model(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad | Ite
         observed, expected, _ = _parameter_counts(block, matrix)
         return _count_rows(block.parameters, observed, expected)
 
-    squares = F.transform(
-        F.arrays_zip("observed", "expected", "squares"),
-        lambda one: one.squares + (one.observed - one.expected) * (one.observed - one.expected),
-    )
-    weight = F.transform(
-        F.arrays_zip("observed", "expected", "squares", "weight"),
-        lambda one: one.weight + optimizer.move(one.observed, one.expected, one.squares),
-    )
-    blocks = store_blocks(pack_blocks(chains, spec.keys, spec.labels, spec.templates, labelled=True))
+    observed, expected = _total("observed"), _total("expected")
+    squares = f"{_total('squares')} + pow({observed} - {expected}, 2)"
+    weight = f"{_total('weight')} + {optimizer.move(observed, expected, squares)}"
+    updates = _per_label(weight, spec).alias("weight"), _per_label(squares, spec).alias("squares")
+
+    blocks = Blocks.of(chains, spec, labelled=True).stored()
     state = chains.sparkSession.sql("SELECT '' AS parameter, array(0D) AS weight, array(0D) AS squares LIMIT 0")
     is_small = True
     for step in range(optimizer.steps if spec.labels else 0):
-        partial = map_weighted_blocks(blocks, state, is_small, len(spec.labels), count, _COUNTS_SCHEMA)
-        totals = _sum_by_parameter(partial.unionByName(state, allowMissingColumns=True), spec)
-        state = checkpoint(totals.withColumn("squares", squares).select("parameter", weight.alias("weight"), "squares"))
+        counts = blocks.map_with_weights(count, _COUNTS_SCHEMA, state, is_small)
+        state = checkpoint(counts.unionByName(state, allowMissingColumns=True).groupBy("parameter").agg(*updates))
         if step == 0:
             is_small = fits_broadcast(state.drop("squares"))
     return _by_label(state, spec, "weight")
@@ -275,5 +265,5 @@ def fit_each_chain(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad = AdaG
             first_probs=to_lists(model.probs[:, starts_of(block.lengths)].T),
         )
 
-    blocks = pack_blocks(chains, spec.keys, spec.labels, spec.templates, labelled=True)
-    return map_blocks(blocks, fit, f"{_key_schema(chains, spec)}, n_features int, log_z double, first_probs array<double>")
+    schema = f"{_key_schema(chains, spec)}, n_features int, log_z double, first_probs array<double>"
+    return Blocks.of(chains, spec, labelled=True).map(fit, schema)

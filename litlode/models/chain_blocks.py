@@ -1,8 +1,7 @@
 """Packing chains into blocks, and bringing each block the weights that it uses.
 
-A block is one row with many whole chains, their features encoded against the block's own list of
-parameters. Training then reads integers, and a frequent word sends one gradient row per block and
-not one per token.
+A block holds many whole chains, their features encoded against the block's own list of parameters.
+Training then reads integers, and a frequent word sends one row of counts per block and not one per token.
 
 A parameter is named `<factor>:<feature>` and has one weight per label. A block lists the bias first,
 then the transitions out of each label, then its emission features.
@@ -10,7 +9,9 @@ then the transitions out of each label, then its emission features.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import functools
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,19 +23,37 @@ from pyspark.sql import functions as F
 from litlode.functions.arrays import positions_in, starts_of
 from litlode.storage.scratch import checkpoint
 
-_BLOCK_TOKENS = 200_000
+_BLOCK_TOKENS = 100_000
 
 
 class Template(NamedTuple):
-    """Gives each token the element of the list `column` that lies `offset` tokens away."""
+    """Gives each token the element of the list `column` that lies `offset` tokens away.
+
+    `derive`, if given, turns such elements into features. It sees each distinct one once per block.
+    """
 
     column: str
     offset: int = 0
+    derive: Callable[[pa.Array], pa.Array] | None = None
 
     @property
     def prefix(self) -> str:
-        """How this template's parameters start. On its own, it is the parameter for 'beyond the chain'."""
-        return f"emit:{self.offset:+d}:" if self.offset else "emit:"
+        """How this template's features start. On its own, it is the feature for 'beyond the chain'."""
+        return f"{self.offset:+d}:" if self.offset else ""
+
+
+@dataclass(frozen=True)
+class ChainSpec:
+    """The columns that identify a chain, the labels in order of preference, and the features of a token."""
+
+    keys: tuple[str, ...]
+    labels: tuple[str, ...] = ("A", "B")
+    templates: tuple[Template, ...] = (Template("word_feature"), Template("case_feature"))
+
+    @property
+    def shared_parameters(self) -> list[str]:
+        """The parameters that every block starts with."""
+        return ["bias:", *(f"trans:{label}" for label in self.labels)]
 
 
 class Block(NamedTuple):
@@ -47,101 +66,115 @@ class Block(NamedTuple):
     given: np.ndarray
 
 
-def shared_parameters(labels: Sequence[str]) -> list[str]:
-    """The parameters that every block starts with."""
-    return ["bias:", *(f"trans:{label}" for label in labels)]
+def _pack(chains: pa.RecordBatch, spec: ChainSpec) -> Block:
+    lengths = pc.list_value_length(chains[spec.templates[0].column]).to_numpy().astype(np.intp)
+    position, length = positions_in(lengths), np.repeat(lengths, lengths)
 
+    @functools.cache
+    def encoded(column: str, derive: Callable | None) -> tuple[pa.Array, np.ndarray]:
+        if derive is None:
+            elements = chains[column].flatten().cast(pa.string()).dictionary_encode()
+            return elements.dictionary, elements.indices.to_numpy().astype(np.intp)
+        elements, codes = encoded(column, None)
+        features = derive(elements).dictionary_encode()
+        return features.dictionary, features.indices.to_numpy().astype(np.intp)[codes]
 
-def _pack(chains: pa.RecordBatch, labels: Sequence[str], templates: Sequence[Template]) -> pa.RecordBatch:
-    lengths = pc.list_value_length(chains[templates[0].column])
-    position, length = positions_in(lengths.to_numpy()), np.repeat(lengths.to_numpy(), lengths.to_numpy())
-    encoded = {column: chains[column].flatten().dictionary_encode() for column in {t.column for t in templates}}
-    names, slots = [pa.array(shared_parameters(labels))], []
-    for template in templates:
-        values, codes = encoded[template.column].dictionary, encoded[template.column].indices.to_numpy()
+    names, slots = [pa.array(spec.shared_parameters)], []
+    for template in spec.templates:
+        values, codes = encoded(template.column, template.derive)
         if template.offset:
             inside = (position + template.offset >= 0) & (position + template.offset < length)
             codes = np.where(inside, np.roll(codes, -template.offset), len(values))
-            values = pa.concat_arrays([values, pa.array([""], values.type)])
+            values = pa.concat_arrays([values, pa.array([""])])
         slots.append(codes + sum(map(len, names)))
-        names.append(pc.binary_join_element_wise(template.prefix, values.cast(pa.string()), ""))
-    given = pc.index_in(chains["label"].flatten(), pa.array(labels)).to_numpy()
-    lists = {"keys": chains["key"], "lengths": lengths, "parameters": pa.concat_arrays(names)}
-    numbers = {"slots": np.concatenate(slots), "given": given}
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        | {name: [values.astype("<i4").tobytes()] for name, values in numbers.items()}
-    )
-
-
-def _unpack(row: pa.RecordBatch) -> Block:
-    lengths = row["lengths"].flatten().to_numpy().astype(np.intp)
-    slots, given = (np.frombuffer(row[name][0].as_buffer(), "<i4").astype(np.intp) for name in ("slots", "given"))
-    return Block(row["keys"].flatten(), lengths, row["parameters"].flatten(), slots.reshape(-1, lengths.sum()), given)
-
-
-def pack_blocks(
-    chains: DataFrame, keys: Sequence[str], labels: Sequence[str], templates: Sequence[Template], labelled: bool
-) -> DataFrame:
-    """Pack non-empty chains where they are, without a shuffle. Their `label` lists are read only if `labelled`."""
-    features = sorted({template.column for template in templates})
-    given = F.col("label") if labelled else F.array().cast("array<string>")
-    rows = chains.select(F.struct(*keys).alias("key"), given.alias("label"), *features)
-
-    def pack(batches):
-        for batch in batches:
-            numbers = starts_of(pc.list_value_length(batch[features[0]]).to_numpy()) // _BLOCK_TOKENS
-            for _, first, count in zip(*np.unique(numbers, return_index=True, return_counts=True)):
-                yield _pack(batch.slice(first, count), labels, templates)
-
-    key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"keys array<{key_type}>, lengths array<int>, parameters array<string>, slots binary, given binary"
-    return rows.mapInArrow(pack, schema)
+        names.append(pc.binary_join_element_wise(f"emit:{template.prefix}", values, ""))
+    given = pc.index_in(chains["given"].flatten(), pa.array(spec.labels)).to_numpy()
+    keys = chains.select(list(spec.keys)).to_struct_array()
+    return Block(keys, lengths, pa.concat_arrays(names), np.stack(slots), given)
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Number and store blocks that will be read more than once."""
-    return blocks if "block_id" in blocks.columns else checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
+def _to_row(block: Block) -> pa.RecordBatch:
+    def one_cell(values: pa.Array | np.ndarray) -> pa.Array:
+        if isinstance(values, np.ndarray):
+            return pa.array([values.astype("<i4").tobytes()])
+        return pa.ListArray.from_arrays([0, len(values)], values)
 
+    return pa.record_batch({name: one_cell(values) for name, values in block._asdict().items()})
 
-def map_blocks(blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
-    """Call `work(block)` on every block."""
-    return blocks.mapInArrow(lambda batches: (work(_unpack(row)) for row in _rows(batches)), schema)
-
-
-def _rows(batches):
-    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
+def _from_row(row: pa.RecordBatch) -> Block:
+    lengths, slots, given = (
+        np.frombuffer(row[name][0].as_buffer(), "<i4").astype(np.intp) for name in ("lengths", "slots", "given")
+    )
+    return Block(row["keys"].flatten(), lengths, row["parameters"].flatten(), slots.reshape(-1, lengths.sum()), given)
 
-def map_weighted_blocks(
-    blocks: DataFrame,
-    weights: DataFrame,
-    broadcast: bool,
-    n_labels: int,
-    work: Callable[[Block, np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Call `work(block, weights[parameter, label])` on every block. Weights that the model lacks are 0.
 
-    A model that was measured and found small is `broadcast`. Any other stays a table, and is joined
-    so that each block receives only its own parameters.
-    """
-    weights, shared = weights.select("parameter", "weight"), None
-    if broadcast:
-        shared = blocks.sparkSession.sparkContext.broadcast(weights.toArrow().combine_chunks())
-    else:
-        blocks = store_blocks(blocks)
-        used = blocks.select("block_id", F.explode("parameters").alias("parameter")).join(weights.hint("merge"), "parameter")
-        own = used.groupBy("block_id").agg(F.collect_list(F.struct("parameter", "weight")).alias("weights"))
-        blocks = blocks.join(own.hint("merge"), "block_id", "left")
-
-    def run(batches):
-        for row in _rows(batches):
-            block = _unpack(row)
-            table = shared.value if shared else pa.RecordBatch.from_struct_array(row["weights"].flatten())
-            slots = np.asarray(pc.index_in(table["parameter"], block.parameters).fill_null(-1))
-            matrix = np.zeros((len(block.parameters), n_labels))
-            matrix[slots[slots >= 0]] = np.asarray(pc.list_flatten(table["weight"])).reshape(-1, n_labels)[slots >= 0]
-            yield work(block, matrix)
-
-    return blocks.mapInArrow(run, schema)
+def _blocks_in(batches: Iterator[pa.RecordBatch], spec: ChainSpec, is_stored: bool) -> Iterator[Block]:
+    for batch in batches:
+        if is_stored:
+            yield from (_from_row(batch.slice(at, 1)) for at in range(len(batch)))
+            continue
+        numbers = starts_of(pc.list_value_length(batch[spec.templates[0].column]).to_numpy()) // _BLOCK_TOKENS
+        for _, first, count in zip(*np.unique(numbers, return_index=True, return_counts=True)):
+            yield _pack(batch.slice(first, count), spec)
+
+
+def _weight_matrix(block: Block, weights: pa.Table | pa.RecordBatch, n_labels: int) -> np.ndarray:
+    slots = np.asarray(pc.index_in(weights["parameter"], block.parameters).fill_null(-1))
+    matrix = np.zeros((len(block.parameters), n_labels))
+    matrix[slots[slots >= 0]] = np.asarray(pc.list_flatten(weights["weight"])).reshape(-1, n_labels)[slots >= 0]
+    return matrix
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Non-empty chains that tasks see as blocks: packed on the way where they lie, or `stored` one per row."""
+
+    rows: DataFrame
+    spec: ChainSpec
+    is_stored: bool = False
+
+    @classmethod
+    def of(cls, chains: DataFrame, spec: ChainSpec, labelled: bool) -> Blocks:
+        """The chains' `label` lists are read only if `labelled`."""
+        columns = dict.fromkeys([*spec.keys, *(template.column for template in spec.templates)])
+        given = F.col("label") if labelled else F.array().cast("array<string>")
+        return cls(chains.select(*columns, given.alias("given")), spec)
+
+    def stored(self) -> Blocks:
+        """The same blocks, packed once for several passes."""
+        if self.is_stored:
+            return self
+        keys = self.rows.select(*self.spec.keys).schema.simpleString()
+        rows = self.map(
+            _to_row, f"keys array<{keys}>, lengths binary, parameters array<string>, slots binary, given binary"
+        )
+        return Blocks(checkpoint(rows.withColumn("block_id", F.monotonically_increasing_id())), self.spec, True)
+
+    def map(self, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that `work` makes of each block."""
+        spec, is_stored = self.spec, self.is_stored
+        return self.rows.mapInArrow(lambda batches: map(work, _blocks_in(batches, spec, is_stored)), schema)
+
+    def map_with_weights(
+        self, work: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str, weights: DataFrame, broadcast: bool
+    ) -> DataFrame:
+        """Like `map`, passing each block its `weights[parameter, label]`, which are 0 where the model has none.
+
+        A model that was measured and found small is `broadcast`. Any other stays a table, and is joined
+        so that each block receives only its own parameters.
+        """
+        weights, n_labels = weights.select("parameter", "weight"), len(self.spec.labels)
+        if broadcast:
+            shared = weights.sparkSession.sparkContext.broadcast(weights.toArrow().combine_chunks())
+            return self.map(lambda block: work(block, _weight_matrix(block, shared.value, n_labels)), schema)
+
+        def run(batches):
+            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                block, own = _from_row(row), pa.RecordBatch.from_struct_array(row["weights"].flatten())
+                yield work(block, _weight_matrix(block, own, n_labels))
+
+        rows = self.stored().rows
+        used = rows.selectExpr("block_id", "explode(parameters) AS parameter").join(weights.hint("merge"), "parameter")
+        per_block = used.groupBy("block_id").agg(F.collect_list(F.struct("parameter", "weight")).alias("weights"))
+        return rows.join(per_block.hint("merge"), "block_id", "left").mapInArrow(run, schema)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlode.functions.arrays import owners_of, to_lists
-from litlode.operators.ordering import running_totals
 from litlode.session import WORD_MODEL_BYTES, cores
 from litlode.sources.corpus import read_corpus
 from litlode.storage import filesystem
@@ -28,10 +27,12 @@ from litlode.storage.workspace import Stage, Workspace
 
 MODEL_SCHEMA = "word string, occurrences bigint, vector array<float>"
 
-# A partition with less text than this learns too little on its own to be worth averaging.
-_FEWEST_WORDS_PER_TASK = 30_000
+# A partition with less text learns too little on its own to be worth averaging. Negative sampling,
+# which the shards use, needs far more than Spark ML's hierarchical softmax.
+_FEWEST_WORDS_PER_REPLICA = 30_000
+_FEWEST_WORDS_PER_SHARD = 1_000_000
 _MOST_WORDS_PER_TASK = 20_000_000
-_STEP_WORDS = 128
+_STEP_WORDS = 64
 _NOISE_WORDS = 32
 _NOISE_PER_PAIR = 5
 
@@ -47,16 +48,6 @@ class SkipGram:
     seed: int = 42
 
 
-def corpus_word_counts(corpus: DataFrame, min_count: int = SkipGram.min_count) -> DataFrame:
-    """Every word's `occurrences`, `lines` and `word_rank`, whether a model keeps it, and the `coverage` up to it."""
-    listed = corpus.selectExpr("explode(array(false, true)) AS once", "words")
-    words = listed.selectExpr("once", "explode(IF(once, array_distinct(words), words)) AS word")
-    counts = checkpoint(words.groupBy("word").agg(F.expr("count_if(NOT once) AS occurrences"), F.expr("count_if(once) AS lines")))
-    total = counts.agg(F.sum("occurrences")).first()[0] or 1
-    ranked = running_totals(counts, {"word_rank": F.lit(1), "covered": F.col("occurrences")}, [F.desc("occurrences"), "word"])
-    return ranked.withColumns({"in_model": F.col("occurrences") >= min_count, "coverage": F.col("covered") / total}).drop("covered")
-
-
 def _fit_replicated(corpus: DataFrame, settings: SkipGram, tasks: int) -> DataFrame:
     trainer = Word2Vec(
         inputCol="words",
@@ -71,12 +62,22 @@ def _fit_replicated(corpus: DataFrame, settings: SkipGram, tasks: int) -> DataFr
     return trainer.fit(corpus).getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 
 
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    cells = rows[:, None].astype(np.intp) * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.reshape(-1), cells.ravel(), changes.ravel())
+
+
+def _starting_vector(word: str, settings: SkipGram) -> np.ndarray:
+    """The same in every task, so that all of them learn in the same coordinates."""
+    draw = np.random.default_rng([settings.seed, zlib.crc32(word.encode())])
+    return (draw.random(settings.dimensions, np.float32) - 0.5) / settings.dimensions
+
+
 def _fit_shard(lines: pa.ListArray, settings: SkipGram) -> pa.RecordBatch:
     """One pass with negative sampling over a task's lines; a step's words share their noise words."""
     encoded = lines.flatten().dictionary_encode()
     text, line = encoded.indices.to_numpy(), owners_of(lines.value_lengths().to_numpy())
-    starts = [np.random.default_rng([settings.seed, zlib.crc32(word.encode())]) for word in encoded.dictionary.to_pylist()]
-    vectors = np.array([start.random(settings.dimensions, np.float32) - 0.5 for start in starts]) / settings.dimensions
+    vectors = np.array([_starting_vector(word, settings) for word in encoded.dictionary.to_pylist()])
     contexts, counts = np.zeros_like(vectors), np.bincount(text)
     draw, noise_odds = np.random.default_rng(settings.seed), np.cumsum(counts**0.75)
     for first in range(0, len(text), _STEP_WORDS):
@@ -88,11 +89,14 @@ def _fit_shard(lines: pa.ListArray, settings: SkipGram) -> pa.RecordBatch:
         others = np.append(text[near], np.searchsorted(noise_odds, draw.random(_NOISE_WORDS) * noise_odds[-1]))
         inputs, outputs = vectors[text[centre]], contexts[others]
         belief = 0.5 + 0.5 * np.tanh(inputs @ outputs.T / 2)
-        noise_weight = is_pair.sum(axis=1, keepdims=True) * _NOISE_PER_PAIR / _NOISE_WORDS
+        noise_weight = is_pair.sum(axis=1, keepdims=True, dtype=np.float32) * _NOISE_PER_PAIR / _NOISE_WORDS
         error = np.hstack([is_pair * (1 - belief[:, : len(near)]), -noise_weight * belief[:, len(near) :]])
-        error = (error * settings.step_size * (1 - first / len(text))).astype(np.float32)
-        np.add.at(vectors, text[centre], error @ outputs)
-        np.add.at(contexts, others, error.T @ inputs)
+        error *= settings.step_size * (1 - first / len(text))
+        _add_rows(vectors, text[centre], error @ outputs)
+        _add_rows(contexts, others, error.T @ inputs)
+    # Negative sampling pushes all vectors one way, which would inflate every cosine (Mu and Viswanath, 2018).
+    trained = vectors[counts >= settings.min_count]
+    vectors -= trained.sum(axis=0) / (len(trained) + 1)
     return pa.record_batch({"word": encoded.dictionary, "seen": counts, "vector": to_lists(vectors)})
 
 
@@ -118,13 +122,15 @@ def fit_embeddings(corpus: DataFrame, settings: SkipGram = SkipGram()) -> DataFr
     n_kept, n_words = counts.agg(F.count_if(is_kept), F.sum("occurrences")).first()
     if not n_kept:
         return spark.createDataFrame([], MODEL_SCHEMA)
-    tasks = max(min(cores(spark), n_words // _FEWEST_WORDS_PER_TASK), math.ceil(n_words / _MOST_WORDS_PER_TASK))
-    model_bytes = 2 * n_kept * settings.dimensions * np.float32().itemsize
-    fit = _fit_replicated if model_bytes <= WORD_MODEL_BYTES.of(spark) else _fit_sharded
+    is_small = 2 * n_kept * settings.dimensions * np.float32().itemsize <= WORD_MODEL_BYTES.of(spark)
+    fit, fewest = (_fit_replicated, _FEWEST_WORDS_PER_REPLICA) if is_small else (_fit_sharded, _FEWEST_WORDS_PER_SHARD)
+    tasks = max(min(cores(spark), n_words // fewest), math.ceil(n_words / _MOST_WORDS_PER_TASK))
     return counts.where(is_kept).join(fit(corpus, settings, tasks), "word")
 
 
-def load_or_fit_embeddings(workspace: Workspace, corpus_path: str | None = None, settings: SkipGram = SkipGram()) -> Stage:
+def load_or_fit_embeddings(
+    workspace: Workspace, corpus_path: str | None = None, settings: SkipGram = SkipGram()
+) -> Stage:
     """The workspace's 'word_model' stage, trained from the text files at `corpus_path` unless it already was.
 
     Without a corpus, whichever model the workspace holds is used.
@@ -132,7 +138,9 @@ def load_or_fit_embeddings(workspace: Workspace, corpus_path: str | None = None,
     spark = workspace.spark
     if corpus_path and filesystem.exists(spark, corpus_path):
         inputs = [filesystem.version(spark, corpus_path), settings]
-        return workspace.snapshot("word_model", lambda: fit_embeddings(read_corpus(spark, corpus_path), settings), inputs)
+        return workspace.snapshot(
+            "word_model", lambda: fit_embeddings(read_corpus(spark, corpus_path), settings), inputs
+        )
     if saved := workspace.latest("word_model"):
         return Stage(saved, reused=True)
     raise FileNotFoundError(f"There is neither a saved word model in {workspace.folder} nor a corpus at {corpus_path}")

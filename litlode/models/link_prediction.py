@@ -22,8 +22,12 @@ def _candidates(known: DataFrame, outcome: DataFrame) -> DataFrame:
     """The hidden links among `known` links with their `features`, and whether `outcome` has them as links."""
     pair = ["chemical", "disease"]
     ends = known.selectExpr("stack(2, kind_a, term_a, kind_b, term_b) AS (kind, term)", "articles")
-    terms = lookup_table(ends.groupBy("kind", "term").agg(F.expr("array(ln(count(*)), ln(sum(articles))) AS prominence")))
-    bridged = protein_bridges(known).groupBy(*pair).agg(F.count("*").alias("bridges"), F.sum("strength").alias("strength"))
+    terms = lookup_table(
+        ends.groupBy("kind", "term").agg(F.expr("array(ln(count(*)), ln(sum(articles))) AS prominence"))
+    )
+    bridged = (
+        protein_bridges(known).groupBy(*pair).agg(F.count("*").alias("bridges"), F.sum("strength").alias("strength"))
+    )
     rows = bridged.join(links_between(known, *pair), pair, "anti")
     for kind in pair:
         own = terms.where(F.col("kind") == kind).selectExpr(f"term AS {kind}", f"prominence AS {kind}_prominence")
@@ -49,7 +53,9 @@ def predict_future_links(mentions: DataFrame, cutoff_year: int = 2011, training_
     earlier = checkpoint(links.where("era != 'later'").groupBy(*LINK_KEY).agg(F.sum("articles").alias("articles")))
 
     as_vector = array_to_vector("features").alias("features")
-    examples = checkpoint(_candidates(oldest, recent).select(as_vector, F.col("linked_later").cast("double").alias("label")))
+    examples = checkpoint(
+        _candidates(oldest, recent).select(as_vector, F.col("linked_later").cast("double").alias("label"))
+    )
     rows = _candidates(earlier, later).withColumn("features", as_vector)
     if examples.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=1e-3, maxIter=20).fit(examples)
@@ -63,5 +69,6 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     """One row: the pairs, those linked later, and the chance (`auc`) that one of those outscores one of the rest."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     pairs, linked = predictions.selectExpr("count(*)", "count_if(linked_later)").first()
-    auc = evaluator.evaluate(predictions.selectExpr("score", "double(linked_later) AS label")) if 0 < linked < pairs else None
+    outcomes = predictions.selectExpr("score", "double(linked_later) AS label")
+    auc = evaluator.evaluate(outcomes) if 0 < linked < pairs else None
     return predictions.sparkSession.sql("SELECT ? AS pairs, ? AS linked_later, double(?) AS auc", [pairs, linked, auc])

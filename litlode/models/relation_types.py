@@ -6,10 +6,10 @@ is described by the term pairs that it connects and by its own verbs, and the wo
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlode.models.word_clusters import k_means
 from litlode.operators.contexts import PAIR_KEY
 from litlode.operators.joins import lookup_table
 from litlode.operators.neighbours import unit_vector
@@ -31,18 +31,18 @@ def linking_wordings(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     wordings = (
         tag_tokens(between, dictionary)
         .where(F.col("tag").rlike(_LINKING_TAGS))
+        .withColumn("word", F.concat_ws("/", F.lower("token"), "tag"))
         .groupBy(*TOKEN_KEY, *PAIR_KEY)
-        .agg(F.expr("concat_ws(' ', sort_array(collect_list(struct(at, lower(token) || '/' || tag AS word))).word) AS wording"))
+        .agg(F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("at", "word")))["word"]).alias("wording"))
     )
     return wordings.where("contains(wording, '/VB')").groupBy(*PAIR_KEY, "wording").agg(F.count("*").alias("uses"))
 
 
 def _describe(uses: DataFrame) -> DataFrame:
     """A `point` per wording: its hashed term pairs and verbs at length 1, then a mark for each of its kinds."""
+    verbs = "filter(split(wording, ' '), word -> contains(word, '/VB'))"
     traits = uses.selectExpr(
-        *WORDING_KEY,
-        "ln(1 + uses) AS weight",
-        "explode(array(left_term || ' ' || right_term) || filter(split(wording, ' '), w -> contains(w, '/VB'))) AS trait",
+        *WORDING_KEY, "ln(1 + uses) AS weight", f"explode(array(left_term || ' ' || right_term) || {verbs}) AS trait"
     )
     marks = ", ".join(f"double({side}_kind = '{kind}')" for side in ("left", "right") for kind in KINDS)
     return (
@@ -59,15 +59,15 @@ def learn_relation_types(wordings: DataFrame, types: int = 20, seed: int = 42) -
     """Give each of the `linking_wordings` a `relation_type`, whose `type_name` is the type's most used wording."""
     uses = checkpoint(wordings)
     example = F.min_by(F.struct("left_term", "right_term"), F.struct(-F.col("uses"), "left_term", "right_term"))
-    totals = uses.groupBy(*WORDING_KEY).agg(F.sum("uses").alias("uses"), F.count("*").alias("term_pairs"), example.alias("example"))
-    points = checkpoint(totals.join(_describe(uses), list(WORDING_KEY)))
-    if types > 1 and not points.isEmpty():
-        model = KMeans(featuresCol="point", weightCol="uses", predictionCol="relation_type", k=types, seed=seed, maxIter=10)
-        typed = model.fit(points).transform(points)
-    else:
-        typed = points.withColumn("relation_type", F.lit(0))
+    totals = uses.groupBy(*WORDING_KEY).agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("term_pairs"), example.alias("example")
+    )
+    points = totals.join(_describe(uses), list(WORDING_KEY))
+    typed = k_means(points, types, seed, weightCol="uses").withColumnRenamed("cluster", "relation_type")
     statement = F.concat_ws(" ", "left_kind", "wording", "right_kind")
-    names = typed.groupBy("relation_type").agg(F.min_by(statement, F.struct(-F.col("uses"), statement)).alias("type_name"))
+    names = typed.groupBy("relation_type").agg(
+        F.min_by(statement, F.struct(-F.col("uses"), statement)).alias("type_name")
+    )
     return typed.join(lookup_table(names), "relation_type").selectExpr(
         "relation_type",
         "type_name",

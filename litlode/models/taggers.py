@@ -3,32 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litlode.models.chain import ChainSpec, IterativeScaling, chain_best_labels, fit_chain_model, occurring_labels
-from litlode.models.chain_blocks import Template
-
-# Suffixes and shapes are what lets a tagger label words that it has never seen.
-TEMPLATES = (
-    *(Template(column, offset) for column in ("word", "suffix3") for offset in (-1, 0, 1)),
-    Template("suffix2"),
-    Template("shape"),
-)
+from litlode.models.chain import IterativeScaling, chain_best_labels, fit_chain_model, occurring_labels
+from litlode.models.chain_blocks import ChainSpec, Template
 
 # A token's shape is the first of these patterns that fits.
 _SHAPES = {
-    "lower": r"\A\p{Ll}++\z",
-    "digits": r"\A\p{Nd}++\z",
-    "upper": r"\A\p{Lu}{2}",
-    "capitalized": r"\A\p{Lu}",
-    "mixed": r"\A[\p{L}\p{N}]",
+    "lower": r"^\p{Ll}+$",
+    "digits": r"^\p{Nd}+$",
+    "upper": r"^\p{Lu}{2}",
+    "capitalized": r"^\p{Lu}",
+    "mixed": r"^[\p{L}\p{N}]",
+    "symbol": "",
 }
 _FORBIDDEN = -1e4
 
 
+def _word(tokens: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise("W", pc.utf8_lower(tokens), "=")
+
+
+def _suffix(length: int, tokens: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(f"S{length}", pc.utf8_slice_codeunits(pc.utf8_lower(tokens), -length), "=")
+
+
+def _shape(tokens: pa.Array) -> pa.Array:
+    fits = pc.make_struct(*(pc.match_substring_regex(tokens, pattern) for pattern in _SHAPES.values()))
+    return pc.case_when(fits, *(f"Shape={name}" for name in _SHAPES))
+
+
+# Suffixes and shapes are what lets a tagger label words that it has never seen.
+TEMPLATES = (
+    *(Template("tokens", offset, derive) for derive in (_word, partial(_suffix, 3)) for offset in (-1, 0, 1)),
+    Template("tokens", 0, partial(_suffix, 2)),
+    Template("tokens", 0, _shape),
+)
+
+
 class Tagger(NamedTuple):
     """A trained tagger. Saving its `weights` saves all of it; see `load_tagger`."""
 
@@ -36,23 +54,10 @@ class Tagger(NamedTuple):
     weights: DataFrame
 
 
-def _with_features(sentences: DataFrame) -> DataFrame:
-    def shape(token: Column) -> Column:
-        fits = [F.when(token.rlike(pattern), f"Shape={name}") for name, pattern in _SHAPES.items()]
-        return F.coalesce(*fits, F.lit("Shape=symbol"))
-
-    suffixes = {
-        f"suffix{length}": F.expr(f"transform(tokens, token -> 'S{length}=' || lower(right(token, {length})))")
-        for length in (2, 3)
-    }
-    words = F.expr("transform(tokens, token -> 'W=' || lower(token))")
-    return sentences.withColumns({"word": words, "shape": F.transform("tokens", shape), **suffixes})
-
-
 def fit_tagger(sentences: DataFrame, optimizer: IterativeScaling = IterativeScaling()) -> Tagger:
     """Train on rows (sentence_id, tokens, label)."""
     spec = ChainSpec(("sentence_id",), occurring_labels(sentences), TEMPLATES)
-    return Tagger(spec.labels, fit_chain_model(_with_features(sentences), spec, optimizer))
+    return Tagger(spec.labels, fit_chain_model(sentences, spec, optimizer))
 
 
 def load_tagger(weights: DataFrame) -> Tagger:
@@ -63,16 +68,20 @@ def load_tagger(weights: DataFrame) -> Tagger:
 def with_well_formed_mentions(tagger: Tagger) -> Tagger:
     """Rule out every `I-kind` label that does not directly follow `B-kind` or `I-kind`."""
     labels = tuple(sorted({"O", *tagger.labels}))
-    sentence_start = Template("word", -1).prefix.removeprefix("emit:")
+    sentence_start = Template("tokens", -1).prefix
     rules = [
-        (factor, feature, label, _FORBIDDEN)
+        {"factor": factor, "feature": feature, "label": label, "weight": _FORBIDDEN}
         for label in labels
         if label.startswith("I-")
         for factor, feature in [("emit", sentence_start), *(("trans", earlier) for earlier in labels)]
         if feature not in (label, "B" + label[1:])
     ]
-    forbidden = tagger.weights.sparkSession.createDataFrame(rules, tagger.weights.schema).coalesce(1)
-    weights = tagger.weights.union(forbidden).groupBy("factor", "feature", "label").agg(F.min("weight").alias("weight"))
+    if not rules:
+        return Tagger(labels, tagger.weights)
+    forbidden = tagger.weights.sparkSession.createDataFrame(pa.Table.from_pylist(rules))
+    weights = (
+        tagger.weights.unionByName(forbidden).groupBy("factor", "feature", "label").agg(F.min("weight").alias("weight"))
+    )
     return Tagger(labels, weights)
 
 
@@ -81,26 +90,21 @@ def apply_tagger(sentences: DataFrame, tagger: Tagger) -> DataFrame:
     if not tagger.labels:
         return sentences.withColumn("predicted", F.expr("array_repeat(string(NULL), size(tokens))"))
     spec = ChainSpec(tuple(sentences.columns), tagger.labels, TEMPLATES)
-    best = chain_best_labels(_with_features(sentences), tagger.weights, spec)
+    best = chain_best_labels(sentences, tagger.weights, spec)
     return best.withColumnRenamed("best_label", "predicted").drop("best_score")
 
 
-def mentions_in(labels: str) -> Column:
-    """The (kind, start, length) of each `B-kind` label with the `I-kind` labels that follow it; start is from 1."""
-    return F.expr(
-        f"""array_compact(transform({labels}, (first, at) -> CASE WHEN startswith(first, 'B-') THEN named_struct(
-            'kind', substring(first, 3),
-            'start', at + 1,
-            'length', int(array_position(array_append(
-                transform(slice({labels}, at + 2, size({labels})), next -> next = 'I' || substring(first, 2)), false
-            ), false))
-        ) END))"""
-    )
+def _mentions(rows: DataFrame) -> DataFrame:
+    """One row (kind, start, length) per `B-kind` in `labels` with the `I-kind` that follow it; start is from 1."""
+    firsts = rows.selectExpr("*", "posexplode(labels) AS (at, first)").where("startswith(first, 'B-')")
+    starts = firsts.selectExpr(*rows.columns, "substring(first, 3) AS kind", "at + 1 AS start")
+    rest = "array_append(slice(labels, start + 1, size(labels)), 'O')"
+    return starts.withColumn("length", F.expr(f"int(array_position({rest}, array_remove({rest}, 'I-' || kind)[0]))"))
 
 
 def named_mentions(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row (kind, name) per predicted mention; the name is its tokens in lower case, joined by spaces."""
-    mentions = tagged.select(*keys, "tokens", F.inline(mentions_in("predicted")))
+    mentions = _mentions(tagged.select(*keys, "tokens", F.col("predicted").alias("labels")))
     return mentions.select(*keys, "kind", F.expr("lower(concat_ws(' ', slice(tokens, start, length))) AS name"))
 
 
@@ -113,12 +117,15 @@ def token_accuracy(tagged: DataFrame) -> DataFrame:
 
 def mention_scores(tagged: DataFrame) -> DataFrame:
     """Precision, recall and F1 of whole mentions for each kind, and over all kinds in a row with a null kind."""
-    both = tagged.select(mentions_in("label").alias("given"), mentions_in("predicted").alias("predicted"))
-    sets = both.withColumn("correct", F.array_intersect("given", "predicted"))
-    mentions = sets.unpivot([], sets.columns, "set", "mentions").select("set", F.explode("mentions.kind").alias("kind"))
+    sources = ["given", "predicted"]
+    lists = tagged.withColumnRenamed("label", "given").unpivot("sentence_id", sources, "source", "labels")
     return (
-        mentions.rollup("kind")
-        .agg(*[F.count_if(F.col("set") == name).alias(name) for name in sets.columns])
+        _mentions(lists)
+        .groupBy("sentence_id", "kind", "start", "length")
+        .agg(*[F.bool_or(F.col("source") == source).alias(source) for source in sources])
+        .withColumn("correct", F.col("given") & F.col("predicted"))
+        .rollup("kind")
+        .agg(*[F.count_if(name).alias(name) for name in (*sources, "correct")])
         .selectExpr(
             "*",
             "try_divide(correct, predicted) AS precision",

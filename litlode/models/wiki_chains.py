@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from litlode.models.chain import ChainSpec
+from litlode.models.chain_blocks import ChainSpec
 from litlode.operators.sequences import label_sequences, token_features
 
 WIKI = ChainSpec(keys=("entry_id", "rev_idx"), labels=("A", "B"))

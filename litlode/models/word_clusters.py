@@ -7,7 +7,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +24,26 @@ _TRAINING_WORDS_PER_CELL = 50
 _FIRST_PROBES = 4
 
 
+def _fit_k_means(points: DataFrame, **options) -> KMeansModel:
+    # The default block solver fails when there are fewer distinct starting points than clusters.
+    return KMeans(predictionCol="cluster", solver="row", **options).fit(points)
+
+
+def k_means(rows: DataFrame, clusters: int, seed: int, **options) -> DataFrame:
+    """Add the `cluster` of each row's `point`, a list of numbers. `options` go to Spark ML's `KMeans`."""
+    points = checkpoint(rows.withColumn("features", array_to_vector("point")))
+    if clusters < 2 or points.isEmpty():
+        return points.select(*rows.columns, F.lit(0).alias("cluster"))
+    model = _fit_k_means(points, k=clusters, seed=seed, maxIter=10, **options)
+    return model.transform(points).drop("features")
+
+
 def cluster_words(words: DataFrame, clusters: int = 50, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """K-means on usable vectors scaled to length 1.
 
     Returns (word, cluster, distance), with the squared distance to the cluster's mean, and (cluster, words, mean).
     """
-    points = checkpoint(words.select("word", unit_vector().alias("point")))
-    if clusters > 1 and not points.isEmpty():
-        model = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=seed, maxIter=15, tol=1e-2)
-        members = checkpoint(model.fit(points).transform(points))
-    else:
-        members = points.withColumn("cluster", F.lit(0))
+    members = checkpoint(k_means(words.select("word", unit_vector().alias("point")), clusters, seed))
     axes = members.select("cluster", F.posexplode("point").alias("axis", "value")).groupBy("cluster", "axis")
     means = checkpoint(
         axes.agg(F.count("*").alias("words"), F.avg("value").alias("value"))
@@ -41,7 +51,8 @@ def cluster_words(words: DataFrame, clusters: int = 50, seed: int = 42) -> tuple
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean"))
     )
     distance = "aggregate(zip_with(point, mean, (x, m) -> (x - m) * (x - m)), 0D, (sum, square) -> sum + square)"
-    return members.join(broadcast_if_small(means), "cluster").selectExpr("word", "cluster", f"{distance} AS distance"), means
+    measured = members.join(broadcast_if_small(means), "cluster")
+    return measured.selectExpr("word", "cluster", f"{distance} AS distance"), means
 
 
 def _with_cells(words: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -57,12 +68,13 @@ def _with_cells(words: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
                 in_order = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
                 yield rows.append_column("cells", to_lists(in_order.astype(np.int32)))
 
-    return words.mapInArrow(place, f"word string, vector {words.schema['vector'].dataType.simpleString()}, cells array<int>")
+    return words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>")
 
 
 def _cell_centres(words: DataFrame, count: int, cells: int, seed: int) -> np.ndarray:
-    sample = words.sample(min(1.0, cells * _TRAINING_WORDS_PER_CELL / count), seed).select(unit_vector().alias("point"))
-    model = KMeans(featuresCol="point", k=cells, seed=seed, initMode="random", maxIter=5).fit(sample)
+    sample = words.sample(min(1.0, cells * _TRAINING_WORDS_PER_CELL / count), seed)
+    points = checkpoint(sample.select(array_to_vector(unit_vector()).alias("features")))
+    model = _fit_k_means(points, k=cells, seed=seed, initMode="random", maxIter=5)
     centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
@@ -82,7 +94,9 @@ def _passes(k: int, seed: int, items: DataFrame, count: int) -> Iterator[DataFra
     centres = _cell_centres(words, count, cells, seed) if cells > 2 * probes.stop else ()
     while len(centres) > 2 * probes.stop:
         placed = checkpoint(_with_cells(words, centres, probes.stop))
-        visits = placed.select("word", "vector", F.explode(F.slice("cells", probes.start + 1, len(probes))).alias("cell"))
+        visits = placed.select(
+            "word", "vector", F.explode(F.slice("cells", probes.start + 1, len(probes))).alias("cell")
+        )
         yield _as_pairs(search_cells(visits, placed.selectExpr("word", "vector", "cells[0] AS cell"), k))
         probes = range(probes.stop, 2 * probes.stop)
     yield _search_exactly(k, items, items)

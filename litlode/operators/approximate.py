@@ -38,7 +38,9 @@ def _set_copies_aside(items: DataFrame, content: Column, k: int) -> tuple[DataFr
     keyed = checkpoint(items.withColumn("content", F.xxhash64(content)))
     firsts = top_rows(keyed, k + 1, ["item"], ["content"])
     kept = checkpoint(firsts.repartition(shuffle_width(items.sparkSession), "item"))
-    full_groups = kept.groupBy("content").agg(F.sort_array(F.collect_list("item")).alias("kept")).where(F.size("kept") > k)
+    full_groups = (
+        kept.groupBy("content").agg(F.sort_array(F.collect_list("item")).alias("kept")).where(F.size("kept") > k)
+    )
     others = keyed.join(lookup_table(full_groups), "content").where(F.col("item") > F.array_max("kept"))
     answers = others.select("item", F.posexplode(F.slice("kept", 1, k)).alias("at", "neighbour"))
     return kept.select(*items.columns), answers.selectExpr("item", "neighbour", "1D AS similarity", "at + 1 AS rank")

@@ -24,7 +24,7 @@ def concordance(sentences: DataFrame, terms: DataFrame, width: int = 5) -> DataF
         f"concat_ws(' ', slice(tokens, greatest(tok_idx - {width}, 0) + 1, least(tok_idx, {width}))) AS left_context",
         f"concat_ws(' ', slice(tokens, tok_idx + 2, {width})) AS right_context",
     )
-    numbered = number_rows(mentions, "mention_no", TOKEN_KEY, by=["kind", "term"], start=1)
+    numbered = number_rows(mentions, "mention_no", TOKEN_KEY, by=["term", "kind"], start=1)
     return numbered.select("kind", "term", "mention_no", *mentions.columns[2:])
 
 
@@ -88,7 +88,9 @@ def relation_verbs(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     statement = ["left_kind", "left_term", "verb", "right_kind", "right_term"]
     verbs = tagged.where(F.col("tag").startswith("VB")).withColumn("verb", F.lower("token"))
     once_per_sentence = verbs.select(*SENTENCE_KEY, *statement).distinct()
-    return once_per_sentence.groupBy(*statement).agg(F.count("*").alias("sentences"), F.count_distinct("path").alias("articles"))
+    return once_per_sentence.groupBy(*statement).agg(
+        F.count("*").alias("sentences"), F.count_distinct("path").alias("articles")
+    )
 
 
 def merge_term_units(sentences: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -103,11 +105,12 @@ def merge_term_units(sentences: DataFrame, phrases: DataFrame) -> DataFrame:
         sentences.unionByName(spans, allowMissingColumns=True)
         .groupBy(*PARAGRAPH_KEY)
         .agg(
-            F.expr("sort_array(collect_list(struct(sent_idx, sentence)) FILTER (WHERE span IS NULL)).sentence AS texts"),
+            F.expr("sort_array(collect_list(struct(sent_idx, sentence)) FILTER (WHERE span IS NULL)) AS texts"),
             F.expr("sort_array(collect_set(span)) AS spans"),
         )
-        .withColumn("sentences", F.transform("texts", lambda text: tokens_of(F.lower(text))))
+        .withColumn("sentences", F.transform("texts.sentence", lambda text: tokens_of(F.lower(text))))
     )
+    # Walks each sentence's spans in order. `next` is the first token not yet used; a span before it is skipped.
     merged = """flatten(transform(sentences, (tokens, sent_idx) -> aggregate(
         filter(spans, span -> span.sent_idx = sent_idx),
         named_struct('units', slice(tokens, 1, 0), 'next', 0),

@@ -69,7 +69,9 @@ def links_between(links: DataFrame, first: str, second: str, *values: str) -> Da
 def all_term_triples(mentions: DataFrame) -> DataFrame:
     """Every chemical, protein and disease that share a paragraph, with `paragraphs`, `articles` and `sentences`."""
     units = mentions.groupingSets([list(PARAGRAPH_KEY), list(SENTENCE_KEY)], *SENTENCE_KEY).agg(*_term_sets())
-    triples = _with_all_kinds(units).withColumn("protein", F.explode("protein")).withColumn("disease", F.explode("disease"))
+    triples = (
+        _with_all_kinds(units).withColumn("protein", F.explode("protein")).withColumn("disease", F.explode("disease"))
+    )
     per_article = triples.groupBy("path", *KINDS).agg(
         F.count_if(F.isnull("sent_idx")).alias("paragraphs"), F.count("sent_idx").alias("sentences")
     )

@@ -43,7 +43,9 @@ class TermGraph(NamedTuple):
         nodes = self.nodes.toDF("spelled_node", "spelled_kind", "spelled_term")
         name = F.concat_ws(":", "spelled_kind", "spelled_term") if with_kind else F.col("spelled_term")
         for column in columns:
-            rows = rows.join(nodes, F.col(column) == F.col("spelled_node")).withColumn(column, name).drop(*nodes.columns)
+            rows = (
+                rows.join(nodes, F.col(column) == F.col("spelled_node")).withColumn(column, name).drop(*nodes.columns)
+            )
         return rows
 
 
@@ -98,7 +100,9 @@ def term_pagerank(graph: TermGraph, damping: float = 0.85) -> DataFrame:
 
 def discovery_paths(graph: TermGraph) -> DataFrame:
     """Each connected chemical and disease with the fewest `hops` between them, and the first step as `via`."""
-    first_steps = graph.links.where("kind_a = 'chemical'").selectExpr("term_a AS origin", "term_b AS node", "term_b AS label")
+    first_steps = graph.links.where("kind_a = 'chemical'").selectExpr(
+        "term_a AS origin", "term_b AS node", "term_b AS label"
+    )
     reached = breadth_first(first_steps, graph.edges().drop("weight"), symmetric=True)
     diseases = reached.join(graph.nodes.where("kind = 'disease'"), "node")
     paths = diseases.selectExpr("origin AS chemical", "term AS disease", "hops + 1 AS hops", "int(label) AS via")

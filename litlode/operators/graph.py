@@ -30,6 +30,18 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *others)
 
 
+def _hop(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every reached node stays, and those that are new also move along their edges.
+
+    Hops and label share one number, `best`, whose minimum is a plain hash aggregate.
+    """
+    choices = state.withColumn("moves", F.expr("explode(IF(is_new, array(false, true), array(false)))"))
+    arrivals = choices.join(edges, F.expr("moves AND node = src"), "left").where("NOT moves OR dst IS NOT NULL")
+    return arrivals.groupBy("origin", F.coalesce("dst", "node").alias("node")).agg(
+        F.expr(f"min(best + shiftleft(bigint(moves), {_LABEL_BITS})) AS best"), F.expr("bool_and(moves) AS is_new")
+    )
+
+
 def breadth_first(starts: DataFrame, edges: DataFrame, symmetric: bool) -> DataFrame:
     """Search from many origins at once, with no limit on depth: (origin, node, hops, label) per node reached.
 
@@ -40,24 +52,19 @@ def breadth_first(starts: DataFrame, edges: DataFrame, symmetric: bool) -> DataF
     """
     is_small = fits_broadcast(edges)
     edges = F.broadcast(edges) if is_small else edges.hint("merge")
-    # Hops and label share one number, `best`, whose minimum is a plain hash aggregate.
     hops = F.shiftright("best", _LABEL_BITS)
-    stay_or_move = F.expr(f"inline(array(struct(node, best), struct(node, best + {1 << _LABEL_BITS} AS best)))")
-    state, settled = starts.selectExpr("origin", "node", "bigint(label) AS best"), []
-    for first_hop in itertools.count(1, _HOPS_PER_CHECKPOINT):
+    state, settled = starts.selectExpr("origin", "node", "bigint(label) AS best", "true AS is_new"), []
+    for depth in itertools.count(_HOPS_PER_CHECKPOINT, _HOPS_PER_CHECKPOINT):
         if is_small:
             state = state.repartition(shuffle_width(starts.sparkSession), "origin")
-        for hop in range(first_hop, first_hop + _HOPS_PER_CHECKPOINT):
-            steps = state.select("origin", (hops == hop - 1).alias("is_newest"), F.col("best").alias("old"), stay_or_move)
-            moves = steps.where("is_newest OR best = old").join(edges, F.expr("node = src AND best != old"), "left")
-            arrivals = moves.where("best = old OR dst IS NOT NULL")
-            state = arrivals.groupBy("origin", F.coalesce("dst", "node").alias("node")).agg(F.min("best").alias("best"))
+        for _ in range(_HOPS_PER_CHECKPOINT):
+            state = _hop(state, edges)
         state = checkpoint(state)
-        if state.where(hops == hop).isEmpty():
+        if state.where("is_new").count() == 0:
             break
         if symmetric:
-            settled.append(state.where(hops < hop - 1))
-            state = state.where(hops >= hop - 1)
+            settled.append(state.where(hops < depth - 1))
+            state = state.where(hops >= depth - 1)
     label = F.col("best") % (1 << _LABEL_BITS)
     reached = functools.reduce(DataFrame.union, settled, state)
     return reached.select("origin", "node", hops.cast("int").alias("hops"), label.alias("label"))
@@ -83,7 +90,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             offers = groups.join(reach, F.expr("component = src"))
             groups = offers.groupBy(F.col("dst").alias("component")).agg(F.min("group").alias("group"))
         groups = broadcast_if_small(checkpoint(groups))
-        members = members.join(groups, "component", "left").select("node", F.coalesce("group", drawn).alias("component"))
+        members = members.join(groups, "component", "left").select(
+            "node", F.coalesce("group", drawn).alias("component")
+        )
         ends = edges.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
         edges = checkpoint(ends.selectExpr("src_group AS src", "dst_group AS dst").where("src != dst").distinct())
     return members

@@ -22,10 +22,15 @@ def _field_bytes(field: StructField) -> str:
     return f"8 + coalesce(octet_length(string({name})), 0)"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.litlode.broadcastBytes`. Runs a job, so pass stored rows."""
+def fits_in(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether stored rows take no more than `limit_bytes` in memory. Runs a job over them."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES.of(rows.sparkSession)
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit_bytes
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows are within `spark.litlode.broadcastBytes`."""
+    return fits_in(rows, BROADCAST_BYTES.of(rows.sparkSession))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding vocabulary terms in text. Every matcher is an equi-join, so its cost follows the text alone."""
+"""Finding vocabulary terms in text. Matching is an equi-join on tokens, so its cost follows the text alone."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ from litlode.operators.joins import lookup_table
 from litlode.operators.text import SENTENCE_KEY, split_sentences, strip_non_ascii, tokenize, tokenize_in_context
 from litlode.storage.scratch import materialize
 
-# A substring search joins on a term's first bytes: the widest of these counts that the term can fill.
-_ANCHOR_WIDTHS = (8, 4, 2, 1)
-
 
 def distinct_terms(vocabulary: DataFrame) -> DataFrame:
     """Each kind and term once, at its highest `term_ord`."""
@@ -43,7 +40,9 @@ def term_mentions(tokens: DataFrame, terms: DataFrame, ignore_case: bool = False
 def match_terms(tokens: DataFrame, terms: DataFrame, ignore_case: bool = False) -> DataFrame:
     """One row per sentence, kind and term, with the number of `occurrences`; see `term_mentions`."""
     mentions = term_mentions(tokens, terms, ignore_case)
-    return mentions.groupBy(*SENTENCE_KEY, "kind", "term", "term_ord").agg(F.count("*").cast("int").alias("occurrences"))
+    return mentions.groupBy(*SENTENCE_KEY, "kind", "term", "term_ord").agg(
+        F.count("*").cast("int").alias("occurrences")
+    )
 
 
 def phrase_table(vocabulary: DataFrame) -> DataFrame:
@@ -64,31 +63,6 @@ def phrase_mentions(sentences: DataFrame, phrases: DataFrame, ignore_case: bool
     return starts.where((F.col("n_tokens") == 1) | (span == F.concat_ws(" ", "phrase"))).drop("first_token")
 
 
-def substring_hits(sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per sentence, kind and term that it contains anywhere, with the `first_offset` from 0.
-
-    Instead of testing every term on every sentence, the bytes at each offset are joined to the terms
-    that start with them, and only those candidates are compared in full.
-    """
-    size = F.octet_length("term")
-    width = F.coalesce(*[F.when(size >= count, count) for count in _ANCHOR_WIDTHS])
-    terms = distinct_terms(vocabulary).where(size > 0).withColumn("term_bytes", F.col("term").cast("binary"))
-    terms = lookup_table(terms.withColumn("anchor", F.substring("term_bytes", 1, width)))
-    widths = terms.agg(F.collect_set(F.length("anchor"))).first()[0]
-
-    windows = (
-        sentences.withColumn("bytes", F.col("sentence").cast("binary"))
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .where("length(bytes) >= width")
-        .withColumn("start", F.explode(F.expr("sequence(1, length(bytes) - width + 1)")))
-    )
-    hits = windows.join(terms, F.expr("substring(bytes, start, width) = anchor")).where(
-        "startswith(substring(bytes, start, length(term_bytes)), term_bytes)"
-    )
-    offset = F.expr("length(string(substring(bytes, 1, start - 1)))")
-    return hits.groupBy(*SENTENCE_KEY, "kind", "term", "term_ord").agg(F.min(offset).alias("first_offset"))
-
-
 class MentionIndex(NamedTuple):
     """`articles` has one row per article, matched or not, and `mentions` the rows of `term_mentions`."""
 

@@ -34,7 +34,9 @@ def usable_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
 
 def unit_vector() -> Column:
     """A usable `vector` scaled to length 1, in double precision."""
-    return F.expr("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x, sum -> transform(vector, x -> x / sqrt(sum)))")
+    return F.expr(
+        "aggregate(vector, 0D, (sum, x) -> sum + double(x) * x, sum -> transform(vector, x -> x / sqrt(sum)))"
+    )
 
 
 def _closest(queries: pa.Table, words: pa.Table, k: int) -> pa.Table:
@@ -80,7 +82,8 @@ def search_cells(queries: DataFrame, words: DataFrame, k: int) -> DataFrame:
             f"pmod(xxhash64(word), {side}_tiles) AS {side}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
         )
-        return placed.repartition(shuffle_width(spark), *key).groupBy(*key)
+        # Both sides may come from one table, and a cogroup can only tell them apart if their columns are made anew.
+        return placed.toDF(*placed.columns).repartition(shuffle_width(spark), *key).groupBy(*key)
 
     def search(tile_queries: pa.Table, tile_words: pa.Table) -> pa.Table:
         if not len(tile_queries) or not len(tile_words):

@@ -1,4 +1,9 @@
-"""Numbering and ranking that never sort a large group in one task."""
+"""Numbering and ranking that never sort a large group in one task.
+
+Input beyond `spark.litlode.sortSliceRows` is cut into ranges that are counted apart. Each range then
+adds the totals of the ranges before it, so one group may span any number of tasks. `order_by` must be
+free of ties within a group, and the `by` columns free of nulls.
+"""
 
 from __future__ import annotations
 
@@ -12,52 +17,63 @@ from litlode.operators.joins import lookup_table
 from litlode.session import SORT_SLICE_ROWS, cores
 from litlode.storage.scratch import checkpoint
 
-_MAX_SLICES_PER_CORE = 64
-
+Order = Sequence[Column | str]
 
-def running_totals(
-    rows: DataFrame, totals: Mapping[str, Column], order_by: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add, for each name in `totals`, the sum of its value over a row and all before it in its `by` group.
+_MOST_SLICES_PER_CORE = 64
 
-    `order_by` must be free of ties within a group, and the `by` columns free of nulls. Input beyond
-    `spark.litlode.sortSliceRows` is cut into ranges that are summed apart; each range then adds the
-    totals of the ranges before it, so one group may span any number of tasks.
-    """
-    spark, stored = rows.sparkSession, checkpoint(rows.withColumns(dict(totals)))
-
-    def summed(table: DataFrame, *keys: str) -> DataFrame:
-        so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return table.withColumns({name: F.sum(name).over(so_far) for name in totals})
 
+def _in_slices(stored: DataFrame, order: Order) -> DataFrame | None:
+    """The rows in sorted ranges, each with its `slice` and a consecutive `row_id`; None if one range holds them."""
+    spark = stored.sparkSession
     slices = math.ceil(stored.count() / SORT_SLICE_ROWS.of(spark))
     if slices <= 1:
-        return summed(stored, *by)
+        return None
+    slices = min(max(slices, cores(spark)), _MOST_SLICES_PER_CORE * cores(spark))
+    ranges = stored.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    # Range bounds come from a sample, so the slices are stored to keep them the same for every reader.
+    return checkpoint(ranges.withColumns({"slice": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}))
 
-    slices = min(max(slices, cores(spark)), _MAX_SLICES_PER_CORE * cores(spark))
-    # Range bounds come from a sample, so the slices are stored to keep them the same for both readers.
-    sliced = checkpoint(stored.repartitionByRange(slices, *by, *order_by).withColumn("slice", F.spark_partition_id()))
+
+def _in_earlier_slices(total: str, by: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*by, "slice")
-        .agg(*[F.sum(name).alias(name) for name in totals])
-        .select(*by, "slice", *[F.sum(name).over(earlier).alias(f"{name}_carried") for name in totals])
-        .dropna()
-    )
-    joined = summed(sliced, *by, "slice").join(lookup_table(carried), [*by, "slice"], "left")
-    complete = {name: F.col(name) + F.coalesce(f"{name}_carried", F.lit(0)) for name in totals}
-    return joined.withColumns(complete).select(*stored.columns)
+    return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], by: Sequence[str] = (), start: Column | int = 0
+    rows: DataFrame, name: str, order_by: Order, by: Sequence[str] = (), start: Column | int = 0
 ) -> DataFrame:
-    """Number the rows of each `by` group from `start`, without gaps; see `running_totals`."""
-    counted = running_totals(rows, {"row_count": F.lit(1)}, order_by, by)
-    return counted.withColumn(name, F.col("row_count") - 1 + start).drop("row_count")
+    """Number the rows of each `by` group from `start`, without gaps."""
+    stored = checkpoint(rows)
+    sliced = _in_slices(stored, [*by, *order_by])
+    if sliced is None:
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)).cast("bigint") - 1
+        return stored.withColumn(name, position + start)
+    runs = sliced.groupBy(*by, "slice").agg(F.count("*").alias("length"), F.min("row_id").alias("first_id"))
+    shifts = runs.select(*by, "slice", (_in_earlier_slices("length", by) - F.col("first_id")).alias("shift"))
+    shifted = sliced.join(lookup_table(shifts), [*by, "slice"])
+    return shifted.withColumn(name, F.col("row_id") + F.col("shift") + start).select(
+        *dict.fromkeys([*rows.columns, name])
+    )
+
+
+def running_totals(rows: DataFrame, totals: Mapping[str, Column], order_by: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Add, for each name in `totals`, the sum of its value over a row and all before it in its `by` group."""
+
+    def summed(table: DataFrame, *keys: str) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return table.withColumns({name: F.sum(name).over(so_far) for name in totals})
+
+    stored = checkpoint(rows.withColumns(dict(totals)))
+    sliced = _in_slices(stored, [*by, *order_by])
+    if sliced is None:
+        return summed(stored, *by)
+    runs = sliced.groupBy(*by, "slice").agg(*[F.sum(name).alias(name) for name in totals])
+    carried = runs.select(*by, "slice", *[_in_earlier_slices(name, by).alias(f"{name}_carried") for name in totals])
+    joined = summed(sliced, *by, "slice").join(lookup_table(carried), [*by, "slice"])
+    return joined.withColumns({name: F.col(name) + F.col(f"{name}_carried") for name in totals}).select(*stored.columns)
 
 
-def top_rows(rows: DataFrame, k: int, order_by: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+def top_rows(rows: DataFrame, k: int, order_by: Order, by: Sequence[str]) -> DataFrame:
     """The first `k` rows of each group with their `rank` from 1. Tasks keep their own best before the shuffle."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
     return ranked.where(F.col("rank") <= k)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.text import is_capitalized, tokens_of
+from litlode.functions.text import evaluated_once, is_capitalized, tokens_of
 from litlode.operators.ordering import number_rows
 
 
@@ -23,7 +25,7 @@ def token_features(chains: DataFrame) -> DataFrame:
 
 def label_sequences(texts: DataFrame, label: str = "A") -> DataFrame:
     """Replace each `text` that has tokens by its `tokens`, across sentences and lines, all with one `label`."""
-    chains = texts.select("*", F.explode(F.array(tokens_of("text"))).alias("tokens")).drop("text")
+    chains = texts.select("*", evaluated_once(tokens_of("text")).alias("tokens")).drop("text")
     return chains.where(F.size("tokens") > 0).withColumn("label", F.array_repeat(F.lit(label), F.size("tokens")))
 
 
@@ -49,12 +51,15 @@ def index_categories(uses: DataFrame, order_by: Sequence[str], declared: Mapping
 
     A domain's `declared` categories come first, used or not. All others follow in order of first appearance.
     """
-    listed = [f"({at}, '{domain}', '{name}')" for domain, names in declared.items() for at, name in enumerate(names)]
-    rows = uses.select("domain", "category", F.struct(*order_by).alias("place"), F.lit(None).cast("int").alias("listed_at"))
-    if listed:
-        unused = uses.sparkSession.sql(f"VALUES {', '.join(listed)} AS listed(listed_at, domain, category)")
-        rows = rows.unionByName(unused, allowMissingColumns=True)
-    distinct = rows.groupBy("domain", "category").agg(
+    listed = pd.DataFrame(
+        [(domain, name, at) for domain, names in declared.items() for at, name in enumerate(names)],
+        columns=["domain", "category", "listed_at"],
+    )
+    unused = uses.sparkSession.createDataFrame(pa.table(listed), "domain string, category string, listed_at bigint")
+    rows = uses.select("domain", "category", F.struct(*order_by).alias("place")).unionByName(
+        unused, allowMissingColumns=True
+    )
+    distinct = rows.groupBy("category", "domain").agg(
         F.min("listed_at").alias("listed_at"), F.min("place").alias("first"), F.count("place").alias("occurrences")
     )
     numbered = number_rows(distinct, "idx", [F.asc_nulls_last("listed_at"), "first", "category"], by=["domain"])

@@ -1,8 +1,9 @@
 """Articles with much the same terms, by Jaccard similarity, through a forest of MinHash orders.
 
-Each tree sorts the articles by a MinHash signature of its own, which puts similar ones close together,
-and stretches of that order are compared exactly (after Bawa, Condie and Ganesan, 2005). Sorting by the
-whole signature splits up the articles of a very common term, so every stretch is the same amount of work.
+Each tree hashes the terms in its own way and sorts the articles by their lowest hash, then by their
+second lowest and so on. That puts similar ones close together, and stretches of the order are compared
+exactly (after Bawa, Condie and Ganesan, 2005). The later hashes split up the articles of a very common
+term, so every stretch is the same amount of work.
 """
 
 from __future__ import annotations
@@ -19,33 +20,32 @@ from pyspark.sql import functions as F
 
 from litlode.functions.arrays import owners_of, pop_best
 from litlode.operators.approximate import search_to_recall
+from litlode.operators.joins import broadcast_if_small
 from litlode.session import shuffle_width
+from litlode.storage.scratch import checkpoint
 
-_PAIRS = "item string, neighbour string, similarity double"
+_PAIRS = "item bigint, neighbour bigint, similarity double"
 _STRETCH = 256
-_SIGNATURE_LENGTH = 6
 _FIRST_TREES = 12
 
 
 def _closest(queries: pa.RecordBatch, targets: pa.RecordBatch, k: int, threshold: float) -> pa.RecordBatch:
-    sizes = [pc.list_value_length(side["terms"]).to_numpy() for side in (queries, targets)]
-    terms = [side["terms"].flatten().to_numpy() for side in (queries, targets)]
-    # Only terms that two different articles have can add to an overlap.
-    distinct, counts = np.unique(terms[0], return_counts=True)
-    shared = distinct[counts > 1] if queries is targets else np.intersect1d(distinct, terms[1])
-
-    def membership(own_sizes: np.ndarray, own_terms: np.ndarray) -> np.ndarray:
-        matrix, counted = np.zeros((len(own_sizes), len(shared)), np.float32), np.isin(own_terms, shared)
-        matrix[owners_of(own_sizes)[counted], np.searchsorted(shared, own_terms[counted])] = 1
-        return matrix
-
-    first, second = map(membership, sizes, terms)
-    overlap = (first @ second.T).astype(np.float64)
-    similarity = overlap / (np.add.outer(*sizes) - overlap)
-    is_other = queries["id"].to_numpy()[:, None] != targets["id"].to_numpy()
-    rows, columns = pop_best(np.where(is_other & (similarity >= threshold), similarity, -np.inf), k)
-    pairs = queries["item"].take(rows), targets["item"].take(columns), similarity[rows, columns]
-    return pa.record_batch(list(pairs), ["item", "neighbour", "similarity"])
+    profiles = queries["terms"] if queries is targets else pa.concat_arrays([queries["terms"], targets["terms"]])
+    sizes = pc.list_value_length(profiles).to_numpy()
+    # Only terms that occur more than once can add to an overlap, so only those get a column.
+    _, term, uses = np.unique(profiles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    column, is_shared = np.cumsum(uses > 1) - 1, uses[term] > 1
+    has_term = np.zeros((len(sizes), column[-1] + 1), np.float32)
+    has_term[owners_of(sizes)[is_shared], column[term[is_shared]]] = 1
+
+    overlap = has_term[: len(queries)] @ has_term[-len(targets) :].T
+    union = np.add.outer(sizes[: len(queries)], sizes[-len(targets) :], dtype=np.float32) - overlap
+    items, others = queries["item"].to_numpy(), targets["item"].to_numpy()
+    overlap[items[:, None] == others] = 0
+    rows, columns = pop_best(overlap / union, k)
+    similarity = overlap[rows, columns].astype(np.float64) / union[rows, columns]
+    pairs = pa.record_batch({"item": items[rows], "neighbour": others[columns], "similarity": similarity})
+    return pairs.filter(pa.array(similarity >= threshold))
 
 
 def _stretches(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
@@ -61,12 +61,10 @@ def _search_sample(closest, sample: DataFrame, profiles: DataFrame) -> DataFrame
 
 
 def _search_trees(closest, profiles: DataFrame, trees: range) -> DataFrame:
-    signature = [
-        F.expr(f"array_min(transform(terms, term -> hash(term, tree, {level}))) AS hash{level}")
-        for level in range(_SIGNATURE_LENGTH)
-    ]
-    planted = profiles.withColumn("tree", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1])))).select("*", *signature)
-    order = [*planted.columns[len(profiles.columns) :], F.hash("item", "tree")]
+    planted = profiles.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree").withColumn(
+        "hashes", F.expr("sort_array(transform(terms, term -> xxhash64(term, tree)))")
+    )
+    order = [F.get("hashes", 0), "hashes"]
     ordered = planted.repartitionByRange(shuffle_width(profiles.sparkSession), *order).sortWithinPartitions(*order)
     return ordered.select(*profiles.columns).mapInArrow(
         lambda batches: (closest(rows, rows) for batch in batches for rows in _stretches(batch)), _PAIRS
@@ -74,7 +72,7 @@ def _search_trees(closest, profiles: DataFrame, trees: range) -> DataFrame:
 
 
 def _search_everything(closest, profiles: DataFrame, tiles: int) -> DataFrame:
-    own, every = f"int(pmod(id, {tiles}))", f"explode(sequence(0, {tiles - 1}))"
+    own, every = f"pmod(hash(item), {tiles})", f"explode(sequence(0, {tiles - 1}))"
     placed = profiles.selectExpr("*", "true AS asks", f"{own} AS query_tile", f"{every} AS target_tile").union(
         profiles.selectExpr("*", "false", every, own)
     )
@@ -104,8 +102,13 @@ def related_articles(
     """For each article with `min_terms` distinct terms, up to `k` others whose `similarity` reaches `threshold`."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
-    profiles = mentions.groupBy(F.col("path").alias("item")).agg(F.sort_array(F.collect_set(F.xxhash64("term"))).alias("terms"))
-    items = profiles.where(F.size("terms") >= min_terms).withColumn("id", F.xxhash64("item"))
+    profiles = mentions.groupBy("path").agg(F.sort_array(F.collect_set(F.xxhash64("term"))).alias("terms"))
+    numbered = checkpoint(
+        profiles.where(F.size("terms") >= min_terms).withColumn("item", F.monotonically_increasing_id())
+    )
     closest = functools.partial(_closest, k=k, threshold=threshold)
     exact, passes = functools.partial(_search_sample, closest), functools.partial(_passes, closest)
-    return search_to_recall(items, F.col("terms"), k, recall, exact, passes).toDF("path", "rank", "related_path", "similarity")
+    found = search_to_recall(numbered.select("item", "terms"), F.col("terms"), k, recall, exact, passes)
+    paths = broadcast_if_small(numbered.select("item", "path"))
+    named = found.join(paths, "item").join(paths.toDF("neighbour", "related_path"), "neighbour")
+    return named.select("path", "rank", "related_path", "similarity")

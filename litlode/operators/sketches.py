@@ -15,8 +15,8 @@ from litlode.storage.scratch import checkpoint
 # 2^13 registers give a standard error of about 1.2%, and small sets are counted almost exactly.
 _SKETCH_BITS = 13
 
-# Two whole tokens of four or more letters; it consumes nothing, so overlapping pairs are all found.
-_WORD_PAIR = r"(?<![\p{L}\p{N}])(?<![\p{L}\p{N}]-)(?=(\p{L}{4,}+[ \t\r\n]++\p{L}{4,}+)(?!-?[\p{L}\p{N}]))"
+# Two whole tokens of four or more letters. Only the first is consumed, so overlapping pairs are all found.
+_WORD_PAIR = r"(?<![a-z0-9])(?<![a-z0-9]-)(?=([a-z]{4,} [a-z]{4,}+)(?!-?[a-z0-9]))[a-z]+ "
 
 
 def term_reach(mentions: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def term_reach(mentions: DataFrame) -> DataFrame:
         .select("kind", "term", "term_no", "path", F.posexplode_outer("words").alias("word_no", "word"))
     )
     opens_sentence = F.col("word_no") == 0
-    terms = words.withColumn("path", F.when(opens_sentence, F.col("path"))).groupBy("kind", "term").agg(
+    terms = words.withColumn("path", F.when(opens_sentence, F.col("path"))).groupBy("term", "kind").agg(
         F.count_if(opens_sentence).alias("sentences"),
         F.count_if(opens_sentence & (F.col("term_no") == 0)).alias("share_of_kind"),
         F.hll_sketch_agg("path", _SKETCH_BITS).alias("articles"),
@@ -47,8 +47,8 @@ def term_reach(mentions: DataFrame) -> DataFrame:
 
 def word_pairs(paragraphs: DataFrame) -> DataFrame:
     """One lower-case `phrase` for each two adjacent tokens of four or more letters in `ascii_text`."""
-    pairs = paragraphs.select(F.explode(F.regexp_extract_all(F.lower("ascii_text"), F.lit(_WORD_PAIR), 1)).alias("pair"))
-    return pairs.select(F.regexp_replace("pair", r"\s+", " ").alias("phrase"))
+    single_spaced = F.regexp_replace(F.lower("ascii_text"), r" [ \t\r\n]+|[\t\r\n][ \t\r\n]*", " ")
+    return paragraphs.select(F.explode(F.regexp_extract_all(single_spaced, F.lit(_WORD_PAIR), 1)).alias("phrase"))
 
 
 def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:

@@ -96,7 +96,9 @@ def journal_yield(index: MentionIndex) -> DataFrame:
     found = find_triples(index.mentions, [*PARAGRAPH_KEY, "journal"]).groupBy("journal", *KINDS).count()
     sole_sources = found.groupBy(*KINDS).agg(F.count("*").alias("journals"), F.max("journal").alias("journal"))
     parts = [
-        index.articles.selectExpr("journal", "1 AS articles", "int(NOT readable) AS unreadable", "n_paragraphs AS paragraphs"),
+        index.articles.selectExpr(
+            "journal", "1 AS articles", "int(NOT readable) AS unreadable", "n_paragraphs AS paragraphs"
+        ),
         found.selectExpr("journal", "count AS triples", "1 AS relationships"),
         sole_sources.where("journals = 1").selectExpr("journal", "1 AS exclusive"),
     ]
@@ -111,7 +113,9 @@ def branch_rollup(mentions: DataFrame, branches: DataFrame) -> DataFrame:
     mentioned = mentions.where("kind = 'disease'").join(under, "term")
     articles = mentioned.groupBy("branch").agg(F.count_distinct("path").alias("articles"))
     pairs = find_triples(mentions).groupBy(F.col("disease").alias("term"), "chemical").count().join(under, "term")
-    triples = pairs.groupBy("branch").agg(F.sum("count").alias("triples"), F.count_distinct("chemical").alias("chemicals"))
+    triples = pairs.groupBy("branch").agg(
+        F.sum("count").alias("triples"), F.count_distinct("chemical").alias("chemicals")
+    )
     counts = sizes.join(articles, "branch", "left").join(triples, "branch", "left").fillna(0)
     return counts.select("branch", F.size(F.split("branch", "[.]")).alias("depth"), *counts.columns[1:])
 
@@ -142,4 +146,6 @@ def matching_mode_audit(substrings: DataFrame, phrases: DataFrame) -> DataFrame:
         "only_substring": "by_substring AND NOT by_phrase",
         "only_phrase": "by_phrase AND NOT by_substring",
     }
-    return sentences.groupBy("kind", "term").agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()])
+    return sentences.groupBy("kind", "term").agg(
+        *[F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()]
+    )

@@ -108,7 +108,9 @@ def _reachable_leads(starts: DataFrame, words: DataFrame, rule: SynonymRule) ->
         searched, leads = searched.union(frontier), leads.union(newest)
 
 
-def synonym_closure(vocabulary: DataFrame, vectors: DataFrame, rule: SynonymRule = SynonymRule(keep="above")) -> DataFrame:
+def synonym_closure(
+    vocabulary: DataFrame, vectors: DataFrame, rule: SynonymRule = SynonymRule(keep="above")
+) -> DataFrame:
     """Every word that repeated expansion adds to a kind, with its fewest `hops` and the first `seed_term` that near."""
     terms = embeddable_terms(vocabulary, vectors).select("kind", "term", "vector")
     seeds = checkpoint(number_rows(terms, "label", ["term"], by=["kind"]))

@@ -37,8 +37,3 @@ def tokenize_in_context(sentences: DataFrame) -> DataFrame:
     # A plain explode of a column makes Spark add a filter that would run the tokenizer twice more.
     listed = sentences.withColumn("tokens", tokens_of("sentence"))
     return listed.select("*", F.posexplode_outer("tokens").alias("tok_idx", "token"))
-
-
-def build_corpus(paragraphs: DataFrame) -> DataFrame:
-    """The `words` of each paragraph that has any, punctuation included, for training word vectors."""
-    return paragraphs.select(F.explode(F.array(tokens_of("ascii_text"))).alias("words")).where(F.size("words") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from litlode.operators.articles import extract_paragraphs, parse_articles
 from litlode.operators.matching import term_mentions
 from litlode.operators.tagging import tag_tokens
-from litlode.operators.text import PARAGRAPH_KEY, split_sentences, strip_non_ascii, tokenize
+from litlode.operators.text import PARAGRAPH_KEY, SENTENCE_KEY, split_sentences, strip_non_ascii, tokenize
 from litlode.operators.vocabulary import KINDS
 
 # The text of one report entry: the article, then its three terms.
@@ -28,8 +28,8 @@ def _winner(kind: str, *carried: str, position: str = "term_ord") -> Column:
 
 def last_match(mentions: DataFrame) -> DataFrame:
     """The winning mention of each paragraph and kind, whether or not the paragraph has the other kinds."""
-    winners = mentions.groupBy(*PARAGRAPH_KEY, "kind").agg(F.max(F.struct("sent_idx", "term_ord", "term")).alias("last"))
-    return winners.select(*PARAGRAPH_KEY, "kind", "last.*")
+    last = F.max(F.struct("sent_idx", "term_ord", "term")).alias("last")
+    return mentions.groupBy(*PARAGRAPH_KEY, "kind").agg(last).select(*PARAGRAPH_KEY, "kind", "last.*")
 
 
 def find_triples(mentions: DataFrame, by: Sequence[str] = PARAGRAPH_KEY, sentences: bool = False) -> DataFrame:
@@ -48,24 +48,33 @@ def find_triples(mentions: DataFrame, by: Sequence[str] = PARAGRAPH_KEY, sentenc
 
 
 def winning_sentences(triples: DataFrame) -> DataFrame:
-    """Three rows (kind, term, sent_idx, sentence) per row of `find_triples(..., sentences=True)`."""
-    winners = ", ".join(f"'{kind}', {kind}, {kind}_sent, {kind}_sentence" for kind in KINDS)
-    return triples.selectExpr(*PARAGRAPH_KEY, f"stack({len(KINDS)}, {winners}) AS (kind, term, sent_idx, sentence)")
+    """Each distinct (sent_idx, sentence) of `find_triples(..., sentences=True)`, with the terms that win there.
+
+    A kind that is won in another sentence is null.
+    """
+    won = ", ".join(f"struct({kind}_sent AS sent_idx, {kind}_sentence AS sentence)" for kind in KINDS)
+    terms = [f"IF({kind}_sent = sent_idx, {kind}, NULL) AS {kind}" for kind in KINDS]
+    sentences = triples.selectExpr("*", f"inline(array_distinct(array({won})))")
+    return sentences.selectExpr(*SENTENCE_KEY, "sentence", *terms)
 
 
 def attach_evidence(triples: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Three rows per triple, one per kind, with the winning sentence and its `evidence` as `token/TAG ...`.
 
-    Takes `find_triples(..., sentences=True)`. Only winning sentences are tagged, and their tokens are
-    put together again within the triples' partitions.
+    Takes `find_triples(..., sentences=True)`. Only winning sentences are tagged, each once, and their
+    tokens are put together again within the triples' partitions.
     """
-    tagged = tag_tokens(tokenize(winning_sentences(triples)), dictionary).withColumns(
-        {"sentence": F.when(F.col("tok_idx") == 0, F.col("sentence")), "token": F.concat_ws("/", "token", "tag")}
+    tagged = tag_tokens(tokenize(winning_sentences(triples)), dictionary).select(
+        *SENTENCE_KEY,
+        F.struct("tok_idx", F.concat_ws("/", "token", "tag").alias("text")).alias("token"),
+        F.when(F.col("tok_idx") == 0, F.struct("sentence", *KINDS)).alias("heading"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("tok_idx", "token")))
-    return tagged.groupBy(*PARAGRAPH_KEY, "kind", "term", "sent_idx").agg(
-        F.max("sentence").alias("sentence"), F.concat_ws(" ", in_order["token"]).alias("evidence")
+    sentences = tagged.groupBy(*SENTENCE_KEY).agg(
+        F.first("heading", ignorenulls=True).alias("heading"),
+        F.concat_ws(" ", F.sort_array(F.collect_list("token"))["text"]).alias("evidence"),
     )
+    by_kind = sentences.select("*", "heading.*").unpivot([*SENTENCE_KEY, "sentence", "evidence"], KINDS, "kind", "term")
+    return by_kind.where("term IS NOT NULL").select(*PARAGRAPH_KEY, "kind", "term", "sent_idx", "sentence", "evidence")
 
 
 def evidence_by_triple(evidence: DataFrame) -> DataFrame:
@@ -90,7 +99,11 @@ def changed_triples(mentions: DataFrame) -> DataFrame:
     """
     old, new = ([f"{age}_{kind}" for kind in KINDS] for age in ("old", "new"))
     winners = mentions.groupBy(*PARAGRAPH_KEY).agg(
-        *[_winner(kind, position=f"{age}_ord")["term"].alias(f"{age}_{kind}") for age in ("old", "new") for kind in KINDS]
+        *[
+            _winner(kind, position=f"{age}_ord")["term"].alias(f"{age}_{kind}")
+            for age in ("old", "new")
+            for kind in KINDS
+        ]
     )
     had_triple = F.concat(*old).isNotNull()
     changed = winners.dropna(subset=new).where(~had_triple | (F.array(*old) != F.array(*new)))

@@ -39,7 +39,10 @@ def classify_descriptors(descriptors: DataFrame) -> DataFrame:
     that mining needs; `close_gaps` makes list positions of it.
     """
     entries = descriptors.select(
-        descriptor_kind().alias("kind"), F.col("record_no").alias("term_ord"), F.col("name").alias("term"), "tree_numbers"
+        descriptor_kind().alias("kind"),
+        F.col("record_no").alias("term_ord"),
+        F.col("name").alias("term"),
+        "tree_numbers",
     )
     return entries.where("kind IS NOT NULL AND term IS NOT NULL")
 

@@ -31,9 +31,8 @@ def stage_counts(spark: SparkSession, data_dir: str, fraction: float = 0.01, see
     inputs = Inputs(spark, data_dir)
     files = inputs.table("article_files").select("path")
     listed = files.where(is_article())
-    n_sentences = F.aggregate(
-        "paragraphs", F.lit(0), lambda total, text: total + F.coalesce(F.array_size(sentences_of(ascii_only(text))), F.lit(0))
-    )
+    sentence_lists = F.transform("paragraphs", lambda text: sentences_of(ascii_only(text)))
+    n_sentences = F.array_size(F.flatten(F.array_compact(sentence_lists)))
     index = index_mentions(_all_articles(inputs).withColumn("n_sentences", n_sentences), inputs.terms)
     totals = checkpoint(index.articles.selectExpr("count_if(readable)", "sum(n_paragraphs)", "sum(n_sentences)"))
     readable, paragraphs, sentences = (totals.select(totals[at].alias("n")) for at in range(3))

@@ -53,7 +53,9 @@ def discovery_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.discovery_paths(TermGraph.of(_strong_links(Inputs(spark, data_dir).mention_index().mentions)))
 
 
-def predict_future_links(spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff_year: int = 2011) -> DataFrame:
+def predict_future_links(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff_year: int = 2011
+) -> DataFrame:
     """Rank the hidden links of older articles, and report how well that foretells what was published later."""
     workspace, mentions = Workspace(spark, work_dir), Inputs(spark, data_dir).mentions("pub_year")
     predictions = workspace.save("predicted_links", link_prediction.predict_future_links(mentions, cutoff_year))

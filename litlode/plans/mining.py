@@ -36,8 +36,17 @@ def mine_relationships(
     The default `fraction` makes a trial run that leaves the other files unread; 1 mines everything. Every
     stage is stored in `work_dir`, so a stopped or repeated run does only what is missing or out of date.
     """
-    rules = SynonymRule(k, threshold, keep), MatchRule(ignore_case, phrases)
-    run = MiningRun(Workspace(spark, work_dir, refresh), archive, thesaurus, lexicon, word_model, fraction, seed, *rules)
+    run = MiningRun(
+        Workspace(spark, work_dir, refresh),
+        archive,
+        thesaurus,
+        lexicon,
+        word_model,
+        fraction=fraction,
+        seed=seed,
+        synonyms=SynonymRule(k, threshold, keep),
+        matching=MatchRule(ignore_case, phrases),
+    )
     return run.finish()
 
 
@@ -54,8 +63,8 @@ def find_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_phrase_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `find_triples`, but capitalised mentions and terms of several words count too."""
-    inputs = Inputs(spark, data_dir)
-    return triples.find_triples(MatchRule(ignore_case=True, phrases=True).mentions(inputs.paragraphs(), inputs.vocabulary()))
+    inputs, rule = Inputs(spark, data_dir), MatchRule(ignore_case=True, phrases=True)
+    return triples.find_triples(rule.mentions(inputs.paragraphs(), inputs.vocabulary()))
 
 
 def last_match(spark: SparkSession, data_dir: str) -> DataFrame:

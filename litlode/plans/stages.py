@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from litlode.models.embeddings import SkipGram, load_or_fit_embeddings
 from litlode.operators.articles import in_sample, paragraphs_and_failures
+from litlode.operators.corpus import build_corpus
 from litlode.operators.matching import phrase_mentions, phrase_table, term_mentions, term_table
 from litlode.operators.synonyms import SynonymRule, expand_vocabulary
 from litlode.operators.tagging import tag_dictionary
-from litlode.operators.text import build_corpus, split_sentences, strip_non_ascii, tokenize
+from litlode.operators.text import split_sentences, strip_non_ascii, tokenize
 from litlode.operators.triples import attach_evidence, evidence_by_triple, find_triples, triple_report
-from litlode.operators.vocabulary import KINDS, classify_descriptors, close_gaps, reject_nameless
-from litlode.sources.archive import MANIFEST_SCHEMA, open_archive
+from litlode.operators.vocabulary import classify_descriptors, close_gaps, reject_nameless
+from litlode.sources.archive import MANIFEST_SCHEMA, TableArchive, open_archive
 from litlode.sources.corpus import write_corpus
 from litlode.sources.tables import scan
 from litlode.sources.thesaurus import read_descriptors
@@ -27,13 +28,16 @@ from litlode.storage.quarantine import read_sifted, write_sifted
 from litlode.storage.workspace import Stage, Workspace, report_quarantined
 
 PARAGRAPH_SCHEMA = "path string, para_idx int, text string, reason string, error string, content binary"
-TRIPLE_SCHEMA = "path string, para_idx int, " + ", ".join(f"{kind}{part} string" for part in ("", "_evidence") for kind in KINDS)
+TRIPLE_SCHEMA = (
+    "path string, para_idx int, chemical string, protein string, disease string,"
+    " chemical_evidence string, protein_evidence string, disease_evidence string"
+)
 
 log = logging.getLogger(__name__)
 
 
 def thesaurus_vocabulary(workspace: Workspace, thesaurus: str) -> Stage:
-    """The thesaurus's three lists as JSON, in their original case. A vocabulary that is JSON already is used as it is."""
+    """The thesaurus's three lists as JSON, in their original case. One that is JSON already is used as it is."""
     spark = workspace.spark
     if is_vocabulary_json(spark, thesaurus):
         return Stage(thesaurus, reused=True)
@@ -53,7 +57,8 @@ def extended_vocabulary(workspace: Workspace, listed: Stage, word_model: str, ru
         vectors = scan(spark, word_model, "word_vectors", spread=True)
         write_vocabulary(expand_vocabulary(read_vocabulary(spark, listed.path), vectors, rule), path)
 
-    return workspace.stage("vocabulary", write, [filesystem.version(spark, listed.path), filesystem.version(spark, word_model), rule])
+    versions = [filesystem.version(spark, path) for path in (listed.path, word_model)]
+    return workspace.stage("vocabulary", write, [*versions, rule])
 
 
 @dataclass(frozen=True)
@@ -99,17 +104,23 @@ class MiningRun:
 
     @cached_property
     def paragraphs(self) -> Stage:
-        """The sampled articles, parsed once for all later stages; unreadable ones are quarantined."""
+        """The sampled articles, parsed once for all later stages; unreadable ones are quarantined.
+
+        A table lists its own paths cheaply, so only a folder tree needs its manifest stored first.
+        """
+        if isinstance(self._source, TableArchive):
+            listed, manifest = self._source.version(), self._source.list_articles()
+        else:
+            listed, manifest = self.manifest.path, self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest.path)
 
         def write(path: str) -> None:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest.path)
             chosen = in_sample(self.fraction, self.seed)
             counts = manifest.agg(F.count("*").alias("found"), F.count_if(chosen).alias("sampled"))
             self.workspace.report("article_counts", counts)
             write_sifted(paragraphs_and_failures(self._source.read_articles(manifest, chosen)), path)
             report_quarantined("articles", read_sifted(self.spark, path, PARAGRAPH_SCHEMA).quarantined, path)
 
-        return self.workspace.stage("paragraphs", write, [self.manifest.path, float(self.fraction), self.seed])
+        return self.workspace.stage("paragraphs", write, [listed, float(self.fraction), self.seed])
 
     @cached_property
     def corpus(self) -> Stage:
@@ -137,7 +148,9 @@ class MiningRun:
             return evidence_by_triple(attach_evidence(find_triples(mentions, sentences=True), tags))
 
         lexicon = self.lexicon and filesystem.version(self.spark, self.lexicon)
-        return self.workspace.snapshot("triples", mine, [self.paragraphs.path, self.vocabulary.path, lexicon, self.matching])
+        return self.workspace.snapshot(
+            "triples", mine, [self.paragraphs.path, self.vocabulary.path, lexicon, self.matching]
+        )
 
     @cached_property
     def report(self) -> Stage:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.operators import contexts, matching, sketches, summaries, tagging
+from litlode.operators import contexts, matching, sketches, substrings, summaries, tagging
 from litlode.operators.vocabulary import close_gaps
 from litlode.plans.inputs import Inputs
 from litlode.storage.scratch import checkpoint, materialize
@@ -44,7 +44,7 @@ def match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every sentence that contains a term anywhere, also inside a longer word."""
     inputs = Inputs(spark, data_dir)
-    return matching.substring_hits(inputs.sentences(), close_gaps(inputs.vocabulary()))
+    return substrings.substring_hits(inputs.sentences(), close_gaps(inputs.vocabulary()))
 
 
 def matching_mode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def matching_mode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sentences, vocabulary = materialize(inputs.sentences()), checkpoint(inputs.vocabulary())
     phrases = matching.phrase_mentions(sentences, matching.phrase_table(vocabulary))
-    return summaries.matching_mode_audit(matching.substring_hits(sentences, vocabulary), phrases)
+    return summaries.matching_mode_audit(substrings.substring_hits(sentences, vocabulary), phrases)
 
 
 def term_concordance(spark: SparkSession, data_dir: str, work_dir: str | None = None, width: int = 5) -> DataFrame:

@@ -23,6 +23,13 @@ def read_descriptors(spark: SparkSession, thesaurus_file: str, work_dir: str | N
     return number_rows(stored.accepted, "record_ord", ["record_no"]).select("record_ord", "name", "tree_numbers")
 
 
+def classify_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the kind that each thesaurus record is given, beside its name and the tree numbers that decide it."""
+    descriptors = thesaurus.read_descriptors(spark, Inputs(spark, data_dir).path("descriptor_records"))
+    classified = vocabulary.classify_descriptors(descriptors)
+    return classified.selectExpr("term_ord AS record_no", "term AS name", "tree_numbers", "kind")
+
+
 def build_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sort the thesaurus into ordered chemicals, proteins and diseases. They are saved as JSON, which a rerun loads."""
     saved = stages.thesaurus_vocabulary(Workspace(spark, work_dir), Inputs(spark, data_dir).path("descriptor_records"))
@@ -64,14 +71,32 @@ def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return synonyms.model_coverage(inputs.vocabulary(), inputs.table("word_vectors"))
 
 
+def embeddable_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the vector of every term that the word model can expand."""
+    inputs = Inputs(spark, data_dir)
+    return synonyms.embeddable_terms(inputs.vocabulary(), inputs.table("word_vectors")).drop("term_ord")
+
+
 def nearest_terms(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Find exactly the `k` most similar model words of every term that the model knows."""
     inputs = Inputs(spark, data_dir)
     return synonyms.nearest_terms(inputs.vocabulary(), inputs.table("word_vectors", spread=True), k).drop("term_ord")
 
 
+def filter_synonyms(
+    spark: SparkSession, data_dir: str, k: int = 3, threshold: float = 0.15, keep: str = "below"
+) -> DataFrame:
+    """List every term and neighbour that a threshold rule accepts, for review before a vocabulary is extended."""
+    return synonyms.filter_synonyms(nearest_terms(spark, data_dir, k), SynonymRule(k, threshold, keep))
+
+
 def expand_vocabulary(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3, threshold: float = 0.15, keep: str = "below"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    k: int = 3,
+    threshold: float = 0.15,
+    keep: str = "below",
 ) -> DataFrame:
     """Extend each kind once with word-model neighbours. The result is saved as JSON, which a rerun loads."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
@@ -82,14 +107,21 @@ def expand_vocabulary(
 
 
 def expand_vocabulary_close(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3, threshold: float = 0.15, keep: str = "above"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    k: int = 3,
+    threshold: float = 0.15,
+    keep: str = "above",
 ) -> DataFrame:
     """Extend each kind with close neighbours, save it as JSON and show which term brought in each addition."""
     inputs = Inputs(spark, data_dir)
     listed, vectors = vocabulary.close_gaps(inputs.vocabulary()), inputs.table("word_vectors", spread=True)
     extended = synonyms.expand_vocabulary(listed, vectors, SynonymRule(k, threshold, keep))
     Workspace(spark, work_dir).stage("close_vocabulary", lambda path: write_vocabulary(extended, path))
-    return extended.where("source_term IS NOT NULL").select("kind", "term", "term_ord", "source_term", "source_rank", "cosine")
+    return extended.where("source_term IS NOT NULL").select(
+        "kind", "term", "term_ord", "source_term", "source_rank", "cosine"
+    )
 
 
 def synonym_closure(spark: SparkSession, data_dir: str, k: int = 3, threshold: float = 0.15) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlode.models import embeddings, word_clusters, word_kinds
-from litlode.operators import text
+from litlode.operators import corpus
 from litlode.operators.contexts import merge_term_units
 from litlode.operators.matching import phrase_table, spelling_table
 from litlode.operators.neighbours import nearest_words, usable_vectors
@@ -26,19 +26,19 @@ def _whole_archive(spark: SparkSession, data_dir: str, work_dir: str | None) ->
 
 def build_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write all readable articles as text with one tokenized paragraph per line. A rerun reuses the files."""
-    corpus = read_corpus(spark, _whole_archive(spark, data_dir, work_dir).corpus.path)
-    return corpus.select("line", F.size("words").alias("n_words"))
+    lines = read_corpus(spark, _whole_archive(spark, data_dir, work_dir).corpus.path)
+    return lines.select("line", F.size("words").alias("n_words"))
 
 
-def read_corpus_lines(spark: SparkSession, corpus: str) -> DataFrame:
+def read_corpus_lines(spark: SparkSession, corpus_path: str) -> DataFrame:
     """Read an outside corpus as the word lists that training would see, and count the empty words in each."""
-    lines = read_corpus(spark, corpus)
+    lines = read_corpus(spark, corpus_path)
     return lines.selectExpr("words", "size(words) AS n_words", "size(words) - size(array_remove(words, '')) AS n_empty")
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Build the corpus dictionary: each word's count and rank, and whether a word model would keep it."""
-    return embeddings.corpus_word_counts(text.build_corpus(Inputs(spark, data_dir).paragraphs()), min_count)
+    return corpus.word_counts(corpus.build_corpus(Inputs(spark, data_dir).paragraphs()), min_count)
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -50,8 +50,8 @@ def learn_phrase_synonyms(spark: SparkSession, data_dir: str, work_dir: str | No
     """Learn and save vectors in which every mention is one unit, and so find synonyms for longer terms too."""
     inputs = Inputs(spark, data_dir)
     phrases = phrase_table(inputs.vocabulary())
-    corpus = materialize(merge_term_units(materialize(inputs.sentences()), phrases))
-    saved = Workspace(spark, work_dir).stage("phrase_model", embeddings.fit_embeddings(corpus).write.parquet)
+    units = materialize(merge_term_units(materialize(inputs.sentences()), phrases))
+    saved = Workspace(spark, work_dir).stage("phrase_model", embeddings.fit_embeddings(units).write.parquet)
     model = spark.read.schema(embeddings.MODEL_SCHEMA).parquet(saved.path)
     term_units = checkpoint(model.join(phrases, F.col("word") == F.concat_ws(" ", "phrase"), "semi"))
     nearest = nearest_words(term_units, scan(spark, saved.path, "word_vectors", spread=True), k)
@@ -64,7 +64,9 @@ def nearest_words_approx(spark: SparkSession, data_dir: str, k: int = 3, recall:
     return word_clusters.nearest_words_approx(words, k, recall)
 
 
-def cluster_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None, clusters: int = 50) -> DataFrame:
+def cluster_word_vectors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, clusters: int = 50
+) -> DataFrame:
     """Group the model's words into themes for curators to review, and save each theme's mean vector."""
     inputs = Inputs(spark, data_dir)
     members, means = word_clusters.cluster_words(usable_vectors(inputs.table("word_vectors", spread=True)), clusters)
@@ -77,6 +79,7 @@ def classify_word_kinds(spark: SparkSession, data_dir: str, work_dir: str | None
     """Suggest a kind for every model word from its vector, and report the held-out accuracy on thesaurus words."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     known = word_kinds.known_kinds(read_descriptors(spark, inputs.path("descriptor_records")))
-    predictions = workspace.save("word_kinds", word_kinds.classify_words(usable_vectors(inputs.table("word_vectors")), known))
+    words = usable_vectors(inputs.table("word_vectors", spread=True))
+    predictions = workspace.save("word_kinds", word_kinds.classify_words(words, known))
     workspace.report("word_kind_accuracy", word_kinds.held_out_accuracy(predictions))
     return predictions

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Every job gives the same results without these; they only make it faster or leaner.
 DEFAULTS = {
+    "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,6 +45,9 @@ WORD_MODEL_BYTES = Limit("spark.litlode.wordModelBytes", 512 << 20)
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `DEFAULTS`; `settings` and options given to spark-submit take precedence."""
     conf = SparkConf().setAll(list((settings or {}).items()))
+    # Options given to spark-submit can be seen only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=conf)
+    conf = SparkConf().setAll(conf.getAll())
     for key, value in {"spark.app.name": "litlode", **DEFAULTS}.items():
         conf.setIfMissing(key, value)
     if master:

@@ -30,7 +30,7 @@ def read_descriptors(spark: SparkSession, path: str) -> DataFrame:
     `record_no` sorts them in file order. Unreadable records are kept, with an `error`.
     """
     if str(path).endswith(".parquet"):
-        return parse_descriptors(scan(spark, path, "descriptor_records"))
+        return parse_descriptors(scan(spark, path, "descriptor_records", spread=True))
     records = read_xml_records(spark, path, "DescriptorRecordSet", "DescriptorRecord")
     return parse_descriptors(
         records.select(F.struct("file_name", "position").alias("record_no"), F.col("xml").alias("record_xml"))

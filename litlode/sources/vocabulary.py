@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.text import evaluated_once
 from litlode.operators.vocabulary import KINDS, classify_descriptors, close_gaps, normalize_vocabulary
 from litlode.sources.thesaurus import read_descriptors
 from litlode.storage import filesystem
@@ -51,7 +52,9 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """The gapless, lower-case vocabulary of a JSON file, a saved vocabulary or a thesaurus."""
     if not is_vocabulary_json(spark, path):
         return normalize_vocabulary(close_gaps(classify_descriptors(read_descriptors(spark, path))))
-    lists = spark.read.json(path, schema=f"{_lists_schema('string')}, first_ord bigint", multiLine=True, mode="FAILFAST")
+    lists = spark.read.json(
+        path, schema=f"{_lists_schema('string')}, first_ord bigint", multiLine=True, mode="FAILFAST"
+    )
     required = {key: F.coalesce(key, F.raise_error(f"{path} has no list '{key}'")) for key in LIST_KEYS.values()}
     position = F.coalesce("first_ord", F.lit(0)) + F.col("term_ord")
     return _entries(lists.withColumns(required), "first_ord").select("kind", position.alias("term_ord"), "term")
@@ -66,7 +69,7 @@ def check_vocabulary_files(files: DataFrame) -> DataFrame:
         f"array<struct<{_lists_schema('variant')}>>",
         {"allowSingleQuotes": "false"},
     )
-    parsed = files.select("*", F.explode(F.array(values)).alias("values"))
+    parsed = files.select("*", evaluated_once(values).alias("values"))
     document = F.get("values", 0)
     is_object = (F.size("values") == 2) & document.isNotNull() & F.get("values", 1).isNull()
     error = F.when(F.isnull("content"), "no content").when(~is_object.eqNullSafe(True), "not one JSON object")

@@ -12,7 +12,11 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
     Files are read as text that ends at each closing tag, which Spark splits between tasks; its XML
     source reads a file in one task and lets a cut record swallow the next. Here whatever lies
     between whole records becomes a row of its own, for the parser to reject. `position` sorts a
-    file's rows in their order. Records must not nest, nor quote their own tags in CDATA or comments.
+    file's rows in their order.
+
+    Records must not nest, nor quote their own tags in CDATA or comments. The end of a file cannot be
+    told from a closing tag, so a file that breaks off exactly between two children of its last record
+    gives that record with the children it has.
     """
     closing = f"</{record}>"
     stretches = spark.read.text(path, lineSep=closing, recursiveFileLookup=True).select(

@@ -32,7 +32,9 @@ class AppendTable:
         """The path of each complete batch by its id, in order."""
         markers = filesystem.glob(self.spark, f"{self._stages.folder}/batch-*/{ATTEMPT}/{COMPLETE}")
         paths = {int(marker.split("/")[-3].removeprefix("batch-")) + INITIAL_BATCH: marker for marker in markers}
-        return {batch_id: posixpath.dirname(path) for batch_id, path in paths.items() if before is None or batch_id < before}
+        return {
+            batch_id: posixpath.dirname(path) for batch_id, path in paths.items() if before is None or batch_id < before
+        }
 
     def write(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
         """Store `build()` as this batch, unless the batch is stored already."""
@@ -76,7 +78,9 @@ class KeyedTable:
         paths = self._live_paths()
         oldest, newer = self._log.scan(paths[:1]), self._log.scan(paths[1:])
         if len(paths) > 1:
-            oldest = oldest.join(broadcast_if_small(newer.select(*self.key)), self.key, "anti").unionByName(self._latest(newer))
+            oldest = oldest.join(broadcast_if_small(newer.select(*self.key)), self.key, "anti").unionByName(
+                self._latest(newer)
+            )
         return oldest.drop("batch_id")
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:

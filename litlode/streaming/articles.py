@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.articles import extract_paragraphs, failure_reason, parse_articles
+from litlode.operators.corpus import list_tokens_twice, tally
 from litlode.operators.joins import broadcast_if_small
 from litlode.operators.matching import term_mentions
 from litlode.operators.triples import mine_files, mine_paragraphs
@@ -19,6 +20,11 @@ from litlode.streaming.job import StreamJob
 from litlode.streaming.triple_store import TripleStore, unnest_triples
 
 _TERMS = "chemical string, protein string, disease string"
+TRIPLES_SCHEMA = f"path string, para_idx int, {_TERMS}, modified_at timestamp_ntz"
+QUARANTINE_SCHEMA = "path string, reason string, error string, content binary"
+DAILY_SCHEMA = "day date, kind string, term string, versions bigint, occurrences bigint"
+SUPPORT_SCHEMA = f"{_TERMS}, paragraphs_before bigint, paragraphs bigint, articles bigint"
+ALERTS_SCHEMA = f"{_TERMS}, received_at timestamp_ntz, update_id bigint, path string, para_idx int"
 
 
 class TripleStream(StreamJob):
@@ -29,8 +35,8 @@ class TripleStream(StreamJob):
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame):
         super().__init__(spark, source_dir, work_dir)
         self.terms = terms
-        self.triples = AppendTable(spark, f"{work_dir}/triples", f"path string, para_idx int, {_TERMS}, modified_at timestamp_ntz")
-        self.quarantine = AppendTable(spark, f"{work_dir}/quarantine", "path string, reason string, error string, content binary")
+        self.triples = AppendTable(spark, f"{work_dir}/triples", TRIPLES_SCHEMA)
+        self.quarantine = AppendTable(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_articles(stream.where(is_article()).drop("journal"))
@@ -40,7 +46,9 @@ class TripleStream(StreamJob):
         try:
             paragraphs = extract_paragraphs(articles.select("path", "modified_at", "paragraphs"))
             triples = mine_paragraphs(paragraphs, self.terms).select("path", "para_idx", *KINDS, "modified_at")
-            failures = articles.where("error IS NOT NULL").select("path", failure_reason().alias("reason"), "error", "content")
+            failures = articles.where("error IS NOT NULL").select(
+                "path", failure_reason().alias("reason"), "error", "content"
+            )
             self.triples.write(batch_id, lambda: triples)
             self.quarantine.write(batch_id, lambda: failures)
         finally:
@@ -61,20 +69,13 @@ class DailyMentions(StreamJob):
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame):
         super().__init__(spark, source_dir, work_dir)
         self.terms = terms
-        schema = "day date, kind string, term string, versions bigint, occurrences bigint"
-        self.counts = KeyedTable(spark, f"{work_dir}/daily_mentions", schema, ["day", "kind", "term"])
+        self.counts = KeyedTable(spark, f"{work_dir}/daily_mentions", DAILY_SCHEMA, ["day", "kind", "term"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         versions = article_versions(stream).select("update_id", F.to_date("modified_at").alias("day"), "content")
         articles = parse_articles(versions.dropDuplicates(["update_id"]))
-        # A stream may aggregate only once, so each version lists its tokens both in full and without repeats.
-        tokens = (
-            articles.select("day", tokens_of(ascii_only(F.concat_ws(" ", "paragraphs"))).alias("tokens"))
-            .selectExpr("*", "explode(array(false, true)) AS once")
-            .selectExpr("day", "once", "explode(IF(once, array_distinct(tokens), tokens)) AS token")
-        )
-        mentions = term_mentions(tokens, self.terms).groupBy("day", "kind", "term")
-        return mentions.agg(F.expr("count_if(once) AS versions"), F.expr("count_if(NOT once) AS occurrences"))
+        tokens = list_tokens_twice(articles, tokens_of(ascii_only(F.concat_ws(" ", "paragraphs"))), "day")
+        return term_mentions(tokens, self.terms).groupBy("day", "kind", "term").agg(*tally("occurrences", "versions"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Computed even for a batch that is stored already, since that is what advances the stream's state.
@@ -93,8 +94,7 @@ class TripleSupport(StreamJob):
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame, files: DataFrame):
         super().__init__(spark, source_dir, work_dir)
         self.store = TripleStore(spark, f"{work_dir}/triples", terms)
-        schema = f"{_TERMS}, paragraphs_before bigint, paragraphs bigint, articles bigint"
-        self.support = KeyedTable(spark, f"{work_dir}/support", schema, KINDS)
+        self.support = KeyedTable(spark, f"{work_dir}/support", SUPPORT_SCHEMA, KINDS)
         self.files = files
 
     def prepare(self) -> None:
@@ -136,8 +136,7 @@ class NewTripleAlerts(StreamJob):
         super().__init__(spark, source_dir, work_dir)
         self.terms, self.files = terms, files
         self.known = AppendTable(spark, f"{work_dir}/known", _TERMS)
-        schema = f"{_TERMS}, received_at timestamp_ntz, update_id bigint, path string, para_idx int"
-        self.alerts = KeyedTable(spark, f"{work_dir}/alerts", schema, KINDS)
+        self.alerts = KeyedTable(spark, f"{work_dir}/alerts", ALERTS_SCHEMA, KINDS)
 
     def prepare(self) -> None:
         articles = self.files.where(is_article()).select("path", "content")

@@ -47,6 +47,8 @@ class StreamJob(ABC):
         writer = writer.foreachBatch(self.write_batch).option("checkpointLocation", f"{self.work_dir}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, max_files_per_batch: int | None = None) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(max_files_per_batch, availableNow=True).awaitTermination()
+    def run(self, follow: bool = False, max_files_per_batch: int | None = None) -> DataFrame:
+        """Process everything that has arrived and return the result; with `follow`, go on until stopped."""
+        trigger = {} if follow else {"availableNow": True}
+        self.start(max_files_per_batch, **trigger).awaitTermination()
+        return self.result()

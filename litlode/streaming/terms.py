@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.articles import parse_articles
+from litlode.operators.corpus import token_index
 from litlode.operators.joins import broadcast_if_small
 from litlode.operators.vocabulary import check_additions, normalize_vocabulary
 from litlode.sources.archive import is_article
@@ -16,19 +16,9 @@ from litlode.storage.quarantine import split_failures
 from litlode.storage.scratch import checkpoint
 from litlode.streaming.job import StreamJob
 
-
-def token_index(articles: DataFrame) -> DataFrame:
-    """How many `paragraphs` and `articles` hold each token, as `term`.
-
-    Repeats are dropped inside each article's row, so the counts are plain sums and tasks send one row per token.
-    """
-    token_sets = F.transform("paragraphs", lambda text: F.array_distinct(tokens_of(ascii_only(text))))
-    tokens = (
-        articles.select(F.flatten(token_sets).alias("tokens"))
-        .selectExpr("*", "explode(array(false, true)) AS once")
-        .selectExpr("once", "explode(IF(once, array_distinct(tokens), tokens)) AS term")
-    )
-    return tokens.groupBy("term").agg(F.expr("count_if(NOT once) AS paragraphs"), F.expr("count_if(once) AS articles"))
+NEW_TERMS_SCHEMA = (
+    "kind string, term string, requests bigint, first_added_at timestamp_ntz, paragraphs bigint, articles bigint"
+)
 
 
 class TermAdditions(StreamJob):
@@ -44,11 +34,11 @@ class TermAdditions(StreamJob):
         self.terms, self.files = terms, files
         self.index = AppendTable(spark, f"{work_dir}/token_index", "term string, paragraphs bigint, articles bigint")
         self.quarantine = AppendTable(spark, f"{work_dir}/quarantine", f"{SCHEMAS[self.layout]}, error string")
-        schema = "kind string, term string, requests bigint, first_added_at timestamp_ntz, paragraphs bigint, articles bigint"
-        self.new_terms = KeyedTable(spark, f"{work_dir}/new_terms", schema, ["kind", "term"])
+        self.new_terms = KeyedTable(spark, f"{work_dir}/new_terms", NEW_TERMS_SCHEMA, ["kind", "term"])
 
     def prepare(self) -> None:
-        self.index.write(INITIAL_BATCH, lambda: token_index(parse_articles(self.files.where(is_article()).select("content"))))
+        articles = self.files.where(is_article()).select("content")
+        self.index.write(INITIAL_BATCH, lambda: token_index(parse_articles(articles)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return check_additions(stream)

@@ -25,7 +25,9 @@ class WikiLabels(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def scores() -> DataFrame:
             summaries = chain_summaries(wiki_chains(wiki_texts(batch)), self.weights, WIKI)
-            return summaries.selectExpr(*WIKI.keys, "n_tokens", "log_z", "first_probs[0] AS first_prob_a", "expected[1] AS expected_b")
+            return summaries.selectExpr(
+                *WIKI.keys, "n_tokens", "log_z", "first_probs[0] AS first_prob_a", "expected[1] AS expected_b"
+            )
 
         self.scores.write(batch_id, scores)
 

@@ -99,6 +99,10 @@ class ArticleJobs:
             for para_idx, prose in enumerate(paragraphs(file["content"]))
         ]
 
+    @property
+    def extract_paragraphs(self):
+        return self.ingest_articles
+
     @cached_property
     def split_sentences(self):
         return [

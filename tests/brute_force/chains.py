@@ -43,7 +43,9 @@ def parameters(tokens, labelling):
 
 def infer(tokens, weights, labels=LABELS):
     """log_z, the label probabilities of each token, and the expected count of each label pair."""
-    scores = np.array([[sum(weights[key] for key in parameters([t], [label])) for label in labels] for t in tokens], float)
+    scores = np.array(
+        [[sum(weights[key] for key in parameters([t], [label])) for label in labels] for t in tokens], float
+    )
     trans = np.array([[weights["trans", a, b] for b in labels] for a in labels], float)
     alpha, beta = scores.copy(), np.zeros_like(scores)
     for at in range(1, len(tokens)):
@@ -117,9 +119,15 @@ class ChainJobs:
         tokens = {(revision.entry_id, revision.rev_idx): text.tokens(revision.text) for revision in self.revisions}
         return {key: own for key, own in tokens.items() if own}
 
+    @cached_property
+    def label_sequences(self):
+        return [(*key, tokens, ["A"] * len(tokens)) for key, tokens in self.chains.items()]
+
     @cached_property
     def wiki_token_features(self):
-        return [(*key, pos, t, *features(t), "A") for key, tokens in self.chains.items() for pos, t in enumerate(tokens)]
+        return [
+            (*key, pos, t, *features(t), "A") for key, tokens in self.chains.items() for pos, t in enumerate(tokens)
+        ]
 
     @cached_property
     def index_categories(self):
@@ -129,7 +137,9 @@ class ChainJobs:
 
     @cached_property
     def weights(self):
-        return Counter({(row["factor"], row["feature"], row["label"]): row["weight"] for row in self.table("chain_weights")})
+        return Counter(
+            {(row["factor"], row["feature"], row["label"]): row["weight"] for row in self.table("chain_weights")}
+        )
 
     @cached_property
     def inferred(self):
@@ -189,7 +199,8 @@ class ChainJobs:
         return [
             row
             for row in once
-            if row["tokens"] and row[column] and len(row["tokens"]) == len(row[column]) and all(row["tokens"] + row[column])
+            if row["tokens"] and row[column] and len(row["tokens"]) == len(row[column])
+            if all(row["tokens"] + row[column])
         ]
 
     @cached_property

@@ -45,7 +45,9 @@ class FeedJobs:
 
     @cached_property
     def upsert_triples(self):
-        return [(row["path"], *triple, row["update_id"]) for row in self.merged_files for triple in self.triples_of(row)]
+        return [
+            (row["path"], *triple, row["update_id"]) for row in self.merged_files for triple in self.triples_of(row)
+        ]
 
     @cached_property
     def stream_triples(self):

@@ -92,6 +92,16 @@ class FindingJobs:
             for key, won in self.thesaurus_winners.items()
         ]
 
+    @cached_property
+    def find_phrase_triples(self):
+        rivals = grouped(
+            ((path, para_idx, kind), (sent_idx, self.terms[term][kind], term))
+            for path, para_idx, sent_idx, _, kind, term, _ in self.match_phrases
+        )
+        complete = {key[:2] for key in rivals if all((*key[:2], kind) in rivals for kind in KINDS)}
+        winners = {key: [max(rivals[(*key, kind)]) for kind in KINDS] for key in complete}
+        return [(*key, *(one[2] for one in won), *(one[0] for one in won)) for key, won in winners.items()]
+
     def evidence(self, *sentence_key):
         return " ".join(f"{token}/{self.tag(token)[0]}" for token in self.sentence_tokens[sentence_key])
 
@@ -213,7 +223,9 @@ class FindingJobs:
         for journal, articles in Counter(self.journal.values()).items():
             own = triples[journal]
             exclusive = sum(spread[terms] == 1 for terms in set(own))
-            rows.append((journal, articles, unreadable[journal], paragraphs[journal], len(own), len(set(own)), exclusive))
+            rows.append(
+                (journal, articles, unreadable[journal], paragraphs[journal], len(own), len(set(own)), exclusive)
+            )
         return rows
 
     @cached_property
@@ -222,7 +234,8 @@ class FindingJobs:
         for key, tokens in self.sentence_tokens.items():
             for left, right in itertools.pairwise(at for at, token in enumerate(tokens) if token in self.terms):
                 verbs = [token.lower() for token in tokens[left + 1 : right] if self.tag(token)[0].startswith("VB")]
-                for first, verb, second in itertools.product(self.terms[tokens[left]], verbs, self.terms[tokens[right]]):
+                kinds = self.terms[tokens[left]], self.terms[tokens[right]]
+                for first, second, verb in itertools.product(*kinds, verbs):
                     if first != second:
                         statements.add(((first, tokens[left], verb, second, tokens[right]), key))
         return [(*statement, len(places), count_paths(places)) for statement, places in grouped(statements).items()]
@@ -268,7 +281,11 @@ class FindingJobs:
     def term_reach(self):
         sentences = grouped((node, row[:3]) for row in self.mentions for node in (row[4:], (row[4], None)))
         return {
-            node: (len(set(keys)), count_paths(keys), len({t.lower() for key in keys for t in self.sentence_tokens[key]}))
+            node: (
+                len(set(keys)),
+                count_paths(keys),
+                len({t.lower() for key in keys for t in self.sentence_tokens[key]}),
+            )
             for node, keys in sentences.items()
         }
 

@@ -32,22 +32,26 @@ def is_plain_word(word):
 
 class VocabularyJobs:
     @cached_property
-    def read_descriptors(self):
+    def descriptors(self):
         rows = []
         for record in sorted(self.table("descriptor_records"), key=lambda record: record["record_no"]):
             root = parse(record["record_xml"])
             if root is not None and root.tag == "DescriptorRecord":
                 numbers = [number.text for number in root.findall("./TreeNumberList/TreeNumber") if number.text]
-                rows.append((len(rows), inner_text(root.find("./DescriptorName/String")) or None, numbers))
+                rows.append((record["record_no"], inner_text(root.find("./DescriptorName/String")) or None, numbers))
         return rows
 
     @cached_property
-    def thesaurus_names(self):
-        return [(kind_of(numbers), name) for _, name, numbers in self.read_descriptors if name and kind_of(numbers)]
+    def read_descriptors(self):
+        return [(at, *descriptor[1:]) for at, descriptor in enumerate(self.descriptors)]
+
+    @cached_property
+    def classify_descriptors(self):
+        return [(*row, kind_of(row[2])) for row in self.descriptors if row[1] and kind_of(row[2])]
 
     @cached_property
     def build_vocabulary(self):
-        return numbered((kind, name.lower()) for kind, name in self.thesaurus_names)
+        return numbered((kind, name.lower()) for _, name, _, kind in self.classify_descriptors)
 
     @cached_property
     def terms(self):
@@ -122,6 +126,15 @@ class VocabularyJobs:
             for rank, neighbour in enumerate(self.nearest(term), 1)
         ]
 
+    @cached_property
+    def embeddable_terms(self):
+        vectors = {row["word"]: row["vector"] for row in self.table("word_vectors")}
+        return [(kind, term, vectors[term]) for kind, term in self.kinds_and_terms if self.is_embeddable(term)]
+
+    @cached_property
+    def filter_synonyms(self):
+        return [row for row in self.nearest_terms if row[4] < 0.15 and is_plain_word(row[3])]
+
     @cached_property
     def model_coverage(self):
         words = {row["word"] for row in self.table("word_vectors")}
