@@ -1,8 +1,9 @@
 """Exact inference on one task's block of linear chains, in log space.
 
-A block's chains lie end to end: `scores[label, token]`, `trans[earlier, later, chain]` and the chains'
-`lengths`. Chains are cut into pieces that all advance together, so a text of n tokens takes about
-sqrt(n) array steps instead of n, and one very long text does not hold up its task.
+A block's chains lie end to end: `scores[label, token]`, the chains' `lengths`, and
+`trans[earlier, later, model]` with either one model for all chains or one for each. Chains are cut into
+pieces that all advance together, so a text of n tokens takes about sqrt(n) array steps instead of n,
+and one very long text does not hold up its task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ import numpy as np
 from litlode.functions.arrays import owners_of, positions_in, starts_of
 
 _SHORTEST_PIECE = 48
+_CACHED_TOKENS = 4096
+# Transition weights up to this size can be taken out of log space without losing any path to underflow.
+_MODERATE_WEIGHT = 100
 
 
 def _log_sum(values: np.ndarray) -> np.ndarray:
@@ -22,46 +26,85 @@ def _log_sum(values: np.ndarray) -> np.ndarray:
     return peak + np.log(np.exp(values - peak).sum(axis=0))
 
 
-def _best(values: np.ndarray) -> np.ndarray:
-    return values.max(axis=0)
+def _is_one_moderate_model(trans: np.ndarray) -> bool:
+    return trans.shape[-1] == 1 and np.abs(trans).max() <= _MODERATE_WEIGHT
 
 
-def _from_left(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, combine) -> np.ndarray:
+def _sum_step(values: np.ndarray, trans: np.ndarray) -> np.ndarray:
+    """From `values[earlier, ..., chain]` to the log of the summed paths into each later label."""
+    if not _is_one_moderate_model(trans):
+        return _log_sum(values[:, None] + trans)
+    peak, factors = values.max(axis=0), np.exp(trans).reshape(len(trans), -1).T
+    return peak + np.log(factors @ np.exp(values - peak).reshape(len(values), -1)).reshape(values.shape)
+
+
+def _best_step(values: np.ndarray, trans: np.ndarray) -> np.ndarray:
+    """From `values[earlier, ..., chain]` to the best path into each later label."""
+    best = values[0] + trans[0]
+    for earlier in range(1, len(values)):
+        np.maximum(best, values[earlier] + trans[earlier], out=best)
+    return best
+
+
+def _models_of(trans: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    return trans if trans.shape[-1] == 1 else trans.take(chains, axis=-1)
+
+
+def _from_left(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, advance) -> np.ndarray:
     """For each label and token, the combined score of all labellings of the tokens before it."""
     size = max(_SHORTEST_PIECE, math.isqrt(lengths.max()))
     pieces = -(-lengths // size)
     chain, number = owners_of(pieces), positions_in(pieces)
     first, span = starts_of(lengths)[chain] + number * size, np.minimum(size, lengths[chain] - number * size)
 
-    # Each piece with a successor is reduced to one matrix; chaining those gives every piece its entry.
+    # Each piece with a successor is reduced to `through[exit label, entry label]`; chaining those gives
+    # every piece its entry.
     entry = np.zeros((len(scores), len(chain)))
     inner = np.flatnonzero(number < pieces[chain] - 1)
     if len(inner):
-        moves, start = trans.take(chain[inner], axis=2), first[inner]
+        moves, start = _models_of(trans, chain[inner]), first[inner]
         through = np.ascontiguousarray((scores.take(start, axis=1)[:, None] + moves).swapaxes(0, 1))
         for step in range(1, size):
-            through = combine((through + scores.take(start + step, axis=1)[:, None])[:, None] + moves[:, :, None])
+            through = advance(through + scores.take(start + step, axis=1)[:, None], moves[:, :, None])
         for turn in range(pieces.max() - 1):
             at = np.flatnonzero(number[inner] == turn)
-            entry[:, inner[at] + 1] = combine(entry[:, None, inner[at]] + through[:, :, at].swapaxes(0, 1))
+            entry[:, inner[at] + 1] = advance(entry[:, inner[at]], through[:, :, at].swapaxes(0, 1))
 
-    order = np.argsort(-span)
-    first, message, moves = first[order], entry.take(order, axis=1), trans.take(chain[order], axis=2)
+    # With the longest pieces first, those that are still running are always a prefix.
+    order = np.argsort(-span, kind="stable")
+    first, message, moves = first[order], entry.take(order, axis=1), _models_of(trans, chain[order])
     arriving = np.empty(scores.shape)
     for step in range(span.max()):
         live = np.count_nonzero(span > step)
         at, message = first[:live] + step, message[:, :live]
-        arriving[:, at] = message
-        message = combine((message + scores.take(at, axis=1))[:, None] + moves[:, :, :live])
+        for row, values in zip(arriving, message):
+            row[at] = values
+        message = advance(message + scores.take(at, axis=1), moves[:, :, :live])
     return arriving
 
 
-def _from_right(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, combine) -> np.ndarray:
-    return _from_left(scores[:, ::-1].copy(), trans.swapaxes(0, 1)[:, :, ::-1], lengths[::-1], combine)[:, ::-1]
+def _from_right(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, advance) -> np.ndarray:
+    return _from_left(scores[:, ::-1].copy(), trans.swapaxes(0, 1)[:, :, ::-1], lengths[::-1], advance)[:, ::-1]
+
+
+def _expected_pairs(
+    forward: np.ndarray, arriving: np.ndarray, probs: np.ndarray, trans: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Shares each token's label probabilities out among the labels that could have come before."""
+    starts, previous = starts_of(lengths), np.roll(forward, 1, axis=1)
+    if _is_one_moderate_model(trans):
+        peak = previous.max(axis=0)
+        leaving = np.exp(previous - peak)
+        peak[starts] = -np.inf
+        return np.exp(trans) * (leaving @ (probs * np.exp(peak - arriving)).T)[:, :, None]
+    previous[:, starts] = -np.inf
+    chain, first_of_model = owners_of(lengths), starts[: trans.shape[-1]]
+    shares = (np.exp(came + _models_of(moves, chain) - arriving) for came, moves in zip(previous, trans))
+    return np.stack([np.add.reduceat(probs * share, first_of_model, axis=1) for share in shares])
 
 
 class Posterior(NamedTuple):
-    """`log_z[chain]`, `probs[label, token]` and, if asked for, expected `pairs[earlier, later, chain]`."""
+    """`log_z[chain]`, `probs[label, token]` and, if asked for, expected `pairs[earlier, later, model]`."""
 
     log_z: np.ndarray
     probs: np.ndarray
@@ -70,20 +113,13 @@ class Posterior(NamedTuple):
 
 def posterior(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, pairs: bool = False) -> Posterior:
     """The forward-backward algorithm."""
-    starts = starts_of(lengths)
-    arriving = _from_left(scores, trans, lengths, _log_sum)
+    arriving = _from_left(scores, trans, lengths, _sum_step)
     forward = arriving + scores
-    both_ways = forward + _from_right(scores, trans, lengths, _log_sum)
+    both_ways = forward + _from_right(scores, trans, lengths, _sum_step)
     probs = np.exp(both_ways - both_ways.max(axis=0))
     probs /= probs.sum(axis=0)
-    log_z = _log_sum(forward[:, starts + lengths - 1])
-    if not pairs:
-        return Posterior(log_z, probs, None)
-
-    previous = np.roll(forward, 1, axis=1)
-    previous[:, starts] = -np.inf
-    shares = (np.exp(came + np.repeat(moves, lengths, axis=1) - arriving) for came, moves in zip(previous, trans))
-    return Posterior(log_z, probs, np.stack([np.add.reduceat(probs * share, starts, axis=1) for share in shares]))
+    log_z = _log_sum(forward[:, np.cumsum(lengths) - 1])
+    return Posterior(log_z, probs, _expected_pairs(forward, arriving, probs, trans, lengths) if pairs else None)
 
 
 def best_path(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +128,20 @@ def best_path(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray) -> tup
     Of equally good labellings, the one with the lower label at the first difference wins. Scores that
     differ by no more than the error of adding the same weights in another order count as equal.
     """
-    starts = starts_of(lengths)
-    onward = scores + _from_right(scores, trans, lengths, _best)
-    choice = np.empty(scores.shape, dtype=np.intp)
-    for earlier, moves in enumerate(trans):
-        options = onward + np.repeat(moves, lengths, axis=1)
-        options[:, starts] = onward[:, starts]
-        peak = options.max(axis=0)
-        choice[earlier] = (options >= peak - 1e-11 - 8 * np.spacing(np.abs(peak))).argmax(axis=0)
-
-    # Each column maps the label `reach` tokens back to this token's. A chain's first column ignores
-    # its input, so doubling the reach settles every token.
-    reach = 1
-    while (choice != choice[0]).any():
-        choice[:, reach:] = np.take_along_axis(choice[:, reach:], choice[:, :-reach], axis=0)
+    onward = scores + _from_right(scores, trans, lengths, _best_step)
+    starts, chain, choice = starts_of(lengths), owners_of(lengths), np.empty(scores.shape, dtype=np.intp)
+    for first in range(0, len(chain), _CACHED_TOKENS):
+        part = slice(first, first + _CACHED_TOKENS)
+        has_previous = starts[chain[part]] != np.arange(first, first + len(chain[part]))
+        tolerance = 1e-11 + 16 * np.spacing(np.abs(onward[:, part].max(axis=0)))
+        for earlier, moves in enumerate(_models_of(trans, chain[part])):
+            options = onward[:, part] + moves * has_previous
+            choice[earlier, part] = (options >= options.max(axis=0) - tolerance).argmax(axis=0)
+
+    # Each column maps the label `reach` tokens back to this token's, and is settled once that no longer
+    # matters. A chain's first column is settled from the start, so doubling the reach settles all.
+    unsettled, reach = np.arange(len(chain)), 1
+    while len(unsettled := unsettled[np.ptp(choice.take(unsettled, axis=1), axis=0) > 0]):
+        choice[:, unsettled] = choice[choice.take(unsettled - reach, axis=1), unsettled]
         reach *= 2
     return choice[0], onward[:, starts].max(axis=0)

@@ -51,11 +51,6 @@ def tokens_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def evaluated_once(value: Column) -> Column:
-    """The same value, selected so that Spark cannot copy its costly expression into a later filter."""
-    return F.explode(F.array(value))
-
-
 def is_lower_case_word(word: Column | str) -> Column:
     """Whether a word is made of lower-case letters and nothing else."""
     return F.regexp_like(word, F.lit(r"\A\p{Ll}+\z"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlode.functions.arrays import positions_in, starts_of
+from litlode.operators.joins import fits_broadcast
 from litlode.storage.scratch import checkpoint
 
 _BLOCK_TOKENS = 100_000
@@ -65,6 +66,26 @@ class Block(NamedTuple):
     slots: np.ndarray
     given: np.ndarray
 
+    def lattice(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The arguments for `litlode.functions.lattice`, given weights[parameter, label]."""
+        bias, trans = weights[0][:, None], weights[1 : 1 + weights.shape[1], :, None]
+        return emission_scores(self.slots, weights.T.copy()) + bias, trans, self.lengths
+
+
+def emission_scores(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """scores[label, token], given weights[label, parameter]."""
+    return np.stack([sum(row[own] for own in slots) for row in weights])
+
+
+def emission_counts(slots: np.ndarray, probs: np.ndarray, n_parameters: int) -> np.ndarray:
+    """counts[label, parameter], given probs[label, token]."""
+    return np.stack([sum(np.bincount(own, row, n_parameters) for own in slots) for row in probs])
+
+
+def keyed_rows(keys: pa.StructArray, **columns) -> pa.RecordBatch:
+    """Output rows: the fields of `keys`, then `columns`."""
+    return pa.record_batch(dict(zip(keys.type.names, keys.flatten())) | columns)
+
 
 def _pack(chains: pa.RecordBatch, spec: ChainSpec) -> Block:
     lengths = pc.list_value_length(chains[spec.templates[0].column]).to_numpy().astype(np.intp)
@@ -132,30 +153,38 @@ class Blocks:
 
     rows: DataFrame
     spec: ChainSpec
+    key_schema: str
     is_stored: bool = False
 
     @classmethod
-    def of(cls, chains: DataFrame, spec: ChainSpec, labelled: bool) -> Blocks:
+    def of(cls, chains: DataFrame, spec: ChainSpec, labelled: bool = False) -> Blocks:
         """The chains' `label` lists are read only if `labelled`."""
         columns = dict.fromkeys([*spec.keys, *(template.column for template in spec.templates)])
         given = F.col("label") if labelled else F.array().cast("array<string>")
-        return cls(chains.select(*columns, given.alias("given")), spec)
+        key_schema = ", ".join(f"{key} {chains.schema[key].dataType.simpleString()}" for key in spec.keys)
+        return cls(chains.select(*columns, given.alias("given")), spec, key_schema)
 
     def stored(self) -> Blocks:
         """The same blocks, packed once for several passes."""
         if self.is_stored:
             return self
-        keys = self.rows.select(*self.spec.keys).schema.simpleString()
-        rows = self.map(
-            _to_row, f"keys array<{keys}>, lengths binary, parameters array<string>, slots binary, given binary"
-        )
-        return Blocks(checkpoint(rows.withColumn("block_id", F.monotonically_increasing_id())), self.spec, True)
+        encoded = "lengths binary, parameters array<string>, slots binary, given binary"
+        rows = self.map(_to_row, f"keys array<struct<{self.key_schema}>>, {encoded}")
+        numbered = rows.withColumn("block_id", F.monotonically_increasing_id())
+        return replace(self, rows=checkpoint(numbered), is_stored=True)
 
     def map(self, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that `work` makes of each block."""
         spec, is_stored = self.spec, self.is_stored
         return self.rows.mapInArrow(lambda batches: map(work, _blocks_in(batches, spec, is_stored)), schema)
 
+    def apply(self, model: DataFrame, work: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+        """`map_with_weights` for a model given as rows (factor, feature, label, weight)."""
+        per_label = [F.max(F.when(F.col("label") == label, F.col("weight"))) for label in self.spec.labels]
+        parameters = model.groupBy(F.concat_ws(":", "factor", "feature").alias("parameter"))
+        weights = checkpoint(parameters.agg(F.array(*map(F.zeroifnull, per_label)).alias("weight")))
+        return self.map_with_weights(work, schema, weights, fits_broadcast(weights))
+
     def map_with_weights(
         self, work: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str, weights: DataFrame, broadcast: bool
     ) -> DataFrame:

@@ -88,7 +88,8 @@ def _fit_shard(lines: pa.ListArray, settings: SkipGram) -> pa.RecordBatch:
         is_pair &= line[centre, None] == line[near]
         others = np.append(text[near], np.searchsorted(noise_odds, draw.random(_NOISE_WORDS) * noise_odds[-1]))
         inputs, outputs = vectors[text[centre]], contexts[others]
-        belief = 0.5 + 0.5 * np.tanh(inputs @ outputs.T / 2)
+        # The prior odds of noise are given, as in noise-contrastive estimation, so that no step is spent on them.
+        belief = 0.5 + 0.5 * np.tanh((inputs @ outputs.T - math.log(_NOISE_PER_PAIR)) / 2)
         noise_weight = is_pair.sum(axis=1, keepdims=True, dtype=np.float32) * _NOISE_PER_PAIR / _NOISE_WORDS
         error = np.hstack([is_pair * (1 - belief[:, : len(near)]), -noise_weight * belief[:, len(near) :]])
         error *= settings.step_size * (1 - first / len(text))

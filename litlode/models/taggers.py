@@ -11,8 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litlode.models.chain import IterativeScaling, chain_best_labels, fit_chain_model, occurring_labels
-from litlode.models.chain_blocks import ChainSpec, Template
+from litlode.models.chain import (
+    ChainSpec,
+    IterativeScaling,
+    Template,
+    chain_best_labels,
+    fit_chain_model,
+    occurring_labels,
+)
 
 # A token's shape is the first of these patterns that fits.
 _SHAPES = {

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.text import ascii_only, evaluated_once, tokens_of
+from litlode.functions.columns import evaluated_once
+from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.ordering import running_totals
 from litlode.storage.scratch import checkpoint
 

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litlode.functions.arrays import pop_best, to_unit_rows
+from litlode.functions.columns import evaluated_once
 from litlode.operators.joins import fits_broadcast, lookup_table
 from litlode.operators.ordering import top_rows
 from litlode.session import SEARCH_TILE_ROWS, shuffle_width
 
 DIMENSIONS = 100
 
-# Cosines that agree to nine decimals tie, so that parallel vectors rank the same on every machine.
+# Tasks treat cosines that agree to nine decimals as equal, so every machine picks the same of parallel vectors.
 _TIE_SCALE = 1e9
 _MATRIX_CELLS = 1 << 20
 
@@ -94,11 +95,12 @@ def search_cells(queries: DataFrame, words: DataFrame, k: int) -> DataFrame:
     return tiles.applyInArrow(search, _pair_schema(queries.drop("cell")))
 
 
-def nearest_words(queries: DataFrame, words: DataFrame, k: int) -> DataFrame:
+def nearest_words(queries: DataFrame, words: DataFrame, k: int, near_ties: bool = False) -> DataFrame:
     """The `k` nearest other words of each query as (rank, neighbour, cosine); ties go by code point order.
 
     Both tables hold usable (word, vector) rows. `queries` should be stored and distinct, and its other
     columns are passed on. Few queries are broadcast, so that the words never move; many are tiled.
+    With `near_ties`, cosines that agree to nine decimals count as equal in the ranking too.
     """
     if fits_broadcast(queries):
         shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
@@ -110,6 +112,8 @@ def nearest_words(queries: DataFrame, words: DataFrame, k: int) -> DataFrame:
 
         pairs = words.select("word", "vector").mapInArrow(search, _pair_schema(queries))
     else:
-        pairs = search_cells(queries.withColumn("cell", F.lit(0)), words.withColumn("cell", F.lit(0)), k)
+        one_cell = evaluated_once(F.lit(0))
+        pairs = search_cells(queries.withColumn("cell", one_cell), words.withColumn("cell", one_cell), k)
     by = [name for name in queries.columns if name != "vector"]
-    return top_rows(pairs, k, [F.rint(F.col("cosine") * _TIE_SCALE).desc(), "neighbour"], by)
+    closeness = F.rint(F.col("cosine") * _TIE_SCALE) if near_ties else F.col("cosine")
+    return top_rows(pairs, k, [closeness.desc(), "neighbour"], by)

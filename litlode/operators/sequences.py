@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.text import evaluated_once, is_capitalized, tokens_of
+from litlode.functions.columns import evaluated_once
+from litlode.functions.text import is_capitalized, tokens_of
 from litlode.operators.ordering import number_rows
 
 

@@ -43,7 +43,7 @@ def embeddable_terms(vocabulary: DataFrame, vectors: DataFrame) -> DataFrame:
 def nearest_terms(vocabulary: DataFrame, vectors: DataFrame, k: int = 3) -> DataFrame:
     """(kind, term, term_ord, rank, synonym, cosine) for the `k` nearest words of each embeddable term."""
     queries = checkpoint(embeddable_terms(vocabulary, vectors).withColumnRenamed("term", "word"))
-    nearest = nearest_words(queries, usable_vectors(vectors), k)
+    nearest = nearest_words(queries, usable_vectors(vectors), k, near_ties=True)
     return nearest.selectExpr("kind", "word AS term", "term_ord", "rank", "neighbour AS synonym", "cosine")
 
 
@@ -91,7 +91,7 @@ def _reachable_leads(starts: DataFrame, words: DataFrame, rule: SynonymRule) ->
     """Accepted (src, dst) neighbour pairs, for at least the words that can be reached from `starts`."""
 
     def leads_of(queries: DataFrame) -> DataFrame:
-        nearest = nearest_words(queries, words, rule.k).withColumnRenamed("neighbour", "synonym")
+        nearest = nearest_words(queries, words, rule.k, near_ties=True).withColumnRenamed("neighbour", "synonym")
         return checkpoint(filter_synonyms(nearest, rule).selectExpr("word AS src", "synonym AS dst"))
 
     # A model that fits one tile is searched in one go. In a larger one, only reached words are looked up.

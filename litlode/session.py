@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -44,10 +45,10 @@ WORD_MODEL_BYTES = Limit("spark.litlode.wordModelBytes", 512 << 20)
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `DEFAULTS`; `settings` and options given to spark-submit take precedence."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Started by spark-submit, whose options can be seen only once its JVM is attached.
+        SparkContext._ensure_initialized()
     conf = SparkConf().setAll(list((settings or {}).items()))
-    # Options given to spark-submit can be seen only once the JVM is attached.
-    SparkContext._ensure_initialized(conf=conf)
-    conf = SparkConf().setAll(conf.getAll())
     for key, value in {"spark.app.name": "litlode", **DEFAULTS}.items():
         conf.setIfMissing(key, value)
     if master:

@@ -7,9 +7,12 @@ in one process, open files that a sample leaves out, and hide empty files and na
 from __future__ import annotations
 
 import functools
+import itertools
 import math
+import os
 import posixpath
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -28,6 +31,7 @@ MANIFEST_SCHEMA = "path string, folder string, size_bytes bigint"
 # A task follows a folder this many listings deep, then hands the rest back to be shared out again.
 _LISTINGS_PER_FOLDER = 16
 _TASK_BYTES = 128 << 20
+_BATCH_ENTRIES = 50_000
 _BATCH_BYTES = 16 << 20
 _FILE_OPEN_COST_BYTES = 32 << 10
 
@@ -40,24 +44,38 @@ def open_filesystem(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def _children(system: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """Each file's name and size, and each subfolder's name with None. A mounted folder is read bit by bit."""
+    if isinstance(system, pyarrow.fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+    else:
+        for info in system.get_file_info(pyarrow.fs.FileSelector(folder)):
+            yield info.base_name, info.size
+
+
+def _walk(system: pyarrow.fs.FileSystem, base: str, top: str) -> Iterator[dict]:
+    """The files of the first few folders under `top`, then the folders still to be listed, which have no size."""
+    pending = deque([top])
+    for _ in range(_LISTINGS_PER_FOLDER):
+        if not pending:
+            break
+        folder = pending.popleft()
+        for name, size in _children(system, posixpath.join(base, folder)):
+            if size is None:
+                pending.append(posixpath.join(folder, name))
+            else:
+                yield {"path": posixpath.join(folder, name), "size_bytes": size}
+    yield from ({"path": folder} for folder in pending)
+
+
 def _list_folders(root: str, batches):
     system, base = open_filesystem(root)
-    schema = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
-    for batch in batches:
-        for top in batch["path"].to_pylist():
-            entries, pending = [], deque([top])
-            for _ in range(_LISTINGS_PER_FOLDER):
-                if not pending:
-                    break
-                folder = pending.popleft()
-                for info in system.get_file_info(pyarrow.fs.FileSelector(posixpath.join(base, folder))):
-                    path = posixpath.join(folder, info.base_name)
-                    if info.is_file:
-                        entries.append({"path": path, "size_bytes": info.size, "is_folder": False})
-                    elif info.type == pyarrow.fs.FileType.Directory:
-                        pending.append(path)
-            entries += [{"path": path, "is_folder": True} for path in pending]
-            yield from pa.Table.from_pylist(entries, schema).to_batches(max_chunksize=100_000)
+    entries = (entry for batch in batches for top in batch["path"].to_pylist() for entry in _walk(system, base, top))
+    while chunk := list(itertools.islice(entries, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(chunk, pa.schema({"path": pa.string(), "size_bytes": pa.int64()}))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +83,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     lister = functools.partial(_list_folders, filesystem.qualify(spark, root))
     folders, found = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
     while True:
-        entries = checkpoint(folders.mapInArrow(lister, "path string, size_bytes bigint, is_folder boolean"))
-        found.append(entries.where("NOT is_folder").drop("is_folder"))
-        unlisted = entries.where("is_folder").select("path")
+        entries = checkpoint(folders.mapInArrow(lister, "path string, size_bytes bigint"))
+        found.append(entries.where("size_bytes IS NOT NULL"))
+        unlisted = entries.where("size_bytes IS NULL").select("path")
         if unlisted.isEmpty():
             return functools.reduce(DataFrame.union, found)
         folders = unlisted.repartition(cores(spark), "path")

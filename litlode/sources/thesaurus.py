@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from litlode.functions.markup import parse_xml, text_of
 from litlode.sources.tables import scan
@@ -32,6 +31,4 @@ def read_descriptors(spark: SparkSession, path: str) -> DataFrame:
     if str(path).endswith(".parquet"):
         return parse_descriptors(scan(spark, path, "descriptor_records", spread=True))
     records = read_xml_records(spark, path, "DescriptorRecordSet", "DescriptorRecord")
-    return parse_descriptors(
-        records.select(F.struct("file_name", "position").alias("record_no"), F.col("xml").alias("record_xml"))
-    )
+    return parse_descriptors(records.selectExpr("position AS record_no", "xml AS record_xml"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.functions.text import evaluated_once
+from litlode.functions.columns import evaluated_once
 from litlode.operators.vocabulary import KINDS, classify_descriptors, close_gaps, normalize_vocabulary
 from litlode.sources.thesaurus import read_descriptors
 from litlode.storage import filesystem

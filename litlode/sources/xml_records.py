@@ -11,8 +11,8 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
 
     Files are read as text that ends at each closing tag, which Spark splits between tasks; its XML
     source reads a file in one task and lets a cut record swallow the next. Here whatever lies
-    between whole records becomes a row of its own, for the parser to reject. `position` sorts a
-    file's rows in their order.
+    between whole records becomes a row of its own, for the parser to reject. `position` is unique,
+    and sorts the rows by file and then in their order.
 
     Records must not nest, nor quote their own tags in CDATA or comments. The end of a file cannot be
     told from a closing tag, so a file that breaks off exactly between two children of its last record
@@ -21,6 +21,7 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
     closing = f"</{record}>"
     stretches = spark.read.text(path, lineSep=closing, recursiveFileLookup=True).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("stretch"),
         "value",
@@ -33,5 +34,5 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
     is_header = (F.col("block_start") == 0) & F.col("xml").rlike(rf"<{container}[\s/>]")
     is_blank = F.col("xml").rlike(rf"\A\s*(?:{closing})?\z")
     return pieces.where(~is_header & ~is_blank).select(
-        "file_name", F.struct("block_start", "stretch", "piece").alias("position"), "xml"
+        "file_name", F.struct("file_path", "block_start", "stretch", "piece").alias("position"), "xml"
     )

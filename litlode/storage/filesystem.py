@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -54,8 +56,19 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in `parent` that lasts until the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    path = qualify(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like `make_temporary_folder`, but the new folder lasts only as long as the `with` block."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)

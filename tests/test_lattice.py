@@ -8,27 +8,27 @@ import pytest
 from litlode.functions.lattice import best_path, posterior
 
 
-def random_block(seed, lengths, n_labels, scale):
+def random_block(seed, lengths, n_labels, scale, one_model):
     """Weights from a few whole multiples of `scale`, so that many labellings tie."""
     draw = np.random.default_rng(seed)
-    scores, trans = (
-        draw.integers(-1, 2, (n_labels, sum(lengths))),
-        draw.integers(-1, 2, (n_labels, n_labels, len(lengths))),
-    )
+    scores = draw.integers(-1, 2, (n_labels, sum(lengths)))
+    trans = draw.integers(-1, 2, (n_labels, n_labels, 1 if one_model else len(lengths)))
     return scores * scale, trans * scale, np.array(lengths)
 
 
 def chains_of(scores, trans, lengths):
     for chain, (end, length) in enumerate(zip(np.cumsum(lengths), lengths)):
-        yield chain, slice(end - length, end), scores[:, end - length : end], trans[:, :, chain]
+        yield chain, slice(end - length, end), scores[:, end - length : end], trans[:, :, chain % trans.shape[2]]
 
 
+@pytest.mark.parametrize("one_model", [True, False])
 @pytest.mark.parametrize("scale", [0.1, 1.0, 2000.0])
 @pytest.mark.parametrize("n_labels", [1, 2, 3])
 @pytest.mark.parametrize("seed", range(3))
-def test_short_chains_agree_with_enumeration(seed, n_labels, scale):
-    block = random_block(seed, [4, 1, 6, 2, 1], n_labels, scale)
+def test_short_chains_agree_with_enumeration(seed, n_labels, scale, one_model):
+    block = random_block(seed, [4, 1, 6, 2, 1], n_labels, scale, one_model)
     model, (path, best_scores) = posterior(*block, pairs=True), best_path(*block)
+    pairs = np.zeros(block[1].shape)
     for chain, tokens, scores, trans in chains_of(*block):
         every = np.array(list(itertools.product(range(n_labels), repeat=scores.shape[1])))
         totals = scores[every, np.arange(every.shape[1])].sum(axis=1) + trans[every[:, :-1], every[:, 1:]].sum(axis=1)
@@ -36,15 +36,17 @@ def test_short_chains_agree_with_enumeration(seed, n_labels, scale):
         probs, chosen = np.exp(totals - log_z), np.eye(n_labels)[every]
         assert model.log_z[chain] == pytest.approx(log_z)
         assert np.allclose(model.probs[:, tokens], np.einsum("p,ptl->lt", probs, chosen))
-        assert np.allclose(model.pairs[:, :, chain], np.einsum("p,pti,ptj->ij", probs, chosen[:, :-1], chosen[:, 1:]))
+        pairs[:, :, 0 if one_model else chain] += np.einsum("p,pti,ptj->ij", probs, chosen[:, :-1], chosen[:, 1:])
         assert list(path[tokens]) == list(every[totals.round(6).argmax()])
         assert best_scores[chain] == pytest.approx(totals.max())
+    assert np.allclose(model.pairs, pairs)
 
 
+@pytest.mark.parametrize("one_model", [True, False])
 @pytest.mark.parametrize("scale", [1.0, 64.0, 512.0])
 @pytest.mark.parametrize("lengths", [[47, 48, 49, 96, 97], [3, 12_000, 1, 700]])
-def test_chains_that_are_cut_into_pieces_agree_with_the_plain_recursion(lengths, scale):
-    block = random_block(0, lengths, 3, scale)
+def test_chains_that_are_cut_into_pieces_agree_with_the_plain_recursion(lengths, scale, one_model):
+    block = random_block(0, lengths, 3, scale, one_model)
     model, (path, _) = posterior(*block, pairs=True), best_path(*block)
     for chain, tokens, scores, trans in chains_of(*block):
         forward, backward, best = scores.copy(), np.zeros_like(scores), scores.copy()
@@ -58,5 +60,10 @@ def test_chains_that_are_cut_into_pieces_agree_with_the_plain_recursion(lengths,
         log_z = np.logaddexp.reduce(forward[:, -1])
         assert model.log_z[chain] == pytest.approx(log_z, rel=1e-12)
         assert np.allclose(model.probs[:, tokens], np.exp(forward + backward - log_z), atol=1e-6)
-        assert model.pairs[:, :, chain].sum() == pytest.approx(len(labels) - 1)
         assert list(path[tokens]) == labels
+    assert model.pairs.sum() == pytest.approx(sum(lengths) - len(lengths))
+
+
+def test_a_tie_at_the_first_token_decides_a_whole_long_chain():
+    path, _ = best_path(np.zeros((2, 20_000)), -np.eye(2)[:, :, None], np.array([20_000]))
+    assert list(path) == [0, 1] * 10_000

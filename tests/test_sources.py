@@ -97,6 +97,12 @@ def test_wiki_exports_are_read_plain_or_compressed(spark, odd, tmp_path, tiny_sp
     assert quarantined(spark, work_dir, "wiki_texts").where("contains(page_xml, 'lost')").count() == len(files)
 
 
+def test_an_export_file_is_labelled_end_to_end(spark, tmp_path):
+    export = xml_file("mediawiki", ["<page><revision><text>Paris is big</text></revision></page>"])
+    [row] = wiki.label_wiki_export(spark, write_files(tmp_path, {"wiki.xml": export}), steps=1).collect()
+    assert (row.n_tokens, row.log_z, row.first_prob_a) == pytest.approx((3, 9.840883, 0.999069))
+
+
 def test_vocabulary_files_are_loaded_or_quarantined_with_a_reason(spark, odd, tmp_path):
     files = {row["file_name"]: (row["content"] or "").encode() for row in odd.table("vocabulary_files")}
     work_dir = str(tmp_path / "work")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from litlode.storage import scratch
+from litlode.storage import filesystem, scratch
 from litlode.storage.batch_tables import AppendTable, KeyedTable
 from litlode.storage.workspace import Workspace
 from tests.compare import assert_same_rows
@@ -64,6 +64,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with filesystem.temporary_folder(spark, str(tmp_path)) as folder:
+        filesystem.touch(spark, f"{folder}/passing")
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
