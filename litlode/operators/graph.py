@@ -11,12 +11,12 @@ import itertools
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.operators.joins import broadcast_if_small, fits_broadcast, lookup_table
+from litlode.operators.joins import fits_broadcast, lookup_table
 from litlode.session import shuffle_width
-from litlode.storage.scratch import checkpoint
+from litlode.storage.scratch import checkpoint, materialize
 
 _HOPS_PER_CHECKPOINT = 4
 _RANK_STEPS_PER_CHECKPOINT = 8
@@ -70,6 +70,17 @@ def breadth_first(starts: DataFrame, edges: DataFrame, symmetric: bool) -> DataF
     return reached.select("origin", "node", hops.cast("int").alias("hops"), label.alias("label"))
 
 
+def _lowest_nearby(edges: DataFrame, number: Column) -> DataFrame:
+    """For each node, as `component`, the lowest `number` of any node within a few hops, as `group`."""
+    loops = edges.select("src", "src").distinct()
+    reach = lookup_table(edges.select("src", "dst").union(loops))
+    groups = edges.selectExpr("bigint(src) AS component").distinct().withColumn("group", number)
+    for _ in range(_HOPS_PER_CHECKPOINT):
+        offers = groups.join(reach, F.expr("component = src"))
+        groups = offers.groupBy(F.col("dst").alias("component")).agg(F.min("group").alias("group"))
+    return groups
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes, numbered from 0, of stored symmetric edges. Component numbers are arbitrary.
 
@@ -83,18 +94,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # An affine map modulo a prime is one-to-one, so distinct groups never draw the same number.
         scale, shift = draw.randrange(1, _MERSENNE_PRIME), draw.randrange(_MERSENNE_PRIME)
         drawn = (F.col("component") * scale + shift) % _MERSENNE_PRIME
-        nodes = edges.selectExpr("bigint(src) AS component")
-        reach = lookup_table(edges.select("src", "dst").union(edges.select("src", "src").distinct()))
-        groups = nodes.distinct().withColumn("group", drawn)
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            offers = groups.join(reach, F.expr("component = src"))
-            groups = offers.groupBy(F.col("dst").alias("component")).agg(F.min("group").alias("group"))
-        groups = broadcast_if_small(checkpoint(groups))
+        groups = lookup_table(_lowest_nearby(edges, drawn))
         members = members.join(groups, "component", "left").select(
             "node", F.coalesce("group", drawn).alias("component")
         )
         ends = edges.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
-        edges = checkpoint(ends.selectExpr("src_group AS src", "dst_group AS dst").where("src != dst").distinct())
+        # A written table, because a checkpoint would keep Spark's size estimate, which these joins square each pass.
+        edges = materialize(ends.selectExpr("src_group AS src", "dst_group AS dst").where("src != dst").distinct())
     return members
 
 

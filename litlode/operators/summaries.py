@@ -20,11 +20,8 @@ from litlode.operators.vocabulary import KINDS
 
 
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """(stage, n) for each table: the total of its column `n` if it has one, else its number of rows."""
-    counts = [
-        rows.selectExpr(f"'{stage}' AS stage", "coalesce(sum(n), 0) AS n" if "n" in rows.columns else "count(*) AS n")
-        for stage, rows in stages.items()
-    ]
+    """(stage, n): the number of rows of each named table."""
+    counts = [rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("n")) for stage, rows in stages.items()]
     return functools.reduce(DataFrame.union, counts)
 
 

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import is_article
 from litlode.operators.joins import broadcast_if_small, lookup_table
 from litlode.operators.ordering import top_rows
-from litlode.sources.archive import is_article
 from litlode.storage.scratch import checkpoint
 
 VERSION = ("path", "modified_at", "update_id")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import is_article
 from litlode.operators import articles, updates
 from litlode.operators.text import strip_non_ascii
 from litlode.plans.inputs import Inputs
-from litlode.sources.archive import MANIFEST_SCHEMA, is_article, open_archive
+from litlode.sources.archive import MANIFEST_SCHEMA, open_archive
 from litlode.storage.quarantine import split_failures
 from litlode.storage.workspace import Workspace
 from litlode.streaming.triple_store import TripleStore

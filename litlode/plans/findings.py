@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import folder_of, is_article
 from litlode.functions.text import ascii_only, sentences_of
 from litlode.operators import cooccurrence, sketches, summaries
 from litlode.operators.articles import parse_articles, sample_articles
@@ -13,7 +14,6 @@ from litlode.operators.similar_articles import related_articles
 from litlode.operators.triples import find_triples
 from litlode.operators.vocabulary import disease_branches
 from litlode.plans.inputs import Inputs
-from litlode.sources.archive import folder_of, is_article
 from litlode.storage.scratch import checkpoint
 from litlode.storage.workspace import Workspace
 
@@ -34,20 +34,17 @@ def stage_counts(spark: SparkSession, data_dir: str, fraction: float = 0.01, see
     sentence_lists = F.transform("paragraphs", lambda text: sentences_of(ascii_only(text)))
     n_sentences = F.array_size(F.flatten(F.array_compact(sentence_lists)))
     index = index_mentions(_all_articles(inputs).withColumn("n_sentences", n_sentences), inputs.terms)
-    totals = checkpoint(index.articles.selectExpr("count_if(readable)", "sum(n_paragraphs)", "sum(n_sentences)"))
-    readable, paragraphs, sentences = (totals.select(totals[at].alias("n")) for at in range(3))
-    return summaries.stage_counts(
-        {
-            "files": files,
-            "articles": listed,
-            "folders": listed.select(folder_of()).distinct(),
-            "sampled": sample_articles(listed, fraction, seed),
-            "readable": readable,
-            "paragraphs": paragraphs,
-            "sentences": sentences,
-            "triples": find_triples(index.mentions),
-        }
+    totals = index.articles.selectExpr(
+        "count_if(readable) AS readable", "sum(n_paragraphs) AS paragraphs", "sum(n_sentences) AS sentences"
     )
+    tables = {
+        "files": files,
+        "articles": listed,
+        "folders": listed.select(folder_of()).distinct(),
+        "sampled": sample_articles(listed, fraction, seed),
+        "triples": find_triples(index.mentions),
+    }
+    return summaries.stage_counts(tables).union(totals.fillna(0).unpivot([], totals.columns, "stage", "n"))
 
 
 def triple_knowledge_base(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

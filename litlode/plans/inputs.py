@@ -6,13 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litlode.functions.paths import is_article
 from litlode.operators.articles import extract_paragraphs, parse_articles
 from litlode.operators.matching import MentionIndex, index_mentions, term_mentions, term_table
 from litlode.operators.tagging import tag_dictionary
 from litlode.operators.text import split_sentences, strip_non_ascii, tokenize
 from litlode.operators.triples import mine_paragraphs
 from litlode.operators.vocabulary import classify_descriptors, normalize_vocabulary
-from litlode.sources.archive import is_article
 from litlode.sources.tables import read_table, table_path
 from litlode.sources.thesaurus import read_descriptors
 

@@ -21,6 +21,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import folder_of, is_article
 from litlode.session import cores
 from litlode.sources.tables import scan
 from litlode.storage import filesystem
@@ -119,16 +120,6 @@ def read_files(root: str, listing: DataFrame) -> DataFrame:
     return paths.mapInArrow(reader, "path string, content binary")
 
 
-def is_article(path: Column | str = "path") -> Column:
-    """Whether a file's name ends in `.nxml` and does not start with a dot."""
-    return F.endswith(path, F.lit(".nxml")) & ~F.substring_index(path, "/", -1).startswith(".")
-
-
-def folder_of(path: Column | str = "path") -> Column:
-    """The path before its last slash, or '' at the root."""
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
-
-
 def _manifest(listing: DataFrame) -> DataFrame:
     return listing.where(is_article()).select("path", folder_of().alias("folder"), "size_bytes")
 

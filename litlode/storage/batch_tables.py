@@ -52,8 +52,9 @@ class KeyedTable:
     """A table in which a batch's rows replace the earlier rows with their key, which must not be null.
 
     A batch writes only its own rows, and readers take each key's latest. Every `compact_every` batches
-    the whole table is written instead, so that readers never merge more than that many; older batch
-    folders may then be removed. `compact_every` must stay the same for the life of a table.
+    the whole table is written instead, so that readers never merge more than that many; once a later
+    batch is complete, the folders before the whole one may be removed. `compact_every` must stay the
+    same for the life of a table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32):

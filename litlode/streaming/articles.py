@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import is_article
 from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.articles import extract_paragraphs, failure_reason, parse_articles
 from litlode.operators.corpus import list_tokens_twice, tally
@@ -13,7 +14,6 @@ from litlode.operators.matching import term_mentions
 from litlode.operators.triples import mine_files, mine_paragraphs
 from litlode.operators.updates import article_versions
 from litlode.operators.vocabulary import KINDS
-from litlode.sources.archive import is_article
 from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, KeyedTable
 from litlode.storage.scratch import checkpoint
 from litlode.streaming.job import StreamJob

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import is_article
 from litlode.operators.articles import parse_articles
 from litlode.operators.corpus import token_index
 from litlode.operators.joins import broadcast_if_small
 from litlode.operators.vocabulary import check_additions, normalize_vocabulary
-from litlode.sources.archive import is_article
 from litlode.sources.tables import SCHEMAS
 from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, KeyedTable
 from litlode.storage.quarantine import split_failures

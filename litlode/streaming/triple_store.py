@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.paths import is_article
 from litlode.operators.triples import mine_files
 from litlode.operators.updates import VERSION, Mirror, check_updates, winning_updates
 from litlode.operators.vocabulary import KINDS
-from litlode.sources.archive import is_article
 from litlode.storage.batch_tables import INITIAL_BATCH, KeyedTable
 from litlode.storage.quarantine import split_failures
 

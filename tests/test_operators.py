@@ -84,6 +84,11 @@ def test_components_of_a_long_path_a_star_and_scattered_edges(spark, nothing_is_
         assert {other for other in found if found[other] == found[node]} == set(distances(graph, node))
 
 
+def test_a_very_long_path_is_one_component(spark):
+    edges = both_directions(spark.range(100_000).selectExpr("id AS src", "id + 1 AS dst"))
+    assert [row["count"] for row in connected_components(edges).groupBy("component").count().collect()] == [100_001]
+
+
 def test_pagerank_of_a_star_has_its_closed_form(spark, nothing_is_small):
     edges = both_directions(spark.range(1, 5).selectExpr("0L AS src", "id AS dst", "2 AS weight"))
     hub = (0.8 / 5) * (1 + 0.2 * 4) / (1 - 0.2**2)
@@ -106,5 +111,10 @@ def test_a_vocabulary_beyond_the_limit_is_not_broadcast(spark, odd, nothing_is_s
     assert "Broadcast" not in plan_of(mining.find_triples(spark, odd.data_dir))
 
 
+def test_a_tiled_search_needs_no_cross_join(spark, odd, nothing_is_small):
+    plan = plan_of(vocabulary.nearest_terms(spark, odd.data_dir))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search("Broadcast|Cartesian", plan)
+
+
 def test_sampling_reads_no_content(spark, odd):
     assert "ReadSchema: struct<path:string,journal:string>" in plan_of(articles.sample_articles(spark, odd.data_dir))
