@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark import SparkConf, SparkContext
@@ -42,6 +43,8 @@ SORT_SLICE_ROWS = Limit("spark.litlode.sortSliceRows", 250_000)
 SEARCH_TILE_ROWS = Limit("spark.litlode.searchTileRows", 20_000)
 WORD_MODEL_BYTES = Limit("spark.litlode.wordModelBytes", 512 << 20)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `DEFAULTS`; `settings` and options given to spark-submit take precedence."""
@@ -62,5 +65,22 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose rows are small but costly, which adaptive execution would merge too far."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for a shuffle that adaptive execution cannot size, because its rows are small but costly.
+
+    That is `spark.sql.shuffle.partitions` where it is set, and never less than one per core. Spark's
+    default of 200 is ignored, since it says nothing about the cluster or the data.
+    """
+    return max(cores(spark), int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or 0))
+
+
+@contextlib.contextmanager
+def state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in `shuffle_width` partitions if no number is set."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_width(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)

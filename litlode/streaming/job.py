@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from litlode.session import state_sized_to_cluster
 from litlode.sources.tables import SCHEMAS
 
 
@@ -45,7 +46,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.transform(reader.parquet(self.source_dir)).writeStream.outputMode("update")
         writer = writer.foreachBatch(self.write_batch).option("checkpointLocation", f"{self.work_dir}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with state_sized_to_cluster(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, follow: bool = False, max_files_per_batch: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the result; with `follow`, go on until stopped."""
