@@ -1,7 +1,7 @@
 """Ranking chemicals and diseases that are not linked yet by how likely they are to become so.
 
 The model learns inside the past: it sees the hidden links of the oldest articles, and which of them
-the last years up to the cutoff reported. Articles after the cutoff only ever judge the result.
+the last years up to the cutoff reported. Articles after the cutoff serve only to measure the result.
 """
 
 from __future__ import annotations
