@@ -11,6 +11,7 @@ from litlode.operators.joins import lookup_table
 
 def tag_dictionary(lexicon: DataFrame) -> DataFrame:
     """Each word's most often seen tag, ready for joining. Ties go to the first tag in code point order."""
+    # Flipping the bits reverses the order of the counts, and unlike negation cannot overflow.
     preference = F.struct(F.bitwise_not(F.coalesce("seen", F.lit(0))), "tag")
     return lookup_table(lexicon.groupBy("word").agg(F.min_by("tag", preference).alias("tag")))
 
