@@ -9,7 +9,6 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from litlode.storage.scratch import checkpoint, materialize
 _HOPS_PER_CHECKPOINT = 4
 _RANK_STEPS_PER_CHECKPOINT = 8
 _LABEL_BITS = 32
-_MERSENNE_PRIME = 2**31 - 1
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -82,18 +80,16 @@ def _lowest_nearby(edges: DataFrame, number: Column) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for the nodes, numbered from 0, of stored symmetric edges. Component numbers are arbitrary.
+    """(node, component) for the nodes, any integers, of stored symmetric edges. Component numbers are arbitrary.
 
     Nodes join the lowest randomly drawn number within a few hops, and the graph is contracted to the
     groups so formed until no edge is left. That takes a logarithmic number of passes even on a long
     chain (Bögeholz, Brand and Todor, 2020).
     """
-    draw = random.Random(0)
+    # XXH64 maps 64-bit numbers one-to-one, so distinct groups never draw the same number.
+    drawn = F.xxhash64("component")
     members = edges.selectExpr("src AS node", "bigint(src) AS component").distinct()
     while not edges.isEmpty():
-        # An affine map modulo a prime is one-to-one, so distinct groups never draw the same number.
-        scale, shift = draw.randrange(1, _MERSENNE_PRIME), draw.randrange(_MERSENNE_PRIME)
-        drawn = (F.col("component") * scale + shift) % _MERSENNE_PRIME
         groups = lookup_table(_lowest_nearby(edges, drawn))
         members = members.join(groups, "component", "left").select(
             "node", F.coalesce("group", drawn).alias("component")
