@@ -1,54 +1,46 @@
 """Skip-gram word vectors (Mikolov et al., 2013), kept as a table (word, occurrences, vector).
 
-Partitions of the corpus are trained side by side from the same starting vectors, and averaged. Spark ML
-does that with a copy of the whole model in every task, so it is used while the model is within
-`spark.litlode.wordModelBytes`. Beyond that, each task holds only the words of its own text.
+Spark ML trains replicas of the model side by side on shares of the corpus, and averages them. Every replica
+and the application's main process hold the whole model, about `8 * dimensions` bytes per word.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.arrays import owners_of, to_lists
-from litlode.session import WORD_MODEL_BYTES, cores
 from litlode.sources.corpus import read_corpus
 from litlode.storage import filesystem
 from litlode.storage.scratch import checkpoint
-from litlode.storage.workspace import Stage, Workspace
+from litlode.storage.workspace import Stage, Workspace, input_version
 
 MODEL_SCHEMA = "word string, occurrences bigint, vector array<float>"
 
-# A partition with less text learns too little on its own to be worth averaging. Negative sampling,
-# which the shards use, needs far more than Spark ML's hierarchical softmax.
-_FEWEST_WORDS_PER_REPLICA = 30_000
-_FEWEST_WORDS_PER_SHARD = 1_000_000
-_MOST_WORDS_PER_TASK = 20_000_000
-_STEP_WORDS = 64
-_NOISE_WORDS = 32
-_NOISE_PER_PAIR = 5
-
 
 @dataclass(frozen=True)
 class SkipGram:
-    """The settings of one training pass."""
+    """The settings of one training pass. More `replicas` finish sooner, and each learns from less text."""
 
     dimensions: int = 100
     window: int = 5
     min_count: int = 5
     step_size: float = 0.025
     seed: int = 42
+    replicas: int = 8
 
 
-def _fit_replicated(corpus: DataFrame, settings: SkipGram, tasks: int) -> DataFrame:
+def fit_embeddings(corpus: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
+    """A vector for each word that a stored corpus of `words` has at least `min_count` times. No line is cut."""
+    words = corpus.select(F.size("words").alias("line_words"), F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("occurrences"), F.max("line_words").alias("line_words"))
+    kept = checkpoint(counts.where(F.col("occurrences") >= settings.min_count))
+    longest_line = kept.agg(F.max("line_words")).first()[0]
+    if longest_line is None:
+        return corpus.sparkSession.createDataFrame([], MODEL_SCHEMA)
     trainer = Word2Vec(
         inputCol="words",
         vectorSize=settings.dimensions,
@@ -56,77 +48,12 @@ def _fit_replicated(corpus: DataFrame, settings: SkipGram, tasks: int) -> DataFr
         minCount=settings.min_count,
         stepSize=settings.step_size,
         seed=settings.seed,
-        numPartitions=tasks,
+        numPartitions=settings.replicas,
+        maxSentenceLength=longest_line,
         maxIter=1,
     )
-    return trainer.fit(corpus).getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-
-
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    cells = rows[:, None].astype(np.intp) * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.reshape(-1), cells.ravel(), changes.ravel())
-
-
-def _starting_vector(word: str, settings: SkipGram) -> np.ndarray:
-    """The same in every task, so that all of them learn in the same coordinates."""
-    draw = np.random.default_rng([settings.seed, zlib.crc32(word.encode())])
-    return (draw.random(settings.dimensions, np.float32) - 0.5) / settings.dimensions
-
-
-def _fit_shard(lines: pa.ListArray, settings: SkipGram) -> pa.RecordBatch:
-    """One pass with negative sampling over a task's lines; a step's words share their noise words."""
-    encoded = lines.flatten().dictionary_encode()
-    text, line = encoded.indices.to_numpy(), owners_of(lines.value_lengths().to_numpy())
-    vectors = np.array([_starting_vector(word, settings) for word in encoded.dictionary.to_pylist()])
-    contexts, counts = np.zeros_like(vectors), np.bincount(text)
-    draw, noise_odds = np.random.default_rng(settings.seed), np.cumsum(counts**0.75)
-    for first in range(0, len(text), _STEP_WORDS):
-        centre = np.arange(first, min(first + _STEP_WORDS, len(text)))
-        near = np.arange(max(0, first - settings.window), min(centre[-1] + settings.window + 1, len(text)))
-        apart = np.abs(centre[:, None] - near)
-        is_pair = (apart > 0) & (apart <= draw.integers(settings.window, size=(len(centre), 1)) + 1)
-        is_pair &= line[centre, None] == line[near]
-        others = np.append(text[near], np.searchsorted(noise_odds, draw.random(_NOISE_WORDS) * noise_odds[-1]))
-        inputs, outputs = vectors[text[centre]], contexts[others]
-        # The prior odds of noise are given, as in noise-contrastive estimation, so that no step is spent on them.
-        belief = 0.5 + 0.5 * np.tanh((inputs @ outputs.T - math.log(_NOISE_PER_PAIR)) / 2)
-        noise_weight = is_pair.sum(axis=1, keepdims=True, dtype=np.float32) * _NOISE_PER_PAIR / _NOISE_WORDS
-        error = np.hstack([is_pair * (1 - belief[:, : len(near)]), -noise_weight * belief[:, len(near) :]])
-        error *= settings.step_size * (1 - first / len(text))
-        _add_rows(vectors, text[centre], error @ outputs)
-        _add_rows(contexts, others, error.T @ inputs)
-    # Negative sampling pushes all vectors one way, which would inflate every cosine (Mu and Viswanath, 2018).
-    trained = vectors[counts >= settings.min_count]
-    vectors -= trained.sum(axis=0) / (len(trained) + 1)
-    return pa.record_batch({"word": encoded.dictionary, "seen": counts, "vector": to_lists(vectors)})
-
-
-def _fit_sharded(corpus: DataFrame, settings: SkipGram, tasks: int) -> DataFrame:
-    """Rare words serve as context here, since no task knows which they are; the caller drops their vectors."""
-
-    def fit(batches):
-        if lines := [batch["words"] for batch in batches]:
-            yield _fit_shard(pa.concat_arrays(lines), settings)
-
-    lines = corpus.select("words").where("size(words) > 0").repartition(tasks)
-    shards = lines.mapInArrow(fit, "word string, seen bigint, vector array<float>")
-    mean = ", ".join(f"float(sum(seen * vector[{axis}]) / sum(seen))" for axis in range(settings.dimensions))
-    return shards.groupBy("word").agg(F.expr(f"array({mean}) AS vector"))
-
-
-def fit_embeddings(corpus: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
-    """A vector for each word that a stored corpus of `words` has at least `min_count` times."""
-    spark = corpus.sparkSession
-    words = corpus.select(F.explode("words").alias("word"))
-    counts = checkpoint(words.groupBy("word").agg(F.count("*").alias("occurrences")))
-    is_kept = F.col("occurrences") >= settings.min_count
-    n_kept, n_words = counts.agg(F.count_if(is_kept), F.sum("occurrences")).first()
-    if not n_kept:
-        return spark.createDataFrame([], MODEL_SCHEMA)
-    is_small = 2 * n_kept * settings.dimensions * np.float32().itemsize <= WORD_MODEL_BYTES.of(spark)
-    fit, fewest = (_fit_replicated, _FEWEST_WORDS_PER_REPLICA) if is_small else (_fit_sharded, _FEWEST_WORDS_PER_SHARD)
-    tasks = max(min(cores(spark), n_words // fewest), math.ceil(n_words / _MOST_WORDS_PER_TASK))
-    return counts.where(is_kept).join(fit(corpus, settings, tasks), "word")
+    vectors = trainer.fit(corpus).getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+    return kept.drop("line_words").join(vectors, "word")
 
 
 def load_or_fit_embeddings(
@@ -138,7 +65,7 @@ def load_or_fit_embeddings(
     """
     spark = workspace.spark
     if corpus_path and filesystem.exists(spark, corpus_path):
-        inputs = [filesystem.version(spark, corpus_path), settings]
+        inputs = [input_version(spark, corpus_path), settings]
         return workspace.snapshot(
             "word_model", lambda: fit_embeddings(read_corpus(spark, corpus_path), settings), inputs
         )

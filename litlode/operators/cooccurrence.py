@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.operators.joins import broadcast_if_small
+from litlode.operators.joins import broadcast_if_small, lookup_table
 from litlode.operators.text import PARAGRAPH_KEY, SENTENCE_KEY
 from litlode.operators.vocabulary import KINDS
-from litlode.session import shuffle_width
+from litlode.session import width_for
 
 LINK_KEY = ("kind_a", "term_a", "kind_b", "term_b")
 
@@ -30,7 +30,7 @@ def _with_all_kinds(term_sets: DataFrame) -> DataFrame:
     """One row per chemical of each row that has all three kinds, dealt out by article and chemical."""
     complete = term_sets.where(" AND ".join(f"size({kind}) > 0" for kind in KINDS))
     by_chemical = complete.withColumn("chemical", F.explode("chemical"))
-    return by_chemical.repartition(shuffle_width(term_sets.sparkSession), "path", "chemical")
+    return by_chemical.repartition(width_for(term_sets), "path", "chemical")
 
 
 def term_links(mentions: DataFrame, *by: str) -> DataFrame:
@@ -44,7 +44,7 @@ def term_links(mentions: DataFrame, *by: str) -> DataFrame:
     pairs = (
         sides.where("size(term_b) > 0")
         .withColumn("term_a", F.explode("term_a"))
-        .repartition(shuffle_width(mentions.sparkSession), "path", "term_a")
+        .repartition(width_for(mentions), "path", "term_a")
         .withColumn("term_b", F.explode("term_b"))
     )
     per_article = pairs.groupBy("path", *by, *LINK_KEY).count()
@@ -53,7 +53,7 @@ def term_links(mentions: DataFrame, *by: str) -> DataFrame:
 
 def with_strength(links: DataFrame, mentions: DataFrame) -> DataFrame:
     """Add how many articles mention each end (`articles_a`, `articles_b`), and whether the link is `strong`."""
-    reach = mentions.groupBy("kind", "term").agg(F.count_distinct("path"))
+    reach = lookup_table(mentions.groupBy("kind", "term").agg(F.count_distinct("path").alias("articles")))
     for end in "ab":
         links = links.join(reach.toDF(f"kind_{end}", f"term_{end}", f"articles_{end}"), [f"kind_{end}", f"term_{end}"])
     strong = f"articles >= {STRONG_LINK_ARTICLES} AND {STRONG_LINK_ONE_IN} * articles >= articles_a + articles_b"

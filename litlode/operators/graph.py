@@ -40,20 +40,21 @@ def _hop(state: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def breadth_first(starts: DataFrame, edges: DataFrame, symmetric: bool) -> DataFrame:
+def breadth_first(starts: DataFrame, edges: DataFrame, symmetric: bool, few_origins: bool = False) -> DataFrame:
     """Search from many origins at once, with no limit on depth: (origin, node, hops, label) per node reached.
 
     `starts` (origin, node, label) are reached in 0 hops. Every other node inherits the lowest label, a
     number from 0, among its nearest starts. `edges` should be stored. If they can be broadcast, each
-    origin stays in its partition and hops need no shuffle. Over `symmetric` edges a search can return
-    only to its last two levels, so older ones are not carried along.
+    origin stays in its partition and hops need no shuffle; but the searches of `few_origins` are always
+    spread by node as well. Over `symmetric` edges a search can return only to its last two levels, so
+    older ones are not carried along.
     """
     is_small = fits_broadcast(edges)
     edges = F.broadcast(edges) if is_small else edges.hint("merge")
     hops = F.shiftright("best", _LABEL_BITS)
     state, settled = starts.selectExpr("origin", "node", "bigint(label) AS best", "true AS is_new"), []
     for depth in itertools.count(_HOPS_PER_CHECKPOINT, _HOPS_PER_CHECKPOINT):
-        if is_small:
+        if is_small and not few_origins:
             state = state.repartition(shuffle_width(starts.sparkSession), "origin")
         for _ in range(_HOPS_PER_CHECKPOINT):
             state = _hop(state, edges)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
-from litlode.session import BROADCAST_BYTES, shuffle_width
+from litlode.session import BROADCAST_BYTES, width_for
 from litlode.storage.scratch import checkpoint
 
 _ROW_OVERHEAD_BYTES = 32
@@ -22,10 +22,18 @@ def _field_bytes(field: StructField) -> str:
     return f"8 + coalesce(octet_length(string({name})), 0)"
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that each row takes."""
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, rows.schema)]))
+
+
+def table_bytes(rows: DataFrame) -> int:
+    """The memory that stored rows take. Runs a job over them."""
+    return rows.select(F.sum(row_bytes(rows))).first()[0] or 0
+
+
 def fits_in(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether stored rows take no more than `limit_bytes` in memory. Runs a job over them."""
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit_bytes
+    return table_bytes(rows) <= limit_bytes
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,7 +57,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) ->
     Spark's skew handling looks at input sizes, so it misses a key whose few input rows make very
     many output rows. `right` should be stored.
     """
-    width = shuffle_width(left.sparkSession)
+    width = width_for(left)
     if fits_broadcast(right):
         return left.repartition(width, spread_by).join(F.broadcast(right), key)
     salted = left.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_FAN_OUT_SALTS)))

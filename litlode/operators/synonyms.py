@@ -115,6 +115,7 @@ def synonym_closure(
     terms = embeddable_terms(vocabulary, vectors).select("kind", "term", "vector")
     seeds = checkpoint(number_rows(terms, "label", ["term"], by=["kind"]))
     leads = _reachable_leads(seeds.selectExpr("term AS word", "vector"), checkpoint(usable_vectors(vectors)), rule)
-    reached = breadth_first(seeds.selectExpr("kind AS origin", "term AS node", "label"), leads, symmetric=False)
+    starts = seeds.selectExpr("kind AS origin", "term AS node", "label")
+    reached = breadth_first(starts, leads, symmetric=False, few_origins=True)
     named = reached.join(seeds.selectExpr("kind AS origin", "label", "term"), ["origin", "label"])
     return named.selectExpr("origin AS kind", "node AS word", "hops", "term AS seed_term")

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every job gives the same results without these; they only make it faster or leaner.
 DEFAULTS = {
@@ -41,7 +41,7 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.litlode.broadcastBytes", 128 << 20)
 SORT_SLICE_ROWS = Limit("spark.litlode.sortSliceRows", 250_000)
 SEARCH_TILE_ROWS = Limit("spark.litlode.searchTileRows", 20_000)
-WORD_MODEL_BYTES = Limit("spark.litlode.wordModelBytes", 512 << 20)
+TASK_INPUT_BYTES = Limit("spark.litlode.taskInputBytes", 64 << 20)
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -73,6 +73,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or 0))
 
 
+def width_for(rows: DataFrame) -> int:
+    """Like `shuffle_width`, but with a partition for each `spark.litlode.taskInputBytes` of the files behind `rows`."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    input_bytes = sum(scan.relation().sizeInBytes() for scan in scans)
+    return max(shuffle_width(rows.sparkSession), -(-input_bytes // TASK_INPUT_BYTES.of(rows.sparkSession)))
+
+
 @contextlib.contextmanager
 def state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in `shuffle_width` partitions if no number is set."""

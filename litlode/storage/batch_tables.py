@@ -51,33 +51,36 @@ class AppendTable:
 class KeyedTable:
     """A table in which a batch's rows replace the earlier rows with their key, which must not be null.
 
-    A batch writes only its own rows, and readers take each key's latest. Every `compact_every` batches
-    the whole table is written instead, so that readers never merge more than that many; once a later
-    batch is complete, the folders before the whole one may be removed. `compact_every` must stay the
-    same for the life of a table.
+    A batch writes only its own rows, and readers take each key's latest. Every `compact_every` batches the
+    whole table is written instead, and starts a new generation in a folder of its own. Readers list and merge
+    only that; once it has a second batch, older generations may be removed. `compact_every` must stay the same
+    for the life of a table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32):
+        self.spark, self.folder, self.schema = spark, folder, f"{schema}, batch_id bigint"
         self.key, self.compact_every = list(key), compact_every
-        self._log = AppendTable(spark, folder, f"{schema}, batch_id bigint")
 
     def next_batch_id(self) -> int:
-        return max(self._log.batches(), default=INITIAL_BATCH) + 1
+        for folder in reversed(filesystem.glob(self.spark, f"{self.folder}/generation-*")):
+            if batches := AppendTable(self.spark, folder, self.schema).batches():
+                return max(batches) + 1
+        return INITIAL_BATCH + 1
 
     def upsert(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
         """Store `build()`, which has each key at most once, unless the batch is stored already."""
 
         def rows() -> DataFrame:
             changes = build().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            earlier = self._live_paths(batch_id) if self._is_whole(batch_id) else []
-            return self._latest(changes.unionByName(self._log.scan(earlier))) if earlier else changes
+            earlier = self._live_paths(batch_id) if batch_id == self._first_of_generation(batch_id) else []
+            return self._latest(changes.unionByName(self._scan(earlier))) if earlier else changes
 
-        self._log.write(batch_id, rows)
+        self._generation(batch_id).write(batch_id, rows)
 
     def read(self) -> DataFrame:
         """The current rows. The oldest batch, usually by far the largest, is filtered and not shuffled."""
-        paths = self._live_paths()
-        oldest, newer = self._log.scan(paths[:1]), self._log.scan(paths[1:])
+        paths = self._live_paths(self.next_batch_id())
+        oldest, newer = self._scan(paths[:1]), self._scan(paths[1:])
         if len(paths) > 1:
             oldest = oldest.join(broadcast_if_small(newer.select(*self.key)), self.key, "anti").unionByName(
                 self._latest(newer)
@@ -91,20 +94,30 @@ class KeyedTable:
 
     def history(self, before: int) -> DataFrame:
         """The rows that were current before a batch, along with some that they had replaced."""
-        return self._log.scan(self._live_paths(before))
+        return self._scan(self._live_paths(before))
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        paths = [path for stored, path in self._log.batches().items() if stored == batch_id]
-        return self._log.scan(paths).where(F.col("batch_id") == batch_id).drop("batch_id")
+        paths = [path for stored, path in self._generation(batch_id).batches().items() if stored == batch_id]
+        return self._scan(paths).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def _is_whole(self, batch_id: int) -> bool:
-        return (batch_id - INITIAL_BATCH) % self.compact_every == 0
+    def _first_of_generation(self, batch_id: int) -> int:
+        return batch_id - (batch_id - INITIAL_BATCH) % self.compact_every
 
-    def _live_paths(self, before: int | None = None) -> list[str]:
-        batches = self._log.batches(before)
-        first = max(filter(self._is_whole, batches), default=INITIAL_BATCH)
-        return [path for batch_id, path in batches.items() if batch_id >= first]
+    def _generation(self, batch_id: int) -> AppendTable:
+        number = (batch_id - INITIAL_BATCH) // self.compact_every
+        return AppendTable(self.spark, f"{self.folder}/generation-{number:09d}", self.schema)
+
+    def _live_paths(self, before: int) -> list[str]:
+        """The batches from the last whole one before `before`."""
+        batches = {}
+        while before > INITIAL_BATCH and before not in batches:
+            batches = self._generation(before - 1).batches(before) | batches
+            before = self._first_of_generation(before - 1)
+        return list(batches.values())
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return top_rows(rows, 1, [F.desc("batch_id")], self.key).drop("rank")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -42,10 +43,23 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def version(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or table at `path` is replaced or grows."""
+    """A digest of the name, size and time of every file at or under `path`. Folders' own times are not reliable."""
     system, location = _resolve(spark, path)
-    status = system.getFileStatus(location)
-    return f"{status.getPath().toString()} {status.getModificationTime()} {total_bytes(spark, path)}"
+    digest, pending = 0, [location]
+    while pending:
+        for status in system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                facts = f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+                digest ^= int.from_bytes(hashlib.sha256(facts.encode()).digest())
+    return f"{digest:064x}"
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Cannot rename {path} to {target}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a one-machine session may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    is_local = re.fullmatch(r"local(\[.*])?", context.master)
+    if not is_local and (configured or "").startswith("file:"):
+        warnings.warn(f"{SHARED_FOLDER_SETTING} is a local path; it must be mounted on every executor", stacklevel=1)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+        if not configured and not is_local:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or "file:" + tempfile.mkdtemp(prefix="litlode-"))
     return configured or context.getCheckpointDir()

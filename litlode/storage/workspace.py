@@ -94,6 +94,13 @@ class Workspace:
         return self.spark.read.parquet(stored)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """What identifies an input of a stage. Another stage never changes, so its marker stands for all its files."""
+    marker = f"{path}/{COMPLETE}"
+    is_stage = filesystem.is_folder(spark, path) and filesystem.exists(spark, marker)
+    return filesystem.version(spark, marker if is_stage else path)
+
+
 def report_quarantined(name: str, quarantined: DataFrame, path: str) -> None:
     """Warn of rows that were set aside, and say where they are."""
     if count := quarantined.count():

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from litlode.functions.paths import is_article
 from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.articles import extract_paragraphs, failure_reason, parse_articles
-from litlode.operators.corpus import list_tokens_twice, tally
 from litlode.operators.joins import broadcast_if_small
 from litlode.operators.matching import term_mentions
 from litlode.operators.triples import mine_files, mine_paragraphs
@@ -61,7 +60,8 @@ class TripleStream(StreamJob):
 class DailyMentions(StreamJob):
     """Counts, per day of change and term, the article versions that mention it and their mentions.
 
-    The stream's state holds the message ids seen and the running counts; a batch writes the counts it changed.
+    Messages are reduced to their term counts where they are read, so repeats are dropped without moving any
+    content. A batch writes the message ids that it saw first and the counts that it changed.
     """
 
     layout = "article_updates"
@@ -70,17 +70,30 @@ class DailyMentions(StreamJob):
         super().__init__(spark, source_dir, work_dir)
         self.terms = terms
         self.counts = KeyedTable(spark, f"{work_dir}/daily_mentions", DAILY_SCHEMA, ["day", "kind", "term"])
+        self.seen = KeyedTable(spark, f"{work_dir}/seen_updates", "update_id bigint", ["update_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        versions = article_versions(stream).select("update_id", F.to_date("modified_at").alias("day"), "content")
-        articles = parse_articles(versions.dropDuplicates(["update_id"]))
-        tokens = list_tokens_twice(articles, tokens_of(ascii_only(F.concat_ws(" ", "paragraphs"))), "day")
-        return term_mentions(tokens, self.terms).groupBy("day", "kind", "term").agg(*tally("occurrences", "versions"))
+        return article_versions(stream).select("update_id", F.to_date("modified_at").alias("day"), "content")
+
+    def message_counts(self, versions: DataFrame) -> DataFrame:
+        """Each term's `occurrences` per message, summed over the message's copies, which are all alike."""
+        words = tokens_of(ascii_only(F.concat_ws(" ", "paragraphs")))
+        tokens = parse_articles(versions).select("update_id", "day", F.explode(words).alias("token"))
+        mentions = term_mentions(tokens, self.terms)
+        return mentions.groupBy("update_id", *self.counts.key).agg(F.count("*").alias("occurrences"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Computed even for a batch that is stored already, since that is what advances the stream's state.
-        changed = checkpoint(batch)
-        self.counts.upsert(batch_id, lambda: changed)
+        ids = checkpoint(batch.groupBy("update_id").agg(F.count("*").alias("copies")))
+        unseen = checkpoint(ids.join(self.seen.lookup(ids, before=batch_id), "update_id", "anti"))
+
+        def changed_counts() -> DataFrame:
+            new = self.message_counts(batch).join(broadcast_if_small(unseen), "update_id").groupBy(*self.counts.key)
+            added = checkpoint(new.agg(F.count("*"), F.expr("sum(occurrences div copies)")))
+            both = self.counts.lookup(added, before=batch_id).union(added)
+            return both.groupBy(*self.counts.key).sum().toDF(*both.columns)
+
+        self.counts.upsert(batch_id, changed_counts)
+        self.seen.upsert(batch_id, lambda: unseen.select("update_id"))
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,9 +1,8 @@
-import os
-
 import pytest
 
 from litlode import session
 from tests.brute_force import Expected
+from tests.files import sample_folder
 from tests.odd_tables import write_tables
 
 
@@ -28,7 +27,13 @@ def odd(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The brute-force results for a thousand sample articles and the tables that go with them."""
-    return Expected(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Expected(sample_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    """Ten times `sample`, for the quality that models reach with more to learn from."""
+    return Expected(sample_folder("sf0.1"))
 
 
 @pytest.fixture
@@ -38,7 +43,6 @@ def nothing_is_small(spark):
         session.BROADCAST_BYTES.key: 0,
         session.SORT_SLICE_ROWS.key: 7,
         session.SEARCH_TILE_ROWS.key: 16,
-        session.WORD_MODEL_BYTES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     for key, value in settings.items():

@@ -1,7 +1,16 @@
-"""Laying test tables out as the files that they describe."""
+"""Finding the sample tables, and laying test tables out as the files that they describe."""
 
+import os
 from pathlib import Path
 
+import pytest
+
+
+def sample_folder(scale="sf0.01"):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
 
 def write_files(root, contents):
     for name, content in contents.items():

@@ -1,5 +1,6 @@
 """Stages, batch tables and the shared folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 
 from litlode.storage import filesystem, scratch
 from litlode.storage.batch_tables import AppendTable, KeyedTable
-from litlode.storage.workspace import Workspace
+from litlode.storage.workspace import Workspace, input_version
 from tests.compare import assert_same_rows
 
 
@@ -38,6 +39,18 @@ def test_changed_inputs_or_a_refresh_rebuild_a_stage(spark, tmp_path):
         assert workspace.read("numbers").count() == size
 
 
+def test_an_input_changes_with_its_files_and_not_with_its_folders(spark, tmp_path):
+    nested = tmp_path / "year=1" / "part"
+    nested.parent.mkdir()
+    nested.write_text("old")
+    os.utime(nested, (1, 1))
+    before = input_version(spark, str(tmp_path))
+    os.utime(tmp_path, (5, 5))
+    assert input_version(spark, str(tmp_path)) == before
+    nested.write_text("new")
+    assert input_version(spark, str(tmp_path)) != before
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
@@ -59,6 +72,19 @@ def test_a_keyed_table_keeps_the_latest_row_across_compactions(spark, tmp_path):
         assert_same_rows(table.lookup(rows, before=batch_id), [row for row in before.items() if row[0] >= batch_id])
 
 
+def test_a_lookup_lists_only_the_live_batches(spark, tmp_path, monkeypatch):
+    table, listed, glob = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2), [], filesystem.glob
+    for batch_id in range(7):
+        table.upsert(batch_id, spark.range(batch_id, batch_id + 1).distinct)
+
+    def recording_glob(*arguments):
+        listed.extend(found := glob(*arguments))
+        return found
+
+    monkeypatch.setattr(filesystem, "glob", recording_glob)
+    assert table.lookup(spark.range(9), before=7).count() == 7 and len(listed) == 2
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
@@ -76,3 +102,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_a_local_folder_on_a_cluster_draws_a_warning():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/scratch")
+    with pytest.warns(UserWarning, match="every executor"):
+        scratch.shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "file:/scratch"}, sparkContext=context))
