@@ -13,29 +13,40 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)["']""")
 _PARSER_ENCODINGS = {"utf-8", "utf-16", "utf-16le", "utf-16be", "iso-8859-1", "us-ascii"}
+_UTF16_STARTS = {codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16", b"<\0": "utf-16le", b"\0<": "utf-16be"}
+_OTHER_ENTITY = re.compile(r"&(?!#|amp;|lt;|gt;|quot;|apos;)")
+_EXTERNAL_DTD = re.compile(r"""(<!DOCTYPE\s+[^\s\[>]+)\s+(?:SYSTEM|PUBLIC)(?:\s+(?:"[^"]*"|'[^']*')){1,2}""")
 
 
-def _foreign_encoding(content: bytes) -> str | None:
-    """The document's encoding, if it is one that the XML parser cannot decode by itself."""
+def encoding_of(content: bytes) -> str:
+    """A document's encoding, by its first bytes or its declaration."""
     if content.startswith((codecs.BOM_UTF32_LE, codecs.BOM_UTF32_BE)):
         return "utf-32"
+    if content[:2] in _UTF16_STARTS:
+        return _UTF16_STARTS[content[:2]]
     declared = _DECLARED_ENCODING.match(content)
-    name = declared[1].decode().lower() if declared else "utf-8"
-    return None if name in _PARSER_ENCODINGS else name
+    return declared[1].decode().lower() if declared else "utf-8"
 
 
 def _root(source: bytes | str | None) -> ElementTree.Element:
     if not source:
         raise ValueError("no content")
-    if isinstance(source, bytes) and (encoding := _foreign_encoding(source)):
-        source = source.decode(encoding)
-    return ElementTree.fromstring(source)
+    encoding = encoding_of(source) if isinstance(source, bytes) else None
+    if encoding and encoding not in _PARSER_ENCODINGS:
+        source, encoding = source.decode(encoding), None
+    root = ElementTree.fromstring(source)
+    # If an external DTD might declare them, the parser lets unknown entities in attribute values pass.
+    text = source.decode(encoding, "replace") if encoding else source
+    if _OTHER_ENTITY.search(text) and _EXTERNAL_DTD.search(text):
+        ElementTree.fromstring(_EXTERNAL_DTD.sub(r"\1", text))
+    return root
 
 
 def text_of(element: ElementTree.Element | None) -> str | None:
@@ -43,12 +54,19 @@ def text_of(element: ElementTree.Element | None) -> str | None:
     return None if element is None else "".join(element.itertext())
 
 
-def parse_xml(rows: DataFrame, column: str, schema: str, extract: Callable[[ElementTree.Element], dict]) -> DataFrame:
+def parse_xml(
+    rows: DataFrame,
+    column: str,
+    schema: str,
+    extract: Callable[[ElementTree.Element], dict],
+    failures: Accumulator | None = None,
+) -> DataFrame:
     """Add the fields of `schema`, which `extract` takes from each document's root, and an `error`.
 
     A document that is not well-formed, or that `extract` rejects with a ValueError, gets null fields
     and keeps its source in `column` for the quarantine. Readable rows drop their source, so that it
-    is not copied back to the JVM. External DTDs and entities are never loaded.
+    is not copied back to the JVM. External DTDs and entities are never loaded. `failures`, if given,
+    counts the unreadable rows on their way.
     """
     fields = StructType.fromDDL(f"{schema}, error string")
     record_type = pa.struct(to_arrow_schema(fields))
@@ -57,6 +75,8 @@ def parse_xml(rows: DataFrame, column: str, schema: str, extract: Callable[[Elem
         try:
             return extract(_root(source))
         except (ElementTree.ParseError, ValueError, LookupError) as problem:
+            if failures is not None:
+                failures.add(1)
             return {"error": str(problem)}
 
     def read_batches(batches):

@@ -16,6 +16,9 @@ _SPACE = r"[ \t\r\n]"
 TOKEN = r"[\p{L}\p{N}]+(?:-[\p{L}\p{N}]+)*+|[^ \t\r\n]"
 NUMERIC_CHAR_REF = r"&#(?:[0-9]+|[xX][0-9A-Fa-f]+);"
 
+# Abbreviations that are usual in articles and do not end a sentence.
+COMMON_ABBREVIATIONS = ("Fig.", "Figs.", "al.", "e.g.", "i.e.", "vs.", "Dr.")
+
 # Maps each byte to one character and back, which lets a pattern work on bytes of any encoding.
 _BYTE_CHARSET = "ISO-8859-1"
 
@@ -39,9 +42,10 @@ def count_char_refs(content: Column | str) -> Column:
 def sentences_of(text: Column | str, abbreviations: Sequence[str] = ()) -> Column:
     """The trimmed text cut at white space after `.`, `!` or `?`; null if it is blank.
 
-    No cut is made after one of `abbreviations`, which are written with their dot, as in `Fig.`.
+    No cut is made after one of `abbreviations`, which are written with their dot, as in `Fig.`,
+    unless a letter or digit stands directly before it.
     """
-    exceptions = "".join(rf"(?<!\b{re.escape(word)}{_SPACE})" for word in abbreviations)
+    exceptions = "".join(rf"(?<!(?<![\p{{L}}\p{{N}}]){re.escape(word)}{_SPACE})" for word in abbreviations)
     gap = rf"{_SPACE}(?<=[.!?]{_SPACE}){exceptions}{_SPACE}*+"
     return F.split(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")), gap)
 

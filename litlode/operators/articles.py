@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def _prose_and_metadata(article) -> dict:
     return {**_prose(article), "title": title or None, "pub_year": min(years, default=None)}
 
 
-def parse_articles(files: DataFrame, metadata: bool = False) -> DataFrame:
+def parse_articles(files: DataFrame, metadata: bool = False, failures: Accumulator | None = None) -> DataFrame:
     """Add each article's `paragraphs`, or an `error`; with `metadata` also its `title` and `pub_year`.
 
     A paragraph is the flattened text of a `p` element, in order of start tags, so a nested one is
@@ -59,8 +60,8 @@ def parse_articles(files: DataFrame, metadata: bool = False) -> DataFrame:
     """
     if metadata:
         schema = "paragraphs array<string>, title string, pub_year int"
-        return parse_xml(files, "content", schema, _prose_and_metadata)
-    return parse_xml(files, "content", "paragraphs array<string>", _prose)
+        return parse_xml(files, "content", schema, _prose_and_metadata, failures)
+    return parse_xml(files, "content", "paragraphs array<string>", _prose, failures)
 
 
 def failure_reason() -> Column:

@@ -17,6 +17,7 @@ SCHEMAS = {
         " modified_at timestamp_ntz, received_at timestamp_ntz, content binary"
     ),
     "chain_weights": "factor string, feature string, label string, weight double",
+    "citation_abstracts": "citation_id bigint, journal string, pub_year int, abstract string",
     "descriptor_records": "record_no bigint, record_xml string",
     "tag_lexicon": "word string, tag string, seen bigint",
     "term_additions": "addition_id bigint, kind string, term string, curator string, added_at timestamp_ntz",

@@ -9,9 +9,12 @@ from litlode.functions.columns import evaluated_once
 from litlode.operators.vocabulary import KINDS, classify_descriptors, close_gaps, normalize_vocabulary
 from litlode.sources.thesaurus import read_descriptors
 from litlode.storage import filesystem
+from litlode.storage.scratch import checkpoint
 
 # The key of each kind's list, in the order in which they are written.
 LIST_KEYS = {kind: f"{kind}s" for kind in sorted(KINDS)}
+SAVED_FILE = "vocabulary.json"
+_BRACKET_LINES = [*(("], " if at else "{") + f'"{key}": [' for at, key in enumerate(LIST_KEYS.values())), "]}"]
 
 
 def _lists_schema(element_type: str) -> str:
@@ -25,22 +28,42 @@ def _entries(lists: DataFrame, *keep: str) -> DataFrame:
     return normalize_vocabulary(entries.withColumn("term_ord", F.col("term_ord").cast("bigint")))
 
 
-def write_vocabulary(vocabulary: DataFrame, path: str, terms_per_file: int = 1_000_000) -> None:
-    """Write a gapless vocabulary as one JSON object, in `<path>/first_ord=0`.
+def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
+    """Write a gapless vocabulary of any size as one JSON object, in `<path>/vocabulary.json`.
 
-    An object is built and read by one task, so lists longer than `terms_per_file` continue in further
-    objects, each in a folder named for the position at which it starts.
+    Each term and each bracket line is a row of its own. They stream into the file, and no list is ever gathered.
     """
-    entries = vocabulary.select(
-        (F.col("term_ord") - F.col("term_ord") % terms_per_file).alias("first_ord"), "kind", "term_ord", "term"
+    spark, list_no = vocabulary.sparkSession, F.array_position(F.lit(list(LIST_KEYS)), F.col("kind"))
+    quoted = F.expr("substr(to_json(array(term)), 2, length(to_json(array(term))) - 2)")
+    line = F.concat(F.when(F.col("term_ord") == 0, " ").otherwise(","), quoted)
+    terms = vocabulary.select((list_no - 1).alias("list_no"), line.alias("line"), "term_ord")
+    brackets = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(_BRACKET_LINES)), F.lit(-1))
+    terms.union(brackets).repartition(1).sortWithinPartitions("list_no", "term_ord").select("line").write.text(path)
+    filesystem.rename(spark, *filesystem.glob(spark, f"{path}/part-*"), f"{path}/{SAVED_FILE}")
+
+
+def _read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """Read the file of `write_vocabulary` line by line in parallel. A term's place follows from its line's number."""
+    text = spark.read.text(f"{path}/{SAVED_FILE}").selectExpr("_metadata.file_block_start AS block", "value")
+    lines = checkpoint(text.withColumn("id", F.monotonically_increasing_id()))
+    is_bracket = F.col("value").isin(_BRACKET_LINES)
+    blocks = lines.groupBy("block").agg(F.min("id"), F.count("*"), F.collect_list(F.when(is_bracket, F.col("id"))))
+    shifts, brackets, before = {}, [], 0
+    for block, first_id, count, bracket_ids in sorted(blocks.collect()):
+        shifts[block] = before - first_id
+        brackets += sorted(bracket + shifts[block] for bracket in bracket_ids)
+        before += count
+    if len(brackets) != len(_BRACKET_LINES):
+        raise ValueError(f"{path} is not a saved vocabulary; name the file itself to read JSON in another layout")
+
+    number = F.col("id") + F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col("block")]
+    list_no = sum((number > bracket).cast("int") for bracket in brackets[1:-1])
+    entries = lines.where(~is_bracket).select(
+        F.lit(list(LIST_KEYS))[list_no].alias("kind"),
+        (number - F.lit(brackets)[list_no] - 1).alias("term_ord"),
+        F.expr("from_json('[' || substr(value, 2) || ']', 'array<string>')[0] AS term"),
     )
-    even_if_empty = vocabulary.sparkSession.range(1, numPartitions=1).toDF("first_ord")
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("term_ord", "term"))))["term"].alias(key)
-        for kind, key in LIST_KEYS.items()
-    ]
-    objects = entries.unionByName(even_if_empty, allowMissingColumns=True).groupBy("first_ord").agg(*lists)
-    objects.write.partitionBy("first_ord").json(path)
+    return normalize_vocabulary(entries)
 
 
 def is_vocabulary_json(spark: SparkSession, path: str) -> bool:
@@ -52,26 +75,26 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """The gapless, lower-case vocabulary of a JSON file, a saved vocabulary or a thesaurus."""
     if not is_vocabulary_json(spark, path):
         return normalize_vocabulary(close_gaps(classify_descriptors(read_descriptors(spark, path))))
-    lists = spark.read.json(
-        path, schema=f"{_lists_schema('string')}, first_ord bigint", multiLine=True, mode="FAILFAST"
-    )
+    if filesystem.is_folder(spark, path):
+        return _read_saved(spark, path)
+    lists = spark.read.json(path, schema=_lists_schema("string"), multiLine=True, mode="FAILFAST")
     required = {key: F.coalesce(key, F.raise_error(f"{path} has no list '{key}'")) for key in LIST_KEYS.values()}
-    position = F.coalesce("first_ord", F.lit(0)) + F.col("term_ord")
-    return _entries(lists.withColumns(required), "first_ord").select("kind", position.alias("term_ord"), "term")
+    return _entries(lists.withColumns(required))
 
 
 def check_vocabulary_files(files: DataFrame) -> DataFrame:
     """Add the three lists of each file's JSON `content`, and an `error` unless all are lists of strings."""
-    # Elements are read as variants because a string field would accept numbers too. The content is put
-    # in a list with a closing null because the JSON reader would ignore whatever follows the object.
+    # Elements are read as variants because a string field would accept numbers too. The JSON reader would ignore
+    # whatever follows the object, so the content is put in a list that ends with what it cannot hold: its digest.
+    seal = F.sha2("content", 256)
     values = F.from_json(
-        F.concat(F.lit("["), "content", F.lit(",null]")),
+        F.concat(F.lit("["), "content", F.lit(',{"proteins":["'), seal, F.lit('"]}]')),
         f"array<struct<{_lists_schema('variant')}>>",
-        {"allowSingleQuotes": "false"},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     parsed = files.select("*", evaluated_once(values).alias("values"))
-    document = F.get("values", 0)
-    is_object = (F.size("values") == 2) & document.isNotNull() & F.get("values", 1).isNull()
+    document, closing = F.get("values", 0), F.get(F.get("values", 1)["proteins"], 0)
+    is_object = document.isNotNull() & (closing.try_cast("string") == seal)
     error = F.when(F.isnull("content"), "no content").when(~is_object.eqNullSafe(True), "not one JSON object")
     for key in LIST_KEYS.values():
         all_strings = F.forall(document[key], lambda element: F.schema_of_variant(element) == "STRING")

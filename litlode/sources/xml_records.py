@@ -1,38 +1,154 @@
-"""Splitting very large XML files into their records, in parallel."""
+"""Splitting very large XML files into their records, in parallel.
+
+Spark's XML source reads a file in one task and lets a cut record swallow the next, and all its file sources
+hide names that start with `_` or `.`. So the executors read byte ranges of the listed files themselves.
+"""
 
 from __future__ import annotations
 
+import contextlib
+import functools
+import math
+import posixpath
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.markup import encoding_of
+from litlode.functions.xml_pieces import RecordScanner
+from litlode.session import TASK_INPUT_BYTES, cores
+from litlode.sources.archive import list_files, open_filesystem
+from litlode.storage import filesystem
+from litlode.storage.scratch import materialize
+
+# The bytes that each compressed format starts with.
+_SIGNATURES = {"gzip": b"\x1f\x8b", "bz2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}
+_CHECKSUM_FILE_SIGNATURE = b"crc\0"
+_HEAD_BYTES = 1024
+_KEPT_STARTS = 64
+_BATCH_BYTES = 8 << 20
+_SPLITS = "path string, number bigint, start bigint, stop bigint"
+
+Pieces = Callable[[str, int], Iterator[tuple[int, str]]]
+
+
+def _decoded(piece: bytes, encoding: str) -> str:
+    """Invalid bytes become NUL, which no XML may hold, so that the record is rejected and not read with errors."""
+    try:
+        return piece.decode(encoding)
+    except UnicodeDecodeError:
+        return piece.decode(encoding, "replace").replace("�", "\0")
+
+
+def _file_pieces(root: str, container: str, record: str, path: str, start: int) -> Iterator[tuple[int, str]]:
+    """(offset, text) of a file's pieces from `start`, and then of its end.
+
+    A compressed or UTF-16 file can only be read from its beginning, so all of its pieces count as lying there.
+    """
+    system, base = open_filesystem(root)
+    with contextlib.ExitStack() as stack:
+
+        def opened(compression: str | None = None) -> pa.NativeFile:
+            file = stack.enter_context(system.open_input_file(posixpath.join(base, path)))
+            return pa.CompressedInputStream(file, compression) if compression else file
+
+        stream = opened()
+        head, size = stream.read(_HEAD_BYTES), stream.size()
+        compression = next((name for name, signature in _SIGNATURES.items() if head.startswith(signature)), None)
+        encoding = encoding_of(opened(compression).read(_HEAD_BYTES) if compression else head)
+        is_wide = re.match("utf-?(16|32)", encoding)
+        if compression or is_wide:
+            stream = opened(compression)
+            if is_wide:
+                stream, encoding = pa.transcoding_input_stream(stream, encoding, "utf-8"), "utf-8"
+            pieces = RecordScanner(container, record, encoding).pieces(stream, 0) if start == 0 else ()
+            yield from ((0, _decoded(piece, encoding)) for _, piece in pieces if piece)
+        elif not head.startswith(_CHECKSUM_FILE_SIGNATURE):
+            pieces = RecordScanner(container, record, encoding).pieces(stream, stream.seek(start))
+            yield from ((offset, _decoded(piece, encoding)) for offset, piece in pieces if piece)
+        yield size, ""
+
+
+def _survey(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each split where its first few pieces start, and `onward`, where the first one beyond it does."""
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        starts = []
+        for offset, _ in pieces(split["path"], split["start"]):
+            starts += [offset][: _KEPT_STARTS - len(starts)]
+            if offset >= split["stop"]:
+                break
+        yield pa.RecordBatch.from_pylist([split | {"starts": starts, "onward": offset}])
+
+
+def _aligned(splits: DataFrame, pieces: Pieces, tasks: int) -> DataFrame:
+    """Move the start of each split to where the one before it leaves off.
+
+    A split that begins inside a record may mistake quoted or nested tags for records, but soon falls into
+    step. The few that have not done so by their true start are scanned again from there.
+    """
+
+    def surveyed(some: DataFrame) -> DataFrame:
+        spread = some.repartition(tasks, "path", "number")
+        return spread.mapInArrow(functools.partial(_survey, pieces), f"{_SPLITS}, starts array<bigint>, onward bigint")
+
+    known = materialize(surveyed(splits))
+    while True:
+        handed_on = known.selectExpr("path", "number + 1 AS number", "onward AS true_start")
+        moved = known.join(handed_on, ["path", "number"], "left").withColumn("start", F.zeroifnull("true_start"))
+        in_step = F.expr("number = 0 OR array_contains(starts, start)")
+        if moved.where(~in_step).isEmpty():
+            return moved.select(splits.columns)
+        again = surveyed(moved.where(~in_step).select(splits.columns))
+        known = materialize(moved.where(in_step).select(known.columns).union(again))
+
+
+def _records(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        rows, held = [], 0
+        for piece, (offset, xml) in enumerate(pieces(split["path"], split["start"])):
+            if offset >= split["stop"] or not xml:
+                break
+            rows.append({"path": split["path"], "number": split["number"], "piece": piece, "xml": xml})
+            if (held := held + len(xml)) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
 
 def read_xml_records(spark: SparkSession, path: str, container: str, record: str) -> DataFrame:
-    """One row (file_name, position, xml) per `record` element of the files under `path`.
+    """One row (file_name, position, xml) per child of the `container` element of a file, or of all files in a folder.
 
-    Files are read as text that ends at each closing tag, which Spark splits between tasks; its XML
-    source reads a file in one task and lets a cut record swallow the next. Here whatever lies
-    between whole records becomes a row of its own, for the parser to reject. `position` is unique,
-    and sorts the rows by file and then in their order.
+    Tags in comments and CDATA do not count, and nested records stay in their parent. A cut record, one with
+    bytes that are invalid in the file's encoding, and anything else between records become rows of their
+    own, for the parser to reject. `position` is unique, and sorts the rows by file and then in their order.
 
-    Records must not nest, nor quote their own tags in CDATA or comments. The end of a file cannot be
-    told from a closing tag, so a file that breaks off exactly between two children of its last record
-    gives that record with the children it has.
+    Files are split at `spark.litlode.taskInputBytes`. One that is compressed, which is told from its content,
+    is read by one task.
     """
-    closing = f"</{record}>"
-    stretches = spark.read.text(path, lineSep=closing, recursiveFileLookup=True).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("stretch"),
-        "value",
-    )
-    ends_file = F.col("value").contains(f"</{container}>")
-    restored = F.when(ends_file, F.substring_index("value", f"</{container}>", 1)).otherwise(
-        F.concat("value", F.lit(closing))
+    root, split_bytes = filesystem.qualify(spark, path), TASK_INPUT_BYTES.of(spark)
+    if filesystem.is_folder(spark, root):
+        files = list_files(spark, root)
+        total, largest = files.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").first()
+    else:
+        total = largest = filesystem.total_bytes(spark, root)
+        root, name = posixpath.split(root)
+        files = spark.sql("SELECT ? AS path, bigint(?) AS size_bytes", [name, total])
+
+    numbered = files.withColumn("number", F.expr(f"explode(sequence(0, size_bytes div {split_bytes}))"))
+    bounds = "path", "number", f"number * {split_bytes} AS start", f"(number + 1) * {split_bytes} AS stop"
+    pieces = functools.partial(_file_pieces, root, container, record)
+    tasks = max(cores(spark), math.ceil(total / split_bytes))
+    splits = numbered.where(F.col("size_bytes") < split_bytes).selectExpr(*bounds)
+    if largest >= split_bytes:
+        large = numbered.where(F.col("size_bytes") >= split_bytes).selectExpr(*bounds)
+        splits = splits.union(_aligned(large, pieces, tasks))
+    records = splits.repartition(tasks).mapInArrow(
+        functools.partial(_records, pieces), "path string, number bigint, piece bigint, xml string"
     )
-    pieces = stretches.select("*", F.posexplode(F.split(restored, rf"(?=<{record}[\s/>])")).alias("piece", "xml"))
-    is_header = (F.col("block_start") == 0) & F.col("xml").rlike(rf"<{container}[\s/>]")
-    is_blank = F.col("xml").rlike(rf"\A\s*(?:{closing})?\z")
-    return pieces.where(~is_header & ~is_blank).select(
-        "file_name", F.struct("file_path", "block_start", "stretch", "piece").alias("position"), "xml"
+    return records.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "struct(path, number, piece) AS position", "xml"
     )

@@ -271,11 +271,17 @@ def annotated_sentences(draw):
     return rows + rows[::7] + [(50 + at, "train", tokens, tags, tags) for at, (tokens, tags) in enumerate(unusable)]
 
 
+def citation_abstracts(draw):
+    abstracts = [None, "", *(prose(draw, 60) for _ in range(10))]
+    return [(at % 12, None, None, abstract) for at, abstract in enumerate(abstracts * 2)]
+
+
 TABLES = (
     annotated_sentences,
     article_files,
     article_updates,
     chain_weights,
+    citation_abstracts,
     descriptor_records,
     tag_lexicon,
     term_additions,

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 
 from litlode.operators.articles import parse_articles
 from litlode.plans import articles, vocabulary, wiki, words
+from litlode.session import TASK_INPUT_BYTES
 from litlode.sources.archive import list_files, read_files
-from litlode.sources.vocabulary import read_vocabulary, write_vocabulary
+from litlode.sources.vocabulary import check_vocabulary_files, read_vocabulary, write_vocabulary
 from litlode.storage.workspace import Workspace
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.files import write_archive, write_files, write_thesaurus, xml_file
 
 VOCABULARY = "kind string, term_ord bigint, term string"
@@ -21,9 +22,12 @@ VOCABULARY = "kind string, term_ord bigint, term string"
 @pytest.fixture
 def tiny_splits(spark):
     """Cuts even a small file into many tasks."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    keys = ("spark.sql.files.maxPartitionBytes", TASK_INPUT_BYTES.key)
+    for key in keys:
+        spark.conf.set(key, 700)
     yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for key in keys:
+        spark.conf.unset(key)
 
 
 def quarantined(spark, work_dir, name):
@@ -83,10 +87,18 @@ def test_a_record_cut_at_any_point_costs_no_neighbour(spark, tmp_path):
     assert_same_rows(wiki.read_wiki_texts(spark, root).select("page_id"), [(cut,) for cut in cuts])
 
 
-def test_a_file_that_breaks_off_gives_only_whole_revisions(spark, tmp_path):
-    start = b"<mediawiki><page><revision><text>whole</text></revision>"
-    root = write_files(tmp_path, {"between.xml": start, "inside.xml": start + b"<revision><text>cu"})
-    assert rows_of(wiki.read_wiki_texts(spark, root).select("export_file", "text")) == [("between.xml", "whole")]
+def test_an_undeclared_entity_in_an_attribute_makes_an_article_unreadable(spark):
+    start = '<!DOCTYPE article SYSTEM "x.dtd"'
+    undeclared = start + '><article><p id="&foo;">a</p></article>'
+    files = {
+        "undeclared": undeclared.encode(),
+        "wide": undeclared.encode("utf-16"),
+        "declared": (start + ' [<!ENTITY foo "1">]><article><p id="&foo;">a</p></article>').encode(),
+        "quoted": (start + "><article><!-- &foo; --><p><![CDATA[&foo;]]></p></article>").encode(),
+    }
+    parsed = parse_articles(spark.createDataFrame(files.items(), "path string, content binary"))
+    expected = [("undeclared", None), ("wide", None), ("declared", ["a"]), ("quoted", ["&foo;"])]
+    assert_same_rows(parsed.select("path", "paragraphs"), expected)
 
 
 def test_wiki_exports_are_read_plain_or_compressed(spark, odd, tmp_path, tiny_splits):
@@ -114,19 +126,35 @@ def test_vocabulary_files_are_loaded_or_quarantined_with_a_reason(spark, odd, tm
 def test_a_vocabulary_is_one_json_object_with_its_keys_in_order(spark, tmp_path):
     rows = [("protein", 0, "Albumin"), ("chemical", 1, 'É "x"'), ("chemical", 0, "b"), ("chemical", 2, "b")]
     write_vocabulary(spark.createDataFrame(rows, VOCABULARY), str(tmp_path / "saved"))
-    [file] = (tmp_path / "saved").rglob("part-*.json")
+    [file] = (tmp_path / "saved").rglob("*.json")
     saved = json.loads(file.read_text(encoding="utf-8"))
     assert list(saved.items()) == [("chemicals", ["b", 'É "x"', "b"]), ("diseases", []), ("proteins", ["Albumin"])]
     assert_same_rows(read_vocabulary(spark, str(file)), [(kind, at, term.lower()) for kind, at, term in rows])
 
 
-@pytest.mark.parametrize("length", [0, 11])
-def test_vocabularies_of_any_length_come_back_as_written(spark, tmp_path, length):
-    rows = [("disease", at, f"t{at % 3}") for at in range(length)]
-    write_vocabulary(spark.createDataFrame(rows, VOCABULARY), str(tmp_path / "saved"), terms_per_file=4)
+@pytest.mark.parametrize("length", [0, 400])
+def test_vocabularies_come_back_as_written_from_several_tasks(spark, tmp_path, tiny_splits, length):
+    terms = ["t", "]}", "a\nb\r", "", '"\\', "🙂"]
+    rows = [(kind, at, terms[at % 6]) for kind in ("chemical", "protein") for at in range(length)]
+    write_vocabulary(spark.createDataFrame(rows, VOCABULARY), str(tmp_path / "saved"))
     assert_same_rows(read_vocabulary(spark, str(tmp_path / "saved")), rows)
 
 
+def test_over_a_million_terms_of_a_kind_are_still_one_object(spark, tmp_path):
+    terms = spark.range(1_000_001).selectExpr("'disease' AS kind", "id AS term_ord", "string(id) AS term")
+    write_vocabulary(terms, str(tmp_path / "saved"))
+    [file] = (tmp_path / "saved").rglob("*.json")
+    assert json.loads(file.read_text())["diseases"] == list(map(str, range(1_000_001)))
+    assert read_vocabulary(spark, str(tmp_path / "saved")).where("term = string(term_ord)").count() == 1_000_001
+
+
+def test_only_exactly_one_json_object_is_a_vocabulary(spark):
+    start = '{"chemicals": [], "diseases": [], "proteins": ["a"]'
+    contents = [(start + end,) for end in ("} ", "},null] junk", ', "x": NaN}', "}," + start + "}]", "} {}")]
+    checked = check_vocabulary_files(spark.createDataFrame(contents, "content string"))
+    assert [row.error for row in checked.collect()] == [None] + ["not one JSON object"] * 4
+
+
 def test_a_vocabulary_without_one_of_its_lists_is_refused(spark, tmp_path):
     folder = write_files(tmp_path, {"terms.json": b'{"chemicals": ["a"], "diseases": []}'})
     with pytest.raises(PySparkException, match="has no list 'proteins'"):
