@@ -4,24 +4,23 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.arrays import to_lists, to_unit_rows
-from litlode.operators.approximate import search_to_recall
+from litlode.functions.arrays import to_unit_rows
+from litlode.operators.approximate import search_without_copies
 from litlode.operators.joins import broadcast_if_small
-from litlode.operators.neighbours import nearest_words, search_cells, unit_vector
+from litlode.operators.neighbours import search_cells, unit_vector
+from litlode.operators.ordering import top_rows
 from litlode.storage.scratch import checkpoint
 
-_WORDS_PER_CELL = 400
-_MOST_CELLS = 1 << 16
-_TRAINING_WORDS_PER_CELL = 50
 _FIRST_PROBES = 4
+_WORDS_AT_ONCE = 256
 
 
 def _fit_k_means(points: DataFrame, **options) -> KMeansModel:
@@ -29,12 +28,15 @@ def _fit_k_means(points: DataFrame, **options) -> KMeansModel:
     return KMeans(predictionCol="cluster", solver="row", **options).fit(points)
 
 
-def k_means(rows: DataFrame, clusters: int, seed: int, **options) -> DataFrame:
-    """Add the `cluster` of each row's `point`, a list of numbers. `options` go to Spark ML's `KMeans`."""
+def k_means(rows: DataFrame, clusters: int, seed: int, founders: Column | str = "true", **options) -> DataFrame:
+    """Add the `cluster` of each row's `point`, a list of numbers. `options` go to Spark ML's `KMeans`.
+
+    The rows that meet `founders` place the clusters, and all rows are assigned.
+    """
     points = checkpoint(rows.withColumn("features", array_to_vector("point")))
     if clusters < 2 or points.isEmpty():
         return points.select(*rows.columns, F.lit(0).alias("cluster"))
-    model = _fit_k_means(points, k=clusters, seed=seed, maxIter=10, **options)
+    model = _fit_k_means(points.where(founders), k=clusters, seed=seed, maxIter=10, **options)
     return model.transform(points).drop("features")
 
 
@@ -55,62 +57,72 @@ def cluster_words(words: DataFrame, clusters: int = 50, seed: int = 42) -> tuple
     return measured.selectExpr("word", "cluster", f"{distance} AS distance"), means
 
 
-def _with_cells(words: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add each word's `count` nearest centres as `cells`, the nearest first."""
-    shared = words.sparkSession.sparkContext.broadcast(centres)
+def _cell_means(words: DataFrame, count: int, seed: int) -> np.ndarray:
+    """The means of about sqrt(count) cells, fitted on all words: 25 MB for a billion words of 100 dimensions."""
+    points = checkpoint(words.select(array_to_vector(unit_vector()).alias("features")))
+    model = _fit_k_means(points, k=max(2, math.isqrt(count)), seed=seed, initMode="random", maxIter=5)
+    return np.array(model.clusterCenters())
 
-    def place(batches):
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows = batch.slice(first, 256)
-                distances = -to_unit_rows(rows["vector"]) @ shared.value.T
-                nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-                in_order = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-                yield rows.append_column("cells", to_lists(in_order.astype(np.int32)))
 
-    return words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>")
+def _nearest_cells(means: np.ndarray, words: pa.RecordBatch) -> np.ndarray:
+    distances = np.square(means).sum(axis=1) - 2 * to_unit_rows(words["vector"]) @ means.T
+    return distances.argsort(axis=1)[:, :_FIRST_PROBES]
 
 
-def _cell_centres(words: DataFrame, count: int, cells: int, seed: int) -> np.ndarray:
-    sample = words.sample(min(1.0, cells * _TRAINING_WORDS_PER_CELL / count), seed)
-    points = checkpoint(sample.select(array_to_vector(unit_vector()).alias("features")))
-    model = _fit_k_means(points, k=cells, seed=seed, initMode="random", maxIter=5)
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+def _promising_cells(means: np.ndarray, cell_words: float, misses: float, words: pa.RecordBatch) -> list[np.ndarray]:
+    """The unvisited cells to search so that each word expects at most `misses` cosines above its `bar` in the rest.
 
+    A cell's words are taken to scatter normally around its mean; being unit vectors, the more, the shorter it is.
+    """
+    spreads = np.sqrt((1 - np.square(means).sum(axis=1)).clip(1e-6) / means.shape[1])
+    gaps = (words["bar"].to_numpy()[:, None] - to_unit_rows(words["vector"]) @ means.T) / spreads
+    expected = cell_words * np.exp(-np.square(gaps.clip(0)) / 2)
+    np.put_along_axis(expected, words["visited"].flatten().to_numpy().reshape(len(words), -1), 0, axis=1)
+    order = expected.argsort(axis=1)
+    needed = np.take_along_axis(expected, order, axis=1).cumsum(axis=1) > min(misses, 0.5)
+    return [cells[chosen] for cells, chosen in zip(order, needed)]
 
-def _as_pairs(neighbours: DataFrame) -> DataFrame:
-    return neighbours.selectExpr("word AS item", "neighbour", "cosine AS similarity")
 
+def _with_cells(words: DataFrame, choose) -> DataFrame:
+    """Add and store the list of `cells` that `choose` picks for each word of a batch."""
 
-def _search_exactly(k: int, queries: DataFrame, words: DataFrame) -> DataFrame:
-    return _as_pairs(nearest_words(queries.toDF("word", "vector"), words.toDF("word", "vector"), k))
+    def place(batches):
+        for batch in batches:
+            for rows in (batch.slice(first, _WORDS_AT_ONCE) for first in range(0, len(batch), _WORDS_AT_ONCE)):
+                yield rows.append_column("cells", pa.array(list(choose(rows)), pa.list_(pa.int64())))
 
+    return checkpoint(words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<bigint>"))
 
-def _passes(k: int, seed: int, items: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Words live in their nearest cell and look into twice as many cells each time; at last, into all."""
-    words, probes = items.toDF("word", "vector"), range(_FIRST_PROBES)
-    cells = min(count // _WORDS_PER_CELL, 4 * math.isqrt(count), _MOST_CELLS)
-    centres = _cell_centres(words, count, cells, seed) if cells > 2 * probes.stop else ()
-    while len(centres) > 2 * probes.stop:
-        placed = checkpoint(_with_cells(words, centres, probes.stop))
-        visits = placed.select(
-            "word", "vector", F.explode(F.slice("cells", probes.start + 1, len(probes))).alias("cell")
-        )
-        yield _as_pairs(search_cells(visits, placed.selectExpr("word", "vector", "cells[0] AS cell"), k))
-        probes = range(probes.stop, 2 * probes.stop)
-    yield _search_exactly(k, items, items)
+
+def _search(k: int, recall: float, seed: int, items: DataFrame) -> DataFrame:
+    words, count = items.toDF("word", "vector"), items.count()
+    if not count:
+        return items.selectExpr("item", "1 AS rank", "item AS neighbour", "1D AS similarity")
+    means = _cell_means(words, count, seed)
+    placed = _with_cells(words, functools.partial(_nearest_cells, means))
+    residents = placed.selectExpr("word", "vector", "cells[0] AS cell")
+
+    def visit(visitors: DataFrame) -> DataFrame:
+        return search_cells(visitors.select("word", "vector", F.explode("cells").alias("cell")), residents, k)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_rows(pairs, k, [F.desc("cosine"), "neighbour"], ["word"])
+
+    first = checkpoint(best(visit(placed)))
+    bars = first.where(F.col("rank") == k).selectExpr("word", "cosine AS bar")
+    asking = placed.withColumnRenamed("cells", "visited").join(bars, "word", "left").fillna({"bar": -1.0})
+    further = _with_cells(asking, functools.partial(_promising_cells, means, count / len(means), k * (1 - recall)))
+    return best(first.drop("rank").union(visit(further))).withColumnsRenamed({"word": "item", "cosine": "similarity"})
 
 
 def nearest_words_approx(words: DataFrame, k: int = 3, recall: float = 0.95, seed: int = 42) -> DataFrame:
-    """(word, rank, neighbour, cosine): `k` close neighbours of every usable word, by an inverted file of cells."""
-    items = words.toDF("item", "vector")
+    """(word, rank, neighbour, cosine): `k` close neighbours of every usable word, by an inverted file of cells.
+
+    Each word searches its nearest cells. It goes on to others only if what it found there is so weak that it
+    would expect to fall short of `recall`.
+    """
     # Directions that agree to this precision have a cosine within 1e-6 of 1.
     direction = F.transform(unit_vector(), lambda value: F.rint(value * 1e4).cast("int"))
-    exact, passes = functools.partial(_search_exactly, k), functools.partial(_passes, k, seed)
-    found = search_to_recall(items, direction, k, recall, exact, passes).toDF("word", "rank", "neighbour", "cosine")
-    # A word whose cells held too few others is looked up exactly.
-    short = checkpoint(words.join(found.where(F.col("rank") == k), "word", "anti"))
-    if short.isEmpty():
-        return found
-    return found.join(short, "word", "anti").unionByName(nearest_words(short, words, k))
+    search = functools.partial(_search, k, recall, seed)
+    found = search_without_copies(words.toDF("item", "vector"), direction, k, search)
+    return found.toDF("word", "rank", "neighbour", "cosine")

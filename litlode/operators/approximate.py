@@ -1,14 +1,8 @@
-"""Approximate top-k search that checks itself.
-
-A search is a series of passes, each looking at more candidates and the last at all of them. After each
-pass its recall is measured on a sample of items whose exact neighbours are known, and it goes on until
-that is high enough. So data that defeats the index costs time, not answers.
-"""
+"""What the approximate top-k searches share. They work on pairs (item, neighbour, similarity)."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +12,14 @@ from litlode.operators.ordering import top_rows
 from litlode.session import shuffle_width
 from litlode.storage.scratch import checkpoint
 
-_SAMPLE_ITEMS = 600
-_TIE = 1e-6
-
-log = logging.getLogger(__name__)
-
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    distinct = pairs.repartition("item").groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return top_rows(distinct, k, [F.desc("similarity"), "neighbour"], ["item"])
-
-
-def _set_copies_aside(items: DataFrame, content: Column, k: int) -> tuple[DataFrame, DataFrame]:
-    """The items worth searching, and the finished answers of all others.
+def search_without_copies(
+    items: DataFrame, content: Column, k: int, search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """(item, rank, neighbour, similarity) for up to `k` neighbours of each `item`, by a `search` that gives such rows.
 
-    Of items with equal content, the first k + 1 are all that anyone can need as neighbours, and k of those
-    are a perfect answer for the rest. So a large group of copies never meets itself in the search.
+    Items with equal `content` have a similarity of 1. The first k + 1 of them are all that anyone can need as
+    neighbours, and k of those are a perfect answer for the rest. So a large group of copies never meets itself.
     """
     keyed = checkpoint(items.withColumn("content", F.xxhash64(content)))
     firsts = top_rows(keyed, k + 1, ["item"], ["content"])
@@ -43,31 +29,5 @@ def _set_copies_aside(items: DataFrame, content: Column, k: int) -> tuple[DataFr
     )
     others = keyed.join(lookup_table(full_groups), "content").where(F.col("item") > F.array_max("kept"))
     answers = others.select("item", F.posexplode(F.slice("kept", 1, k)).alias("at", "neighbour"))
-    return kept.select(*items.columns), answers.selectExpr("item", "neighbour", "1D AS similarity", "at + 1 AS rank")
-
-
-def search_to_recall(
-    items: DataFrame,
-    content: Column,
-    k: int,
-    recall: float,
-    exact: Callable[[DataFrame, DataFrame], DataFrame],
-    passes: Callable[[DataFrame, int], Iterator[DataFrame]],
-) -> DataFrame:
-    """(item, rank, neighbour, similarity) for up to `k` neighbours of each `item`.
-
-    Items with equal `content` have a similarity of 1. `exact(sample, items)` and each table from
-    `passes(items, count)` hold unranked pairs (item, neighbour, similarity), with true similarities.
-    """
-    searched, answered = _set_copies_aside(items, content, k)
-    sample = checkpoint(searched.orderBy(F.xxhash64("item")).limit(_SAMPLE_ITEMS))
-    truth = _best(exact(sample, searched), k).groupBy("item")
-    bars = checkpoint(truth.agg(F.min("similarity").alias("bar"), F.count("*").alias("wanted")))
-    wanted, found = bars.agg(F.sum("wanted")).first()[0], None
-    for pairs in passes(searched, searched.count()):
-        found = checkpoint(_best(pairs if found is None else pairs.unionByName(found.drop("rank")), k))
-        hits = found.join(F.broadcast(bars), "item").where(F.col("similarity") >= F.col("bar") - _TIE).count()
-        log.info("Found %d of the %d true neighbours of a sample", hits, wanted or 0)
-        if hits >= recall * (wanted or 0):
-            break
-    return found.unionByName(answered).select("item", "rank", "neighbour", "similarity")
+    found = search(kept.select(*items.columns)).select("item", "rank", "neighbour", "similarity")
+    return found.union(answers.selectExpr("item", "at + 1", "neighbour", "1D"))

@@ -9,7 +9,7 @@ term, so every stretch is the same amount of work.
 from __future__ import annotations
 
 import functools
-import math
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,18 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlode.functions.arrays import owners_of, pop_best
-from litlode.operators.approximate import search_to_recall
-from litlode.operators.joins import broadcast_if_small
+from litlode.functions.columns import evaluated_once
+from litlode.operators.approximate import search_without_copies
+from litlode.operators.joins import broadcast_if_small, lookup_table
+from litlode.operators.ordering import top_rows
 from litlode.session import shuffle_width
-from litlode.storage.scratch import checkpoint
+from litlode.storage.scratch import checkpoint, materialize
 
 _PAIRS = "item bigint, neighbour bigint, similarity double"
 _STRETCH = 256
-_FIRST_TREES = 12
 
 
 def _closest(queries: pa.RecordBatch, targets: pa.RecordBatch, k: int, threshold: float) -> pa.RecordBatch:
-    profiles = queries["terms"] if queries is targets else pa.concat_arrays([queries["terms"], targets["terms"]])
+    """The best `k` of `targets` for each of `queries`, which are some or all of them."""
+    everyone_asks = len(queries) == len(targets)
+    profiles = targets["terms"] if everyone_asks else pa.concat_arrays([queries["terms"], targets["terms"]])
     sizes = pc.list_value_length(profiles).to_numpy()
     # Only terms that occur more than once can add to an overlap, so only those get a column.
     _, term, uses = np.unique(profiles.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -48,56 +51,41 @@ def _closest(queries: pa.RecordBatch, targets: pa.RecordBatch, k: int, threshold
     return pairs.filter(pa.array(similarity >= threshold))
 
 
-def _stretches(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
-    return [rows.slice(first, _STRETCH) for first in range(0, len(rows), _STRETCH)]
+def _search_trees(profiles: DataFrame, trees: range, k: int, threshold: float) -> DataFrame:
+    """For each profile that `asks`, its best few in its stretch of each tree."""
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch.slice(first, _STRETCH) for first in range(0, len(batch), _STRETCH)):
+                if len(queries := rows.filter(rows["asks"])):
+                    yield _closest(queries, rows, k, threshold)
 
-def _search_sample(closest, sample: DataFrame, profiles: DataFrame) -> DataFrame:
-    shared = sample.sparkSession.sparkContext.broadcast(sample.toArrow().combine_chunks().to_batches())
-    return profiles.mapInArrow(
-        lambda batches: (closest(own, rows) for batch in batches for rows in _stretches(batch) for own in shared.value),
-        _PAIRS,
-    )
-
-
-def _search_trees(closest, profiles: DataFrame, trees: range) -> DataFrame:
-    planted = profiles.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree").withColumn(
-        "hashes", F.expr("sort_array(transform(terms, term -> xxhash64(term, tree)))")
-    )
-    order = [F.get("hashes", 0), "hashes"]
-    ordered = planted.repartitionByRange(shuffle_width(profiles.sparkSession), *order).sortWithinPartitions(*order)
-    return ordered.select(*profiles.columns).mapInArrow(
-        lambda batches: (closest(rows, rows) for batch in batches for rows in _stretches(batch)), _PAIRS
-    )
-
-
-def _search_everything(closest, profiles: DataFrame, tiles: int) -> DataFrame:
-    own, every = f"pmod(hash(item), {tiles})", f"explode(sequence(0, {tiles - 1}))"
-    placed = profiles.selectExpr("*", "true AS asks", f"{own} AS query_tile", f"{every} AS target_tile").union(
-        profiles.selectExpr("*", "false", every, own)
-    )
-
-    def search(tile: pa.Table) -> pa.Table:
-        queries, targets = (tile.filter(pc.field("asks") == side).combine_chunks() for side in (True, False))
-        if not len(queries) or not len(targets):
-            return pa.table({})
-        return pa.table(closest(*queries.to_batches(), *targets.to_batches()))
-
-    key = ["query_tile", "target_tile"]
-    return placed.repartition(shuffle_width(profiles.sparkSession), *key).groupBy(*key).applyInArrow(search, _PAIRS)
+    hashes = F.expr("sort_array(transform(terms, term -> xxhash64(term, tree)))")
+    planted = profiles.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree")
+    keyed = planted.select(*profiles.columns, evaluated_once(hashes).alias("hashes"))
+    keyed = keyed.withColumn("branch", F.get("hashes", 0))
+    if trees.start:
+        keyed = keyed.join(lookup_table(keyed.where("asks").select("branch").distinct()), "branch", "semi")
+    ranges = keyed.repartitionByRange(shuffle_width(profiles.sparkSession), "branch", "hashes")
+    return ranges.sortWithinPartitions("branch", "hashes").select(*profiles.columns).mapInArrow(search, _PAIRS)
 
 
-def _passes(closest, profiles: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Twice as many trees each time, until a tiled search of everything would be no more work."""
-    tiles, trees = max(1, math.ceil(count / _STRETCH)), range(_FIRST_TREES)
-    while trees.stop < tiles:
-        yield _search_trees(closest, profiles, trees)
-        trees = range(trees.stop, 2 * trees.stop)
-    yield _search_everything(closest, profiles, tiles)
+def _search(k: int, threshold: float, trees: int, profiles: DataFrame) -> DataFrame:
+    """Search further `trees` for just those articles whose neighbours the last ones improved, until there are none."""
+    asking, found = profiles.withColumn("asks", F.lit(True)), None
+    for first in itertools.count(0, trees):
+        pairs = _search_trees(asking, range(first, first + trees), k, threshold).withColumn("tree", F.lit(first))
+        pairs = pairs if found is None else pairs.unionByName(found.drop("rank"))
+        distinct = pairs.repartition("item").groupBy("item", "neighbour", "similarity").agg(F.min("tree").alias("tree"))
+        found = checkpoint(top_rows(distinct, k, [F.desc("similarity"), "tree", "neighbour"], ["item"]))
+        improved = found.where(F.col("tree") == first).selectExpr("item", "true AS asks").distinct()
+        if improved.isEmpty():
+            return found
+        asking = materialize(profiles.join(improved, "item", "left").fillna(False))
 
 
 def related_articles(
-    mentions: DataFrame, k: int = 5, threshold: float = 0.25, min_terms: int = 3, recall: float = 0.95
+    mentions: DataFrame, k: int = 5, threshold: float = 0.25, min_terms: int = 3, trees: int = 16
 ) -> DataFrame:
     """For each article with `min_terms` distinct terms, up to `k` others whose `similarity` reaches `threshold`."""
     if not 0 < threshold <= 1:
@@ -106,9 +94,8 @@ def related_articles(
     numbered = checkpoint(
         profiles.where(F.size("terms") >= min_terms).withColumn("item", F.monotonically_increasing_id())
     )
-    closest = functools.partial(_closest, k=k, threshold=threshold)
-    exact, passes = functools.partial(_search_sample, closest), functools.partial(_passes, closest)
-    found = search_to_recall(numbered.select("item", "terms"), F.col("terms"), k, recall, exact, passes)
+    search = functools.partial(_search, k, threshold, trees)
+    found = search_without_copies(numbered.select("item", "terms"), F.col("terms"), k, search)
     paths = broadcast_if_small(numbered.select("item", "path"))
     named = found.join(paths, "item").join(paths.toDF("neighbour", "related_path"), "neighbour")
     return named.select("path", "rank", "related_path", "similarity")

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import functools
+import math
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litlode.operators.joins import fits_in
+from litlode.operators.joins import row_bytes, table_bytes
 from litlode.operators.matching import distinct_terms
+from litlode.operators.ordering import running_totals
 from litlode.operators.text import SENTENCE_KEY
 from litlode.session import BROADCAST_BYTES
-from litlode.storage.scratch import checkpoint
+from litlode.storage.scratch import checkpoint, materialize
 
 # An automaton takes about this many times the memory of the table of its terms.
 _AUTOMATON_GROWTH = 8
-# The join uses a term's first bytes: the widest of these counts that the term can fill.
-_ANCHOR_WIDTHS = (8, 4, 2, 1)
+_SMALLEST_SHARD_BYTES = 1024
 
 
-def _by_automaton(sentences: DataFrame, terms: DataFrame) -> DataFrame:
-    """One scan of each sentence for all terms at once (Aho and Corasick, 1975), which Spark has no function for."""
+def _scan(sentences: DataFrame, terms: DataFrame) -> DataFrame:
+    """One scan of each sentence for a shard's terms (Aho and Corasick, 1975), which Spark has no function for."""
     automaton = ahocorasick.Automaton()
     for term in terms.select("term").toArrow()["term"].to_pylist():
         automaton.add_word(term, term)
@@ -39,34 +42,21 @@ def _by_automaton(sentences: DataFrame, terms: DataFrame) -> DataFrame:
                 yield hits.append_column("first_offset", pa.array(first.values(), pa.int32()))
 
     schema = f"{sentences.select(*SENTENCE_KEY).schema.toDDL()}, term string, first_offset int"
-    return sentences.select(*SENTENCE_KEY, "sentence").mapInArrow(search, schema).join(F.broadcast(terms), "term")
-
-
-def _by_join(sentences: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join the bytes at each offset to the terms that start with them, and compare only those in full."""
-    width = F.coalesce(*[F.when(F.octet_length("term") >= count, count) for count in _ANCHOR_WIDTHS])
-    anchored = terms.withColumn("anchor", F.substring(F.col("term").cast("binary"), 1, width))
-    widths, longest = terms.agg(F.collect_set(width), F.coalesce(F.max(F.octet_length("term")), F.lit(0))).first()
-    windows = (
-        sentences.selectExpr(*SENTENCE_KEY, "binary(sentence) AS bytes", "length(sentence) AS n_chars")
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .where("length(bytes) >= width")
-        .withColumn("start", F.explode(F.expr("sequence(1, length(bytes) - width + 1)")))
-    )
-    offset = "IF(length(bytes) = n_chars, start - 1, length(string(substring(bytes, 1, start - 1))))"
-    probes = windows.selectExpr(
-        *SENTENCE_KEY,
-        "substring(bytes, start, width) AS anchor",
-        f"substring(bytes, start, {longest}) AS ahead",
-        f"{offset} AS offset",
-    )
-    hits = probes.join(anchored.hint("merge"), "anchor").where("startswith(ahead, binary(term))")
-    return hits.groupBy(*SENTENCE_KEY, *terms.columns).agg(F.min("offset").alias("first_offset"))
+    return sentences.mapInArrow(search, schema).join(F.broadcast(terms), "term")
 
 
 def substring_hits(sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per sentence, kind and term that it contains literally, with the `first_offset` from 0."""
+    """One row per sentence, kind and term that it contains literally, with the `first_offset` from 0.
+
+    A vocabulary too large to broadcast is cut into shards that are not, and the stored sentences are scanned
+    once for each. No text is shuffled either way.
+    """
     terms = checkpoint(distinct_terms(vocabulary.where("term != ''")))
-    is_small = fits_in(terms, BROADCAST_BYTES.of(terms.sparkSession) // _AUTOMATON_GROWTH)
-    hits = (_by_automaton if is_small else _by_join)(sentences, terms)
+    shard_bytes = max(_SMALLEST_SHARD_BYTES, BROADCAST_BYTES.of(terms.sparkSession) // _AUTOMATON_GROWTH)
+    sentences, shards = sentences.select(*SENTENCE_KEY, "sentence"), [terms]
+    if (count := math.ceil(table_bytes(terms) / shard_bytes)) > 1:
+        measured = checkpoint(running_totals(terms, {"bytes": row_bytes(terms)}, ["term", "kind"]))
+        shards = [measured.where(f"(bytes - 1) div {shard_bytes} = {shard}") for shard in range(count)]
+        sentences = materialize(sentences)
+    hits = functools.reduce(DataFrame.union, (_scan(sentences, shard) for shard in shards))
     return hits.select(*SENTENCE_KEY, "kind", "term", "term_ord", "first_offset")

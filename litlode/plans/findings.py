@@ -100,8 +100,6 @@ def article_key_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return summaries.key_terms(index_mentions(inputs.articles(), spelling_table(inputs.vocabulary()).select("term")), k)
 
 
-def related_articles_approx(
-    spark: SparkSession, data_dir: str, k: int = 5, threshold: float = 0.25, recall: float = 0.95
-) -> DataFrame:
+def related_articles_approx(spark: SparkSession, data_dir: str, k: int = 5, threshold: float = 0.25) -> DataFrame:
     """Recommend, for each article, others that discuss much the same terms."""
-    return related_articles(Inputs(spark, data_dir).mentions(), k, threshold, recall=recall)
+    return related_articles(Inputs(spark, data_dir).mentions(), k, threshold)

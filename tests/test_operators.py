@@ -1,5 +1,6 @@
 """Operators on their own: text rules on generated input, options, and the plans that they produce."""
 
+import os
 import random
 import re
 
@@ -9,12 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from litlode.functions.text import ascii_only, sentences_of, tokens_of
+from litlode.operators.cooccurrence import all_term_triples, term_links
 from litlode.operators.graph import both_directions, connected_components, pagerank
 from litlode.operators.joins import fits_in
 from litlode.operators.ordering import running_totals
 from litlode.operators.synonyms import SynonymRule
 from litlode.plans import articles, mining, text, vocabulary
-from litlode.session import SEARCH_TILE_ROWS
+from litlode.plans.inputs import Inputs
+from litlode.session import SEARCH_TILE_ROWS, TASK_INPUT_BYTES
+from litlode.streaming.articles import DailyMentions
 from tests import brute_force
 from tests.brute_force import Expected
 from tests.brute_force.graphs import adjacency, distances
@@ -116,5 +120,39 @@ def test_a_tiled_search_needs_no_cross_join(spark, odd, nothing_is_small):
     assert "FlatMapCoGroupsInArrow" in plan and not re.search("Broadcast|Cartesian", plan)
 
 
+def test_a_large_vocabulary_is_searched_in_shards_without_shuffling_text(spark, odd, nothing_is_small):
+    plan = plan_of(text.substring_hits(spark, odd.data_dir))
+    assert plan.count("MapInArrow") > 1 and not re.search(r"\bExchange|SortMergeJoin", plan)
+
+
+@pytest.mark.parametrize("operator", [term_links, all_term_triples])
+def test_cooccurrence_shuffles_widen_with_the_input(spark, odd, operator):
+    inputs = Inputs(spark, odd.data_dir)
+    spark.conf.set(TASK_INPUT_BYTES.key, os.path.getsize(inputs.path("article_files")) // 30 + 1)
+    try:
+        assert re.search(r"hashpartitioning\(path#\d+, \w+#\d+, 30\)", plan_of(operator(inputs.mentions())))
+    finally:
+        spark.conf.unset(TASK_INPUT_BYTES.key)
+
+
+def test_the_hops_of_a_closure_are_spread_by_word_and_not_only_by_kind(spark, odd, monkeypatch):
+    plans = []
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return rows.checkpoint()
+
+    monkeypatch.setattr("litlode.operators.graph.checkpoint", recording_checkpoint)
+    vocabulary.synonym_closure(spark, odd.data_dir)
+    assert plans and not re.search(r"hashpartitioning\(origin#\d+, \d+\)", "".join(plans))
+
+
+def test_daily_mentions_shuffle_counts_and_never_content(spark, odd, tmp_path):
+    inputs = Inputs(spark, odd.data_dir)
+    job = DailyMentions(spark, str(tmp_path), str(tmp_path), inputs.terms)
+    plan = plan_of(job.message_counts(job.transform(inputs.table("article_updates"))))
+    assert needed_shuffles(plan) == 1 and "content" not in plan[: plan.index("partial_count")]
+
+
 def test_sampling_reads_no_content(spark, odd):
     assert "ReadSchema: struct<path:string,journal:string>" in plan_of(articles.sample_articles(spark, odd.data_dir))
