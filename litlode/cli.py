@@ -27,6 +27,7 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
             parser.add_argument(name, type=kind)
         else:
             how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            how |= {"nargs": "*"} if typing.get_origin(types[name]) is Sequence else {}
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")

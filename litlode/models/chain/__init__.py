@@ -4,7 +4,7 @@ A labelling's score is the sum of a `bias` weight per token, an `emit` weight pe
 `trans` weight per adjacent pair of labels. Models are exchanged as rows (factor, feature, label, weight).
 """
 
-from litlode.models.chain.blocks import ChainSpec, Template
+from litlode.models.chain.blocks import Blocks, ChainSpec, Template
 from litlode.models.chain.inference import chain_best_labels, chain_marginals, chain_summaries
 from litlode.models.chain.training import (
     AdaGrad,
@@ -17,6 +17,7 @@ from litlode.models.chain.training import (
 
 __all__ = [
     "AdaGrad",
+    "Blocks",
     "ChainSpec",
     "IterativeScaling",
     "Template",

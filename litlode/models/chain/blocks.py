@@ -15,8 +15,10 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from litlode.operators.joins import fits_broadcast
 from litlode.storage.scratch import checkpoint
 
 _BLOCK_TOKENS = 100_000
+# With many labels a block is smaller, so that it has at most this many scores.
+_BLOCK_SCORES = 4_000_000
 
 
 class Template(NamedTuple):
@@ -131,20 +135,26 @@ def _from_row(row: pa.RecordBatch) -> Block:
 
 
 def _blocks_in(batches: Iterator[pa.RecordBatch], spec: ChainSpec, is_stored: bool) -> Iterator[Block]:
+    block_tokens = min(_BLOCK_TOKENS, 1 + _BLOCK_SCORES // (1 + len(spec.labels)))
     for batch in batches:
         if is_stored:
             yield from (_from_row(batch.slice(at, 1)) for at in range(len(batch)))
             continue
-        numbers = starts_of(pc.list_value_length(batch[spec.templates[0].column]).to_numpy()) // _BLOCK_TOKENS
+        numbers = starts_of(pc.list_value_length(batch[spec.templates[0].column]).to_numpy()) // block_tokens
         for _, first, count in zip(*np.unique(numbers, return_index=True, return_counts=True)):
             yield _pack(batch.slice(first, count), spec)
 
 
-def _weight_matrix(block: Block, weights: pa.Table | pa.RecordBatch, n_labels: int) -> np.ndarray:
-    slots = np.asarray(pc.index_in(weights["parameter"], block.parameters).fill_null(-1))
-    matrix = np.zeros((len(block.parameters), n_labels))
-    matrix[slots[slots >= 0]] = np.asarray(pc.list_flatten(weights["weight"])).reshape(-1, n_labels)[slots >= 0]
-    return matrix
+def _weight_lookup(weights: pa.Table | pa.RecordBatch, n_labels: int) -> Callable[[Block], np.ndarray]:
+    """Index a model once, so that finding a block's `weights[parameter, label]` costs only its own parameters."""
+    places = pd.Index(np.asarray(weights["parameter"]), dtype=object)
+    matrix = np.append(np.asarray(pc.list_flatten(weights["weight"])), np.zeros(n_labels)).reshape(-1, n_labels)
+    return lambda block: matrix[places.get_indexer(pd.Index(np.asarray(block.parameters), dtype=object))]
+
+
+def broadcast_weights(weights: DataFrame) -> Broadcast:
+    """Send a model that was measured and found small to every executor."""
+    return weights.sparkSession.sparkContext.broadcast(weights.select("parameter", "weight").toArrow().combine_chunks())
 
 
 @dataclass(frozen=True)
@@ -157,8 +167,10 @@ class Blocks:
     is_stored: bool = False
 
     @classmethod
-    def of(cls, chains: DataFrame, spec: ChainSpec, labelled: bool = False) -> Blocks:
-        """The chains' `label` lists are read only if `labelled`."""
+    def of(cls, chains: DataFrame | Blocks, spec: ChainSpec, labelled: bool = False) -> Blocks:
+        """The chains' `label` lists are read only if `labelled`. Chains that are blocks already stay as they are."""
+        if isinstance(chains, Blocks):
+            return chains
         columns = dict.fromkeys([*spec.keys, *(template.column for template in spec.templates)])
         given = F.col("label") if labelled else F.array().cast("array<string>")
         key_schema = ", ".join(f"{key} {chains.schema[key].dataType.simpleString()}" for key in spec.keys)
@@ -183,26 +195,28 @@ class Blocks:
         per_label = [F.max(F.when(F.col("label") == label, F.col("weight"))) for label in self.spec.labels]
         parameters = model.groupBy(F.concat_ws(":", "factor", "feature").alias("parameter"))
         weights = checkpoint(parameters.agg(F.array(*map(F.zeroifnull, per_label)).alias("weight")))
-        return self.map_with_weights(work, schema, weights, fits_broadcast(weights))
+        return self.map_with_weights(work, schema, broadcast_weights(weights) if fits_broadcast(weights) else weights)
 
     def map_with_weights(
-        self, work: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str, weights: DataFrame, broadcast: bool
+        self, work: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str, weights: DataFrame | Broadcast
     ) -> DataFrame:
         """Like `map`, passing each block its `weights[parameter, label]`, which are 0 where the model has none.
 
-        A model that was measured and found small is `broadcast`. Any other stays a table, and is joined
-        so that each block receives only its own parameters.
+        A model that is not from `broadcast_weights` is joined, so that each block receives only its own parameters.
         """
-        weights, n_labels = weights.select("parameter", "weight"), len(self.spec.labels)
-        if broadcast:
-            shared = weights.sparkSession.sparkContext.broadcast(weights.toArrow().combine_chunks())
-            return self.map(lambda block: work(block, _weight_matrix(block, shared.value, n_labels)), schema)
+        spec, is_stored = self.spec, self.is_stored
+
+        def run_shared(batches):
+            lookup = functools.cache(lambda: _weight_lookup(weights.value, len(spec.labels)))
+            return (work(block, lookup()(block)) for block in _blocks_in(batches, spec, is_stored))
 
         def run(batches):
             for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
                 block, own = _from_row(row), pa.RecordBatch.from_struct_array(row["weights"].flatten())
-                yield work(block, _weight_matrix(block, own, n_labels))
+                yield work(block, _weight_lookup(own, len(spec.labels))(block))
 
+        if isinstance(weights, Broadcast):
+            return self.rows.mapInArrow(run_shared, schema)
         rows = self.stored().rows
         used = rows.selectExpr("block_id", "explode(parameters) AS parameter").join(weights.hint("merge"), "parameter")
         per_block = used.groupBy("block_id").agg(F.collect_list(F.struct("parameter", "weight")).alias("weights"))

@@ -27,7 +27,7 @@ def chain_marginals(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> D
     return blocks.apply(weights, infer, f"{blocks.key_schema}, pos int, probs array<double>, log_z double")
 
 
-def chain_summaries(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
+def chain_summaries(chains: DataFrame | Blocks, weights: DataFrame, spec: ChainSpec) -> DataFrame:
     """One row per chain: `n_tokens`, `log_z`, its first token's `first_probs` and each label's `expected` count."""
 
     def infer(block: Block, matrix: np.ndarray) -> pa.RecordBatch:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists
 from litlode.functions.lattice import Posterior, posterior
-from litlode.models.chain.blocks import Block, Blocks, ChainSpec, emission_counts, emission_scores, keyed_rows
+from litlode.models.chain.blocks import (
+    Block,
+    Blocks,
+    ChainSpec,
+    broadcast_weights,
+    emission_counts,
+    emission_scores,
+    keyed_rows,
+)
 from litlode.operators.joins import fits_broadcast
 from litlode.storage.scratch import checkpoint
 
@@ -115,15 +123,14 @@ def chain_likelihood(chains: DataFrame, weights: DataFrame, spec: ChainSpec) ->
     return rows.withColumn("label", F.when(is_weight, F.col("label")).otherwise(""))
 
 
-def occurring_labels(chains: DataFrame, most: int = 200) -> tuple[str, ...]:
-    """The sorted labels of the chains. Inference is quadratic in them, so more than `most` is taken for a mistake."""
-    labels = [row.label for row in chains.select(F.explode("label").alias("label")).distinct().take(most + 1)]
-    if len(labels) > most:
-        raise ValueError(f"The chains have more than {most} different labels")
-    return tuple(sorted(labels))
+def occurring_labels(chains: DataFrame) -> tuple[str, ...]:
+    """The sorted labels of the chains. Inference takes time quadratic in their number."""
+    return tuple(sorted(row.label for row in chains.select(F.explode("label").alias("label")).distinct().collect()))
 
 
-def fit_chain_model(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad | IterativeScaling = AdaGrad()) -> DataFrame:
+def fit_chain_model(
+    chains: DataFrame | Blocks, spec: ChainSpec, optimizer: AdaGrad | IterativeScaling = AdaGrad()
+) -> DataFrame:
     """Train one model on all chains by full-batch steps from zero, with a weight per occurring feature and label.
 
     Each step is one pass over the stored blocks and one shuffle, which sums their counts by parameter and
@@ -140,11 +147,14 @@ def fit_chain_model(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad | Ite
     updates = _per_label(weight, spec).alias("weight"), _per_label(squares, spec).alias("squares")
 
     blocks = Blocks.of(chains, spec, labelled=True).stored()
-    state = chains.sparkSession.sql("SELECT '' AS parameter, array(0D) AS weight, array(0D) AS squares LIMIT 0")
+    state = blocks.rows.sparkSession.sql("SELECT '' AS parameter, array(0D) AS weight, array(0D) AS squares LIMIT 0")
     is_small = True
     for step in range(optimizer.steps if spec.labels else 0):
-        counts = blocks.map_with_weights(count, _COUNTS_SCHEMA, state, is_small)
+        weights = broadcast_weights(state) if is_small else state
+        counts = blocks.map_with_weights(count, _COUNTS_SCHEMA, weights)
         state = checkpoint(counts.unionByName(state, allowMissingColumns=True).groupBy("parameter").agg(*updates))
+        if is_small:
+            weights.destroy()
         # The first step gives the state all the rows that it will ever have.
         if step == 0:
             is_small = fits_broadcast(state.drop("squares"))
@@ -172,6 +182,7 @@ def _fit_each_in_block(block: Block, n_labels: int, optimizer: AdaGrad) -> pa.Re
     model = infer()
     return keyed_rows(
         block.keys,
+        n_tokens=block.lengths.astype(np.int32),
         n_features=(np.bincount(copies // n_parameters) - 1).astype(np.int32),
         log_z=model.log_z,
         first_probs=to_lists(model.probs[:, starts_of(block.lengths)].T),
@@ -179,10 +190,10 @@ def _fit_each_in_block(block: Block, n_labels: int, optimizer: AdaGrad) -> pa.Re
 
 
 def fit_each_chain(chains: DataFrame, spec: ChainSpec, optimizer: AdaGrad = AdaGrad()) -> DataFrame:
-    """Train a model of its own on each chain; one row per chain with `n_features`, `log_z` and `first_probs`.
+    """Train a model of its own on each chain, and give its `n_tokens`, `n_features`, `log_z` and `first_probs`.
 
     The models are independent, so all those of a block take their steps together and nothing is shuffled.
     """
     blocks = Blocks.of(chains, spec, labelled=True)
-    schema = f"{blocks.key_schema}, n_features int, log_z double, first_probs array<double>"
+    schema = f"{blocks.key_schema}, n_tokens int, n_features int, log_z double, first_probs array<double>"
     return blocks.map(lambda block: _fit_each_in_block(block, len(spec.labels), optimizer), schema)

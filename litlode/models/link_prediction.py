@@ -6,6 +6,8 @@ the last years up to the cutoff reported. Articles after the cutoff serve only t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +19,8 @@ from litlode.operators.discovery import protein_bridges
 from litlode.operators.joins import lookup_table
 from litlode.storage.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def _candidates(known: DataFrame, outcome: DataFrame) -> DataFrame:
     """The hidden links among `known` links with their `features`, and whether `outcome` has them as links."""
@@ -44,7 +48,8 @@ def predict_future_links(mentions: DataFrame, cutoff_year: int = 2011, training_
     """The hidden links of articles up to `cutoff_year`, each with a `score` and whether it was `linked_later`.
 
     `mentions` needs `pub_year`; undated articles are left out. If the past holds no example of a link
-    both appearing and not appearing, there is nothing to learn from, and the score follows `bridges`.
+    both appearing and not appearing, there is nothing to learn from, and the score follows `bridges`;
+    `is_learned` is then false.
     """
     year = F.col("pub_year")
     era = F.when(year > cutoff_year, "later").when(year > cutoff_year - training_years, "recent").otherwise("oldest")
@@ -57,18 +62,25 @@ def predict_future_links(mentions: DataFrame, cutoff_year: int = 2011, training_
         _candidates(oldest, recent).select(as_vector, F.col("linked_later").cast("double").alias("label"))
     )
     rows = _candidates(earlier, later).withColumn("features", as_vector)
-    if examples.select("label").distinct().count() == 2:
+    if is_learned := examples.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=1e-3, maxIter=20).fit(examples)
         scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     else:
+        log.warning("The articles up to %d give nothing to learn from; pairs are ranked by their bridges", cutoff_year)
         scored = rows.withColumn("score", F.expr("bridges / (bridges + 1)"))
-    return scored.select("chemical", "disease", "bridges", "linked_later", "score")
+    predictions = scored.select("chemical", "disease", "bridges", "linked_later", "score")
+    return predictions.withColumn("is_learned", F.lit(is_learned))
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
-    """One row: the pairs, those linked later, and the chance (`auc`) that one of those outscores one of the rest."""
+    """One row: the pairs, those linked later, whether their scores were learned, and the `auc`.
+
+    That is the chance that a pair linked later outscores one of the rest.
+    """
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    pairs, linked = predictions.selectExpr("count(*)", "count_if(linked_later)").first()
+    totals = predictions.selectExpr(
+        "count(*) AS pairs", "count_if(linked_later) AS linked_later", "bool_and(is_learned) AS is_learned"
+    )
+    pairs, linked, _ = totals.first()
     outcomes = predictions.selectExpr("score", "double(linked_later) AS label")
-    auc = evaluator.evaluate(outcomes) if 0 < linked < pairs else None
-    return predictions.sparkSession.sql("SELECT ? AS pairs, ? AS linked_later, double(?) AS auc", [pairs, linked, auc])
+    return totals.withColumn("auc", F.lit(evaluator.evaluate(outcomes) if 0 < linked < pairs else None).cast("double"))

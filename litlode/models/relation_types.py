@@ -16,13 +16,13 @@ from litlode.operators.neighbours import unit_vector
 from litlode.operators.tagging import tag_tokens
 from litlode.operators.text import TOKEN_KEY
 from litlode.operators.vocabulary import KINDS
-from litlode.storage.scratch import checkpoint
 
 WORDING_KEY = ("left_kind", "right_kind", "wording")
 
 # Verbs, modals, prepositions and particles carry a relationship; nouns and modifiers only decorate it.
 _LINKING_TAGS = r"\A(VB.*|MD|IN|TO|RP)\z"
 _HASHED_AXES = 256
+_VERB_WEIGHT = 0.2
 
 
 def linking_wordings(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -39,31 +39,62 @@ def linking_wordings(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _describe(uses: DataFrame) -> DataFrame:
-    """A `point` per wording: its hashed term pairs and verbs at length 1, then a mark for each of its kinds."""
+    """A `point` per wording: its hashed term pairs and verbs at length 1, then a mark for each of its kinds.
+
+    Pairs count in either order, so a passive wording meets its active one. As in correspondence analysis, a trait
+    is weighted down by the root of its total, which keeps the few very frequent pairs from deciding everything.
+    """
+    pair = "least(left_term, right_term) || ' ' || greatest(left_term, right_term)"
     verbs = "filter(split(wording, ' '), word -> contains(word, '/VB'))"
-    traits = uses.selectExpr(
-        *WORDING_KEY, "ln(1 + uses) AS weight", f"explode(array(left_term || ' ' || right_term) || {verbs}) AS trait"
-    )
-    marks = ", ".join(f"double({side}_kind = '{kind}')" for side in ("left", "right") for kind in KINDS)
+    traits = uses.selectExpr(*WORDING_KEY, "uses", f"posexplode(array({pair}) || {verbs}) AS (at, trait)")
+    totals = lookup_table(traits.groupBy("trait").agg(F.sum("uses").alias("total")))
+    signed_weight = f"IF(xxhash64(trait) < 0, -1, 1) * IF(at = 0, 1, {_VERB_WEIGHT}) * uses / sqrt(total)"
+    marks = ", ".join(f"double('{kind}' IN (left_kind, right_kind))" for kind in KINDS)
+    # The tiny filler gives a direction even to a wording whose traits cancel out.
+    vector = f"transform(sequence(0, {_HASHED_AXES - 1}), axis -> coalesce(axes[axis], 1e-9D))"
     return (
-        traits.groupBy(*WORDING_KEY, F.pmod(F.hash("trait"), F.lit(_HASHED_AXES)).alias("axis"))
-        .agg(F.sqrt(F.sum("weight")).alias("weight"))
+        traits.join(totals, "trait")
+        .groupBy(*WORDING_KEY, F.pmod(F.hash("trait"), F.lit(_HASHED_AXES)).alias("axis"))
+        .agg(F.expr(f"sum({signed_weight}) AS weight"))
         .groupBy(*WORDING_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "weight"))).alias("axes"))
-        .withColumn("vector", F.expr(f"transform(sequence(0, {_HASHED_AXES - 1}), axis -> coalesce(axes[axis], 0D))"))
+        .withColumn("vector", F.expr(vector))
         .select(*WORDING_KEY, F.concat(unit_vector(), F.expr(f"array({marks})")).alias("point"))
     )
 
 
-def learn_relation_types(wordings: DataFrame, types: int = 20, seed: int = 42) -> DataFrame:
-    """Give each of the `linking_wordings` a `relation_type`, whose `type_name` is the type's most used wording."""
-    uses = checkpoint(wordings)
+def type_agreement(uses: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row that rates the types without labels, on the ground that a pair of terms mostly keeps to one type.
+
+    `agreement` is how often two different wordings of one pair have the same type, `chance` how often any two of
+    the same kinds do, and `kappa` the share of the way from the one to 1.
+    """
+
+    def same_type_rate(*by: str) -> float | None:
+        counts = rows.groupBy(*by, "relation_type").count().groupBy(*by)
+        pairs = counts.agg(F.expr("sum(count * (count - 1D)) AS same"), F.expr("sum(count) * (sum(count) - 1D) AS all"))
+        return pairs.selectExpr("try_divide(sum(same), sum(all))").first()[0]
+
+    rows = uses.join(typed.select(*WORDING_KEY, "relation_type"), list(WORDING_KEY))
+    rates = {"agreement": same_type_rate(*PAIR_KEY), "chance": same_type_rate("left_kind", "right_kind")}
+    sizes = typed.groupBy("relation_type").agg(F.sum("uses").alias("uses"))
+    figures = sizes.selectExpr("count(*) AS types", "min(uses) AS least_uses")
+    rated = figures.withColumns({name: F.lit(rate).cast("double") for name, rate in rates.items()})
+    return rated.withColumn("kappa", F.expr("try_divide(agreement - chance, 1 - chance)"))
+
+
+def learn_relation_types(uses: DataFrame, types: int = 20, seed: int = 42) -> DataFrame:
+    """Give each of the stored `linking_wordings` a `relation_type`, whose `type_name` is its most used wording.
+
+    Types are founded by the wordings of at least average use, so that a stray one joins a type and starts none.
+    """
     example = F.min_by(F.struct("left_term", "right_term"), F.struct(-F.col("uses"), "left_term", "right_term"))
     totals = uses.groupBy(*WORDING_KEY).agg(
         F.sum("uses").alias("uses"), F.count("*").alias("term_pairs"), example.alias("example")
     )
     points = totals.join(_describe(uses), list(WORDING_KEY))
-    typed = k_means(points, types, seed, weightCol="uses").withColumnRenamed("cluster", "relation_type")
+    is_common = F.col("uses") >= totals.agg(F.avg("uses")).first()[0]
+    typed = k_means(points, types, seed, is_common, weightCol="uses").withColumnRenamed("cluster", "relation_type")
     statement = F.concat_ws(" ", "left_kind", "wording", "right_kind")
     names = typed.groupBy("relation_type").agg(
         F.min_by(statement, F.struct(-F.col("uses"), statement)).alias("type_name")

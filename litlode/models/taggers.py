@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlode.functions.columns import evaluated_once
 from litlode.models.chain import (
     ChainSpec,
     IterativeScaling,
@@ -60,9 +61,11 @@ class Tagger(NamedTuple):
     weights: DataFrame
 
 
-def fit_tagger(sentences: DataFrame, optimizer: IterativeScaling = IterativeScaling()) -> Tagger:
-    """Train on rows (sentence_id, tokens, label)."""
-    spec = ChainSpec(("sentence_id",), occurring_labels(sentences), TEMPLATES)
+def fit_tagger(
+    sentences: DataFrame, optimizer: IterativeScaling = IterativeScaling(), keys: Sequence[str] = ("sentence_id",)
+) -> Tagger:
+    """Train on stored rows with `keys`, `tokens` and their `label` list."""
+    spec = ChainSpec(tuple(keys), occurring_labels(sentences), TEMPLATES)
     return Tagger(spec.labels, fit_chain_model(sentences, spec, optimizer))
 
 
@@ -100,17 +103,21 @@ def apply_tagger(sentences: DataFrame, tagger: Tagger) -> DataFrame:
     return best.withColumnRenamed("best_label", "predicted").drop("best_score")
 
 
-def _mentions(rows: DataFrame) -> DataFrame:
+def labelled_mentions(rows: DataFrame) -> DataFrame:
     """One row (kind, start, length) per `B-kind` in `labels` with the `I-kind` that follow it; start is from 1."""
-    firsts = rows.selectExpr("*", "posexplode(labels) AS (at, first)").where("startswith(first, 'B-')")
-    starts = firsts.selectExpr(*rows.columns, "substring(first, 3) AS kind", "at + 1 AS start")
-    rest = "array_append(slice(labels, start + 1, size(labels)), 'O')"
-    return starts.withColumn("length", F.expr(f"int(array_position({rest}, array_remove({rest}, 'I-' || kind)[0]))"))
+    continues = "labels[at] = 'I-' || substr(get(labels, at - 1), 3) AND left(get(labels, at - 1), 2) IN ('B-', 'I-')"
+    run_starts = f"array_compact(transform(labels, (label, at) -> IF({continues}, NULL, at))) || array(size(labels))"
+    runs = rows.select("*", evaluated_once(F.expr(run_starts)).alias("starts")).selectExpr(
+        *rows.columns, "inline(arrays_zip(starts, slice(starts, 2, size(starts)))) AS (at, stop)"
+    )
+    return runs.where("startswith(get(labels, at), 'B-')").selectExpr(
+        *rows.columns, "substr(get(labels, at), 3) AS kind", "at + 1 AS start", "stop - at AS length"
+    )
 
 
 def named_mentions(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row (kind, name) per predicted mention; the name is its tokens in lower case, joined by spaces."""
-    mentions = _mentions(tagged.select(*keys, "tokens", F.col("predicted").alias("labels")))
+    mentions = labelled_mentions(tagged.select(*keys, "tokens", F.col("predicted").alias("labels")))
     return mentions.select(*keys, "kind", F.expr("lower(concat_ws(' ', slice(tokens, start, length))) AS name"))
 
 
@@ -121,13 +128,13 @@ def token_accuracy(tagged: DataFrame) -> DataFrame:
     return tagged.agg(tokens.alias("tokens"), F.try_divide(F.sum(right), tokens).alias("accuracy"))
 
 
-def mention_scores(tagged: DataFrame) -> DataFrame:
+def mention_scores(tagged: DataFrame, keys: Sequence[str] = ("sentence_id",)) -> DataFrame:
     """Precision, recall and F1 of whole mentions for each kind, and over all kinds in a row with a null kind."""
     sources = ["given", "predicted"]
-    lists = tagged.withColumnRenamed("label", "given").unpivot("sentence_id", sources, "source", "labels")
+    lists = tagged.withColumnRenamed("label", "given").unpivot(list(keys), sources, "source", "labels")
     return (
-        _mentions(lists)
-        .groupBy("sentence_id", "kind", "start", "length")
+        labelled_mentions(lists)
+        .groupBy(*keys, "kind", "start", "length")
         .agg(*[F.bool_or(F.col("source") == source).alias(source) for source in sources])
         .withColumn("correct", F.col("given") & F.col("predicted"))
         .rollup("kind")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litlode.functions.text import tokens_of
@@ -56,13 +57,26 @@ def phrase_mentions(sentences: DataFrame, phrases: DataFrame, ignore_case: bool
 
     Overlapping and nested occurrences all count. Rows keep the sentence's `tokens`.
     """
+    return phrases_at(tokenize_in_context(sentences), phrases, ignore_case)
+
+
+def phrases_at(tokens: DataFrame, phrases: DataFrame, ignore_case: bool = True) -> DataFrame:
+    """`phrase_mentions` for rows (tokens, tok_idx, token) that are split already."""
     token, span = F.col("token"), F.concat_ws(" ", F.slice("tokens", F.col("tok_idx") + 1, F.col("n_tokens")))
     if ignore_case:
         token, span = F.lower(token), F.lower(span)
-    starts = tokenize_in_context(sentences).join(phrases, token == F.col("first_token"))
+    starts = tokens.join(phrases, token == F.col("first_token")).where("tok_idx + n_tokens <= size(tokens)")
     return starts.where((F.col("n_tokens") == 1) | (span == F.concat_ws(" ", "phrase"))).drop("first_token")
 
 
+def outermost_mentions(mentions: DataFrame, sentence_key: Sequence[str] = SENTENCE_KEY) -> DataFrame:
+    """The phrase mentions that do not lie inside a longer one of their kind, as "failure" does in "heart failure"."""
+    start_then_longest = F.shiftleft(F.col("tok_idx").cast("bigint"), 32) - F.col("n_tokens")
+    earlier = Window.partitionBy(*sentence_key, "kind").orderBy(start_then_longest)
+    reached = F.expr("max(tok_idx + n_tokens)").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+    return mentions.withColumn("reached", reached).where("coalesce(reached, 0) < tok_idx + n_tokens").drop("reached")
+
+
 class MentionIndex(NamedTuple):
     """`articles` has one row per article, matched or not, and `mentions` the rows of `term_mentions`."""
 

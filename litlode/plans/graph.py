@@ -60,4 +60,4 @@ def predict_future_links(
     workspace, mentions = Workspace(spark, work_dir), Inputs(spark, data_dir).mentions("pub_year")
     predictions = workspace.save("predicted_links", link_prediction.predict_future_links(mentions, cutoff_year))
     workspace.report("ranking_quality", link_prediction.ranking_quality(predictions))
-    return predictions
+    return predictions.drop("is_learned")

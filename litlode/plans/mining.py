@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,14 @@ def mine_relationships(
     keep: str = "below",
     ignore_case: bool = False,
     phrases: bool = False,
+    abbreviations: Sequence[str] = (),
     refresh: bool = False,
 ) -> DataFrame:
     """Run the whole job: sample an archive, learn synonyms, and write the triples with evidence and a report.
 
     The default `fraction` makes a trial run that leaves the other files unread; 1 mines everything. Every
     stage is stored in `work_dir`, so a stopped or repeated run does only what is missing or out of date.
+    Sentences are not cut after `abbreviations`, such as `Fig.` and `al.`.
     """
     run = MiningRun(
         Workspace(spark, work_dir, refresh),
@@ -45,7 +49,7 @@ def mine_relationships(
         fraction=fraction,
         seed=seed,
         synonyms=SynonymRule(k, threshold, keep),
-        matching=MatchRule(ignore_case, phrases),
+        matching=MatchRule(ignore_case, phrases, tuple(abbreviations)),
     )
     return run.finish()
 
@@ -53,7 +57,7 @@ def mine_relationships(
 def mine_with_stored_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mine all mirrored articles with a vocabulary extended by the saved word model, and keep the evidence."""
     paths = map(Inputs(spark, data_dir).path, ("article_files", "descriptor_records", "tag_lexicon", "word_vectors"))
-    return MiningRun(Workspace(spark, work_dir), *paths).read_triples()
+    return MiningRun(Workspace(spark, work_dir), *paths, store_paragraphs=False).read_triples()
 
 
 def find_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,10 @@ def find_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_phrase_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `find_triples`, but capitalised mentions and terms of several words count too."""
+    """Like `find_triples`, but capitalised mentions and terms of several words count too.
+
+    A mention inside a longer one of its kind does not compete, so "heart failure" beats the "failure" in it.
+    """
     inputs, rule = Inputs(spark, data_dir), MatchRule(ignore_case=True, phrases=True)
     return triples.find_triples(rule.mentions(inputs.paragraphs(), inputs.vocabulary()))
 

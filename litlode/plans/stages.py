@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlode.models.embeddings import SkipGram, load_or_fit_embeddings
-from litlode.operators.articles import in_sample, paragraphs_and_failures
+from litlode.operators.articles import extract_paragraphs, in_sample, paragraphs_and_failures, parse_articles
 from litlode.operators.corpus import build_corpus
-from litlode.operators.matching import phrase_mentions, phrase_table, term_mentions, term_table
+from litlode.operators.matching import outermost_mentions, phrase_mentions, phrase_table, term_mentions, term_table
 from litlode.operators.synonyms import SynonymRule, expand_vocabulary
 from litlode.operators.tagging import tag_dictionary
 from litlode.operators.text import split_sentences, strip_non_ascii, tokenize
@@ -23,9 +25,8 @@ from litlode.sources.corpus import write_corpus
 from litlode.sources.tables import scan
 from litlode.sources.thesaurus import read_descriptors
 from litlode.sources.vocabulary import is_vocabulary_json, read_vocabulary, write_vocabulary
-from litlode.storage import filesystem
 from litlode.storage.quarantine import read_sifted, write_sifted
-from litlode.storage.workspace import Stage, Workspace, report_quarantined
+from litlode.storage.workspace import Stage, Workspace, input_version, report_quarantined
 
 PARAGRAPH_SCHEMA = "path string, para_idx int, text string, reason string, error string, content binary"
 TRIPLE_SCHEMA = (
@@ -36,6 +37,16 @@ TRIPLE_SCHEMA = (
 log = logging.getLogger(__name__)
 
 
+@contextlib.contextmanager
+def readable_paragraphs(workspace: Workspace, files: DataFrame) -> Iterator[DataFrame]:
+    """The files' paragraphs, to be used once and not stored. Afterwards the unreadable files' number is reported."""
+    skipped = workspace.spark.sparkContext.accumulator(0)
+    yield extract_paragraphs(parse_articles(files, failures=skipped)).select("path", "para_idx", "text")
+    if skipped.value:
+        log.warning("articles: skipped %d unreadable ones; the job article_failures lists them", skipped.value)
+    workspace.save("skipped_articles", workspace.spark.sql("SELECT bigint(?) AS unreadable", [skipped.value]))
+
+
 def thesaurus_vocabulary(workspace: Workspace, thesaurus: str) -> Stage:
     """The thesaurus's three lists as JSON, in their original case. One that is JSON already is used as it is."""
     spark = workspace.spark
@@ -46,7 +57,7 @@ def thesaurus_vocabulary(workspace: Workspace, thesaurus: str) -> Stage:
         descriptors = workspace.sift("descriptors", reject_nameless(read_descriptors(spark, thesaurus)))
         write_vocabulary(close_gaps(classify_descriptors(descriptors.accepted)), path)
 
-    return workspace.stage("thesaurus", write, [filesystem.version(spark, thesaurus)])
+    return workspace.stage("thesaurus", write, [input_version(spark, thesaurus)])
 
 
 def extended_vocabulary(workspace: Workspace, listed: Stage, word_model: str, rule: SynonymRule) -> Stage:
@@ -57,13 +68,16 @@ def extended_vocabulary(workspace: Workspace, listed: Stage, word_model: str, ru
         vectors = scan(spark, word_model, "word_vectors", spread=True)
         write_vocabulary(expand_vocabulary(read_vocabulary(spark, listed.path), vectors, rule), path)
 
-    versions = [filesystem.version(spark, path) for path in (listed.path, word_model)]
+    versions = [input_version(spark, path) for path in (listed.path, word_model)]
     return workspace.stage("vocabulary", write, [*versions, rule])
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """By default a term must equal one token, case included. `abbreviations` do not end a sentence."""
+    """By default a term must equal one token, case included. `abbreviations` do not end a sentence.
+
+    With `phrases`, terms of several words count, and hide the terms of their kind that lie inside them.
+    """
 
     ignore_case: bool = False
     phrases: bool = False
@@ -72,7 +86,7 @@ class MatchRule:
     def mentions(self, paragraphs: DataFrame, vocabulary: DataFrame) -> DataFrame:
         sentences = split_sentences(paragraphs, self.abbreviations)
         if self.phrases:
-            return phrase_mentions(sentences, phrase_table(vocabulary), self.ignore_case)
+            return outermost_mentions(phrase_mentions(sentences, phrase_table(vocabulary), self.ignore_case))
         return term_mentions(tokenize(sentences), term_table(vocabulary), self.ignore_case)
 
 
@@ -81,7 +95,8 @@ class MiningRun:
     """From an archive and a thesaurus to triples with evidence. Asking for a stage completes those that it needs.
 
     Without `word_model`, a table of saved vectors, one is trained on the sampled articles. Without
-    `lexicon`, evidence is tagged by the shape of its tokens alone.
+    `lexicon`, evidence is tagged by the shape of its tokens alone. If only one of `corpus` and `triples`
+    is wanted, turning `store_paragraphs` off spares a copy of all the text.
     """
 
     workspace: Workspace
@@ -93,6 +108,7 @@ class MiningRun:
     seed: int = 42
     synonyms: SynonymRule = SynonymRule()
     matching: MatchRule = MatchRule()
+    store_paragraphs: bool = True
 
     def __post_init__(self):
         self.spark = self.workspace.spark
@@ -103,31 +119,30 @@ class MiningRun:
         return self.workspace.snapshot("manifest", self._source.list_articles, [self._source.version()])
 
     @cached_property
-    def paragraphs(self) -> Stage:
-        """The sampled articles, parsed once for all later stages; unreadable ones are quarantined.
-
-        A table lists its own paths cheaply, so only a folder tree needs its manifest stored first.
-        """
+    def _listing(self) -> tuple[list, DataFrame]:
+        """What decides the sample, and the manifest. A table lists its paths cheaply, so only a tree's is stored."""
         if isinstance(self._source, TableArchive):
             listed, manifest = self._source.version(), self._source.list_articles()
         else:
             listed, manifest = self.manifest.path, self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest.path)
+        return [listed, float(self.fraction), self.seed], manifest
+
+    @cached_property
+    def paragraphs(self) -> Stage:
+        """The sampled articles, parsed once for all later stages; unreadable ones are quarantined."""
+        sample, manifest = self._listing
 
         def write(path: str) -> None:
-            chosen = in_sample(self.fraction, self.seed)
-            counts = manifest.agg(F.count("*").alias("found"), F.count_if(chosen).alias("sampled"))
-            self.workspace.report("article_counts", counts)
-            write_sifted(paragraphs_and_failures(self._source.read_articles(manifest, chosen)), path)
+            sampled = F.count_if(in_sample(self.fraction, self.seed)).alias("sampled")
+            self.workspace.report("article_counts", manifest.agg(F.count("*").alias("found"), sampled))
+            write_sifted(paragraphs_and_failures(self._sampled_files()), path)
             report_quarantined("articles", read_sifted(self.spark, path, PARAGRAPH_SCHEMA).quarantined, path)
 
-        return self.workspace.stage("paragraphs", write, [listed, float(self.fraction), self.seed])
+        return self.workspace.stage("paragraphs", write, sample)
 
     @cached_property
     def corpus(self) -> Stage:
-        def write(path: str) -> None:
-            write_corpus(build_corpus(self.read_paragraphs()), path)
-
-        return self.workspace.stage("corpus", write, [self.paragraphs.path])
+        return self._stage_of_text("corpus", lambda paragraphs, path: write_corpus(build_corpus(paragraphs), path), [])
 
     @cached_property
     def vectors(self) -> Stage:
@@ -142,15 +157,13 @@ class MiningRun:
 
     @cached_property
     def triples(self) -> Stage:
-        def mine() -> DataFrame:
-            mentions = self.matching.mentions(self.read_paragraphs(), read_vocabulary(self.spark, self.vocabulary.path))
+        def mine(paragraphs: DataFrame, path: str) -> None:
+            mentions = self.matching.mentions(paragraphs, read_vocabulary(self.spark, self.vocabulary.path))
             tags = tag_dictionary(scan(self.spark, self.lexicon, "tag_lexicon")) if self.lexicon else None
-            return evidence_by_triple(attach_evidence(find_triples(mentions, sentences=True), tags))
+            evidence_by_triple(attach_evidence(find_triples(mentions, sentences=True), tags)).write.parquet(path)
 
-        lexicon = self.lexicon and filesystem.version(self.spark, self.lexicon)
-        return self.workspace.snapshot(
-            "triples", mine, [self.paragraphs.path, self.vocabulary.path, lexicon, self.matching]
-        )
+        lexicon = self.lexicon and input_version(self.spark, self.lexicon)
+        return self._stage_of_text("triples", mine, [self.vocabulary.path, lexicon, self.matching])
 
     @cached_property
     def report(self) -> Stage:
@@ -159,6 +172,21 @@ class MiningRun:
 
         return self.workspace.stage("report", write, [self.triples.path])
 
+    def _sampled_files(self) -> DataFrame:
+        return self._source.read_articles(self._listing[1], in_sample(self.fraction, self.seed))
+
+    def _stage_of_text(self, name: str, write: Callable[[DataFrame, str], None], inputs: list) -> Stage:
+        """A stage that `write` makes from the sample's paragraphs, which are stored or parsed on the way."""
+        if self.store_paragraphs:
+            inputs = [self.paragraphs.path, *inputs]
+            return self.workspace.stage(name, lambda path: write(self.read_paragraphs(), path), inputs)
+
+        def parse_and_write(path: str) -> None:
+            with readable_paragraphs(self.workspace, self._sampled_files()) as paragraphs:
+                write(strip_non_ascii(paragraphs), path)
+
+        return self.workspace.stage(name, parse_and_write, [*self._listing[0], *inputs])
+
     def read_paragraphs(self) -> DataFrame:
         stored = read_sifted(self.spark, self.paragraphs.path, PARAGRAPH_SCHEMA)
         return strip_non_ascii(stored.accepted.select("path", "para_idx", "text"))

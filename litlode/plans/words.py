@@ -20,8 +20,8 @@ from litlode.storage.workspace import Workspace
 
 
 def _whole_archive(spark: SparkSession, data_dir: str, work_dir: str | None) -> MiningRun:
-    inputs = Inputs(spark, data_dir)
-    return MiningRun(Workspace(spark, work_dir), inputs.path("article_files"), inputs.path("descriptor_records"))
+    paths = map(Inputs(spark, data_dir).path, ("article_files", "descriptor_records"))
+    return MiningRun(Workspace(spark, work_dir), *paths, store_paragraphs=False)
 
 
 def build_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

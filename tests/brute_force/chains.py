@@ -194,6 +194,45 @@ class ChainJobs:
             rows.append((*key, len({feature for token in tokens for feature in features(token)}), log_z, singles[0, 0]))
         return rows
 
+    @cached_property
+    def label_export_per_text(self):
+        fitted, rows = {row[:2]: row[3:] for row in self.label_wiki_per_text}, []
+        for name, own in text.grouped((revision.export_file, revision) for revision in self.revisions).items():
+            for text_no, one in enumerate(own):
+                if (key := (one.entry_id, one.rev_idx)) in fitted:
+                    rows.append((name, text_no, one.page_id, one.revision_id, len(self.chains[key]), *fitted[key]))
+        return rows
+
+    @cached_property
+    def phrase_kinds(self):
+        return text.grouped((tuple(text.tokens(term)), kind) for kind, _, term in self.build_vocabulary)
+
+    def term_labels(self, tokens):
+        labels, done = ["O"] * len(tokens), 0
+        for at, stop, kind in sorted(text.term_runs(tokens, self.phrase_kinds), key=lambda r: (r[0], -r[1], r[2])):
+            if at >= done:
+                labels[at:stop], done = [f"B-{kind}"] + [f"I-{kind}"] * (stop - at - 1), stop
+        return labels
+
+    @cached_property
+    def score_term_matching(self):
+        counts = Counter()
+        for row in self.usable_sentences("entity_labels"):
+            tokens, labels, given = row["tokens"], row["entity_labels"], set()
+            for at, label in enumerate(labels):
+                rest = list(itertools.takewhile(f"I-{label[2:]}".__eq__, labels[at + 1 :]))
+                given |= {(at, at + 1 + len(rest), label[2:])} if label.startswith("B-") else set()
+            runs = text.term_runs(tokens, self.phrase_kinds)
+            modes = {
+                "token": {(at, at + 1, kind) for at, token in enumerate(tokens) for kind in self.terms.get(token, ())},
+                "phrase": {run for run in runs if not text.is_inside_another(run, runs)},
+            }
+            for mode, found in modes.items():
+                counts.update((mode, run[2], at) for at, own in enumerate((given, found, given & found)) for run in own)
+        keys = itertools.product(("token", "phrase"), text.KINDS)
+        rows = [(*key, *(counts[(*key, at)] for at in range(3))) for key in keys]
+        return [(*row, *(row[4] / total if total else None for total in (row[3], row[2]))) for row in rows]
+
     def usable_sentences(self, column):
         once = {row["sentence_id"]: row for row in self.table("annotated_sentences")}.values()
         return [

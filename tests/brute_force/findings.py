@@ -94,9 +94,11 @@ class FindingJobs:
 
     @cached_property
     def find_phrase_triples(self):
+        runs = grouped((row[:3], (row[3], row[3] + row[6], row[4])) for row in self.match_phrases)
         rivals = grouped(
             ((path, para_idx, kind), (sent_idx, self.terms[term][kind], term))
-            for path, para_idx, sent_idx, _, kind, term, _ in self.match_phrases
+            for path, para_idx, sent_idx, at, kind, term, length in self.match_phrases
+            if not text.is_inside_another((at, at + length, kind), runs[path, para_idx, sent_idx])
         )
         complete = {key[:2] for key in rivals if all((*key[:2], kind) in rivals for kind in KINDS)}
         winners = {key: [max(rivals[(*key, kind)]) for kind in KINDS] for key in complete}
@@ -128,6 +130,17 @@ class FindingJobs:
             for key, won in self.extended_winners.items()
         ]
 
+    @cached_property
+    def mine_with_abbreviations(self):
+        listed, terms = "Fig. Figs. al. e.g. i.e. vs. Dr.".split(), text.positions(self.expand_vocabulary)
+        rows = []
+        for path, para_idx, paragraph, *_ in self.ingest_articles:
+            if won := text.winners(paragraph, terms, listed):
+                sentences = [text.tokens(own) for own in text.sentences(text.ascii_only(paragraph), listed)]
+                tagged = [" ".join(f"{word}/{self.tag(word)[0]}" for word in sentences[at]) for _, at in won.values()]
+                rows.append((path, para_idx, *(term for term, _ in won.values()), *tagged))
+        return rows
+
     @cached_property
     def mine_sampled_articles(self):
         sample = {path for path, _ in self.sample_articles}

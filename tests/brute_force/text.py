@@ -18,10 +18,13 @@ def ascii_only(text):
     return text.encode("ascii", "ignore").decode()
 
 
-def sentences(text):
+def sentences(text, abbreviations=()):
+    def is_abbreviated(start):
+        return any(start.endswith(word) and not start[: -len(word)][-1:].isalnum() for word in abbreviations)
+
     found, current = [], ""
     for char in text.strip(SPACE):
-        if char in SPACE and current.endswith((".", "!", "?")):
+        if char in SPACE and current.endswith((".", "!", "?")) and not is_abbreviated(current):
             found.append(current)
             current = ""
         elif current or char not in SPACE:
@@ -44,6 +47,17 @@ def tokens(text):
     return found
 
 
+def term_runs(words, vocabulary_phrases):
+    """(start, stop, kind) wherever the lower-cased words spell a phrase, given phrase -> kinds."""
+    lowered, longest = [word.lower() for word in words], 12
+    spans = [(at, stop) for at in range(len(words)) for stop in range(at + 1, min(len(words), at + longest) + 1)]
+    return {(at, stop, kind) for at, stop in spans for kind in vocabulary_phrases.get(tuple(lowered[at:stop]), ())}
+
+
+def is_inside_another(run, runs):
+    return any(other != run and other[2] == run[2] and other[0] <= run[0] and run[1] <= other[1] for other in runs)
+
+
 def positions(vocabulary):
     """term -> kind -> highest position, from rows that start (kind, term_ord, term)."""
     found = defaultdict(dict)
@@ -52,10 +66,10 @@ def positions(vocabulary):
     return dict(found)
 
 
-def winners(text, terms):
+def winners(text, terms, abbreviations=()):
     """kind -> (term, sent_idx) if the paragraph has all three kinds, else None."""
     best = {}
-    for sent_idx, sentence in enumerate(sentences(ascii_only(text))):
+    for sent_idx, sentence in enumerate(sentences(ascii_only(text), abbreviations)):
         for token in tokens(sentence):
             for kind, term_ord in terms.get(token, {}).items():
                 best[kind] = max(best.get(kind, ()), (sent_idx, term_ord, token))

@@ -180,3 +180,35 @@ def discover_new_terms(rows, expected):
     frequent = {row[:2] for row in expected.term_frequencies if row[2] >= 5}
     found = len(frequent & {row[:2] for row in rows}) / len(frequent)
     return found, sum(row[2] for row in rows if row[4]) / sum(row[2] for row in rows)
+
+
+def tag_evidence_in_context(rows, expected):
+    """The share of seen tokens with a tag that they had in training, and of context-bound ones with their one tag."""
+    assert_same_rows([row[:5] for row in rows], [row[:5] for row in expected.triple_evidence])
+    training = [row for row in expected.usable_sentences("pos_tags") if row["fold"] == "train"]
+    steps = [step for row in training for step in zip([None, *row["tokens"]], row["tokens"], row["pos_tags"])]
+    tags = {token: Counter(own) for token, own in grouped(step[1:] for step in steps).items()}
+    bound = {
+        pair: own[0]
+        for pair, own in grouped((step[:2], step[2]) for step in steps if step[0]).items()
+        if len(own) >= 3 and len(set(own)) == 1 and tags[pair[1]][own[0]] < max(tags[pair[1]].values())
+    }
+    for row in rows:
+        assert row[5] == expected.sentence_tokens[(*row[:2], row[4])] and len(row[6]) == len(row[5])
+    tagged = [step for row in rows for step in zip([None, *row[5]], row[5], row[6])]
+    familiar = [tag in tags[token] for _, token, tag in tagged if token in tags]
+    return np.mean(familiar), np.mean([step[2] == bound[step[:2]] for step in tagged if step[:2] in bound] or [1])
+
+
+def label_wiki_entities(rows, expected):
+    """F1 over the held-out mentions."""
+    held_out = {one.entry_id: one.page_id is not None and one.page_id % 5 == 0 for one in expected.revisions}
+    given = [
+        (*key, pos, token, held_out[key[0]], label)
+        for key, tokens in expected.chains.items()
+        for pos, (token, label) in enumerate(zip(tokens, expected.term_labels(tokens)))
+    ]
+    assert sorted(row[:6] for row in rows) == sorted(given)
+    tested = [(row[:2], *row[2:]) for row in rows if row[4]]
+    given, predicted = mentions(tested, 4), mentions(tested, 5)
+    return 2 * len(given & predicted) / (len(given) + len(predicted))

@@ -4,6 +4,7 @@ import pytest
 
 from litlode.plans import articles, findings, graph, learning, mining, text, vocabulary, wiki, words
 from tests.compare import assert_same_rows, rows_of
+from tests.odd_tables import DAY, article, descriptor, write_tables
 
 EXACT_JOBS = [
     articles.article_metadata,
@@ -27,6 +28,7 @@ EXACT_JOBS = [
     graph.term_pair_association,
     graph.term_triangles,
     learning.fit_chain_model,
+    learning.score_term_matching,
     mining.find_phrase_triples,
     mining.find_triples,
     mining.last_match,
@@ -116,6 +118,18 @@ def test_winners_of_the_worked_article(spark, odd):
     ]
 
 
+def test_a_phrase_beats_a_later_listed_term_inside_it(spark, tmp_path):
+    terms = [("Aspirin", "D02"), ("Albumin", "D12"), ("Heart Failure", "C14"), ("Failure", "C15")]
+    content = article("Aspirin binds albumin in heart failure.", "Aspirin, albumin, failure and heart failure.")
+    folder = write_tables(
+        tmp_path,
+        article_files=[("a.nxml", None, DAY, content)],
+        descriptor_records=[(at, descriptor(name, [number])) for at, (name, number) in enumerate(terms)],
+    )
+    found = mining.find_phrase_triples(spark, folder).select("para_idx", "disease")
+    assert_same_rows(found, [(0, "heart failure"), (1, "failure")])
+
+
 def test_a_larger_sample_keeps_a_superset(spark, odd):
     small, large = (rows_of(articles.sample_articles(spark, odd.data_dir, fraction, 7)) for fraction in (0.2, 0.6))
     assert_same_rows(small, odd.sampled(0.2, 7))

@@ -71,11 +71,13 @@ def test_without_a_model_or_a_corpus_training_fails_clearly(spark, tmp_path):
 def test_the_command_line_mines_with_a_json_vocabulary_and_looser_matching(spark, tmp_path):
     terms = {"chemicals": ["Aspirin"], "proteins": ["Albumin"], "diseases": ["Heart Failure"]}
     files = {
-        "tree/a.nxml": article("Aspirin binds albumin in heart failure."),
+        "tree/a.nxml": article("Aspirin binds albumin in heart failure.", "Aspirin vs. albumin. Heart failure"),
         "terms.json": json.dumps(terms).encode(),
     }
     paths = [f"{write_files(tmp_path, files)}/{name}" for name in ("work", "tree", "terms.json")]
-    cli.main(["mine_relationships", *paths, "--fraction=1", "--ignore-case", "--phrases", f"--output={tmp_path}/out"])
-    [triple] = spark.read.parquet(f"{tmp_path}/out").collect()
+    options = ["--fraction=1", "--ignore-case", "--phrases", "--abbreviations", "vs.", "in."]
+    cli.main(["mine_relationships", *paths, *options, f"--output={tmp_path}/out"])
+    triple, abbreviated = spark.read.parquet(f"{tmp_path}/out").orderBy("para_idx").collect()
+    assert abbreviated.chemical_evidence == "Aspirin/NNP vs/NN ./SYM albumin/NN ./SYM"
     assert (triple.chemical, triple.protein, triple.disease) == ("aspirin", "albumin", "heart failure")
     assert triple.disease_evidence == "Aspirin/NNP binds/NN albumin/NN in/NN heart/NN failure/NN ./SYM"

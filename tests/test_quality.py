@@ -1,14 +1,15 @@
 """Approximate and learned jobs: their error bounds and held-out quality, on sample tables and on awkward rows."""
 
+import itertools
 import random
 
 import numpy as np
 import pytest
 
-from litlode.models import embeddings, taggers, word_kinds
+from litlode.models import embeddings, link_prediction, taggers, word_kinds
 from litlode.operators.contexts import merge_term_units
 from litlode.operators.matching import phrase_table
-from litlode.plans import findings, graph, learning, text, words
+from litlode.plans import findings, graph, learning, text, wiki, words
 from litlode.plans.inputs import Inputs
 from litlode.storage.workspace import Workspace
 from tests import odd_tables, quality
@@ -59,15 +60,28 @@ def test_near_words_are_found_among_copies(measure, tmp_path, themes):
     assert measure(words.nearest_words_approx, Expected(odd_tables.write_tables(tmp_path, word_vectors=rows))) >= 0.9
 
 
+@pytest.mark.parametrize("tables", ["sample", "large_sample"])
+@pytest.mark.parametrize("job", [words.nearest_words_approx, findings.related_articles_approx])
+def test_the_indexes_find_nine_in_ten_true_neighbours(request, measure, job, tables):
+    assert measure(job, request.getfixturevalue(tables)) >= 0.9
+
+
 def test_word_vectors_put_terms_together(measure, sample):
     assert measure(words.train_word_vectors, sample) >= 0.1
 
 
-def test_a_word_model_too_large_to_copy_learns_as_much(measure, sample, nothing_is_small):
-    assert measure(words.train_word_vectors, sample) >= 0.1
+def test_words_below_the_minimum_count_take_no_part_in_training(spark, nothing_is_small):
+    lines = spark.range(20, numPartitions=1).selectExpr("id", "sequence(1, 1500) AS places")
+    common = "string(pmod(hash(id, at), 9))"
+    plain, padded = (
+        lines.selectExpr(f"flatten(transform(places, at -> array({listed}))) AS words")
+        for listed in (common, f"{common}, concat(id, '-', at)")
+    )
+    models = [embeddings.fit_embeddings(corpus, embeddings.SkipGram(8, replicas=1)) for corpus in (plain, padded)]
+    assert_same_rows(*map(rows_of, models))
 
 
-def test_shards_learn_in_the_same_coordinates(spark, nothing_is_small):
+def test_replicas_learn_in_the_same_coordinates(spark):
     """Lines draw their words from one of eight topics, so a word's nearest other word should share its topic."""
     line = "transform(sequence(1, 20), at -> concat(id % 8, '-', pmod(hash(id, at), 30))) AS words"
     corpus = spark.range(100_000).selectExpr(line)
@@ -97,9 +111,10 @@ def test_fewer_words_than_clusters(measure, odd):
     assert measure(words.cluster_word_vectors, odd)[1] == 1
 
 
-def test_word_kinds_are_predicted_for_held_out_words(spark, measure, sample, tmp_path):
-    accuracy = measure(words.classify_word_kinds, sample, work_dir=str(tmp_path))
-    assert accuracy >= 0.7
+@pytest.mark.parametrize(("tables", "least"), [("sample", 0.7), ("large_sample", 0.85)])
+def test_word_kinds_are_predicted_for_held_out_words(spark, request, measure, tmp_path, tables, least):
+    accuracy = measure(words.classify_word_kinds, request.getfixturevalue(tables), work_dir=str(tmp_path))
+    assert accuracy >= least
     assert Workspace(spark, str(tmp_path)).read("word_kind_accuracy").first().accuracy == pytest.approx(accuracy)
 
 
@@ -118,7 +133,16 @@ def test_an_examples_own_kind_has_no_say_in_its_prediction(spark):
 def test_future_links_are_ranked_better_than_chance(spark, measure, sample, tmp_path):
     auc = measure(graph.predict_future_links, sample, work_dir=str(tmp_path))
     assert auc >= 0.7
-    assert Workspace(spark, str(tmp_path)).read("ranking_quality").first().auc == pytest.approx(auc, abs=0.01)
+    reported = Workspace(spark, str(tmp_path)).read("ranking_quality").first()
+    assert reported.is_learned and reported.auc == pytest.approx(auc, abs=0.01)
+
+
+def test_a_ranking_with_nothing_to_learn_from_says_so(spark, caplog):
+    terms = [("a", "chemical", "zn"), ("a", "protein", "renin"), ("b", "protein", "renin"), ("b", "disease", "gout")]
+    mentions = spark.createDataFrame(terms, ["path", "kind", "term"]).selectExpr("*", "0 para_idx", "2000 pub_year")
+    predictions = link_prediction.predict_future_links(mentions)
+    assert rows_of(predictions) == [("zn", "gout", 1, False, 0.5, False)] and "nothing to learn" in caplog.text
+    assert rows_of(link_prediction.ranking_quality(predictions)) == [(1, 0, False, None)]
 
 
 def test_later_articles_change_no_score(spark, sample, tmp_path):
@@ -154,6 +178,40 @@ def test_entity_tagger_finds_held_out_mentions_and_can_be_loaded_again(spark, sa
     assert tagged.first().predicted == list(labels)
 
 
+def test_entity_tagger_on_enough_sentences(measure, large_sample):
+    assert measure(learning.train_entity_tagger, large_sample) >= 0.8
+
+
+def test_any_number_of_tags_can_be_learned(spark, tmp_path):
+    rows = [(at, "train" if at < 201 else "test", [f"w{at % 201}"], [f"T{at % 201}"], ["O"]) for at in range(402)]
+    tagged = rows_of(learning.train_pos_tagger(spark, odd_tables.write_tables(tmp_path, annotated_sentences=rows)))
+    assert len(tagged) == 201 and all(row[3] == row[4] for row in tagged)
+
+
+def test_evidence_tags_follow_the_context(measure, large_sample):
+    familiar, bound = measure(learning.tag_evidence_in_context, large_sample)
+    assert familiar >= 0.95 and bound >= 0.8
+
+
+@pytest.mark.parametrize("repeats", [0, 10])
+def test_one_word_of_the_evidence_gets_two_tags_or_none_without_training(spark, tmp_path, repeats):
+    examples = [(["we", "dose"], ["PRP", "VB"]), (["the", "dose"], ["DT", "NN"])] * repeats
+    folder = odd_tables.write_tables(
+        tmp_path,
+        annotated_sentences=[(at, "train", *example, ["O", "O"]) for at, example in enumerate(examples)],
+        article_files=[("a.nxml", None, odd_tables.DAY, odd_tables.article("we dose the dose aspirin albumin fever"))],
+    )
+    rows = learning.tag_evidence_in_context(spark, folder).collect()
+    assert [row.tags and row.tags[:4] for row in rows] == [["PRP", "VB", "DT", "NN"] if repeats else None] * 3
+
+
+@pytest.mark.parametrize(("tables", "least"), [("odd", 0), ("large_sample", 0.8)])
+def test_entities_are_learned_from_thesaurus_labels(spark, request, measure, tmp_path, tables, least):
+    f1 = measure(wiki.label_wiki_entities, request.getfixturevalue(tables), work_dir=str(tmp_path))
+    reported = Workspace(spark, str(tmp_path)).read("wiki_entity_scores").where("kind IS NULL").first()
+    assert f1 >= least and reported.f1 == pytest.approx(f1)
+
+
 def test_discovered_names_include_frequent_terms_and_new_ones(spark, measure, sample, tmp_path):
     found, known = measure(learning.discover_new_terms, sample, work_dir=str(tmp_path))
     assert found >= 0.85 and 0.6 <= known < 1
@@ -178,3 +236,29 @@ def test_wordings_that_connect_the_same_terms_share_a_relation_type(spark, tmp_p
     assert groups == {frozenset(f"{verb}/VBZ" for verb in own) for own in verbs.values()}
     assert {(row.left_kind, row.right_kind) for row in rows} == {("chemical", "protein")}
     assert {(row.uses, row.term_pairs) for row in rows} == {(3, 3)}
+
+
+def test_several_planted_types_per_pair_of_kinds_are_recovered(spark, tmp_path):
+    draw, branches = random.Random(0), {"chem": "D01", "prot": "D12", "dis": "C01"}
+    planted = {
+        (*kinds, number): [f"{kinds[0]}{kinds[1]}{number}{ending}" for ending in "abc"]
+        for kinds in itertools.combinations(branches, 2)
+        for number in range(3)
+    }
+    statements = [
+        f"{left}{first} {draw.choice(verbs)} {right}{second}."
+        for (left, right, number), verbs in planted.items()
+        for first, second, _ in itertools.product(range(6), range(6), range(12))
+        if (first + second) % 3 == number or draw.random() < 0.02
+    ]
+    names = [(f"{kind}{number}", [branch]) for kind, branch in branches.items() for number in range(6)]
+    folder = odd_tables.write_tables(
+        tmp_path,
+        citation_abstracts=[(at, None, None, statement) for at, statement in enumerate(statements)],
+        descriptor_records=[(at, odd_tables.descriptor(*name)) for at, name in enumerate(names)],
+        tag_lexicon=[(verb, "VBZ", 1) for verbs in planted.values() for verb in verbs],
+    )
+    rows = learning.learn_abstract_relation_types(spark, folder, str(tmp_path / "work"), types=9).collect()
+    groups = {frozenset(row.wording for row in rows if row.relation_type == one.relation_type) for one in rows}
+    assert groups == {frozenset(f"{verb}/VBZ" for verb in verbs) for verbs in planted.values()}
+    assert Workspace(spark, str(tmp_path / "work")).read("relation_type_quality").first().kappa > 0.4
