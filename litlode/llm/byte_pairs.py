@@ -11,6 +11,7 @@ Ids are packed as described in `token_ids`. An empty text has none, and repeated
 from __future__ import annotations
 
 import base64
+import functools
 import itertools
 import math
 import re
@@ -32,6 +33,7 @@ from litlode.llm.words import bytes_of
 
 # Contractions, and runs of letters, digits, other marks or blanks. Each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class BytePairs(NamedTuple):
@@ -106,13 +108,14 @@ class _PrefixTables:
             if len(token) == 1 or rank in self.halves:
                 self.suffixes.add_word(token, (rank, len(token)))
         self.suffixes.make_automaton()
+        self.stay_apart = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def split(self, text: str) -> list[str]:
         if not self.late_characters.search(text):
             return self.pattern.findall(text)
         return [text[match.start() : match.end()] for match in self.pattern.finditer(text.translate(self.stand_ins))]
 
-    def stay_apart(self, left: int, right: int) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of two tokens, latest first, and see whether one across their border comes earlier."""
         ranks, halves, spellings, limit = self.ranks, self.halves, self.spellings, math.inf
         while ranks.get(spellings[left] + spellings[right], limit) >= limit:
@@ -127,9 +130,9 @@ class _PrefixTables:
 
     def extend(self, piece: str, last: list[int]) -> list[int]:
         """Complete the table of one piece, of which `last` covers a prefix."""
-        done = len(last)
+        done, stay_apart = len(last), self.stay_apart
         for end, (token, length) in self.suffixes.iter(piece, max(0, done - self.longest)):
-            if end == done and (length > end or self.stay_apart(last[end - length], token)):
+            if end == done and (length > end or stay_apart(last[end - length], token)):
                 last.append(token)
                 done += 1
         # A piece that is a token counts as that token even if no merges lead to it.
