@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litlode.llm.packing_plan import Placement, plan_packing
-from litlode.operators.joins import broadcast_if_small, lookup_table
+from litlode.operators.joins import broadcast_if_small
 from litlode.storage.scratch import materialize
 
 CAPACITY = 2048
@@ -30,7 +30,7 @@ def _ranked(pieces: DataFrame, keys: Sequence[str], most_of_a_length: int) -> Da
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     shifts = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("shift"))
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*[F.col("row")[key] for key in keys]))
-    shifted = laned.withColumn("place", place).join(lookup_table(shifts), ["length", "lane"])
+    shifted = laned.withColumn("place", place).join(shifts.hint("merge"), ["length", "lane"])
     return shifted.selectExpr("row", "length", "shift + place - 1 AS rank")
 
 
