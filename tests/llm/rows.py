@@ -1,6 +1,5 @@
 """Made-up documents for the tests, among them the awkward ones that every operator must survive."""
 
-import os
 import random
 
 SYLLABLES = "an be ca do el fi go hu in ja ké lo mü na or pi ra so tu ve".split()
@@ -36,9 +35,5 @@ def awkward_documents(spark, *clashing: str):
     return spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", *extra)
 
 
-def sample_folder(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

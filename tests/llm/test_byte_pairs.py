@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from litlode.llm import byte_pairs, jobs
 from litlode.llm.byte_pairs import BytePairs
 from litlode.llm.token_ids import id_array, pack_ids, tokenizer_file
-from tests.llm.rows import awkward_documents, documents, plan_of, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import awkward_documents, documents, plan_of
 
 FRAGMENTS = [*"aaabeeht  \n\t'sl09.!é日🙂\u00a0\u0301\u088f\U00011de0", "the", "ing", "'ll", "----", "    "]
 BYTES = {bytes([byte]): byte for byte in range(256)}

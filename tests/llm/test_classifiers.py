@@ -8,7 +8,8 @@ from litlode.llm import jobs
 from litlode.llm.labelled import choose_examples
 from litlode.llm.quality import document_statistics, fit_quality, score_quality
 from litlode.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.rows import awkward_documents, documents, plan_of, prose, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import awkward_documents, documents, plan_of, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"
 CLASSIFIERS = [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]

@@ -2,7 +2,8 @@ import pytest
 
 import corpus_pipeline
 from litlode.llm import jobs
-from tests.llm.rows import awkward_documents, documents, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import awkward_documents, documents
 
 
 def test_junk_abuse_and_copies_go_and_clean_documents_are_packed(spark):

@@ -7,7 +7,8 @@ import pytest
 from litlode.llm import jobs
 from litlode.llm.license_templates import Template, default_templates
 from litlode.llm.licenses import align_in_band, scan_licenses, winnow
-from tests.llm.rows import awkward_documents, documents, plan_of, prose, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import awkward_documents, documents, plan_of, prose
 
 SAMPLE_STATEMENTS = {
     "All rights reserved": "All-Rights-Reserved",

@@ -12,7 +12,8 @@ from litlode.llm.binary_codes import Quantizer
 from litlode.llm.embedding_duplicates import embedding_groups
 from litlode.llm.groups import stars
 from litlode.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.rows import awkward_documents, documents, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import awkward_documents, documents
 
 VECTORS = "vec_id bigint, embedding array<double>"
 

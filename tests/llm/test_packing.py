@@ -13,7 +13,8 @@ from litlode.llm.packing import assemble_sequences, pack_pieces
 from litlode.llm.packing_plan import linear_groups, plan_packing
 from litlode.llm.pieces import cut_into_pieces, text_encoder
 from litlode.llm.token_ids import pack_ids, tokenizer_file
-from tests.llm.rows import AWKWARD_TEXTS, awkward_documents, documents, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import AWKWARD_TEXTS, awkward_documents, documents
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,8 @@ from litlode.llm import jobs
 from litlode.llm.pseudo_likelihood import fit_masked_model, score_likelihood
 from litlode.llm.window_network import WindowNetwork
 from litlode.llm.words import split_words
-from tests.llm.rows import awkward_documents, documents, sample_folder
+from tests.files import sample_folder
+from tests.llm.rows import awkward_documents, documents
 
 # A made-up language in which an animal and its sound go together.
 SENTENCES = ["the cat purrs.", "the dog barks.", "the cow moos.", "the owl hoots."]
