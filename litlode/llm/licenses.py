@@ -180,7 +180,7 @@ def scan_licenses(
     if not templates or not 0 < min_coverage <= 1:
         raise ValueError("Give at least one template, and a min_coverage in (0, 1]")
     index_bytes = _INDEX_BYTES_PER_CHARACTER * sum(len(template.text) for template in templates)
-    if index_bytes > max(BROADCAST_BYTES.default, BROADCAST_BYTES.of(docs.sparkSession)):
+    if index_bytes > BROADCAST_BYTES.of(docs.sparkSession):
         raise ValueError(f"The templates exceed {BROADCAST_BYTES.key}; scan for them in several batches")
     index = _Index(templates, min_coverage)
     return with_computed(docs, [whole_text(text)], _MATCHES, lambda: index.scan)

@@ -33,6 +33,7 @@ _SHARES = 1 << 20
 _BATCH_TOKENS = 2048
 _COUNTING_BYTES = 8 << 20
 _WORD_EDGE = 256
+_LONGEST_ENTRY = 64
 
 
 def _capitalised(words: pa.Array) -> np.ndarray:
@@ -154,14 +155,15 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count and train on all of `docs` (doc_id, text). Repeated rows count each time; no rows give a valid model.
 
-    The lexicon holds the words that occur twice and make up `rarest_share` of the tokens, of which there
-    cannot be more than its inverse. Each replica learns from about `replica_tokens` before it is averaged.
+    The lexicon holds the words of up to 64 bytes that occur twice and make up `rarest_share` of the tokens, of
+    which there cannot be more than its inverse. Each replica learns from about `replica_tokens`.
     """
     texts = docs.select(F.xxhash64("doc_id", text).alias("draw"), whole_text(text).alias("text"))
     counted = texts.select("text").mapInArrow(_word_counts, "word binary, uses bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
     total = counts.selectExpr("coalesce(sum(uses), 0)").first()[0]
-    frequent = counts.where(F.col("uses") >= max(2, math.ceil(total * rarest_share))).toArrow()
+    is_frequent = F.col("uses") >= max(2, math.ceil(total * rarest_share))
+    frequent = counts.where(is_frequent & (F.length("word") <= _LONGEST_ENTRY)).toArrow()
     words, uses = frequent.sort_by([("uses", "descending"), ("word", "ascending")]).columns
     lexicon = Lexicon.of(words.combine_chunks(), uses.to_numpy(), total, network)
 
