@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import weakref
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -48,16 +49,21 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
 
     if not (letters := _plain_letters(tokenizer)):
         return encode
-    is_plain, tokenize = re.compile(f"[{''.join(map(chr, letters))}]+[.,]?").fullmatch, tokenizer.model.tokenize
+    is_plain, tokenize = re.compile(f"[{''.join(map(chr, letters))}]+").fullmatch, tokenizer.model.tokenize
 
-    def encode_word(word: bytes) -> bytes:
-        if not is_plain(spelled := word.decode()):
-            return encode(word)
-        if word[-1] in b".,":
-            return words[word[:-1]] + words[word[-1:]]
+    def encode_part(part: bytes) -> bytes:
+        if not is_plain(spelled := part.decode()):
+            return encode(part)
         return pack_ids([token.id for token in tokenize(spelled.translate(letters))])
 
+    def encode_word(word: bytes) -> bytes:
+        if word[-1] in b".," and is_plain(word[:-1].decode()):
+            return parts[word[:-1]] + parts[word[-1:]]
+        return encode_part(word)
+
     words = Memo(encode_word)
+    # Without a cycle of references, the memo is freed with its task and does not pile up in a reused worker.
+    parts = weakref.proxy(words)
     return lambda text: b"".join(map(words.__getitem__, text.split()))
 
 
