@@ -20,7 +20,7 @@ from litlode.storage.scratch import materialize
 
 CAPACITY = 2048
 _LEAST_LANES = 256
-_LANE_ROWS = 250_000
+_LANE_ROWS = 8192
 
 
 def _ranked(pieces: DataFrame, keys: Sequence[str], most_of_a_length: int) -> DataFrame:
