@@ -6,6 +6,8 @@ is described by the term pairs that it connects and by its own verbs, and the wo
 
 from __future__ import annotations
 
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,15 @@ from litlode.operators.neighbours import unit_vector
 from litlode.operators.tagging import tag_tokens
 from litlode.operators.text import TOKEN_KEY
 from litlode.operators.vocabulary import KINDS
+from litlode.storage.scratch import checkpoint
 
 WORDING_KEY = ("left_kind", "right_kind", "wording")
 
 # Verbs, modals, prepositions and particles carry a relationship; nouns and modifiers only decorate it.
 _LINKING_TAGS = r"\A(VB.*|MD|IN|TO|RP)\z"
 _HASHED_AXES = 256
-_VERB_WEIGHT = 0.2
+_VERB_STEM = "([^ ]+?)(?:ing|e?[ds]|e)?/VB"
+_VERB_WEIGHT = 0.5
 
 
 def linking_wordings(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -38,31 +42,40 @@ def linking_wordings(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     return wordings.where("contains(wording, '/VB')").groupBy(*PAIR_KEY, "wording").agg(F.count("*").alias("uses"))
 
 
-def _describe(uses: DataFrame) -> DataFrame:
-    """A `point` per wording: its hashed term pairs and verbs at length 1, then a mark for each of its kinds.
+def _profiles(uses: DataFrame) -> DataFrame:
+    """A `profile` per wording: the roots of its counts per term pair and verb stem, hashed with random signs.
 
-    Pairs count in either order, so a passive wording meets its active one. As in correspondence analysis, a trait
-    is weighted down by the root of its total, which keeps the few very frequent pairs from deciding everything.
+    Pairs count in either order, so a passive wording meets its active one.
     """
     pair = "least(left_term, right_term) || ' ' || greatest(left_term, right_term)"
-    verbs = "filter(split(wording, ' '), word -> contains(word, '/VB'))"
-    traits = uses.selectExpr(*WORDING_KEY, "uses", f"posexplode(array({pair}) || {verbs}) AS (at, trait)")
-    totals = lookup_table(traits.groupBy("trait").agg(F.sum("uses").alias("total")))
-    signed_weight = f"IF(xxhash64(trait) < 0, -1, 1) * IF(at = 0, 1, {_VERB_WEIGHT}) * uses / sqrt(total)"
-    marks = ", ".join(f"double('{kind}' IN (left_kind, right_kind))" for kind in KINDS)
-    # The tiny filler gives a direction even to a wording whose traits cancel out.
-    vector = f"transform(sequence(0, {_HASHED_AXES - 1}), axis -> coalesce(axes[axis], 1e-9D))"
+    stems = f"regexp_extract_all(wording, '{_VERB_STEM}')"
+    traits = uses.selectExpr(*WORDING_KEY, "uses", f"posexplode(array({pair}) || {stems}) AS (at, trait)")
+    counts = traits.groupBy(*WORDING_KEY, "at", "trait").agg(F.sum("uses").alias("uses"))
+    profile = F.expr(f"transform(sequence(0, {_HASHED_AXES - 1}), axis -> coalesce(axes[axis], 0D))")
     return (
-        traits.join(totals, "trait")
-        .groupBy(*WORDING_KEY, F.pmod(F.hash("trait"), F.lit(_HASHED_AXES)).alias("axis"))
-        .agg(F.expr(f"sum({signed_weight}) AS weight"))
+        counts.groupBy(*WORDING_KEY, F.pmod(F.hash("trait"), F.lit(_HASHED_AXES)).alias("axis"))
+        .agg(F.expr(f"sum(sign(xxhash64(trait)) * IF(at = 0, 1, {_VERB_WEIGHT}) * sqrt(uses)) AS weight"))
         .groupBy(*WORDING_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "weight"))).alias("axes"))
-        .withColumn("vector", F.expr(vector))
-        .select(*WORDING_KEY, F.concat(unit_vector(), F.expr(f"array({marks})")).alias("point"))
+        .select(*WORDING_KEY, array_to_vector(profile).alias("profile"))
     )
 
 
+def _describe(uses: DataFrame, types: int) -> DataFrame:
+    """A `point` per wording: its profile's main directions at length 1, then a mark for each of its kinds.
+
+    Keeping only as many directions as there are types removes most of the noise of pairs seen once.
+    """
+    profiles = checkpoint(_profiles(uses))
+    if profiles.count() > 1:
+        reducer = PCA(k=min(max(types, 1), _HASHED_AXES), inputCol="profile", outputCol="reduced")
+        profiles = reducer.fit(profiles).transform(profiles).withColumn("profile", F.col("reduced"))
+    # The tiny extra axis gives a direction even to a wording that has none of the main ones.
+    vectors = profiles.withColumn("vector", F.array_append(vector_to_array("profile"), 1e-9))
+    marks = ", ".join(f"double('{kind}' IN (left_kind, right_kind))" for kind in KINDS)
+    return vectors.select(*WORDING_KEY, F.concat(unit_vector(), F.expr(f"array({marks})")).alias("point"))
+
+
 def type_agreement(uses: DataFrame, typed: DataFrame) -> DataFrame:
     """One row that rates the types without labels, on the ground that a pair of terms mostly keeps to one type.
 
@@ -92,7 +105,7 @@ def learn_relation_types(uses: DataFrame, types: int = 20, seed: int = 42) -> Da
     totals = uses.groupBy(*WORDING_KEY).agg(
         F.sum("uses").alias("uses"), F.count("*").alias("term_pairs"), example.alias("example")
     )
-    points = totals.join(_describe(uses), list(WORDING_KEY))
+    points = totals.join(_describe(uses, types), list(WORDING_KEY))
     is_common = F.col("uses") >= totals.agg(F.avg("uses")).first()[0]
     typed = k_means(points, types, seed, is_common, weightCol="uses").withColumnRenamed("cluster", "relation_type")
     statement = F.concat_ws(" ", "left_kind", "wording", "right_kind")

@@ -262,3 +262,9 @@ def test_several_planted_types_per_pair_of_kinds_are_recovered(spark, tmp_path):
     groups = {frozenset(row.wording for row in rows if row.relation_type == one.relation_type) for one in rows}
     assert groups == {frozenset(f"{verb}/VBZ" for verb in verbs) for verbs in planted.values()}
     assert Workspace(spark, str(tmp_path / "work")).read("relation_type_quality").first().kappa > 0.4
+
+
+def test_the_types_of_the_sample_abstracts_agree_with_their_pairs_of_terms(spark, sample, tmp_path):
+    learning.learn_abstract_relation_types(spark, sample.data_dir, str(tmp_path))
+    reported = Workspace(spark, str(tmp_path)).read("relation_type_quality").first()
+    assert reported.kappa > 0.3 and reported.least_uses >= 10
