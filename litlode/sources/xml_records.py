@@ -72,12 +72,13 @@ def _file_pieces(root: str, container: str, record: str, path: str, start: int)
         yield size, ""
 
 
-def _survey(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_starts(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each split where its first few pieces start, and `onward`, where the first one beyond it does."""
     for split in (split for batch in batches for split in batch.to_pylist()):
         starts = []
         for offset, _ in pieces(split["path"], split["start"]):
-            starts += [offset][: _KEPT_STARTS - len(starts)]
+            if len(starts) < _KEPT_STARTS:
+                starts.append(offset)
             if offset >= split["stop"]:
                 break
         yield pa.RecordBatch.from_pylist([split | {"starts": starts, "onward": offset}])
@@ -90,18 +91,18 @@ def _aligned(splits: DataFrame, pieces: Pieces, tasks: int) -> DataFrame:
     step. The few that have not done so by their true start are scanned again from there.
     """
 
-    def surveyed(some: DataFrame) -> DataFrame:
-        spread = some.repartition(tasks, "path", "number")
-        return spread.mapInArrow(functools.partial(_survey, pieces), f"{_SPLITS}, starts array<bigint>, onward bigint")
+    def scanned(some: DataFrame) -> DataFrame:
+        schema = f"{_SPLITS}, starts array<bigint>, onward bigint"
+        return some.repartition(tasks, "path", "number").mapInArrow(functools.partial(_scan_starts, pieces), schema)
 
-    known = materialize(surveyed(splits))
+    known = materialize(scanned(splits))
     while True:
         handed_on = known.selectExpr("path", "number + 1 AS number", "onward AS true_start")
         moved = known.join(handed_on, ["path", "number"], "left").withColumn("start", F.zeroifnull("true_start"))
         in_step = F.expr("number = 0 OR array_contains(starts, start)")
         if moved.where(~in_step).isEmpty():
             return moved.select(splits.columns)
-        again = surveyed(moved.where(~in_step).select(splits.columns))
+        again = scanned(moved.where(~in_step).select(splits.columns))
         known = materialize(moved.where(in_step).select(known.columns).union(again))
 
 
