@@ -1,0 +1,49 @@
+"""Unpacking a large bzip2 file with many tasks, so that it can be read from any place like a plain one."""
+
+from __future__ import annotations
+
+import bisect
+import itertools
+import os
+import posixpath
+import re
+
+from pyspark.sql import SparkSession
+
+from litlode.sources.archive import open_filesystem
+from litlode.storage import filesystem
+from litlode.storage.scratch import shared_folder
+
+# The names under which Spark's text source sees a file and splits it between its compressed blocks.
+SPLITTABLE_NAME = r"(\A|/)[^_./][^/]*\.bz2\z"
+
+
+class UnpackedFile:
+    """A bzip2 file's content, kept in parts in the shared folder and read as one stream."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = filesystem.make_temporary_folder(spark, shared_folder(spark)) + "/parts"
+        spark.read.text(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path), lineSep="\n").write.text(self._folder)
+        parts = filesystem.glob(spark, f"{self._folder}/part-*")
+        self._names = sorted(map(posixpath.basename, parts), key=lambda name: (len(name), name))
+        sizes = (filesystem.total_bytes(spark, f"{self._folder}/{name}") for name in self._names)
+        self._ends, self._at = list(itertools.accumulate(sizes)), 0
+
+    def size(self) -> int:
+        return self._ends[-1]
+
+    def seek(self, at: int) -> int:
+        self._at = at
+        return at
+
+    def read(self, most: int) -> bytes:
+        """Some of the next bytes; none only at the end."""
+        part = bisect.bisect_right(self._ends, self._at)
+        if part == len(self._ends):
+            return b""
+        system, base = open_filesystem(self._folder)
+        with system.open_input_file(posixpath.join(base, self._names[part])) as file:
+            file.seek(self._at - self._ends[part], os.SEEK_END)
+            data = file.read(most)
+        self._at += len(data)
+        return data

@@ -21,6 +21,7 @@ from litlode.functions.markup import encoding_of
 from litlode.functions.xml_pieces import RecordScanner
 from litlode.session import TASK_INPUT_BYTES, cores
 from litlode.sources.archive import list_files, open_filesystem
+from litlode.sources.unpacking import SPLITTABLE_NAME, UnpackedFile
 from litlode.storage import filesystem
 from litlode.storage.scratch import materialize
 
@@ -43,7 +44,9 @@ def _decoded(piece: bytes, encoding: str) -> str:
         return piece.decode(encoding, "replace").replace("�", "\0")
 
 
-def _file_pieces(root: str, container: str, record: str, path: str, start: int) -> Iterator[tuple[int, str]]:
+def _file_pieces(
+    root: str, unpacked: dict[str, UnpackedFile], container: str, record: str, path: str, start: int
+) -> Iterator[tuple[int, str]]:
     """(offset, text) of a file's pieces from `start`, and then of its end.
 
     A compressed or UTF-16 file can only be read from its beginning, so all of its pieces count as lying there.
@@ -60,6 +63,8 @@ def _file_pieces(root: str, container: str, record: str, path: str, start: int)
         compression = next((name for name, signature in _SIGNATURES.items() if head.startswith(signature)), None)
         encoding = encoding_of(opened(compression).read(_HEAD_BYTES) if compression else head)
         is_wide = re.match("utf-?(16|32)", encoding)
+        if path in unpacked:
+            stream, size, compression = unpacked[path], unpacked[path].size(), compression if is_wide else None
         if compression or is_wide:
             stream = opened(compression)
             if is_wide:
@@ -128,7 +133,7 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
     own, for the parser to reject. `position` is unique, and sorts the rows by file and then in their order.
 
     Files are split at `spark.litlode.taskInputBytes`. One that is compressed, which is told from its content,
-    is read by one task.
+    is read by one task, except that a `.bz2` file with more than a core's share of the input is unpacked first.
     """
     root, split_bytes = filesystem.qualify(spark, path), TASK_INPUT_BYTES.of(spark)
     if filesystem.is_folder(spark, root):
@@ -139,9 +144,18 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
         root, name = posixpath.split(root)
         files = spark.sql("SELECT ? AS path, bigint(?) AS size_bytes", [name, total])
 
+    unpacked, share = {}, max(split_bytes, total // cores(spark))
+    if largest > share:
+        dominant = files.where((F.col("size_bytes") > share) & F.col("path").rlike(SPLITTABLE_NAME)).collect()
+        unpacked = {file.path: UnpackedFile(spark, f"{root}/{file.path}") for file in dominant}
+    if sizes := {name: file.size() for name, file in unpacked.items()}:
+        new_size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("path")]
+        files = files.withColumn("size_bytes", F.coalesce(new_size, "size_bytes"))
+        total += sum(sizes.values())
+
     numbered = files.withColumn("number", F.expr(f"explode(sequence(0, size_bytes div {split_bytes}))"))
     bounds = "path", "number", f"number * {split_bytes} AS start", f"(number + 1) * {split_bytes} AS stop"
-    pieces = functools.partial(_file_pieces, root, container, record)
+    pieces = functools.partial(_file_pieces, root, unpacked, container, record)
     tasks = max(cores(spark), math.ceil(total / split_bytes))
     splits = numbered.where(F.col("size_bytes") < split_bytes).selectExpr(*bounds)
     if largest >= split_bytes:

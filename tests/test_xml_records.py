@@ -1,11 +1,13 @@
 """Cutting XML files into records. All pages, records and damage are made up for the tests."""
 
+import bz2
 import gzip
 
 import pytest
 
 from litlode.plans import vocabulary, wiki
 from litlode.session import TASK_INPUT_BYTES
+from litlode.sources.xml_records import read_xml_records
 from tests.compare import assert_same_rows
 from tests.files import write_files, xml_file
 from tests.odd_tables import write_tables
@@ -49,6 +51,20 @@ def test_export_files_are_cut_as_xml_whatever_their_names(spark, tmp_path, split
     assert_same_rows(texts.where("export_file = 'quoting.xml'"), from_table.collect())
 
 
+def test_a_large_bzip2_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path):
+    pages = [page(number, f"{number**5}\r\n<![CDATA[<page>]]>") for number in range(9000)]
+    folder = write_files(tmp_path, {"pages [1].xml.bz2": bz2.compress(xml_file("mediawiki", pages), 1)})
+    keys = (TASK_INPUT_BYTES.key, "spark.sql.files.maxPartitionBytes")
+    try:
+        for key in keys:
+            spark.conf.set(key, 40_000)
+        records = sorted(read_xml_records(spark, folder, "mediawiki", "page").collect())
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    assert [row.xml for row in records] == pages and len({row.position.number for row in records}) > 10
+
+
 def test_thesaurus_records_keep_what_is_nested_in_them_and_their_encoding(spark, tmp_path, splits):
     records = [record("outer", record("inner") * 3), record("noted", "<!-- was <DescriptorRecord> 7 -->")]
     records += [record("café"), record("cut").removesuffix("</DescriptorRecord>")]
