@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import re
-import weakref
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from litlode.llm.batches import Memo, in_slices, whole_text
+from litlode.llm.batches import in_slices, whole_text
 from litlode.llm.token_ids import ID_BYTES, pack_ids
 
 # Latin, Greek and Cyrillic end here. Their letters are normalized one by one and never combine with each other.
 _ALPHABETS_END = 0x0530
+# Punctuation that starts neither a contraction nor a special token, and so never joins the letters before it.
+_CLOSING_MARKS = '!"#$%&()*+,-./:;=>?@^_`{|}~'
+_SLICE_BYTES = 8 << 20
 
 
 def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
@@ -35,36 +39,40 @@ def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
     return {code: found[0][1:-1] for code, found in framed.items() if len(found) == 1}
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its packed ids, for the JSON definition of a tokenizer.
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their packed ids, for the JSON definition of a tokenizer.
 
-    Where white space only separates words, each distinct word is encoded once, which is several times faster.
+    Where white space only separates words, each distinct word of the texts is encoded once, and words of plain
+    letters go straight to the tokenizer's model. That gives the same ids about ten times faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    letters, tokenize = _plain_letters(tokenizer), tokenizer.model.tokenize
+    alphabet = "".join(map(chr, letters))
 
-    def encode(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def encode(texts: pa.Array) -> pa.Array:
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([pack_ids(encoding.ids) for encoding in encodings], pa.binary())
 
-    if not (letters := _plain_letters(tokenizer)):
-        return encode
-    is_plain, tokenize = re.compile(f"[{''.join(map(chr, letters))}]+").fullmatch, tokenizer.model.tokenize
+    def encode_plain(words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS).dictionary_encode()
+        spelled = (stem.translate(letters) for stem in stems.dictionary.to_pylist())
+        stem_ids = pa.array([pack_ids([token.id for token in tokenize(stem)]) for stem in spelled], pa.binary())
+        marks = pc.utf8_ltrim(words, alphabet).dictionary_encode()
+        mark_ids = encode(marks.dictionary).take(marks.indices)
+        return pc.binary_join_element_wise(stem_ids.take(stems.indices), mark_ids, b"")
 
-    def encode_part(part: bytes) -> bytes:
-        if not is_plain(spelled := part.decode()):
-            return encode(part)
-        return pack_ids([token.id for token in tokenize(spelled.translate(letters))])
+    def encode_by_word(texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^[{alphabet}]+[{_CLOSING_MARKS}]*$"))
+        ids = pa.concat_arrays([encode(words.filter(~is_plain)), encode_plain(words.filter(is_plain))])
+        in_order = ids.take(is_plain.argsort(kind="stable").argsort(kind="stable"))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order.take(coded.indices)), b"")
 
-    def encode_word(word: bytes) -> bytes:
-        if word[-1] in b".," and is_plain(word[:-1].decode()):
-            return parts[word[:-1]] + parts[word[-1:]]
-        return encode_part(word)
-
-    words = Memo(encode_word)
-    # Without a cycle of references, the memo is freed with its task and does not pile up in a reused worker.
-    parts = weakref.proxy(words)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+    return encode_by_word if letters else encode
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
@@ -78,15 +86,17 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(definition.value)
-        for rows in in_slices(batches):
-            encoded = (encode(value) + ending for value in rows["text"].cast(pa.binary()).to_pylist())
+        for rows in in_slices(batches, _SLICE_BYTES):
+            encoded = (ids + ending for ids in encode(rows["text"]).to_pylist())
             pieces = [
                 (row, start, ids[start * ID_BYTES : (start + capacity) * ID_BYTES])
                 for row, ids in enumerate(encoded)
                 for start in range(0, len(ids) // ID_BYTES, capacity)
             ]
             owners, starts, ids = map(pa.array, zip(*pieces))
-            yield pa.record_batch({"doc_id": rows["doc_id"].take(owners), "start": starts, "ids": ids})
+            columns = {"doc_id": rows["doc_id"].take(owners), "start": starts, "ids": ids}
+            yield from in_slices([pa.record_batch(columns)])
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(text).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, ids binary").selectExpr(

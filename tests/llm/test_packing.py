@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,13 +75,14 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
 
 
 @pytest.mark.parametrize("name", [jobs.WORD_VOCABULARY, "byte_bpe_50k.json"])
-def test_remembered_words_encode_like_whole_texts(name):
+def test_single_words_encode_like_whole_texts(name):
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
-    alphabet = [*map(chr, range(0x530)), *"  ..,,''aest" * 60, "<|endoftext|>"]
+    alphabet = [*map(chr, range(0x530)), *"  ..,,''aest!|<" * 60, "<|endoftext|>"]
     texts = [*filter(None, AWKWARD_TEXTS), *("".join(draw.choices(alphabet, k=30)) for _ in range(3000))]
     encode = text_encoder(tokenizer.to_str())
-    for text in texts:
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert encode(pa.array(["", ""])).to_pylist() == [b"", b""]
+    for text, ids in zip(texts, encode(pa.array(["skipped", *texts]).slice(1)).to_pylist(), strict=True):
+        assert ids == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def test_awkward_documents_come_back_out_of_their_sequences(spark, tokenizer):
