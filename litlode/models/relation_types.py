@@ -27,6 +27,7 @@ _LINKING_TAGS = r"\A(VB.*|MD|IN|TO|RP)\z"
 _HASHED_AXES = 256
 _VERB_STEM = "([^ ]+?)(?:ing|e?[ds]|e)?/VB"
 _VERB_WEIGHT = 0.5
+_LEAST_SHARE_OF_MEAN = 0.2
 
 
 def linking_wordings(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -100,6 +101,7 @@ def learn_relation_types(uses: DataFrame, types: int = 20, seed: int = 42) -> Da
     """Give each of the stored `linking_wordings` a `relation_type`, whose `type_name` is its most used wording.
 
     Types are founded by the wordings of at least average use, so that a stray one joins a type and starts none.
+    If some types have under a fifth of the mean use, the wordings are clustered again into that many fewer.
     """
     example = F.min_by(F.struct("left_term", "right_term"), F.struct(-F.col("uses"), "left_term", "right_term"))
     totals = uses.groupBy(*WORDING_KEY).agg(
@@ -107,7 +109,12 @@ def learn_relation_types(uses: DataFrame, types: int = 20, seed: int = 42) -> Da
     )
     points = totals.join(_describe(uses, types), list(WORDING_KEY))
     is_common = F.col("uses") >= totals.agg(F.avg("uses")).first()[0]
-    typed = k_means(points, types, seed, is_common, weightCol="uses").withColumnRenamed("cluster", "relation_type")
+    while True:
+        typed = k_means(points, types, seed, is_common, weightCol="uses").withColumnRenamed("cluster", "relation_type")
+        sizes = [size for _, size in typed.groupBy("relation_type").sum("uses").collect()]
+        if not (slight := sum(size < _LEAST_SHARE_OF_MEAN * sum(sizes) / len(sizes) for size in sizes)):
+            break
+        types -= slight
     statement = F.concat_ws(" ", "left_kind", "wording", "right_kind")
     names = typed.groupBy("relation_type").agg(
         F.min_by(statement, F.struct(-F.col("uses"), statement)).alias("type_name")
