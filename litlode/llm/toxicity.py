@@ -40,6 +40,8 @@ _MARKER_LENGTH, _MARKER_SHARE, _MARKER_EVIDENCE = 5, 0.75, 12.0
 _LONGEST_ENTRY = 64
 # Keeps zstandard from storing a short window raw, which would hide what the dictionary saves.
 _PADDING = b"\x01" * 32
+# zstandard finds no match that starts in a dictionary's last eight bytes, which is where its best entry would be.
+_DICTIONARY_TAIL = bytes(8)
 _RIDGE = 0.3
 _NEWTON_STEPS = 30
 
@@ -62,7 +64,7 @@ def _compressed_length(content: bytes) -> Callable[[bytes], int]:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=5, window_log=20, hash_log=17, chain_log=17
     )
-    dictionary = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + _DICTIONARY_TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     frame = len(compress(_PADDING))

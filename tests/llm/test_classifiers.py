@@ -77,6 +77,16 @@ def test_toxicity_generalises_to_unseen_forms_and_reads_to_the_end(spark):
     assert clean < 0.3 and abusive > 0.7
 
 
+def test_a_short_insult_is_caught_when_it_is_the_most_common_one(spark):
+    # The insults are invented for the test.
+    texts = [prose(seed, 60) for seed in range(200)]
+    texts[::4] = [f"{text} zwurx zwurx {'snorkwitz' * (at % 4 > 0)}" for at, text in enumerate(texts[::4])]
+    labels = spark.createDataFrame([(at, 1, int(at % 4 == 0)) for at in range(200)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert model.dictionaries.toxic.endswith(b" zwurx ")
+    assert score_toxicity(documents(spark, [prose(999, 60) + " Zwurx, zwurx!"]), model).first().score > 0.7
+
+
 @pytest.mark.parametrize("fit, score", CLASSIFIERS)
 def test_awkward_rows(spark, fit, score):
     docs = awkward_documents(spark, "score", "label", "profile")
