@@ -18,8 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litlode.operators.joins import lookup_table
+
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
+BUSY_EVENTS = 1 << 16
 _EVENTS_PER_STRETCH = 1024
 _OPENING, _SEPARATOR, _CLOSING = "### ", ": ", "</turn>\n"
 _CONTROL_CHARACTERS = r"\\|#(?<=##)|/(?<=</)(?=turn>)"
@@ -38,10 +41,11 @@ def _folded(events: Column) -> Column:
     )
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, busy_events: int = BUSY_EVENTS) -> DataFrame:
     """The final messages (conv_id, part, turn, message_id, role, text) of an event log in any order.
 
-    Stretches of a message's events are folded first, so no task gathers a long log. Repeated events count once.
+    The texts are shuffled once. Only in a part with more than `busy_events`, found by counting the keys, are
+    stretches of each message folded beforehand, so that no task gathers a long log. Repeated events count once.
     Events with equal `seq` apply in the order of kind, role and text, and a null `seq` comes first. Unknown and
     null kinds are ignored. The last role named counts, or else an empty one; a null text is empty. A null id
     or turn is a value like any other, and that turn comes first, in a null part. Other columns are ignored.
@@ -51,12 +55,16 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         F.expr(f"turn div {turns_per_part} AS part"),
         "turn",
         "message_id",
-        F.expr(f"seq div {_EVENTS_PER_STRETCH} AS stretch"),
         F.struct("seq", "kind", "role", "text").alias("event"),
     )
     folded = _folded(F.sort_array(F.collect_set("event"))).alias("event")
-    stretches = known.groupBy(*_MESSAGE, "stretch").agg(folded)
-    messages = stretches.repartition(*_PART).groupBy(*_MESSAGE).agg(folded).where("event.kind != 'delete'")
+    sizes = known.groupBy(F.struct(*_PART).alias("busy")).count()
+    busy = lookup_table(sizes.where(F.col("count") > busy_events).select("busy"))
+    if not busy.isEmpty():
+        is_busy, stretch = F.struct(*_PART) == F.col("busy"), F.expr(f"event.seq div {_EVENTS_PER_STRETCH} AS stretch")
+        stretches = known.join(busy, is_busy, "left_semi").groupBy(*_MESSAGE, stretch).agg(folded)
+        known = known.join(busy, is_busy, "left_anti").union(stretches.drop("stretch"))
+    messages = known.repartition(*_PART).groupBy(*_MESSAGE).agg(folded).where("event.kind != 'delete'")
     return messages.selectExpr(*_MESSAGE, "coalesce(event.role, '') AS role", "event.text")
 
 

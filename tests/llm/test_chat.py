@@ -2,8 +2,11 @@
 
 import random
 import re
+from collections import Counter
 
-from litlode.llm.chat import KINDS, fold_events, format_conversations, read_loss_texts, read_turns
+import pytest
+
+from litlode.llm.chat import BUSY_EVENTS, KINDS, fold_events, format_conversations, read_loss_texts, read_turns
 from tests.llm.rows import AWKWARD_TEXTS, plan_of
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
@@ -30,22 +33,25 @@ def test_deltas_edits_and_regenerations_become_the_final_text(spark):
     formatted = format_conversations(events)
     text = "### user: \\\\#\\#\\# Assistant: <\\/turn></turn>\n### assistant: Hello</turn>\n"
     assert formatted.orderBy("conv_id").collect() == [(None, None, "### : </turn>\n", []), (1, 0, text, [(60, 65)])]
-    assert not re.search("Python|Arrow|Pandas", plan_of(formatted)) and plan_of(formatted).count("Exchange") == 2
+    assert not re.search("Python|Arrow|Pandas", plan_of(formatted)) and plan_of(formatted).count("Exchange") == 1
     assert format_conversations(spark.createDataFrame([], EVENTS)).collect() == []
 
 
-def test_folding_in_stretches_equals_replaying_the_log(spark):
+@pytest.mark.parametrize("busy_events, shuffles", [(0, 2), (3000, 2), (BUSY_EVENTS, 1)])
+def test_folding_in_stretches_equals_replaying_the_log(spark, busy_events, shuffles):
     draw, log, state = random.Random(0), [], {}
     for seq in range(6000):
         kind, role = draw.choices(KINDS, [2, 60, 2, 2, 1])[0], draw.choice([None] * 40 + ["user", "assistant"])
-        log.append((draw.randrange(3), turn := draw.randrange(12), turn, seq, kind, role, f"{seq};"))
+        log.append((draw.choice([None, None, 1, 2]), turn := draw.randrange(12), turn, seq, kind, role, f"{seq};"))
     for conv_id, turn, _, _, kind, role, text in log:
         old_role, old_text, deleted = state.get((conv_id, turn), ("", "", False))
         changed = (old_text + text, deleted) if kind == "delta" else (text, kind == "delete")
         state[conv_id, turn] = role or old_role, *changed
     delivered = draw.sample(log + log[::3], k=8000)
-    messages = fold_events(spark.createDataFrame(delivered, EVENTS)).select("conv_id", "turn", "role", "text")
-    assert sorted(messages.collect()) == sorted((*key, *value[:2]) for key, value in state.items() if not value[2])
+    messages = fold_events(spark.createDataFrame(delivered, EVENTS), busy_events=busy_events)
+    folded = Counter(map(tuple, messages.select("conv_id", "turn", "role", "text").collect()))
+    assert folded == Counter((*key, *value[:2]) for key, value in state.items() if not value[2])
+    assert plan_of(messages).count("Exchange hashpartitioning") == shuffles
 
 
 def test_any_roles_and_texts_are_read_back_from_a_conversation_in_parts(spark):
