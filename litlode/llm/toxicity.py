@@ -111,12 +111,15 @@ def _window_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": coded.dictionary.cast(pa.string()), "uses": np.bincount(codes), "toxic": toxic})
 
 
-def train_dictionaries(examples: DataFrame, entries: int) -> Dictionaries:
+def train_dictionaries(examples: DataFrame, entries: int) -> tuple[Dictionaries, Dictionaries]:
     """Fill each dictionary with the `entries` windows that are most useful for its class of (text, label) rows.
 
     Like zstandard's own trainer this rates content by its short substrings and puts the best last, where
     matches are cheapest. But that trainer goes by frequency alone, and toxic documents consist mostly of
     ordinary words, so here a toxic entry must hold a substring that sets the classes apart.
+
+    The second pair is for calibration. It lacks the entries that a single example gave, so that each example
+    compresses about as it would if it were new.
     """
     totals = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")
     counted = examples.mapInArrow(_window_uses, "word string, uses bigint, toxic bigint")
@@ -130,13 +133,15 @@ def train_dictionaries(examples: DataFrame, entries: int) -> Dictionaries:
     markers = substrings.groupBy("marker").agg(*totals).where((share >= _MARKER_SHARE) & (evidence >= _MARKER_EVIDENCE))
     marked = substrings.where(share > 0.5).join(lookup_table(markers.select("marker")), "marker")
 
-    def content(candidates: DataFrame) -> bytes:
-        best = candidates.orderBy(F.desc("uses"), "word").limit(entries).collect()
-        return " ".join(["", *(row.word for row in reversed(best)), ""]).encode()
-
     toxic = lookup_table(marked.select("word", "uses").distinct())
     ordinary = windows.select("word", others.alias("uses")).where("uses > 0").join(toxic, "word", "left_anti")
-    return Dictionaries(content(ordinary), content(toxic))
+    best = [words.orderBy(F.desc("uses"), "word").limit(entries).collect() for words in (ordinary, toxic)]
+
+    def filled(least_uses: int) -> Dictionaries:
+        kept = ([row.word for row in reversed(rows) if row.uses >= least_uses] for rows in best)
+        return Dictionaries(*(" ".join(["", *words, ""]).encode() for words in kept))
+
+    return filled(1), filled(2)
 
 
 def _calibrate(profiles: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple[np.ndarray, float]:
@@ -169,10 +174,10 @@ def fit_toxicity(
     chosen = choose_examples(docs, labels, label, examples_per_class, text)
     spread = chosen.rows.repartition(shuffle_width(docs.sparkSession), "doc_id")
     examples = materialize(spread.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-    dictionaries = train_dictionaries(examples, dictionary_entries)
+    dictionaries, as_if_new = train_dictionaries(examples, dictionary_entries)
 
     def start():
-        profile = _profiler(dictionaries)
+        profile = _profiler(as_if_new)
         return lambda texts: [to_lists(profile(texts))]
 
     profiled = with_computed(examples, [F.col("text")], "profile array<double>", start)
