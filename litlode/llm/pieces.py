@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from litlode.llm.batches import in_slices, whole_text
-from litlode.llm.token_ids import ID_BYTES, pack_ids
+from litlode.llm.token_ids import ID_BYTES, ID_TYPE, pack_ids
 
 # Latin, Greek and Cyrillic end here. Their letters are normalized one by one and never combine with each other.
 _ALPHABETS_END = 0x0530
 # Punctuation that starts neither a contraction nor a special token, and so never joins the letters before it.
 _CLOSING_MARKS = '!"#$%&()*+,-./:;=>?@^_`{|}~'
 _SLICE_BYTES = 8 << 20
+_KNOWN_WORD_BYTES = 16 << 20
 
 
 def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
@@ -39,6 +40,31 @@ def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
     return {code: found[0][1:-1] for code, found in framed.items() if len(found) == 1}
 
 
+class _KnownWords:
+    """Asks a tokenizer's model for the ids of words, and remembers its first answers, in which the common words are."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        ids, ends = [], [0]
+        for tokens in map(self.tokenize, words.to_numpy(zero_copy_only=False)):
+            for token in tokens:
+                ids.append(token.id)
+            ends.append(len(ids))
+        buffers = map(pa.py_buffer, (np.array(ends, np.int32) * ID_BYTES, np.array(ids, ID_TYPE)))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        # Codes follow the order of first appearance, so the known words keep their places and the new ones follow.
+        known, coded = len(self.words), pa.concat_arrays([self.words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self.ids, self._ask(coded.dictionary[known:])])
+        if coded.dictionary.nbytes + ids.nbytes <= _KNOWN_WORD_BYTES:
+            self.words, self.ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
+
+
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their packed ids, for the JSON definition of a tokenizer.
 
@@ -48,8 +74,8 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    letters, tokenize = _plain_letters(tokenizer), tokenizer.model.tokenize
-    alphabet = "".join(map(chr, letters))
+    letters, known = _plain_letters(tokenizer), _KnownWords(tokenizer)
+    alphabet, spellings = "".join(map(chr, letters)), [letters.get(code, " ") for code in range(_ALPHABETS_END)]
 
     def encode(texts: pa.Array) -> pa.Array:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -57,8 +83,8 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
 
     def encode_plain(words: pa.Array) -> pa.Array:
         stems = pc.ascii_rtrim(words, _CLOSING_MARKS).dictionary_encode()
-        spelled = (stem.translate(letters) for stem in stems.dictionary.to_pylist())
-        stem_ids = pa.array([pack_ids([token.id for token in tokenize(stem)]) for stem in spelled], pa.binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(stems.dictionary)], stems.dictionary), " ")
+        stem_ids = known.encode(pc.split_pattern(joined[0].as_py().translate(spellings), " ").values)
         marks = pc.utf8_ltrim(words, alphabet).dictionary_encode()
         mark_ids = encode(marks.dictionary).take(marks.indices)
         return pc.binary_join_element_wise(stem_ids.take(stems.indices), mark_ids, b"")

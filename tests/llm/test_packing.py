@@ -15,7 +15,7 @@ from litlode.llm.packing_plan import linear_groups, plan_packing
 from litlode.llm.pieces import cut_into_pieces, text_encoder
 from litlode.llm.token_ids import pack_ids, tokenizer_file
 from tests.files import sample_folder
-from tests.llm.rows import AWKWARD_TEXTS, awkward_documents, documents
+from tests.llm.rows import AWKWARD_TEXTS, awkward_documents, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +85,14 @@ def test_single_words_encode_like_whole_texts(name):
         assert ids == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("known_bytes", [0, 9000, 1 << 20])
+def test_words_remembered_from_earlier_slices_keep_their_ids(tokenizer, monkeypatch, known_bytes):
+    monkeypatch.setattr("litlode.llm.pieces._KNOWN_WORD_BYTES", known_bytes)
+    encode = text_encoder(tokenizer.to_str())
+    for text in [prose(0, 300), "12 34", prose(0, 300).upper(), *(prose(seed, 300) for seed in range(6))]:
+        assert encode(pa.array([text])).to_pylist() == [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)]
+
+
 def test_awkward_documents_come_back_out_of_their_sequences(spark, tokenizer):
     docs = awkward_documents(spark, "ids", "length")
     pieces = cut_into_pieces(docs, tokenizer_file(jobs.WORD_VOCABULARY), 64, 0)
