@@ -1,5 +1,6 @@
 """Preparing text as training data for language models: filtering, deduplication, tokenizing and packing.
 
 Operators go from DataFrames to DataFrames. Those that add columns keep every input row and column, and
-replace a column that has the name of one they add. A null text counts as an empty one throughout.
+replace a column that has the name of one they add. A null text counts as an empty one throughout, a text of
+any length is processed whole, and a table without rows gives a result without rows.
 """

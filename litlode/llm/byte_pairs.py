@@ -161,7 +161,10 @@ class _PrefixTables:
 
 
 def encode(docs: DataFrame, vocabulary: BytePairs, text: str = "text") -> DataFrame:
-    """Add `ids`, the tokens of each whole text. Time is linear in the text, however long its pieces are."""
+    """Add `ids`, the tokens of each whole text, replacing a column of that name. Null and empty texts have none.
+
+    Time is linear in the text, however long its pieces are.
+    """
 
     def start():
         tables = _PrefixTables(vocabulary)

@@ -173,8 +173,9 @@ def scan_licenses(
 
     `coverage` is the share of a template's words that were aligned. It must reach `min_coverage`, and eight
     words, or all of a shorter template. `start` and `end` count code points from 0, with `end` excluded.
-    Of overlapping matches the best aligned stays; ties go to coverage, then to the earlier template. A text
-    without a match gets an empty list. The templates go to every task, so their size is checked.
+    Of overlapping matches the best aligned stays; ties go to coverage, then to the earlier template. A null or
+    empty text, like any other without a match, gets an empty list. Repeated rows are each scanned, and a column
+    named `licenses` is replaced. The templates go to every task, so their size is checked.
     """
     templates = list(default_templates() if templates is None else templates)
     if not templates or not 0 < min_coverage <= 1:

@@ -164,6 +164,7 @@ def compare_versions(pairs: DataFrame, old: str, new: str, result: str = "differ
     `removed` and `added` are the sorted digests of the paragraphs that only the old or only the new text has.
     Sketches start at `width` and are made four times wider until peeling is `complete`; the field `width` says
     how wide. `likeness` is the share of all distinct paragraphs that both have, and 1 if neither has any.
+    A null or empty text has none. Repeated rows are each compared, and a column named `result` is replaced.
     """
 
     def reconcile(digests: Column) -> Column:

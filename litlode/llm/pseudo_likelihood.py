@@ -179,7 +179,8 @@ def fit_masked_model(
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
     """Add `n_tokens`, `log_likelihood` (natural, summed over all tokens) and `perplexity`; lower is more fluent.
 
-    A text without tokens has the log-likelihood 0 and a null perplexity.
+    A null text or one without tokens has the log-likelihood 0 and a null perplexity. Repeated rows are each
+    scored, and columns with these three names are replaced.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -130,5 +130,8 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
-    """Add `score`, the probability that the whole text is of good quality. A text without words scores 0."""
+    """Add `score`, the probability that the whole text is of good quality, replacing a column of that name.
+
+    Null, empty and blank texts score 0. Only the text counts, so repeated rows score alike and ids may be null.
+    """
     return with_computed(docs, [whole_text(text)], f"`{score}` double", lambda: lambda texts: [model.scores(texts)])

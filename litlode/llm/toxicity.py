@@ -190,7 +190,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
-    """Add `score`, the probability that the text is toxic, from all of its windows. A text without words scores 0."""
+    """Add `score`, the probability that the text is toxic, from all of its windows, replacing a column of that name.
+
+    Null texts and those without words score 0. Only the text counts, so repeated rows score alike and ids may be null.
+    """
 
     def start():
         profile = _profiler(model.dictionaries)
