@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood: the sum of each token's log-probability given both sides.
 
 Tokens are words and punctuation marks. The probability is factored by word class (Goodman, 2001): a window
-network predicts the class, and corpus counts give the word within it. Words too rare for the lexicon form
-classes of their own and are spelled out byte by byte, so every token has a proper probability.
+network predicts the class, and corpus counts give the word within it. Every word of the corpus keeps its count:
+the frequent ones in a lexicon that each task holds, all others in a table that is joined. Those others form
+classes of their own, which keep a share for unseen words. Only unseen words are spelled out byte by byte.
 
 Counts and training cover every token of every document. Spark deals the documents to replicas, which train
 from the same weights and are then averaged. Their number follows the corpus, not the cluster.
@@ -10,8 +11,10 @@ from the same weights and are then averaged. Their number follows the corpus, no
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,6 +28,7 @@ from litlode.functions.arrays import owners_of
 from litlode.llm.batches import in_slices, sum_over_tasks, whole_text, with_computed
 from litlode.llm.window_network import WindowNetwork
 from litlode.llm.words import Words, bytes_of, run_sums, split_words
+from litlode.operators.joins import lookup_table
 from litlode.storage.scratch import materialize
 
 # Replicas are averaged after these shares of the corpus; early, while they could still drift apart.
@@ -34,6 +38,7 @@ _BATCH_TOKENS = 2048
 _COUNTING_BYTES = 8 << 20
 _WORD_EDGE = 256
 _LONGEST_ENTRY = 64
+_RARE_USES = "text_key binary, word binary, times bigint, log_unseen double"
 
 
 def _capitalised(words: pa.Array) -> np.ndarray:
@@ -61,7 +66,10 @@ def _frequency_bands(counts: np.ndarray, bands: int) -> np.ndarray:
 
 
 class Lexicon(NamedTuple):
-    """The frequent words. Their entries start at 2, after those for all other lower-case and capitalised words."""
+    """The frequent words. Their entries start at 2, after those for all other lower-case and capitalised words.
+
+    The `log_shares` of those two are for a single use, and `log_unseen` has the uses that they keep for unseen words.
+    """
 
     words: pa.BinaryArray
     classes: np.ndarray
@@ -69,13 +77,19 @@ class Lexicon(NamedTuple):
     log_shares: np.ndarray
     class_shares: np.ndarray
     log_spelling: np.ndarray
+    log_unseen: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, counts: np.ndarray, total: int, network: WindowNetwork) -> Lexicon:
-        """From words in descending order of their counts, and the count of all tokens."""
+    def of(
+        cls, words: pa.Array, counts: np.ndarray, rare: np.ndarray, once: np.ndarray, network: WindowNetwork
+    ) -> Lexicon:
+        """From words in descending order of their counts, and per case the other words' tokens and those seen `once`.
+
+        Unseen words are expected as often as words were seen once (Good, 1953).
+        """
         classes = np.concatenate([[0, 1], 2 * _frequency_bands(counts, network.classes // 2 - 1) + _capitalised(words)])
-        counts = np.concatenate([np.full(2, (total - counts.sum() + 1) / 2), counts])
-        class_counts = np.bincount(classes, counts, network.classes)
+        class_counts = np.bincount(classes, np.concatenate([rare + 0.5, counts]), network.classes)
+        unseen = once + 0.5
         # Symbol 0 lies beyond the text's ends. Words without an embedding of their own use their class's.
         own = 1 + network.classes + np.arange(len(classes))
         steps = np.bincount(np.concatenate(_spelling_steps(words)[:2]), minlength=(_WORD_EDGE + 2) * (_WORD_EDGE + 1))
@@ -84,26 +98,30 @@ class Lexicon(NamedTuple):
             words,
             classes,
             np.where(own < network.symbols, own, 1 + classes),
-            np.log(counts / class_counts[classes]),
+            np.log(np.concatenate([1 / (rare + unseen), counts / class_counts[classes[2:]]])),
             (class_counts + 0.01) / (class_counts + 0.01).sum(),
             np.log(spelling / spelling.sum(axis=1, keepdims=True)).ravel(),
+            np.log(unseen),
         )
 
     def entries(self, words: pa.Array) -> np.ndarray:
         found = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         return np.where(found < 0, _capitalised(words), found + 2)
 
-    def log_within_class(self, words: pa.Array, entries: np.ndarray) -> np.ndarray:
-        result, is_rare = self.log_shares[entries], entries < 2
-        inner, ends, lengths = _spelling_steps(words.filter(is_rare))
-        result[is_rare] += run_sums(self.log_spelling[inner], lengths) + self.log_spelling[ends]
-        return result
+    def log_uses_if_unseen(self, words: pa.Array) -> np.ndarray:
+        """What stands in for the count of a word that the corpus lacks."""
+        inner, ends, lengths = _spelling_steps(words)
+        spelled = run_sums(self.log_spelling[inner], lengths) + self.log_spelling[ends]
+        return self.log_unseen[_capitalised(words)] + spelled
 
 
 class MaskedModel(NamedTuple):
+    """`rare_counts` has (word, uses) for every word outside the lexicon. The copies sent to tasks go without it."""
+
     lexicon: Lexicon
     network: WindowNetwork
     weights: np.ndarray
+    rare_counts: DataFrame | None = None
 
     def windows(self, words: Words, entries: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Every token once, as batches of (places, contexts, classes) that each draw on all the texts."""
@@ -116,13 +134,25 @@ class MaskedModel(NamedTuple):
         for places in (slice(first, None, batches) for first in range(batches)):
             yield places, padded[around + centres[places]].T, self.lexicon.classes[entries[places]]
 
-    def token_log_probabilities(self, words: Words) -> np.ndarray:
-        entries = self.lexicon.entries(words.values)
-        result = self.lexicon.log_within_class(words.values, entries)
+    def entry_log_probabilities(self, words: Words, entries: np.ndarray) -> np.ndarray:
+        """Each token's log-probability; for a word outside the lexicon, the log of its uses is still to be added."""
+        result = self.lexicon.log_shares[entries]
         for places, contexts, classes in self.windows(words, entries):
             result[places] += self.network.log_probabilities(self.weights, contexts, classes)
         return result
 
+    def token_log_probabilities(self, words: Words) -> np.ndarray:
+        """For a close look at a few texts. Runs a job to fetch the counts of their rare words."""
+        entries = self.lexicon.entries(words.values)
+        rare = words.values.filter(entries < 2)
+        result = self.entry_log_probabilities(words, entries)
+        if len(rare):
+            asked = self.rare_counts.sparkSession.createDataFrame(pa.table({"word": rare.unique()}))
+            known = self.rare_counts.join(F.broadcast(asked), "word", "semi").toArrow()
+            log_uses = pc.ln(known["uses"].take(pc.index_in(rare, known["word"])))
+            result[entries < 2] += pc.coalesce(log_uses, pa.array(self.lexicon.log_uses_if_unseen(rare))).to_numpy()
+        return result
+
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in in_slices(batches, _COUNTING_BYTES):
@@ -130,6 +160,37 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counted.flatten(), names=["word", "uses"])
 
 
+def _split_counts(counts: DataFrame, lexicon_words: int, network: WindowNetwork) -> tuple[Lexicon, DataFrame, int]:
+    """The lexicon, the counts of all other words, and the number of tokens. Equally frequent words stay together."""
+    may_enter = (F.col("uses") > 1) & (F.length("word") <= _LONGEST_ENTRY)
+    capitalised = F.expr("substr(word, 1, 1) BETWEEN binary('A') AND binary('Z')")
+    tally = counts.groupBy("uses", may_enter, capitalised).count().collect()
+    uses, eligible, case, words = np.array(sorted(tally, reverse=True), np.int64).reshape(-1, 4).T
+    most_outside = int(uses[np.cumsum(words * eligible) > lexicon_words].max(initial=0))
+    rare = np.bincount(case, words * uses * (uses * eligible <= most_outside), 2)
+    once = np.bincount(case, words * (uses == 1), 2)
+
+    is_frequent = may_enter & (F.col("uses") > most_outside)
+    frequent = counts.where(is_frequent).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    lexicon = Lexicon.of(frequent["word"].combine_chunks(), frequent["uses"].to_numpy(), rare, once, network)
+    return lexicon, counts.where(~is_frequent), int(words @ uses)
+
+
+def _rare_uses(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text and each of its words outside the lexicon."""
+    for rows in in_slices(batches):
+        words = split_words(rows["text"], marks=True)
+        is_rare = lexicon.entries(words.values) < 2
+        rare = words.values.filter(is_rare).dictionary_encode()
+        if distinct := len(rare.dictionary):
+            owners = owners_of(words.per_text)[is_rare].astype(np.int64)
+            pairs, times = np.unique(owners * distinct + rare.indices.to_numpy(), return_counts=True)
+            text, word = np.divmod(pairs, distinct)
+            log_unseen = lexicon.log_uses_if_unseen(rare.dictionary)[word]
+            columns = [rows["text_key"].take(text), rare.dictionary.take(word), times, log_unseen]
+            yield pa.record_batch(columns, names=["text_key", "word", "times", "log_unseen"])
+
+
 def _averaged_replicas(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
     """Train a copy on each partition, and average the copies by the tokens that they saw."""
 
@@ -146,7 +207,7 @@ def _averaged_replicas(texts: DataFrame, model: MaskedModel, rate: float) -> Mas
 def fit_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
-    rarest_share: float = 1e-6,
+    lexicon_words: int = 100_000,
     epochs: int = 1,
     rate: float = 0.02,
     replica_tokens: int = 2_000_000,
@@ -155,17 +216,13 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count and train on all of `docs` (doc_id, text). Repeated rows count each time; no rows give a valid model.
 
-    The lexicon holds the words of up to 64 bytes that occur twice and make up `rarest_share` of the tokens, of
-    which there cannot be more than its inverse. Each replica learns from about `replica_tokens`.
+    The lexicon holds at most `lexicon_words` repeated words of up to 64 bytes, the most frequent ones. The counts of
+    all other words stay in a table that lasts as long as the session. Each replica learns from about `replica_tokens`.
     """
     texts = docs.select(F.xxhash64("doc_id", text).alias("draw"), whole_text(text).alias("text"))
     counted = texts.select("text").mapInArrow(_word_counts, "word binary, uses bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    total = counts.selectExpr("coalesce(sum(uses), 0)").first()[0]
-    is_frequent = F.col("uses") >= max(2, math.ceil(total * rarest_share))
-    frequent = counts.where(is_frequent & (F.length("word") <= _LONGEST_ENTRY)).toArrow()
-    words, uses = frequent.sort_by([("uses", "descending"), ("word", "ascending")]).columns
-    lexicon = Lexicon.of(words.combine_chunks(), uses.to_numpy(), total, network)
+    lexicon, rare_counts, total = _split_counts(counts, lexicon_words, network)
 
     model = MaskedModel(lexicon, network, network.initial_weights(lexicon.class_shares, seed))
     share = F.pmod("draw", F.lit(_SHARES)) / _SHARES
@@ -173,19 +230,36 @@ def fit_masked_model(
         replicas = max(1, math.ceil(total * (high - low) / replica_tokens))
         dealt = texts.where((share >= low) & (share < high)).repartition(replicas, "draw").sortWithinPartitions("draw")
         model = _averaged_replicas(dealt, model, rate * (1 - (epoch + (low + high) / 2) / epochs))
-    return model
+    return model._replace(rare_counts=rare_counts)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
     """Add `n_tokens`, `log_likelihood` (natural, summed over all tokens) and `perplexity`; lower is more fluent.
 
     A null text or one without tokens has the log-likelihood 0 and a null perplexity. Repeated rows are each
-    scored, and columns with these three names are replaced.
+    scored, and columns with these three names are replaced. `docs` is read twice: at once, to look up its rare
+    words, and again for the result.
     """
+    in_task = model._replace(rare_counts=None)
+    key, n_rare, mean = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "n_rare", "mean"))
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         words = split_words(texts, marks=True)
-        return [words.per_text, run_sums(model.token_log_probabilities(words), words.per_text)]
-
-    scored = with_computed(docs, [whole_text(text)], "n_tokens bigint, log_likelihood double", lambda: score)
+        entries = in_task.lexicon.entries(words.values)
+        terms = in_task.entry_log_probabilities(words, entries), entries < 2
+        return [words.per_text, *(run_sums(values, words.per_text) for values in terms)]
+
+    text_key = F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32))
+    texts = docs.select(text_key.alias("text_key"), whole_text(text).alias("text"))
+    used = texts.mapInArrow(functools.partial(_rare_uses, model.lexicon), _RARE_USES)
+    # Parquet's size understates the table's, so Spark must not choose to broadcast it.
+    counted = used.join(model.rare_counts.hint("merge"), "word", "left")
+    # Equal texts share a key. Unlike the sum over their rare tokens, the mean is the same for any number of copies.
+    log_uses = F.sum(F.col("times") * F.coalesce(F.log("uses"), "log_unseen")) / F.sum("times")
+    means = lookup_table(counted.groupBy(F.col("text_key").alias(key)).agg(log_uses.alias(mean)))
+
+    schema = f"n_tokens bigint, log_likelihood double, {n_rare} double"
+    begun = with_computed(docs.withColumn(key, text_key), [whole_text(text)], schema, lambda: score)
+    whole = F.expr(f"log_likelihood + if({n_rare} > 0, {n_rare} * {mean}, 0)")
+    scored = begun.join(means, key, "left").withColumn("log_likelihood", whole).drop(key, n_rare, mean)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from litlode.llm.pseudo_likelihood import fit_masked_model, score_likelihood
 from litlode.llm.window_network import WindowNetwork
 from litlode.llm.words import split_words
 from tests.files import sample_folder
-from tests.llm.rows import awkward_documents, documents
+from tests.llm.rows import awkward_documents, documents, prose
 
 # A made-up language in which an animal and its sound go together.
 SENTENCES = ["the cat purrs.", "the dog barks.", "the cow moos.", "the owl hoots."]
@@ -73,6 +74,31 @@ def test_awkward_rows_score_as_the_sum_over_their_own_tokens(spark):
         assert math.isfinite(row.log_likelihood) and (row.perplexity is None) == (row.n_tokens == 0)
 
 
+def test_the_rarest_and_longest_words_of_a_large_corpus_score_by_their_counts(spark):
+    uses = {"wren": 1, "nightingale": 1, "long" * 20: 3}
+    rare = " ".join(Counter(uses, twice=2).elements())
+    model = fit_masked_model(documents(spark, [" ".join(SENTENCES * 500)] * 260 + [rare]))
+    assert b"twice" in model.lexicon.words.to_pylist()
+    probes = documents(spark, [f"the {word} purrs." for word in [*uses, "unseen"]])
+    *seen, unseen = (row.log_likelihood for row in sorted(score_likelihood(probes, model).collect()))
+    assert np.exp(np.array(seen) - seen[0]) == pytest.approx(list(uses.values()), rel=1e-4)
+    assert -math.inf < unseen < seen[0]
+
+
+@pytest.mark.parametrize("lexicon_words", [0, 30])
+def test_words_outside_a_small_lexicon_keep_their_counts(spark, nothing_is_small, lexicon_words):
+    texts = [prose(seed % 8, 200) for seed in range(10)] + [prose(10, 200).title()]
+    model = fit_masked_model(documents(spark, texts), lexicon_words=lexicon_words)
+    counts, held = Counter(split_words(pa.array(texts), marks=True).values.to_pylist()), model.lexicon.words.to_pylist()
+    rare = {word: uses for word, uses in counts.items() if word not in held}
+    assert len(held) <= lexicon_words and dict(model.rare_counts.collect()) == rare
+
+    in_class = np.bincount(model.lexicon.entries(pa.array(list(rare))), list(rare.values()))
+    assert (in_class + np.exp(model.lexicon.log_unseen)) * np.exp(model.lexicon.log_shares[:2]) == pytest.approx(1)
+    for row in score_likelihood(documents(spark, [texts[0], texts[0], texts[-1], prose(11, 200)]), model).collect():
+        assert row.log_likelihood == pytest.approx(np.log(token_chances(model, row.text)).sum(), rel=1e-5)
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = fit_masked_model(documents(spark, []))
     assert score_likelihood(documents(spark, []), model).collect() == []
