@@ -28,6 +28,8 @@ from litlode.storage.scratch import checkpoint, materialize
 
 _PAIRS = "item bigint, neighbour bigint, similarity double"
 _STRETCH = 256
+# The accepted chance that a pair at the threshold shares its lowest hash in none of the trees.
+_MISS_CHANCE = 1e-5
 
 
 def _closest(queries: pa.RecordBatch, targets: pa.RecordBatch, k: int, threshold: float) -> pa.RecordBatch:
@@ -71,17 +73,23 @@ def _search_trees(profiles: DataFrame, trees: range, k: int, threshold: float) -
 
 
 def _search(k: int, threshold: float, trees: int, profiles: DataFrame) -> DataFrame:
-    """Search further `trees` for just those articles whose neighbours the last ones improved, until there are none."""
+    """Search further `trees` for just those articles whose neighbours the last ones improved, until there are none.
+
+    Articles with fewer than `k` neighbours, or none, also go on until there were enough trees for `_MISS_CHANCE`.
+    """
     asking, found = profiles.withColumn("asks", F.lit(True)), None
     for first in itertools.count(0, trees):
         pairs = _search_trees(asking, range(first, first + trees), k, threshold).withColumn("tree", F.lit(first))
         pairs = pairs if found is None else pairs.unionByName(found.drop("rank"))
         distinct = pairs.repartition("item").groupBy("item", "neighbour", "similarity").agg(F.min("tree").alias("tree"))
         found = checkpoint(top_rows(distinct, k, [F.desc("similarity"), "tree", "neighbour"], ["item"]))
-        improved = found.where(F.col("tree") == first).selectExpr("item", "true AS asks").distinct()
-        if improved.isEmpty():
+        unsettled = found.where(F.col("tree") == first).select("item")
+        if (1 - threshold) ** (first + trees) > _MISS_CHANCE:
+            unsettled = unsettled.union(profiles.select("item").join(found.where(F.col("rank") == k), "item", "anti"))
+        unsettled = unsettled.selectExpr("item", "true AS asks").distinct()
+        if unsettled.isEmpty():
             return found
-        asking = materialize(profiles.join(improved, "item", "left").fillna(False))
+        asking = materialize(profiles.join(unsettled, "item", "left").fillna(False))
 
 
 def related_articles(
