@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import itertools
 import re
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 from xml.parsers import expat
 
-# A cut record looks like one that holds all the following ones. After this many it is taken to be cut.
-_MOST_INNER_RECORDS = 100
 _READ_BYTES = 128 << 10
+_SPOOL_MEMORY_BYTES = 16 << 20
+# Bytes outside ASCII become letters, which keeps the markup and its offsets whatever the encoding.
+_AS_ASCII = bytes(byte if byte < 0x80 else ord("a") + byte % 26 for byte in range(256))
 _TAG_REST = rb"""(?=[\s/>])(?:[^<>"']|"[^<"]*"|'[^<']*')*+>"""
 _OPENING = re.compile(rb"<([^\s<>/!?]+)" + _TAG_REST)
 _QUOTED = rb"!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|\?.*?(?:\?>|\Z)"
@@ -26,6 +30,61 @@ def _element_end(data: bytes, opening: re.Match) -> int | None:
     return None
 
 
+def _left_open(chunks: Iterable[bytes], offset: int) -> set[int]:
+    """Where the element or comment at `offset`, and all still open in it, start if the XML breaks off; else nothing."""
+    parser, starts, closed = expat.ParserCreate(), [], []
+
+    def end_comment(_: str) -> None:
+        if not starts:
+            closed.append(True)
+
+    def end_element(_: str) -> None:
+        del starts[-1:]
+        if not starts:
+            closed.append(True)
+
+    parser.Parse(frame := b"<piece>")
+    parser.StartElementHandler = lambda *_: starts.append(offset + parser.CurrentByteIndex - len(frame))
+    parser.EndElementHandler, parser.CommentHandler = end_element, end_comment
+    with contextlib.suppress(expat.ExpatError):
+        for chunk in chunks:
+            parser.Parse(chunk.translate(_AS_ASCII))
+            if closed:
+                break
+        parser.Parse(b"", True)
+    return set() if closed else {offset, *starts}
+
+
+class _Lookahead:
+    """A stream that can be read ahead any distance: by seeking back, or else by keeping the bytes in `spool`."""
+
+    def __init__(self, stream: BinaryIO, offset: int, spool: BinaryIO, can_seek: bool):
+        self._stream, self._offset, self._spool, self._can_seek = stream, offset, spool, can_seek
+
+    def read(self, size: int) -> bytes:
+        if not (data := self._spool.read(size)):
+            self._spool.truncate(self._spool.seek(0))
+            data = self._stream.read(size)
+        self._offset += len(data)
+        return data
+
+    @contextlib.contextmanager
+    def ahead(self) -> Iterator[Iterator[bytes]]:
+        """The coming bytes in chunks, which `read` gives again after the block."""
+        place = self._spool.tell()
+        yield iter(self._next_chunk, b"")
+        self._spool.seek(place)
+        if self._can_seek:
+            self._stream.seek(self._offset)
+
+    def _next_chunk(self) -> bytes:
+        if not (chunk := self._spool.read(_READ_BYTES)):
+            chunk = self._stream.read(_READ_BYTES)
+            if not self._can_seek:
+                self._spool.write(chunk)
+        return chunk
+
+
 class RecordScanner:
     """Cuts the bytes of one `container` element into its children, and whatever damage lies between them."""
 
@@ -35,15 +94,27 @@ class RecordScanner:
         prolog = rb"\xef\xbb\xbf|<\?[^<]*?\?>|<!DOCTYPE[^<>\[]*(?:\[[^]]*])?\s*>"
         self._framing = re.compile(rb"\s+|%b|</?%b%b" % (prolog, container.encode(), _TAG_REST))
 
-    def pieces(self, stream: BinaryIO, offset: int) -> Iterator[tuple[int, bytes]]:
+    def pieces(self, stream: BinaryIO, offset: int, can_seek: bool = False) -> Iterator[tuple[int, bytes]]:
         """Each piece but blanks, comments and the file's frame with its offset; last, the file's end with no bytes.
 
         `offset` is where the stream stands. What follows a piece's start never depends on what came before it.
         """
-        data, at, ended = b"", 0, False
+        with tempfile.SpooledTemporaryFile(_SPOOL_MEMORY_BYTES) as spool:
+            yield from self._pieces(_Lookahead(stream, offset, spool, can_seek), offset)
+
+    def _pieces(self, stream: _Lookahead, offset: int) -> Iterator[tuple[int, bytes]]:
+        data, at, ended, cut = b"", 0, False, set()
+
+        def closes_later() -> bool:
+            """A cut record looks like one that holds the following ones, until the XML breaks off."""
+            if offset not in cut:
+                with stream.ahead() as chunks:
+                    cut.update(_left_open(itertools.chain([data[at:]], chunks), offset))
+            return offset not in cut
+
         while at < len(data) or not ended:
             framing = self._framing.match(data, at)
-            end = framing.end() if framing else self._piece_end(data, at, ended)
+            end = framing.end() if framing else self._piece_end(data, at, ended, closes_later)
             if end is None:
                 more = stream.read(max(_READ_BYTES, len(data) - at))
                 data, at, ended = data[at:] + more, 0, not more
@@ -53,7 +124,7 @@ class RecordScanner:
             offset, at = offset + end - at, end
         yield offset, b""
 
-    def _piece_end(self, data: bytes, at: int, ended: bool) -> int | None:
+    def _piece_end(self, data: bytes, at: int, ended: bool, closes_later: Callable[[], bool]) -> int | None:
         """The end of a whole element or comment, else the start of the next record; None if more data must tell."""
         end, may_close = None, True
         if data.startswith(b"<!--", at):
@@ -64,7 +135,7 @@ class RecordScanner:
             may_close = False
         if may_close:
             inner = len(self._record_start.findall(data, at + 1, end or len(data)))
-            if inner <= _MOST_INNER_RECORDS and (self._is_whole(data[at:end], inner) if end else not ended):
+            if self._is_whole(data[at:end], inner) if end else not ended and (not inner or closes_later()):
                 return end
         following = self._record_start.search(data, at + 1)
         return following.start() if following else len(data) if ended else None

@@ -72,7 +72,7 @@ def _file_pieces(
             pieces = RecordScanner(container, record, encoding).pieces(stream, 0) if start == 0 else ()
             yield from ((0, _decoded(piece, encoding)) for _, piece in pieces if piece)
         elif not head.startswith(_CHECKSUM_FILE_SIGNATURE):
-            pieces = RecordScanner(container, record, encoding).pieces(stream, stream.seek(start))
+            pieces = RecordScanner(container, record, encoding).pieces(stream, stream.seek(start), can_seek=True)
             yield from ((offset, _decoded(piece, encoding)) for offset, piece in pieces if piece)
         yield size, ""
 

@@ -51,6 +51,22 @@ def test_export_files_are_cut_as_xml_whatever_their_names(spark, tmp_path, split
     assert_same_rows(texts.where("export_file = 'quoting.xml'"), from_table.collect())
 
 
+@pytest.mark.parametrize("inner", [101, 6000], ids=["within one read", "over several reads"])
+def test_a_record_may_quote_or_hold_any_number_of_others(spark, tmp_path, inner):
+    many, cut = page(9, "é") * inner, page(3, closing="")
+    whole = [page(1, f"<![CDATA[{many}]]>"), page(2, many)]
+    after = [cut, *map(page, range(inner)), cut, *whole, *map(page, range(inner))]
+    content = "".join(["<mediawiki>", *whole, f"<!-- {many} -->", *after, "</mediawiki>"]).encode()
+    folder = write_files(tmp_path, {"plain.xml": content, "packed.xml": gzip.compress(content)})
+    spark.conf.set(TASK_INPUT_BYTES.key, 1 << 20)
+    try:
+        records = sorted(read_xml_records(spark, folder, "mediawiki", "page").collect())
+    finally:
+        spark.conf.unset(TASK_INPUT_BYTES.key)
+    assert len(records) == 2 * len(whole + after)
+    assert [row.xml for row in records] == 2 * (whole + after)
+
+
 def test_a_large_bzip2_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path):
     pages = [page(number, f"{number**5}\r\n<![CDATA[<page>]]>") for number in range(9000)]
     folder = write_files(tmp_path, {"pages [1].xml.bz2": bz2.compress(xml_file("mediawiki", pages), 1)})
