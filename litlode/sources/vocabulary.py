@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from litlode.functions.columns import evaluated_once
 from litlode.operators.vocabulary import KINDS, classify_descriptors, close_gaps, normalize_vocabulary
+from litlode.session import shuffle_width
 from litlode.sources.thesaurus import read_descriptors
 from litlode.storage import filesystem
-from litlode.storage.scratch import checkpoint
+from litlode.storage.scratch import checkpoint, shared_folder
 
 # The key of each kind's list, in the order in which they are written.
 LIST_KEYS = {kind: f"{kind}s" for kind in sorted(KINDS)}
@@ -31,15 +32,22 @@ def _entries(lists: DataFrame, *keep: str) -> DataFrame:
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     """Write a gapless vocabulary of any size as one JSON object, in `<path>/vocabulary.json`.
 
-    Each term and each bracket line is a row of its own. They stream into the file, and no list is ever gathered.
+    Each term and each bracket line is a row of its own. Ranges of them are sorted and written in parallel, and
+    then only their bytes are joined, so no list is ever gathered. `path` must not exist yet.
     """
     spark, list_no = vocabulary.sparkSession, F.array_position(F.lit(list(LIST_KEYS)), F.col("kind"))
+    if filesystem.exists(spark, path):
+        raise FileExistsError(path)
     quoted = F.expr("substr(to_json(array(term)), 2, length(to_json(array(term))) - 2)")
     line = F.concat(F.when(F.col("term_ord") == 0, " ").otherwise(","), quoted)
     terms = vocabulary.select((list_no - 1).alias("list_no"), line.alias("line"), "term_ord")
     brackets = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(_BRACKET_LINES)), F.lit(-1))
-    terms.union(brackets).repartition(1).sortWithinPartitions("list_no", "term_ord").select("line").write.text(path)
-    filesystem.rename(spark, *filesystem.glob(spark, f"{path}/part-*"), f"{path}/{SAVED_FILE}")
+    # Stored first, because choosing the ranges reads the lines once more.
+    ranges = checkpoint(terms.union(brackets)).repartitionByRange(shuffle_width(spark), "list_no", "term_ord")
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as scratch:
+        ranges.sortWithinPartitions("list_no", "term_ord").select("line").write.text(f"{scratch}/lines")
+        parts = sorted(filesystem.glob(spark, f"{scratch}/lines/part-*"), key=lambda name: (len(name), name))
+        filesystem.concatenate(spark, parts, f"{path}/{SAVED_FILE}")
 
 
 def _read_saved(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +62,18 @@ def rename(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Cannot rename {path} to {target}")
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
+    """Stream the bytes of `parts` into a new file, which takes the name `target` once it is whole."""
+    partial = f"{target}.{uuid.uuid4().hex}.partial"
+    system, location = _resolve(spark, partial)
+    with contextlib.closing(system.create(location, False)) as output:
+        for part in parts:
+            part_system, part_location = _resolve(spark, part)
+            with contextlib.closing(part_system.open(part_location)) as source:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, output, 1 << 20)
+    rename(spark, partial, target)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     system, location = _resolve(spark, path)

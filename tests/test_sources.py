@@ -140,6 +140,19 @@ def test_vocabularies_come_back_as_written_from_several_tasks(spark, tmp_path, t
     assert_same_rows(read_vocabulary(spark, str(tmp_path / "saved")), rows)
 
 
+def test_a_vocabulary_is_sorted_and_written_by_several_tasks(spark, tmp_path):
+    terms = spark.range(5000).selectExpr("'protein' AS kind", "4999 - id AS term_ord", "string(4999 - id) AS term")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "saving")
+    try:
+        write_vocabulary(terms, str(tmp_path / "saved"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    writing = tracker.getJobInfo(max(tracker.getJobIdsForGroup("saving")))
+    assert tracker.getStageInfo(max(writing.stageIds)).numTasks > 1
+    assert json.loads((tmp_path / "saved/vocabulary.json").read_text())["proteins"] == list(map(str, range(5000)))
+
+
 def test_over_a_million_terms_of_a_kind_are_still_one_object(spark, tmp_path):
     terms = spark.range(1_000_001).selectExpr("'disease' AS kind", "id AS term_ord", "string(id) AS term")
     write_vocabulary(terms, str(tmp_path / "saved"))
