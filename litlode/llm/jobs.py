@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.llm import byte_pairs
+from litlode.llm import byte_pairs, whitening
+from litlode.llm.collocations import score_collocations, top_collocations
 from litlode.llm.embedding_duplicates import embedding_groups
+from litlode.llm.identifiers import RECOGNISERS
 from litlode.llm.labelled import in_fold
 from litlode.llm.licenses import scan_licenses
 from litlode.llm.packing import CAPACITY, pack_pieces
+from litlode.llm.personal_data import find_personal_data, span_listing
+from litlode.llm.phrase_graph import build_phrase_graph
 from litlode.llm.pieces import cut_into_pieces
 from litlode.llm.pseudo_likelihood import fit_masked_model, score_likelihood
 from litlode.llm.quality import QualityModel, fit_quality, score_quality
@@ -17,12 +21,14 @@ from litlode.llm.simhash import near_duplicate_groups
 from litlode.llm.token_ids import id_count, tokenizer_file
 from litlode.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from litlode.sources.tables import table_path
+from litlode.storage.scratch import materialize
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 1024, 100_000
 
 # Which of how many folds is held out of training.
 _QUALITY_TEST_FOLD = (0, 5)
@@ -108,3 +114,50 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences, and list each piece with its checksum and its place."""
     return pack_pieces(training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words, among those used at least 30 times.
+
+    `a` counts a phrase, `l` and `r` its two parts at the weakest cut, and `n` all words of the language.
+    """
+    graph = build_phrase_graph(read_table(spark, data_dir, "documents"), longest=4, min_count=30)
+    return top_collocations(score_collocations(graph), 2000).selectExpr(
+        "scope AS lang", "rank", "phrase", "uses AS a", "head_uses AS l", "rest_uses AS r", "scope_words AS n", "score"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings, taken in fixed point, and list each one's coordinates on the first eight components.
+
+    Vectors that cannot be whitened give no rows. `deviation` is a vector's exact distance figure (see
+    `whitening.with_deviation`), `explained` a component's share of the variance, and `identity_error` how far the
+    covariance of all the coordinates is from the identity.
+    """
+    fixed = whitening.in_fixed_point("embedding", FIXED_POINT_SCALE, FIXED_POINT_OFFSET)
+    vectors = materialize(read_table(spark, data_dir, "embeddings").select("vec_id", fixed.alias("embedding")))
+    model = whitening.fit_whitening(vectors, components=8)
+    fitted = vectors.where(whitening.is_finite_vector("embedding") & (F.size("embedding") == len(model.axes)))
+    whitened = materialize(whitening.whiten(whitening.with_deviation(fitted, "embedding"), model).drop("embedding"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, with counts and a digest of the plain kinds."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    plain_kinds = [recogniser.kind for recogniser in RECOGNISERS if recogniser.plain]
+    counts = [f"bigint(size(filter(personal_data, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in plain_kinds]
+    return found.select("doc_id", "personal_data").select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(span_listing(F.filter("personal_data", lambda span: span.plain)), 256).alias("base_sha256"),
+        span_listing(F.col("personal_data")).alias("spans"),
+    )
