@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row on its own, for tables whose rows are whole blocks of work."""
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more equally long lists of numbers as the rows of a matrix, in double precision."""
     return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1)

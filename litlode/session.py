@@ -41,6 +41,7 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.litlode.broadcastBytes", 128 << 20)
 SORT_SLICE_ROWS = Limit("spark.litlode.sortSliceRows", 250_000)
 SEARCH_TILE_ROWS = Limit("spark.litlode.searchTileRows", 20_000)
+MATRIX_TILE_ENTRIES = Limit("spark.litlode.matrixTileEntries", 1 << 20)
 TASK_INPUT_BYTES = Limit("spark.litlode.taskInputBytes", 64 << 20)
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -78,7 +79,12 @@ def width_for(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
     input_bytes = sum(scan.relation().sizeInBytes() for scan in scans)
-    return max(shuffle_width(rows.sparkSession), -(-input_bytes // TASK_INPUT_BYTES.of(rows.sparkSession)))
+    return width_for_rows(rows.sparkSession, input_bytes, 1)
+
+
+def width_for_rows(spark: SparkSession, rows: int, bytes_per_row: int) -> int:
+    """Like `width_for`, from a known number of rows and the bytes that each gives rise to."""
+    return max(shuffle_width(spark), -(-rows * bytes_per_row // TASK_INPUT_BYTES.of(spark)))
 
 
 @contextlib.contextmanager
