@@ -1,7 +1,8 @@
 """Skip-gram word vectors (Mikolov et al., 2013), kept as a table (word, occurrences, vector).
 
 Spark ML trains replicas of the model side by side on shares of the corpus, and averages them. Every replica
-and the application's main process hold the whole model, about `8 * dimensions` bytes per word.
+and the application's main process hold the whole model, about `8 * dimensions` bytes per word. For a
+vocabulary too large for that, see `count_vectors`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlode.models.count_vectors import CountFactors, fit_count_vectors
 from litlode.sources.corpus import read_corpus
 from litlode.storage import filesystem
 from litlode.storage.scratch import checkpoint
@@ -57,18 +59,17 @@ def fit_embeddings(corpus: DataFrame, settings: SkipGram = SkipGram()) -> DataFr
 
 
 def load_or_fit_embeddings(
-    workspace: Workspace, corpus_path: str | None = None, settings: SkipGram = SkipGram()
+    workspace: Workspace, corpus_path: str | None = None, settings: SkipGram | CountFactors = SkipGram()
 ) -> Stage:
     """The workspace's 'word_model' stage, trained from the text files at `corpus_path` unless it already was.
 
-    Without a corpus, whichever model the workspace holds is used.
+    The type of `settings` chooses the method. Without a corpus, whichever model the workspace holds is used.
     """
     spark = workspace.spark
     if corpus_path and filesystem.exists(spark, corpus_path):
         inputs = [input_version(spark, corpus_path), settings]
-        return workspace.snapshot(
-            "word_model", lambda: fit_embeddings(read_corpus(spark, corpus_path), settings), inputs
-        )
+        fit = fit_embeddings if isinstance(settings, SkipGram) else fit_count_vectors
+        return workspace.snapshot("word_model", lambda: fit(read_corpus(spark, corpus_path), settings), inputs)
     if saved := workspace.latest("word_model"):
         return Stage(saved, reused=True)
     raise FileNotFoundError(f"There is neither a saved word model in {workspace.folder} nor a corpus at {corpus_path}")
