@@ -14,6 +14,8 @@ _SPACE = r"[ \t\r\n]"
 # A run of letters and numbers with single hyphens inside, or any other visible character on its own.
 # The group is possessive so that a very long hyphenated run cannot overflow the matcher's stack.
 TOKEN = r"[\p{L}\p{N}]+(?:-[\p{L}\p{N}]+)*+|[^ \t\r\n]"
+# The same, where a dot between two digits joins as a hyphen does.
+DECIMAL_TOKEN = r"[\p{L}\p{N}]+(?:(?:-|(?<=\p{Nd})\.(?=\p{Nd}))[\p{L}\p{N}]+)*+|[^ \t\r\n]"
 NUMERIC_CHAR_REF = r"&#(?:[0-9]+|[xX][0-9A-Fa-f]+);"
 
 # Abbreviations that are usual in articles and do not end a sentence.
@@ -50,9 +52,9 @@ def sentences_of(text: Column | str, abbreviations: Sequence[str] = ()) -> Colum
     return F.split(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")), gap)
 
 
-def tokens_of(text: Column | str) -> Column:
-    """The text's word and punctuation tokens in order, case kept."""
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+def tokens_of(text: Column | str, decimals: bool = False) -> Column:
+    """The text's word and punctuation tokens in order, case kept. With `decimals`, "2.5" is one token, not three."""
+    return F.regexp_extract_all(text, F.lit(DECIMAL_TOKEN if decimals else TOKEN), 0)
 
 
 def is_lower_case_word(word: Column | str) -> Column:

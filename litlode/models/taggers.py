@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlode.functions.columns import evaluated_once
+from litlode.functions.text import tokens_of
 from litlode.models.chain import (
     ChainSpec,
     IterativeScaling,
@@ -20,6 +21,9 @@ from litlode.models.chain import (
     fit_chain_model,
     occurring_labels,
 )
+from litlode.operators.text import PARAGRAPH_KEY, SENTENCE_KEY
+from litlode.operators.triples import winning_sentences
+from litlode.operators.vocabulary import KINDS
 
 # A token's shape is the first of these patterns that fits.
 _SHAPES = {
@@ -103,6 +107,17 @@ def apply_tagger(sentences: DataFrame, tagger: Tagger) -> DataFrame:
     return best.withColumnRenamed("best_label", "predicted").drop("best_score")
 
 
+def tag_evidence(triples: DataFrame, tagger: Tagger, decimals: bool = False) -> DataFrame:
+    """Three rows per triple of `find_triples(..., sentences=True)`, with the winning sentence's `tokens` and `tags`.
+
+    A sentence is tagged once however many kinds it wins. `tags` is null if the tagger knows no label.
+    """
+    sentences = winning_sentences(triples).withColumn("tokens", tokens_of("sentence", decimals)).drop("sentence")
+    by_kind = apply_tagger(sentences, tagger).unpivot([*SENTENCE_KEY, "tokens", "predicted"], KINDS, "kind", "term")
+    tags = "IF(predicted[0] IS NULL, NULL, predicted) AS tags"
+    return by_kind.dropna(subset="term").selectExpr(*PARAGRAPH_KEY, "kind", "term", "sent_idx", "tokens", tags)
+
+
 def labelled_mentions(rows: DataFrame) -> DataFrame:
     """One row (kind, start, length) per `B-kind` in `labels` with the `I-kind` that follow it; start is from 1."""
     continues = "labels[at] = 'I-' || substr(get(labels, at - 1), 3) AND left(get(labels, at - 1), 2) IN ('B-', 'I-')"

@@ -11,9 +11,10 @@ from litlode.operators.ordering import running_totals
 from litlode.storage.scratch import checkpoint
 
 
-def build_corpus(paragraphs: DataFrame) -> DataFrame:
+def build_corpus(paragraphs: DataFrame, decimals: bool = False) -> DataFrame:
     """The `words` of each paragraph's `ascii_text`, punctuation included. Paragraphs without any are left out."""
-    return paragraphs.select(evaluated_once(tokens_of("ascii_text")).alias("words")).where(F.size("words") > 0)
+    words = evaluated_once(tokens_of("ascii_text", decimals))
+    return paragraphs.select(words.alias("words")).where(F.size("words") > 0)
 
 
 def list_tokens_twice(rows: DataFrame, tokens: Column, *keep: str) -> DataFrame:

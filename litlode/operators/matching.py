@@ -46,9 +46,9 @@ def match_terms(tokens: DataFrame, terms: DataFrame, ignore_case: bool = False)
     )
 
 
-def phrase_table(vocabulary: DataFrame) -> DataFrame:
+def phrase_table(vocabulary: DataFrame, decimals: bool = False) -> DataFrame:
     """A vocabulary prepared for `phrase_mentions`: each term with its tokens as `phrase`."""
-    phrases = distinct_terms(vocabulary).withColumn("phrase", tokens_of("term"))
+    phrases = distinct_terms(vocabulary).withColumn("phrase", tokens_of("term", decimals))
     return lookup_table(phrases.withColumns({"first_token": F.get("phrase", 0), "n_tokens": F.size("phrase")}))
 
 

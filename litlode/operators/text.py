@@ -26,14 +26,14 @@ def split_sentences(paragraphs: DataFrame, abbreviations: Sequence[str] = (), ke
     return paragraphs.select("*", sentences).drop("text", "ascii_text")
 
 
-def tokenize(sentences: DataFrame, keep_empty: bool = False) -> DataFrame:
+def tokenize(sentences: DataFrame, keep_empty: bool = False, decimals: bool = False) -> DataFrame:
     """One row (tok_idx, token) per token of `sentence`. With `keep_empty`, a null sentence keeps a row."""
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return sentences.select("*", explode(tokens_of("sentence")).alias("tok_idx", "token"))
+    return sentences.select("*", explode(tokens_of("sentence", decimals)).alias("tok_idx", "token"))
 
 
-def tokenize_in_context(sentences: DataFrame) -> DataFrame:
+def tokenize_in_context(sentences: DataFrame, decimals: bool = False) -> DataFrame:
     """Like `tokenize`, with the whole sentence's `tokens` at hand on each row."""
     # A plain explode of a column makes Spark add a filter that would run the tokenizer twice more.
-    listed = sentences.withColumn("tokens", tokens_of("sentence"))
+    listed = sentences.withColumn("tokens", tokens_of("sentence", decimals))
     return listed.select("*", F.posexplode_outer("tokens").alias("tok_idx", "token"))

@@ -47,7 +47,7 @@ def find_triples(mentions: DataFrame, by: Sequence[str] = PARAGRAPH_KEY, sentenc
     )
 
 
-def winning_sentences(triples: DataFrame) -> DataFrame:
+def winning_sentences(triples: DataFrame, by: Sequence[str] = PARAGRAPH_KEY) -> DataFrame:
     """Each distinct (sent_idx, sentence) of `find_triples(..., sentences=True)`, with the terms that win there.
 
     A kind that is won in another sentence is null.
@@ -55,36 +55,39 @@ def winning_sentences(triples: DataFrame) -> DataFrame:
     won = ", ".join(f"struct({kind}_sent AS sent_idx, {kind}_sentence AS sentence)" for kind in KINDS)
     terms = [f"IF({kind}_sent = sent_idx, {kind}, NULL) AS {kind}" for kind in KINDS]
     sentences = triples.selectExpr("*", f"inline(array_distinct(array({won})))")
-    return sentences.selectExpr(*SENTENCE_KEY, "sentence", *terms)
+    return sentences.selectExpr(*by, "sent_idx", "sentence", *terms)
 
 
-def attach_evidence(triples: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+def attach_evidence(
+    triples: DataFrame, dictionary: DataFrame | None = None, by: Sequence[str] = PARAGRAPH_KEY, decimals: bool = False
+) -> DataFrame:
     """Three rows per triple, one per kind, with the winning sentence and its `evidence` as `token/TAG ...`.
 
     Takes `find_triples(..., sentences=True)`. Only winning sentences are tagged, each once, and their
     tokens are put together again within the triples' partitions.
     """
-    tagged = tag_tokens(tokenize(winning_sentences(triples)), dictionary).select(
-        *SENTENCE_KEY,
+    key = [*by, "sent_idx"]
+    tagged = tag_tokens(tokenize(winning_sentences(triples, by), decimals=decimals), dictionary).select(
+        *key,
         F.struct("tok_idx", F.concat_ws("/", "token", "tag").alias("text")).alias("token"),
         F.when(F.col("tok_idx") == 0, F.struct("sentence", *KINDS)).alias("heading"),
     )
-    sentences = tagged.groupBy(*SENTENCE_KEY).agg(
+    sentences = tagged.groupBy(*key).agg(
         F.first("heading", ignorenulls=True).alias("heading"),
         F.concat_ws(" ", F.sort_array(F.collect_list("token"))["text"]).alias("evidence"),
     )
-    by_kind = sentences.select("*", "heading.*").unpivot([*SENTENCE_KEY, "sentence", "evidence"], KINDS, "kind", "term")
-    return by_kind.where("term IS NOT NULL").select(*PARAGRAPH_KEY, "kind", "term", "sent_idx", "sentence", "evidence")
+    by_kind = sentences.select("*", "heading.*").unpivot([*key, "sentence", "evidence"], KINDS, "kind", "term")
+    return by_kind.where("term IS NOT NULL").select(*by, "kind", "term", "sent_idx", "sentence", "evidence")
 
 
-def evidence_by_triple(evidence: DataFrame) -> DataFrame:
+def evidence_by_triple(evidence: DataFrame, by: Sequence[str] = PARAGRAPH_KEY) -> DataFrame:
     """Fold the rows of `attach_evidence` into one per triple, with `<kind>` and `<kind>_evidence`."""
     columns = [
         F.max(F.when(F.col("kind") == kind, F.col(source))).alias(kind + suffix)
         for source, suffix in (("term", ""), ("evidence", "_evidence"))
         for kind in KINDS
     ]
-    return evidence.groupBy(*PARAGRAPH_KEY).agg(*columns)
+    return evidence.groupBy(*by).agg(*columns)
 
 
 def triple_report(triples: DataFrame) -> DataFrame:
