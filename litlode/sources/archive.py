@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlode.functions.paths import folder_of, is_article
+from litlode.operators.joins import lookup_table
 from litlode.session import cores
 from litlode.sources.tables import scan
 from litlode.storage import filesystem
@@ -140,7 +141,11 @@ class FolderArchive:
 
     def read_articles(self, manifest: DataFrame, chosen: Column) -> DataFrame:
         """(path, content) of the manifest's articles that meet `chosen`, a condition on `path`."""
-        return read_files(self.root, manifest.where(chosen))
+        return self.read_listed(manifest.where(chosen))
+
+    def read_listed(self, listing: DataFrame) -> DataFrame:
+        """(path, content) of the articles in any part of the manifest."""
+        return read_files(self.root, listing)
 
 
 @dataclass(frozen=True)
@@ -162,6 +167,9 @@ class TableArchive:
         files = scan(self.spark, self.path, "article_files", spread=True)
         return files.where(is_article() & chosen).select("path", "content")
 
+    def read_listed(self, listing: DataFrame) -> DataFrame:
+        return self.read_articles(listing, F.lit(True)).join(lookup_table(listing.select("path")), "path", "semi")
+
 
 def open_archive(spark: SparkSession, path: str) -> FolderArchive | TableArchive:
     """A table if the path ends in `.parquet`, else a folder tree."""
