@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,12 @@ from litlode.models.chain.blocks import (
     emission_scores,
     keyed_rows,
 )
+from litlode.models.quasi_newton import Minimum, QuasiNewton, minimize
 from litlode.operators.joins import fits_broadcast
 from litlode.storage.scratch import checkpoint
 
 _COUNTS_SCHEMA = "parameter string, observed array<double>, expected array<double>"
+_LOSS_SCHEMA = "parameter string, gradient array<double>, curvature array<double>, loss double"
 # Likelihood totals are added up like a parameter of this name, under the first label.
 _TOTALS = "loglik:"
 
@@ -63,16 +66,18 @@ def _given_labelling(block: Block, n_labels: int, n_models: int = 1) -> tuple[np
     return (block.given == np.arange(n_labels)[:, None]).astype(float), pairs
 
 
-def _parameter_counts(block: Block, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Observed and expected counts[parameter, label], and the block's total log partition sum."""
+def _by_parameter(block: Block, probs: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """counts[parameter, label] from values in the form of `Posterior.probs` and `Posterior.pairs`."""
+    table = emission_counts(block.slots, probs, len(block.parameters)).T
+    table[0], table[1 : 1 + len(probs)] = probs.sum(axis=1), pairs.sum(axis=2)
+    return table
 
-    def counts(probs: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        table = emission_counts(block.slots, probs, len(weights)).T
-        table[0], table[1 : 1 + len(probs)] = probs.sum(axis=1), pairs.sum(axis=2)
-        return table
 
+def _parameter_counts(block: Block, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Observed and expected counts[parameter, label], and the block's total log partition sum."""
     model = posterior(*block.lattice(weights), pairs=True)
-    return counts(*_given_labelling(block, weights.shape[1])), counts(model.probs, model.pairs), model.log_z.sum()
+    observed = _by_parameter(block, *_given_labelling(block, weights.shape[1]))
+    return observed, _by_parameter(block, model.probs, model.pairs), model.log_z.sum()
 
 
 def _count_rows(parameters: pa.Array, observed: np.ndarray, expected: np.ndarray) -> pa.RecordBatch:
@@ -161,6 +166,54 @@ def fit_chain_model(
     return _by_label(state, spec, "weight")
 
 
+def _loss_terms(block: Block, weights: np.ndarray) -> pa.RecordBatch:
+    """A block's share of the negative log-likelihood, of its gradient, and of its curvature were tokens independent."""
+    model = posterior(*block.lattice(weights), pairs=True)
+    observed = _by_parameter(block, *_given_labelling(block, weights.shape[1]))
+    expected = _by_parameter(block, model.probs, model.pairs)
+    doubts = model.probs * (1 - model.probs)
+    # A pair of labels is taken to be in doubt as often as either of them is.
+    label_doubts = doubts.sum(axis=1) / (model.probs.sum(axis=1) + 1e-300)
+    curvature = _by_parameter(block, doubts, model.pairs * np.maximum.outer(label_doubts, label_doubts)[:, :, None])
+    loss = np.zeros(len(weights))
+    loss[0] = model.log_z.sum() - (observed * weights).sum()
+    lists = {"gradient": to_lists(expected - observed), "curvature": to_lists(curvature)}
+    return pa.record_batch({"parameter": block.parameters, **lists, "loss": loss})
+
+
+def fit_to_convergence(chains: DataFrame, spec: ChainSpec, settings: QuasiNewton = QuasiNewton()) -> Minimum:
+    """Train from zero by L-BFGS until the penalised negative log-likelihood is as near its minimum as `settings` ask.
+
+    The result's `parameters` are rows (factor, feature, label, observed, weight, gradient); none without chains.
+    """
+
+    def observe(block: Block) -> pa.RecordBatch:
+        counts = _by_parameter(block, *_given_labelling(block, len(spec.labels)))
+        return pa.record_batch({"parameter": block.parameters, "observed": to_lists(counts)})
+
+    def summed(rows: DataFrame, *lists: str, **others: Column) -> DataFrame:
+        sums = {name: _per_label(_total(name), spec).cast("array<double>") for name in lists} | others
+        return rows.groupBy("parameter").agg(*(value.alias(name) for name, value in sums.items()))
+
+    blocks = Blocks.of(chains, spec, labelled=True).stored()
+    observed = checkpoint(summed(blocks.map(observe, "parameter string, observed array<double>"), "observed"))
+    is_small, sent = fits_broadcast(observed), contextlib.ExitStack()
+
+    def objective(weights: DataFrame) -> DataFrame:
+        sent.close()
+        if is_small:
+            weights = broadcast_weights(weights)
+            sent.callback(weights.destroy)
+        terms = blocks.map_with_weights(_loss_terms, _LOSS_SCHEMA, weights)
+        return summed(terms, "gradient", "curvature", loss=F.sum("loss"))
+
+    with sent:
+        zeros = F.array_repeat(F.lit(0.0), len(spec.labels))
+        found = minimize(objective, observed.select("parameter", zeros.alias("weight")), settings)
+    rows = _by_label(found.parameters.join(observed, "parameter"), spec, "observed", "weight", "gradient")
+    return found._replace(parameters=rows.withColumn("observed", F.col("observed").cast("bigint")))
+
+
 def _fit_each_in_block(block: Block, n_labels: int, optimizer: AdaGrad) -> pa.RecordBatch:
     # Every chain gets its own copy of the parameters it uses; slot 0 is the bias.
     n_parameters, with_bias = len(block.parameters), np.vstack([np.zeros_like(block.given), block.slots])
