@@ -5,13 +5,14 @@ A labelling's score is the sum of a `bias` weight per token, an `emit` weight pe
 """
 
 from litlode.models.chain.blocks import Blocks, ChainSpec, Template
-from litlode.models.chain.inference import chain_best_labels, chain_marginals, chain_summaries
+from litlode.models.chain.inference import chain_best_labels, chain_marginals, chain_spans, chain_summaries
 from litlode.models.chain.training import (
     AdaGrad,
     IterativeScaling,
     chain_likelihood,
     fit_chain_model,
     fit_each_chain,
+    fit_to_convergence,
     occurring_labels,
 )
 
@@ -24,8 +25,10 @@ __all__ = [
     "chain_best_labels",
     "chain_likelihood",
     "chain_marginals",
+    "chain_spans",
     "chain_summaries",
     "fit_chain_model",
     "fit_each_chain",
+    "fit_to_convergence",
     "occurring_labels",
 ]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists
-from litlode.functions.lattice import best_path, posterior
+from litlode.functions.lattice import best_path, posterior, run_probabilities
 from litlode.models.chain.blocks import Block, Blocks, ChainSpec, keyed_rows
 
 
@@ -55,3 +55,30 @@ def chain_best_labels(chains: DataFrame, weights: DataFrame, spec: ChainSpec) ->
 
     blocks = Blocks.of(chains, spec)
     return blocks.apply(weights, decode, f"{blocks.key_schema}, best_label array<string>, best_score double")
+
+
+def chain_spans(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
+    """One row per chain, with the `spans` of its best labelling: the longest runs of each label but the first.
+
+    A span has its `label`, its `start_pos` from 0, its `n_tokens`, the exact probability `prob_covered` that all its
+    tokens have the label, and `prob_span` that it also begins and ends just there.
+    """
+
+    def extract(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
+        lattice = block.lattice(matrix)
+        path, _ = best_path(*lattice)
+        runs = run_probabilities(*lattice, path)
+        starts, lengths, covering, exact = (values[path[runs.starts] > 0] for values in runs)
+        fields = {
+            "label": pa.array(spec.labels).take(path[starts]),
+            "start_pos": positions_in(block.lengths)[starts].astype(np.int32),
+            "n_tokens": lengths.astype(np.int32),
+            "prob_covered": covering,
+            "prob_span": exact,
+        }
+        bounds = np.searchsorted(starts, np.append(0, np.cumsum(block.lengths)))
+        return keyed_rows(block.keys, spans=pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array()))
+
+    blocks = Blocks.of(chains, spec)
+    span = "label string, start_pos int, n_tokens int, prob_covered double, prob_span double"
+    return blocks.apply(weights, extract, f"{blocks.key_schema}, spans array<struct<{span}>>")

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from litlode.functions.lattice import best_path, posterior
+from litlode.functions.lattice import best_path, posterior, run_probabilities
 
 
 def random_block(seed, lengths, n_labels, scale, one_model):
@@ -67,3 +67,30 @@ def test_chains_that_are_cut_into_pieces_agree_with_the_plain_recursion(lengths,
 def test_a_tie_at_the_first_token_decides_a_whole_long_chain():
     path, _ = best_path(np.zeros((2, 20_000)), -np.eye(2)[:, :, None], np.array([20_000]))
     assert list(path) == [0, 1] * 10_000
+
+
+@pytest.mark.parametrize("scale", [0.1, 1.0, 2000.0])
+@pytest.mark.parametrize("n_labels", [1, 2, 3])
+@pytest.mark.parametrize("seed", range(3))
+def test_the_probabilities_of_whole_runs_agree_with_enumeration(seed, n_labels, scale):
+    block = random_block(seed, [4, 1, 7, 2, 1], n_labels, scale, one_model=True)
+    path, expected = best_path(*block)[0], []
+    for _, tokens, scores, trans in chains_of(*block):
+        every = np.array(list(itertools.product(range(n_labels), repeat=scores.shape[1])))
+        totals = scores[every, np.arange(every.shape[1])].sum(axis=1) + trans[every[:, :-1], every[:, 1:]].sum(axis=1)
+        probs, start = np.exp(totals - np.logaddexp.reduce(totals)), 0
+        for label, run in itertools.groupby(path[tokens]):
+            stop, has_label = start + len(list(run)), np.pad(every == label, [(0, 0), (1, 1)])
+            covers = has_label[:, start + 1 : stop + 1].all(axis=1)
+            is_exact = covers & ~has_label[:, start] & ~has_label[:, stop + 1]
+            expected.append((tokens.start + start, stop - start, probs @ covers, probs @ is_exact))
+            start = stop
+    assert np.allclose(np.column_stack(run_probabilities(*block, path)), expected)
+
+
+def test_a_run_in_a_very_long_chain_keeps_its_precision():
+    scores = np.tile([[30.0], [0.0]], 200_000)
+    scores[:, 70_000:70_050] = [[0.0], [1.0]]
+    block = scores, np.zeros((2, 2, 1)), np.array([200_000])
+    runs = run_probabilities(*block, best_path(*block)[0])
+    assert runs.lengths[1] == 50 and runs.exact[1] == pytest.approx((1 + np.exp(-1)) ** -50, rel=1e-7)
