@@ -57,7 +57,7 @@ def cluster_words(words: DataFrame, clusters: int = 50, seed: int = 42) -> tuple
     return measured.selectExpr("word", "cluster", f"{distance} AS distance"), means
 
 
-def _cell_means(words: DataFrame, count: int, seed: int) -> np.ndarray:
+def cell_means(words: DataFrame, count: int, seed: int) -> np.ndarray:
     """The means of about sqrt(count) cells, fitted on all words: 25 MB for a billion words of 100 dimensions."""
     points = checkpoint(words.select(array_to_vector(unit_vector()).alias("features")))
     model = _fit_k_means(points, k=max(2, math.isqrt(count)), seed=seed, initMode="random", maxIter=5)
@@ -83,7 +83,7 @@ def _promising_cells(means: np.ndarray, cell_words: float, misses: float, words:
     return [cells[chosen] for cells, chosen in zip(order, needed)]
 
 
-def _with_cells(words: DataFrame, choose) -> DataFrame:
+def with_cells(words: DataFrame, choose) -> DataFrame:
     """Add and store the list of `cells` that `choose` picks for each word of a batch."""
 
     def place(batches):
@@ -98,8 +98,8 @@ def _search(k: int, recall: float, seed: int, items: DataFrame) -> DataFrame:
     words, count = items.toDF("word", "vector"), items.count()
     if not count:
         return items.selectExpr("item", "1 AS rank", "item AS neighbour", "1D AS similarity")
-    means = _cell_means(words, count, seed)
-    placed = _with_cells(words, functools.partial(_nearest_cells, means))
+    means = cell_means(words, count, seed)
+    placed = with_cells(words, functools.partial(_nearest_cells, means))
     residents = placed.selectExpr("word", "vector", "cells[0] AS cell")
 
     def visit(visitors: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _search(k: int, recall: float, seed: int, items: DataFrame) -> DataFrame:
     first = checkpoint(best(visit(placed)))
     bars = first.where(F.col("rank") == k).selectExpr("word", "cosine AS bar")
     asking = placed.withColumnRenamed("cells", "visited").join(bars, "word", "left").fillna({"bar": -1.0})
-    further = _with_cells(asking, functools.partial(_promising_cells, means, count / len(means), k * (1 - recall)))
+    further = with_cells(asking, functools.partial(_promising_cells, means, count / len(means), k * (1 - recall)))
     return best(first.drop("rank").union(visit(further))).withColumnsRenamed({"word": "item", "cosine": "similarity"})
 
 

@@ -114,6 +114,10 @@ def nearest_words(queries: DataFrame, words: DataFrame, k: int, near_ties: bool
     else:
         one_cell = evaluated_once(F.lit(0))
         pairs = search_cells(queries.withColumn("cell", one_cell), words.withColumn("cell", one_cell), k)
-    by = [name for name in queries.columns if name != "vector"]
+    return best_neighbours(pairs, k, [name for name in queries.columns if name != "vector"], near_ties)
+
+
+def best_neighbours(pairs: DataFrame, k: int, by: list[str], near_ties: bool = False) -> DataFrame:
+    """The `k` pairs of highest cosine for each query, ranked as in `nearest_words`."""
     closeness = F.rint(F.col("cosine") * _TIE_SCALE) if near_ties else F.col("cosine")
     return top_rows(pairs, k, [closeness.desc(), "neighbour"], by)

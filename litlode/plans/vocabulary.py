@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.models.bounded_search import bounded_nearest_words
 from litlode.operators import synonyms, vocabulary
+from litlode.operators.neighbours import usable_vectors
 from litlode.operators.ordering import number_rows
 from litlode.operators.synonyms import SynonymRule
 from litlode.plans import stages
@@ -83,6 +85,16 @@ def nearest_terms(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return synonyms.nearest_terms(inputs.vocabulary(), inputs.table("word_vectors", spread=True), k).drop("term_ord")
 
 
+def nearest_terms_pruned(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3) -> DataFrame:
+    """Find the rows of `nearest_terms` without searching tiles that are too far away, and report the share skipped."""
+    inputs = Inputs(spark, data_dir)
+    vectors = inputs.table("word_vectors", spread=True)
+    queries = synonyms.embeddable_terms(inputs.vocabulary(), vectors).selectExpr("kind", "term AS word", "vector")
+    found = bounded_nearest_words(queries, usable_vectors(vectors), k)
+    Workspace(spark, work_dir).report("search_effort", found.effort)
+    return found.neighbours.selectExpr("kind", "word AS term", "rank", "neighbour AS synonym", "cosine")
+
+
 def filter_synonyms(
     spark: SparkSession, data_dir: str, k: int = 3, threshold: float = 0.15, keep: str = "below"
 ) -> DataFrame:
