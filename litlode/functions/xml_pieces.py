@@ -1,150 +1,102 @@
-"""Finding where the top-level pieces of an XML file end, also where some of its records are cut short."""
+"""Finding where the top-level pieces of XML end, also where some of its records are cut short."""
 
 from __future__ import annotations
 
-import contextlib
-import itertools
 import re
-import tempfile
-from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
 from xml.parsers import expat
 
-_READ_BYTES = 128 << 10
-_SPOOL_MEMORY_BYTES = 16 << 20
-# Bytes outside ASCII become letters, which keeps the markup and its offsets whatever the encoding.
-_AS_ASCII = bytes(byte if byte < 0x80 else ord("a") + byte % 26 for byte in range(256))
-_TAG_REST = rb"""(?=[\s/>])(?:[^<>"']|"[^<"]*"|'[^<']*')*+>"""
-_OPENING = re.compile(rb"<([^\s<>/!?]+)" + _TAG_REST)
-_QUOTED = rb"!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|\?.*?(?:\?>|\Z)"
-
-
-def _element_end(data: bytes, opening: re.Match) -> int | None:
-    """Where the tags of an element's name balance, not counting those in comments, CDATA and instructions."""
-    tags, depth = re.compile(rb"<(?:%b|(/?)%b%b)" % (_QUOTED, re.escape(opening[1]), _TAG_REST), re.DOTALL), 0
-    for tag in tags.finditer(data, opening.start()):
+# These patterns mean the same to Spark and to Python. A quotation is a comment, CDATA or an instruction.
+PREFIX = r"(?:[\w.-]+:)?"
+QUOTATION = r"(?s:<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>)"
+QUOTATION_MARK = r"<!--|-->|<!\[CDATA\[|\]\]>|<\?|\?>"
+_TAG_REST = r"""(?=[\s/>])(?:[^<>"']|"[^<"]*"|'[^<']*')*+>"""
+TAG = rf"<(/?)([^\s<>/!?]+){_TAG_REST}"
+
+_QUOTATION_ENDS = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
+_TAG = re.compile(TAG)
+
+
+def spanned_ranges(fragments: Iterable[tuple[int, list[str]]], container: str) -> list[tuple[int, int]]:
+    """The widest ranges of fragments that one element or quotation spans, from their numbers and markup in order.
+
+    The markup lists tags, and the marks of quotations that reach beyond their fragment. Fragments that balance on
+    their own may be left out. What a cut record leaves open is never closed, and so spans nothing.
+    """
+    ranges = []
+    # The file's top level and each open quotation: the mark that would end it, its fragment, and its open elements.
+    levels = [(None, 0, [])]
+    for number, marks in fragments:
+        first = number
+        for mark in marks:
+            elements, tag = levels[-1][2], _TAG.fullmatch(mark)
+            if mark in _QUOTATION_ENDS:
+                levels.append((_QUOTATION_ENDS[mark], number, []))
+                break
+            if not tag:
+                if ended := max((at for at, level in enumerate(levels) if level[0] == mark), default=0):
+                    first = min(first, levels[ended][1])
+                    del levels[ended:]
+            elif mark.endswith("/>") or tag[2].rpartition(":")[2] == container:
+                continue
+            elif not tag[1]:
+                elements.append((tag[2], number))
+            elif elements and elements[-1][0] == tag[2]:
+                first = min(first, elements.pop()[1])
+            else:
+                elements.clear()
+        if first < number:
+            while ranges and ranges[-1][1] >= first:
+                first = min(first, ranges.pop()[0])
+            ranges.append((first, number))
+    return ranges
+
+
+def _element_end(xml: str, opening: re.Match) -> int | None:
+    """Where the tags of an element's name balance, not counting quoted ones."""
+    depth = 0
+    for tag in re.compile(f"{QUOTATION}|<(/?){re.escape(opening[2])}{_TAG_REST}").finditer(xml, opening.start()):
         if tag[1] is not None:
-            depth += -1 if tag[1] else not tag[0].endswith(b"/>")
+            depth += -1 if tag[1] else not tag[0].endswith("/>")
             if depth == 0:
                 return tag.end()
     return None
 
 
-def _left_open(chunks: Iterable[bytes], offset: int) -> set[int]:
-    """Where the element or comment at `offset`, and all still open in it, start if the XML breaks off; else nothing."""
-    parser, starts, closed = expat.ParserCreate(), [], []
-
-    def end_comment(_: str) -> None:
-        if not starts:
-            closed.append(True)
-
-    def end_element(_: str) -> None:
-        del starts[-1:]
-        if not starts:
-            closed.append(True)
-
-    parser.Parse(frame := b"<piece>")
-    parser.StartElementHandler = lambda *_: starts.append(offset + parser.CurrentByteIndex - len(frame))
-    parser.EndElementHandler, parser.CommentHandler = end_element, end_comment
-    with contextlib.suppress(expat.ExpatError):
-        for chunk in chunks:
-            parser.Parse(chunk.translate(_AS_ASCII))
-            if closed:
-                break
-        parser.Parse(b"", True)
-    return set() if closed else {offset, *starts}
-
-
-class _Lookahead:
-    """A stream that can be read ahead any distance: by seeking back, or else by keeping the bytes in `spool`."""
-
-    def __init__(self, stream: BinaryIO, offset: int, spool: BinaryIO, can_seek: bool):
-        self._stream, self._offset, self._spool, self._can_seek = stream, offset, spool, can_seek
-
-    def read(self, size: int) -> bytes:
-        if not (data := self._spool.read(size)):
-            self._spool.truncate(self._spool.seek(0))
-            data = self._stream.read(size)
-        self._offset += len(data)
-        return data
-
-    @contextlib.contextmanager
-    def ahead(self) -> Iterator[Iterator[bytes]]:
-        """The coming bytes in chunks, which `read` gives again after the block."""
-        place = self._spool.tell()
-        yield iter(self._next_chunk, b"")
-        self._spool.seek(place)
-        if self._can_seek:
-            self._stream.seek(self._offset)
-
-    def _next_chunk(self) -> bytes:
-        if not (chunk := self._spool.read(_READ_BYTES)):
-            chunk = self._stream.read(_READ_BYTES)
-            if not self._can_seek:
-                self._spool.write(chunk)
-        return chunk
+def _is_well_formed(piece: str) -> bool:
+    try:
+        expat.ParserCreate().Parse(f"<piece>{piece}</piece>".replace("\0", " "), True)
+    except expat.ExpatError:
+        return False
+    return True
 
 
 class RecordScanner:
-    """Cuts the bytes of one `container` element into its children, and whatever damage lies between them."""
-
-    def __init__(self, container: str, record: str, encoding: str):
-        self.encoding = encoding
-        self._record_start = re.compile(rb"<%b[\s/>]" % record.encode())
-        prolog = rb"\xef\xbb\xbf|<\?[^<]*?\?>|<!DOCTYPE[^<>\[]*(?:\[[^]]*])?\s*>"
-        self._framing = re.compile(rb"\s+|%b|</?%b%b" % (prolog, container.encode(), _TAG_REST))
-
-    def pieces(self, stream: BinaryIO, offset: int, can_seek: bool = False) -> Iterator[tuple[int, bytes]]:
-        """Each piece but blanks, comments and the file's frame with its offset; last, the file's end with no bytes.
-
-        `offset` is where the stream stands. What follows a piece's start never depends on what came before it.
-        """
-        with tempfile.SpooledTemporaryFile(_SPOOL_MEMORY_BYTES) as spool:
-            yield from self._pieces(_Lookahead(stream, offset, spool, can_seek), offset)
-
-    def _pieces(self, stream: _Lookahead, offset: int) -> Iterator[tuple[int, bytes]]:
-        data, at, ended, cut = b"", 0, False, set()
-
-        def closes_later() -> bool:
-            """A cut record looks like one that holds the following ones, until the XML breaks off."""
-            if offset not in cut:
-                with stream.ahead() as chunks:
-                    cut.update(_left_open(itertools.chain([data[at:]], chunks), offset))
-            return offset not in cut
-
-        while at < len(data) or not ended:
-            framing = self._framing.match(data, at)
-            end = framing.end() if framing else self._piece_end(data, at, ended, closes_later)
-            if end is None:
-                more = stream.read(max(_READ_BYTES, len(data) - at))
-                data, at, ended = data[at:] + more, 0, not more
-                continue
-            if not framing and not (data.startswith(b"<!--", at) and data.endswith(b"-->", at, end)):
-                yield offset, data[at:end]
-            offset, at = offset + end - at, end
-        yield offset, b""
-
-    def _piece_end(self, data: bytes, at: int, ended: bool, closes_later: Callable[[], bool]) -> int | None:
-        """The end of a whole element or comment, else the start of the next record; None if more data must tell."""
-        end, may_close = None, True
-        if data.startswith(b"<!--", at):
-            end = closing + 3 if (closing := data.find(b"-->", at + 4)) > 0 else None
-        elif opening := _OPENING.match(data, at):
-            end = _element_end(data, opening)
-        else:
-            may_close = False
-        if may_close:
-            inner = len(self._record_start.findall(data, at + 1, end or len(data)))
-            if self._is_whole(data[at:end], inner) if end else not ended and (not inner or closes_later()):
-                return end
-        following = self._record_start.search(data, at + 1)
-        return following.start() if following else len(data) if ended else None
-
-    def _is_whole(self, piece: bytes, inner_records: int) -> bool:
-        """Only a well-formed piece may swallow what looks like other records."""
-        try:
-            if inner_records:
-                expat.ParserCreate().Parse(f"<piece>{piece.decode(self.encoding, 'replace')}</piece>", True)
-        except expat.ExpatError:
-            return False
-        return True
+    """Cuts a stretch of one `container` element into its children, and whatever damage lies between them."""
+
+    def __init__(self, container: str, record: str):
+        self._record_start = re.compile(rf"<{PREFIX}{record}[\s/>]")
+        prolog = r"﻿|<\?[^<]*?\?>|<!DOCTYPE[^<>\[]*(?:\[[^]]*])?\s*>"
+        self._framing = re.compile(rf"\s+|{prolog}|</?{PREFIX}{container}{_TAG_REST}")
+
+    def pieces(self, xml: str) -> Iterator[str]:
+        """Each piece but blanks, comments and the file's frame."""
+        at = 0
+        while at < len(xml):
+            framing = self._framing.match(xml, at)
+            piece = framing[0] if framing else xml[at : self._piece_end(xml, at)]
+            if not framing and not (piece.startswith("<!--") and piece.endswith("-->")):
+                yield piece
+            at += len(piece)
+
+    def _piece_end(self, xml: str, at: int) -> int:
+        """The end of a whole element or comment, else the start of the next record."""
+        end = None
+        if xml.startswith("<!--", at):
+            end = closing + 3 if (closing := xml.find("-->", at + 4)) > 0 else None
+        elif (opening := _TAG.match(xml, at)) and not opening[1]:
+            end = _element_end(xml, opening)
+        following = self._record_start.search(xml, at + 1)
+        next_record = following.start() if following else len(xml)
+        # Only a well-formed piece may swallow what looks like other records.
+        return end if end and (end <= next_record or _is_well_formed(xml[at:end])) else next_record

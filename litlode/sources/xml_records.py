@@ -1,128 +1,51 @@
 """Splitting very large XML files into their records, in parallel.
 
-Spark's XML source reads a file in one task and lets a cut record swallow the next, and all its file sources
-hide names that start with `_` or `.`. So the executors read byte ranges of the listed files themselves.
+Spark's XML source reads a file in one task and lets a cut record swallow the next. So the files are read as text,
+in fragments from one start tag to the next. Nearly all of them are one whole record, and stay where they are. The
+markup of the few others tells which belong together, as where a record holds or quotes another; only those are
+shuffled, joined and cut again.
 """
 
 from __future__ import annotations
 
-import contextlib
-import functools
-import math
-import posixpath
-import re
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.functions.markup import encoding_of
-from litlode.functions.xml_pieces import RecordScanner
-from litlode.session import TASK_INPUT_BYTES, cores
-from litlode.sources.archive import list_files, open_filesystem
-from litlode.sources.unpacking import SPLITTABLE_NAME, UnpackedFile
-from litlode.storage import filesystem
-from litlode.storage.scratch import materialize
+from litlode.functions.columns import evaluated_once
+from litlode.functions.text import WHITE_SPACE
+from litlode.functions.xml_pieces import PREFIX, QUOTATION, QUOTATION_MARK, TAG, RecordScanner, spanned_ranges
+from litlode.operators.joins import lookup_table
+from litlode.sources.fragments import read_fragments
+from litlode.storage.scratch import checkpoint
 
-# The bytes that each compressed format starts with.
-_SIGNATURES = {"gzip": b"\x1f\x8b", "bz2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}
-_CHECKSUM_FILE_SIGNATURE = b"crc\0"
-_HEAD_BYTES = 1024
-_KEPT_STARTS = 64
-_BATCH_BYTES = 8 << 20
-_SPLITS = "path string, number bigint, start bigint, stop bigint"
 
-Pieces = Callable[[str, int], Iterator[tuple[int, str]]]
+def _is_one_record(unquoted: Column, record: str) -> Column:
+    last_tag = F.substring_index(F.btrim(unquoted, F.lit(WHITE_SPACE)), "<", -1)
+    is_framed = unquoted.rlike(rf"\A<{PREFIX}{record}[\s>]") & last_tag.rlike(rf"\A/{PREFIX}{record}>\z")
+    return is_framed & (F.regexp_count(unquoted, F.lit(rf"{QUOTATION_MARK}|</?{PREFIX}{record}[\s/>]")) == 2)
 
 
-def _decoded(piece: bytes, encoding: str) -> str:
-    """Invalid bytes become NUL, which no XML may hold, so that the record is rejected and not read with errors."""
-    try:
-        return piece.decode(encoding)
-    except UnicodeDecodeError:
-        return piece.decode(encoding, "replace").replace("�", "\0")
+def _irregular_groups(fragments: DataFrame, container: str, record: str) -> DataFrame:
+    """(path, number, first) for the fragments that are no record of their own, with the first of their group."""
 
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, own in itertools.groupby(rows, lambda row: row["path"]):
+            if ranges := spanned_ranges(((row["number"], row["marks"]) for row in own), container):
+                yield pa.record_batch([[path] * len(ranges), *zip(*ranges)], names=["path", "first", "last"])
 
-def _file_pieces(
-    root: str, unpacked: dict[str, UnpackedFile], container: str, record: str, path: str, start: int
-) -> Iterator[tuple[int, str]]:
-    """(offset, text) of a file's pieces from `start`, and then of its end.
-
-    A compressed or UTF-16 file can only be read from its beginning, so all of its pieces count as lying there.
-    """
-    system, base = open_filesystem(root)
-    with contextlib.ExitStack() as stack:
-
-        def opened(compression: str | None = None) -> pa.NativeFile:
-            file = stack.enter_context(system.open_input_file(posixpath.join(base, path)))
-            return pa.CompressedInputStream(file, compression) if compression else file
-
-        stream = opened()
-        head, size = stream.read(_HEAD_BYTES), stream.size()
-        compression = next((name for name, signature in _SIGNATURES.items() if head.startswith(signature)), None)
-        encoding = encoding_of(opened(compression).read(_HEAD_BYTES) if compression else head)
-        is_wide = re.match("utf-?(16|32)", encoding)
-        if path in unpacked:
-            stream, size, compression = unpacked[path], unpacked[path].size(), compression if is_wide else None
-        if compression or is_wide:
-            stream = opened(compression)
-            if is_wide:
-                stream, encoding = pa.transcoding_input_stream(stream, encoding, "utf-8"), "utf-8"
-            pieces = RecordScanner(container, record, encoding).pieces(stream, 0) if start == 0 else ()
-            yield from ((0, _decoded(piece, encoding)) for _, piece in pieces if piece)
-        elif not head.startswith(_CHECKSUM_FILE_SIGNATURE):
-            pieces = RecordScanner(container, record, encoding).pieces(stream, stream.seek(start), can_seek=True)
-            yield from ((offset, _decoded(piece, encoding)) for offset, piece in pieces if piece)
-        yield size, ""
-
-
-def _scan_starts(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each split where its first few pieces start, and `onward`, where the first one beyond it does."""
-    for split in (split for batch in batches for split in batch.to_pylist()):
-        starts = []
-        for offset, _ in pieces(split["path"], split["start"]):
-            if len(starts) < _KEPT_STARTS:
-                starts.append(offset)
-            if offset >= split["stop"]:
-                break
-        yield pa.RecordBatch.from_pylist([split | {"starts": starts, "onward": offset}])
-
-
-def _aligned(splits: DataFrame, pieces: Pieces, tasks: int) -> DataFrame:
-    """Move the start of each split to where the one before it leaves off.
-
-    A split that begins inside a record may mistake quoted or nested tags for records, but soon falls into
-    step. The few that have not done so by their true start are scanned again from there.
-    """
-
-    def scanned(some: DataFrame) -> DataFrame:
-        schema = f"{_SPLITS}, starts array<bigint>, onward bigint"
-        return some.repartition(tasks, "path", "number").mapInArrow(functools.partial(_scan_starts, pieces), schema)
-
-    known = materialize(scanned(splits))
-    while True:
-        handed_on = known.selectExpr("path", "number + 1 AS number", "onward AS true_start")
-        moved = known.join(handed_on, ["path", "number"], "left").withColumn("start", F.zeroifnull("true_start"))
-        in_step = F.expr("number = 0 OR array_contains(starts, start)")
-        if moved.where(~in_step).isEmpty():
-            return moved.select(splits.columns)
-        again = scanned(moved.where(~in_step).select(splits.columns))
-        known = materialize(moved.where(in_step).select(known.columns).union(again))
-
-
-def _records(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split in (split for batch in batches for split in batch.to_pylist()):
-        rows, held = [], 0
-        for piece, (offset, xml) in enumerate(pieces(split["path"], split["start"])):
-            if offset >= split["stop"] or not xml:
-                break
-            rows.append({"path": split["path"], "number": split["number"], "piece": piece, "xml": xml})
-            if (held := held + len(xml)) >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    unquoted = fragments.select("path", "number", evaluated_once(F.regexp_replace("xml", QUOTATION, "_")).alias("xml"))
+    marks = F.regexp_extract_all("xml", F.lit(f"{QUOTATION_MARK}|{TAG}"), 0).alias("marks")
+    markup = checkpoint(unquoted.where(~_is_one_record(F.col("xml"), record)).select("path", "number", marks))
+    in_order = markup.repartition("path").sortWithinPartitions("path", "number")
+    ranges = in_order.mapInArrow(spans, "path string, first bigint, last bigint")
+    spanned = ranges.selectExpr("path", "explode(sequence(first, last)) AS number", "first")
+    members = spanned.union(markup.select("path", "number", "number"))
+    return members.groupBy("path", "number").agg(F.min("first").alias("first"))
 
 
 def read_xml_records(spark: SparkSession, path: str, container: str, record: str) -> DataFrame:
@@ -132,38 +55,21 @@ def read_xml_records(spark: SparkSession, path: str, container: str, record: str
     bytes that are invalid in the file's encoding, and anything else between records become rows of their
     own, for the parser to reject. `position` is unique, and sorts the rows by file and then in their order.
 
-    Files are split at `spark.litlode.taskInputBytes`. One that is compressed, which is told from its content,
-    is read by one task, except that a `.bz2` file with more than a core's share of the input is unpacked first.
+    Spark shares plain and `.bz2` files in UTF-8 between tasks, by `spark.sql.files.maxPartitionBytes`.
     """
-    root, split_bytes = filesystem.qualify(spark, path), TASK_INPUT_BYTES.of(spark)
-    if filesystem.is_folder(spark, root):
-        files = list_files(spark, root)
-        total, largest = files.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").first()
-    else:
-        total = largest = filesystem.total_bytes(spark, root)
-        root, name = posixpath.split(root)
-        files = spark.sql("SELECT ? AS path, bigint(?) AS size_bytes", [name, total])
-
-    unpacked, share = {}, max(split_bytes, total // cores(spark))
-    if largest > share:
-        dominant = files.where((F.col("size_bytes") > share) & F.col("path").rlike(SPLITTABLE_NAME)).collect()
-        unpacked = {file.path: UnpackedFile(spark, f"{root}/{file.path}") for file in dominant}
-    if sizes := {name: file.size() for name, file in unpacked.items()}:
-        new_size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("path")]
-        files = files.withColumn("size_bytes", F.coalesce(new_size, "size_bytes"))
-        total += sum(sizes.values())
-
-    numbered = files.withColumn("number", F.expr(f"explode(sequence(0, size_bytes div {split_bytes}))"))
-    bounds = "path", "number", f"number * {split_bytes} AS start", f"(number + 1) * {split_bytes} AS stop"
-    pieces = functools.partial(_file_pieces, root, unpacked, container, record)
-    tasks = max(cores(spark), math.ceil(total / split_bytes))
-    splits = numbered.where(F.col("size_bytes") < split_bytes).selectExpr(*bounds)
-    if largest >= split_bytes:
-        large = numbered.where(F.col("size_bytes") >= split_bytes).selectExpr(*bounds)
-        splits = splits.union(_aligned(large, pieces, tasks))
-    records = splits.repartition(tasks).mapInArrow(
-        functools.partial(_records, pieces), "path string, number bigint, piece bigint, xml string"
+    scanner = RecordScanner(container, record)
+
+    @F.arrow_udf("array<string>")
+    def pieces_of(stretches: pa.Array) -> pa.Array:
+        return pa.array([list(scanner.pieces(xml)) for xml in stretches.to_pylist()], pa.list_(pa.string()))
+
+    fragments = read_fragments(spark, path, container, record)
+    groups = lookup_table(_irregular_groups(fragments, container, record))
+    whole = fragments.join(groups, ["path", "number"], "anti").selectExpr("path", "number", "0 AS piece", "xml")
+    stretches = fragments.join(groups, ["path", "number"]).groupBy("path", "first").agg(
+        F.concat_ws("", F.sort_array(F.collect_list(F.struct("number", "xml")))["xml"]).alias("xml")
     )
+    records = whole.union(stretches.select("path", "first", F.posexplode(pieces_of("xml"))))
     return records.selectExpr(
         "substring_index(path, '/', -1) AS file_name", "struct(path, number, piece) AS position", "xml"
     )

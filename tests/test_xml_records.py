@@ -6,24 +6,38 @@ import gzip
 import pytest
 
 from litlode.plans import vocabulary, wiki
-from litlode.session import TASK_INPUT_BYTES
+from litlode.sources.fragments import read_fragments
 from litlode.sources.xml_records import read_xml_records
+from litlode.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.files import write_files, xml_file
 from tests.odd_tables import write_tables
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture(params=[1 << 20, 97], ids=["whole files", "tiny splits"])
-def splits(spark, request):
-    spark.conf.set(TASK_INPUT_BYTES.key, request.param)
-    yield
-    spark.conf.unset(TASK_INPUT_BYTES.key)
+def splits(spark, request, monkeypatch):
+    """Only the text files are split so finely. The tables stored after them would take thousands of tasks."""
+
+    def stored_from_splits(lines):
+        spark.conf.set(SPLIT_BYTES, request.param)
+        try:
+            return materialize(lines)
+        finally:
+            spark.conf.unset(SPLIT_BYTES)
+
+    monkeypatch.setattr("litlode.sources.fragments.materialize", stored_from_splits)
 
 
 def page(number, text="t", closing="</page>"):
     return f"<page><id>{number}</id><revision><text>{text}</text></revision>{closing}"
 
 
+def prefixed(xml):
+    return xml.replace("<page>", '<m:page xmlns:m="u">').replace("</page>", "</m:page>")
+
+
 def record(name, inside=""):
     return f"<DescriptorRecord>{inside}<DescriptorName><String>{name}</String></DescriptorName></DescriptorRecord>"
 
@@ -41,44 +55,49 @@ def test_export_files_are_cut_as_xml_whatever_their_names(spark, tmp_path, split
         "_b.xml": xml_file("mediawiki", [page(13)]),
         ".c.xml": gzip.compress(xml_file("mediawiki", [page(14)])),
         "empty.xml": b"",
+        "a+b %20.xml.gz": gzip.compress(xml_file("mediawiki", [page(15)])),
+        "misnamed.xml.gz": xml_file("mediawiki", [page(16)]),
+        "one prefixed.xml": xml_file("mediawiki", [page(9, closing=""), prefixed(page(17))]),
+        "all prefixed.xml": xml_file("m:mediawiki", [prefixed(page(18)), prefixed(page(19))]),
+        "open cdata.xml": xml_file("mediawiki", [page(9, "<![CDATA[")[:-25], page(20), page(21, "<![CDATA[t]]>")]),
+        "longer name.xml": xml_file("mediawiki", [page(22, closing="<pages>3</pages></page>")]),
     }
     texts = wiki.read_wiki_texts(spark, write_files(tmp_path / "exports", files))
-    expected = [(2, page(8) * 4), *((number, "t") for number in (1, 3, 4, 5, 6, 7, 10, 11, 12, 13, 14))]
+    expected = [(2, page(8) * 4), *((number, "t") for number in (1, 3, 4, 5, 6, 7, *range(10, 23)))]
     assert_same_rows(texts.select("page_id", "text"), expected)
+    assert {row.export_file for row in texts.collect()} == set(files) - {"empty.xml"}
 
     folder = write_tables(tmp_path, wiki_pages=[(at, "quoting.xml", xml) for at, xml in enumerate(quoting)])
     from_table = wiki.read_wiki_texts(spark, f"{folder}/wiki_pages.parquet")
     assert_same_rows(texts.where("export_file = 'quoting.xml'"), from_table.collect())
 
 
-@pytest.mark.parametrize("inner", [101, 6000], ids=["within one read", "over several reads"])
+@pytest.mark.parametrize("inner", [101, 6000], ids=["within one split", "over several splits"])
 def test_a_record_may_quote_or_hold_any_number_of_others(spark, tmp_path, inner):
     many, cut = page(9, "é") * inner, page(3, closing="")
     whole = [page(1, f"<![CDATA[{many}]]>"), page(2, many)]
     after = [cut, *map(page, range(inner)), cut, *whole, *map(page, range(inner))]
     content = "".join(["<mediawiki>", *whole, f"<!-- {many} -->", *after, "</mediawiki>"]).encode()
     folder = write_files(tmp_path, {"plain.xml": content, "packed.xml": gzip.compress(content)})
-    spark.conf.set(TASK_INPUT_BYTES.key, 1 << 20)
+    spark.conf.set(SPLIT_BYTES, 1 << 18)
     try:
         records = sorted(read_xml_records(spark, folder, "mediawiki", "page").collect())
     finally:
-        spark.conf.unset(TASK_INPUT_BYTES.key)
+        spark.conf.unset(SPLIT_BYTES)
     assert len(records) == 2 * len(whole + after)
     assert [row.xml for row in records] == 2 * (whole + after)
 
 
 def test_a_large_bzip2_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path):
-    pages = [page(number, f"{number**5}\r\n<![CDATA[<page>]]>") for number in range(9000)]
+    pages = [page(number, f"{number**5}\r\n<![CDATA[<page>]]>") for number in range(12_000)]
     folder = write_files(tmp_path, {"pages [1].xml.bz2": bz2.compress(xml_file("mediawiki", pages), 1)})
-    keys = (TASK_INPUT_BYTES.key, "spark.sql.files.maxPartitionBytes")
+    spark.conf.set(SPLIT_BYTES, 8000)
     try:
-        for key in keys:
-            spark.conf.set(key, 40_000)
         records = sorted(read_xml_records(spark, folder, "mediawiki", "page").collect())
+        reading_tasks = len(read_fragments(spark, folder, "mediawiki", "page").inputFiles())
     finally:
-        for key in keys:
-            spark.conf.unset(key)
-    assert [row.xml for row in records] == pages and len({row.position.number for row in records}) > 10
+        spark.conf.unset(SPLIT_BYTES)
+    assert [row.xml for row in records] == pages and reading_tasks > 10
 
 
 def test_thesaurus_records_keep_what_is_nested_in_them_and_their_encoding(spark, tmp_path, splits):
