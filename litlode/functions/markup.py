@@ -13,8 +13,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark import AccumulatorParam, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -25,6 +25,29 @@ _OTHER_ENTITY = re.compile(r"&(?!#|amp;|lt;|gt;|quot;|apos;)")
 _EXTERNAL_DTD = re.compile(r"""(<!DOCTYPE\s+[^\s\[>]+)\s+(?:SYSTEM|PUBLIC)(?:\s+(?:"[^"]*"|'[^']*')){1,2}""")
 
 
+class _LatestByPartition(AccumulatorParam):
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        value1.update(value2)
+        return value1
+
+
+class FailureCount:
+    """The unreadable rows of one parse. Each partition reports its own total, so a recomputed one counts once."""
+
+    def __init__(self, spark: SparkSession):
+        self._totals = spark.sparkContext.accumulator({}, _LatestByPartition())
+
+    def report(self, in_this_partition: int) -> None:
+        self._totals.add({TaskContext.get().partitionId(): in_this_partition})
+
+    @property
+    def value(self) -> int:
+        return sum(self._totals.value.values())
+
+
 def encoding_of(content: bytes) -> str:
     """A document's encoding, by its first bytes or its declaration."""
     if content.startswith((codecs.BOM_UTF32_LE, codecs.BOM_UTF32_BE)):
@@ -59,7 +82,7 @@ def parse_xml(
     column: str,
     schema: str,
     extract: Callable[[ElementTree.Element], dict],
-    failures: Accumulator | None = None,
+    failures: FailureCount | None = None,
 ) -> DataFrame:
     """Add the fields of `schema`, which `extract` takes from each document's root, and an `error`.
 
@@ -75,15 +98,17 @@ def parse_xml(
         try:
             return extract(_root(source))
         except (ElementTree.ParseError, ValueError, LookupError) as problem:
-            if failures is not None:
-                failures.add(1)
             return {"error": str(problem)}
 
     def read_batches(batches):
+        failed = 0
         for batch in batches:
             sources = batch[column]
             records = pa.array([read(source) for source in sources.to_pylist()], record_type)
             unreadable = pc.if_else(records.field("error").is_valid(), sources, None)
+            failed += len(records) - records.field("error").null_count
+            if failed and failures is not None:
+                failures.report(failed)
             parsed = dict(zip(record_type.names, records.flatten()))
             yield pa.record_batch({**dict(zip(batch.column_names, batch.columns)), column: unreadable, **parsed})
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.markup import parse_xml, text_of
+from litlode.functions.markup import FailureCount, parse_xml, text_of
 from litlode.functions.text import WHITE_SPACE, count_char_refs, without_char_refs
 
 ARTICLE_SAMPLE_SQL = r"""
@@ -52,7 +51,7 @@ def _prose_and_metadata(article) -> dict:
     return {**_prose(article), "title": title or None, "pub_year": min(years, default=None)}
 
 
-def parse_articles(files: DataFrame, metadata: bool = False, failures: Accumulator | None = None) -> DataFrame:
+def parse_articles(files: DataFrame, metadata: bool = False, failures: FailureCount | None = None) -> DataFrame:
     """Add each article's `paragraphs`, or an `error`; with `metadata` also its `title` and `pub_year`.
 
     A paragraph is the flattened text of a `p` element, in order of start tags, so a nested one is

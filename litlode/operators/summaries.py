@@ -42,6 +42,27 @@ def knowledge_base(triples: DataFrame) -> DataFrame:
     )
 
 
+def literature_knowledge_base(triples: DataFrame) -> DataFrame:
+    """Each relationship's support in `abstracts` and in `articles`, from triples that have a `citation_id` or a `path`.
+
+    Journals and years of both sources count. The evidence is that of the lowest citation; null if there is none.
+    """
+    evidence = F.struct("citation_id", *(f"{kind}_evidence" for kind in KINDS))
+    per_source = triples.groupBy(*KINDS, "journal", "path").agg(
+        F.count("citation_id").alias("abstracts"),
+        F.min("pub_year").alias("year"),
+        F.min(F.when(F.isnotnull("citation_id"), evidence)).alias("example"),
+    )
+    summed = per_source.groupBy(*KINDS).agg(
+        F.sum("abstracts").alias("abstracts"),
+        F.count("path").alias("articles"),
+        F.count_distinct("journal").alias("journals"),
+        F.min("year").alias("first_year"),
+        F.min("example").alias("example"),
+    )
+    return summed.select("*", "example.*").drop("example")
+
+
 def top_chemicals_per_disease(triples: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best supported chemicals of each disease, with the protein most often found with them."""
     pair = ["disease", "chemical"]

@@ -11,9 +11,10 @@ from litlode.operators import cooccurrence, sketches, summaries
 from litlode.operators.articles import parse_articles, sample_articles
 from litlode.operators.matching import index_mentions, spelling_table, term_mentions, term_table
 from litlode.operators.similar_articles import related_articles
-from litlode.operators.triples import find_triples
+from litlode.operators.triples import attach_evidence, evidence_by_triple, find_triples, mine_paragraphs
 from litlode.operators.vocabulary import disease_branches
 from litlode.plans.inputs import Inputs
+from litlode.plans.stages import readable_paragraphs
 from litlode.storage.scratch import checkpoint
 from litlode.storage.workspace import Workspace
 
@@ -53,6 +54,24 @@ def triple_knowledge_base(spark: SparkSession, data_dir: str, work_dir: str | No
     return Workspace(spark, work_dir).save("knowledge_base", summaries.knowledge_base(triples))
 
 
+def mine_abstracts_and_articles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Mine citation abstracts and full articles together, and store their triples and one knowledge base of both.
+
+    An abstract is one paragraph, and each citation counts once. Relationships that only abstracts report have
+    `articles` 0.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
+    citations = inputs.table("citation_abstracts", spread=True)
+    abstracts = citations.selectExpr("citation_id", "journal", "pub_year", "0 AS para_idx", "abstract AS text")
+    with readable_paragraphs(workspace, inputs.article_files("journal"), "journal", "pub_year") as paragraphs:
+        # Copies of a citation have the same key, so they become one triple without a shuffle of their own.
+        texts = paragraphs.unionByName(abstracts, allowMissingColumns=True)
+        key = [name for name in texts.columns if name != "text"]
+        evidence = attach_evidence(mine_paragraphs(texts, inputs.terms, sentences=True), inputs.tags, key)
+        triples = workspace.save("literature_triples", evidence_by_triple(evidence, key))
+    return workspace.save("literature_knowledge_base", summaries.literature_knowledge_base(triples))
+
+
 def all_term_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every chemical, protein and disease that share a paragraph, not only the winning ones."""
     return cooccurrence.all_term_triples(Inputs(spark, data_dir).mentions())

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.models.count_vectors import CountFactors
+from litlode.models.embeddings import SkipGram
 from litlode.operators import triples
 from litlode.operators.joins import lookup_table
 from litlode.operators.matching import term_mentions
 from litlode.operators.synonyms import SynonymRule, expand_vocabulary
-from litlode.operators.vocabulary import close_gaps
+from litlode.operators.vocabulary import KINDS, close_gaps
 from litlode.plans.inputs import Inputs
 from litlode.plans.stages import MatchRule, MiningRun
+from litlode.plans.tracked_run import TrackedRun
 from litlode.storage.workspace import Workspace
 
 
@@ -33,12 +36,22 @@ def mine_relationships(
     phrases: bool = False,
     abbreviations: Sequence[str] = (),
     refresh: bool = False,
+    replicas: int = 8,
+    factorize: bool = False,
+    sentence_model: str | None = None,
+    learn_sentences: bool = False,
+    decimals: bool = False,
+    tagger_sentences: str | None = None,
 ) -> DataFrame:
     """Run the whole job: sample an archive, learn synonyms, and write the triples with evidence and a report.
 
     The default `fraction` makes a trial run that leaves the other files unread; 1 mines everything. Every
     stage is stored in `work_dir`, so a stopped or repeated run does only what is missing or out of date.
-    Sentences are not cut after `abbreviations`, such as `Fig.` and `al.`.
+
+    Word vectors are trained by skip-gram in `replicas` tasks, or with `factorize` from counts. Sentences are not cut
+    after `abbreviations`, such as `Fig.` and `al.`; `learn_sentences` finds those itself, and `sentence_model` names
+    what an earlier run found. `decimals` keeps "2.5" whole. `tagger_sentences` names hand-labelled sentences, on which
+    a tagger is trained that tags the evidence in context.
     """
     run = MiningRun(
         Workspace(spark, work_dir, refresh),
@@ -49,11 +62,42 @@ def mine_relationships(
         fraction=fraction,
         seed=seed,
         synonyms=SynonymRule(k, threshold, keep),
-        matching=MatchRule(ignore_case, phrases, tuple(abbreviations)),
+        matching=MatchRule(ignore_case, phrases, tuple(abbreviations), decimals),
+        embedding=CountFactors(seed=seed) if factorize else SkipGram(seed=seed, replicas=replicas),
+        sentence_model=sentence_model,
+        learn_sentences=learn_sentences,
+        tagger_sentences=tagger_sentences,
     )
     return run.finish()
 
 
+def mine_with_learned_models(
+    spark: SparkSession, work_dir: str, archive: str, thesaurus: str, tagger_sentences: str, replicas: int = 8
+) -> DataFrame:
+    """Mine a whole archive with learned sentence ends, whole decimals and a trained tagger, and list the evidence.
+
+    Each triple has three rows, one per kind, with the winning sentence's tokens and tags. A rerun loads all models.
+    """
+    learned = {"learn_sentences": True, "decimals": True, "tagger_sentences": tagger_sentences}
+    mine_relationships(spark, work_dir, archive, thesaurus, fraction=1.0, replicas=replicas, **learned)
+    return Workspace(spark, work_dir).read("tagged_evidence")
+
+
+def refresh_mining_run(spark: SparkSession, work_dir: str, archive: str, thesaurus: str) -> DataFrame:
+    """Mine an archive, or bring the run in `work_dir` up to date with it, parsing only added and changed articles.
+
+    Lists each article of this run or the last with its `status`, its number of stored `paragraphs`, and its stored
+    `triples` in order, each as its paragraph's number and its three terms.
+    """
+    run = TrackedRun(Workspace(spark, work_dir))
+    changes = run.refresh(archive, thesaurus)
+    counts = run.articles().accepted.select("path", F.size("paragraphs").alias("paragraphs"))
+    entry = F.struct("para_idx", F.concat_ws(" ", "para_idx", *KINDS).alias("text"))
+    found = run.triples().groupBy("path").agg(F.sort_array(F.collect_list(entry))["text"].alias("triples"))
+    described = changes.join(counts, "path", "left").join(found, "path", "left")
+    return described.fillna(0).withColumn("triples", F.coalesce("triples", F.array()))
+
+
 def mine_with_stored_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mine all mirrored articles with a vocabulary extended by the saved word model, and keep the evidence."""
     paths = map(Inputs(spark, data_dir).path, ("article_files", "descriptor_records", "tag_lexicon", "word_vectors"))

@@ -11,13 +11,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlode.functions.markup import FailureCount
+from litlode.models import taggers
+from litlode.models.count_vectors import CountFactors
 from litlode.models.embeddings import SkipGram, load_or_fit_embeddings
+from litlode.models.sentence_ends import SENTENCE_MODEL_SCHEMA, fit_sentence_model, split_learned_sentences
 from litlode.operators.articles import extract_paragraphs, in_sample, paragraphs_and_failures, parse_articles
 from litlode.operators.corpus import build_corpus
-from litlode.operators.matching import outermost_mentions, phrase_mentions, phrase_table, term_mentions, term_table
+from litlode.operators.matching import outermost_mentions, phrase_table, phrases_at, term_mentions, term_table
+from litlode.operators.sequences import check_annotations
+from litlode.operators.suffix_index import write_suffix_index
 from litlode.operators.synonyms import SynonymRule, expand_vocabulary
 from litlode.operators.tagging import tag_dictionary
-from litlode.operators.text import split_sentences, strip_non_ascii, tokenize
+from litlode.operators.text import split_sentences, strip_non_ascii, tokenize, tokenize_in_context
 from litlode.operators.triples import attach_evidence, evidence_by_triple, find_triples, triple_report
 from litlode.operators.vocabulary import classify_descriptors, close_gaps, reject_nameless
 from litlode.sources.archive import MANIFEST_SCHEMA, TableArchive, open_archive
@@ -33,15 +39,20 @@ TRIPLE_SCHEMA = (
     "path string, para_idx int, chemical string, protein string, disease string,"
     " chemical_evidence string, protein_evidence string, disease_evidence string"
 )
+_LOGGED_ABBREVIATIONS = 30
 
 log = logging.getLogger(__name__)
 
 
 @contextlib.contextmanager
-def readable_paragraphs(workspace: Workspace, files: DataFrame) -> Iterator[DataFrame]:
-    """The files' paragraphs, to be used once and not stored. Afterwards the unreadable files' number is reported."""
-    skipped = workspace.spark.sparkContext.accumulator(0)
-    yield extract_paragraphs(parse_articles(files, failures=skipped)).select("path", "para_idx", "text")
+def readable_paragraphs(workspace: Workspace, files: DataFrame, *keep: str) -> Iterator[DataFrame]:
+    """The files' paragraphs, to be used once and not stored. Afterwards the unreadable files' number is reported.
+
+    `keep` names further columns of the files, or `pub_year`.
+    """
+    skipped = FailureCount(workspace.spark)
+    articles = parse_articles(files, metadata="pub_year" in keep, failures=skipped)
+    yield extract_paragraphs(articles).select("path", *keep, "para_idx", "text")
     if skipped.value:
         log.warning("articles: skipped %d unreadable ones; the job article_failures lists them", skipped.value)
     workspace.save("skipped_articles", workspace.spark.sql("SELECT bigint(?) AS unreadable", [skipped.value]))
@@ -72,31 +83,59 @@ def extended_vocabulary(workspace: Workspace, listed: Stage, word_model: str, ru
     return workspace.stage("vocabulary", write, [*versions, rule])
 
 
+def trained_tagger(workspace: Workspace, annotated_sentences: str) -> Stage:
+    """The weights of a part-of-speech tagger, learned from the training fold of a table of hand-labelled sentences."""
+
+    def train() -> DataFrame:
+        table = scan(workspace.spark, annotated_sentences, "annotated_sentences", spread=True)
+        usable = workspace.sift("sentences_with_pos_tags", check_annotations(table, "pos_tags")).accepted
+        return taggers.fit_tagger(usable.where("fold = 'train'")).weights
+
+    return workspace.snapshot("pos_tagger", train, [input_version(workspace.spark, annotated_sentences)])
+
+
+def suffix_index(workspace: Workspace, archive: str) -> Stage:
+    """The index of all sentences of an archive's readable articles. It depends on no search term."""
+    source = open_archive(workspace.spark, archive)
+
+    def write(path: str) -> None:
+        with readable_paragraphs(workspace, source.read_articles(source.list_articles(), F.lit(True))) as paragraphs:
+            write_suffix_index(split_sentences(strip_non_ascii(paragraphs)), path)
+
+    return workspace.stage("suffix_index", write, [source.version()])
+
+
 @dataclass(frozen=True)
 class MatchRule:
     """By default a term must equal one token, case included. `abbreviations` do not end a sentence.
 
-    With `phrases`, terms of several words count, and hide the terms of their kind that lie inside them.
+    With `phrases`, terms of several words count, and hide the terms of their kind that lie inside them. With
+    `decimals`, a number such as "2.5" is one token.
     """
 
     ignore_case: bool = False
     phrases: bool = False
     abbreviations: tuple[str, ...] = ()
+    decimals: bool = False
 
     def mentions(self, paragraphs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-        sentences = split_sentences(paragraphs, self.abbreviations)
+        return self.sentence_mentions(split_sentences(paragraphs, self.abbreviations), vocabulary)
+
+    def sentence_mentions(self, sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
         if self.phrases:
-            return outermost_mentions(phrase_mentions(sentences, phrase_table(vocabulary), self.ignore_case))
-        return term_mentions(tokenize(sentences), term_table(vocabulary), self.ignore_case)
+            tokens, phrases = tokenize_in_context(sentences, self.decimals), phrase_table(vocabulary, self.decimals)
+            return outermost_mentions(phrases_at(tokens, phrases, self.ignore_case))
+        return term_mentions(tokenize(sentences, decimals=self.decimals), term_table(vocabulary), self.ignore_case)
 
 
 @dataclass
 class MiningRun:
     """From an archive and a thesaurus to triples with evidence. Asking for a stage completes those that it needs.
 
-    Without `word_model`, a table of saved vectors, one is trained on the sampled articles. Without
-    `lexicon`, evidence is tagged by the shape of its tokens alone. If only one of `corpus` and `triples`
-    is wanted, turning `store_paragraphs` off spares a copy of all the text.
+    Without `word_model`, a table of saved vectors, one is trained on the sampled articles as `embedding` says.
+    Sentences are cut by rule, by a saved `sentence_model`, or with `learn_sentences` by one learned from the sample.
+    Evidence is tagged in context by a tagger trained on `tagger_sentences`, or else from `lexicon`, or else by the
+    shape of its tokens alone. If only one stage reads the text, turning `store_paragraphs` off spares a copy of it.
     """
 
     workspace: Workspace
@@ -109,8 +148,16 @@ class MiningRun:
     synonyms: SynonymRule = SynonymRule()
     matching: MatchRule = MatchRule()
     store_paragraphs: bool = True
+    embedding: SkipGram | CountFactors = SkipGram()
+    sentence_model: str | None = None
+    learn_sentences: bool = False
+    tagger_sentences: str | None = None
 
     def __post_init__(self):
+        if sum(map(bool, (self.matching.abbreviations, self.sentence_model, self.learn_sentences))) > 1:
+            raise ValueError("Choose one of abbreviations, sentence_model and learn_sentences")
+        if self.lexicon and self.tagger_sentences:
+            raise ValueError("Choose one of lexicon and tagger_sentences")
         self.spark = self.workspace.spark
         self._source = open_archive(self.spark, self.archive)
 
@@ -142,28 +189,65 @@ class MiningRun:
 
     @cached_property
     def corpus(self) -> Stage:
-        return self._stage_of_text("corpus", lambda paragraphs, path: write_corpus(build_corpus(paragraphs), path), [])
+        def write(paragraphs: DataFrame, path: str) -> None:
+            write_corpus(build_corpus(paragraphs, self.matching.decimals), path)
+
+        return self._stage_of_text("corpus", write, [self.matching.decimals])
+
+    @cached_property
+    def sentence_ends(self) -> Stage | None:
+        """The sentence model, if the run uses one."""
+
+        def learn(paragraphs: DataFrame, path: str) -> None:
+            fit_sentence_model(paragraphs).write.parquet(path)
+            learned = self.spark.read.schema(SENTENCE_MODEL_SCHEMA).parquet(path).where("role = 'abbreviation'")
+            listed = self.workspace.save("learned_abbreviations", learned.drop("role"))
+            most_used = [row.word for row in listed.orderBy(F.desc("uses")).take(_LOGGED_ABBREVIATIONS)]
+            log.info("learned_abbreviations: %d, led by %s", listed.count(), most_used)
+
+        if self.sentence_model:
+            return Stage(self.sentence_model, reused=True)
+        return self._stage_of_text("sentence_model", learn, []) if self.learn_sentences else None
+
+    @cached_property
+    def tagger(self) -> Stage | None:
+        return trained_tagger(self.workspace, self.tagger_sentences) if self.tagger_sentences else None
 
     @cached_property
     def vectors(self) -> Stage:
         if self.word_model:
             return Stage(self.word_model, reused=True)
-        return load_or_fit_embeddings(self.workspace, self.corpus.path, SkipGram(seed=self.seed))
+        return load_or_fit_embeddings(self.workspace, self.corpus.path, self.embedding)
 
     @cached_property
     def vocabulary(self) -> Stage:
         listed = thesaurus_vocabulary(self.workspace, self.thesaurus)
         return extended_vocabulary(self.workspace, listed, self.vectors.path, self.synonyms)
 
+    @cached_property
+    def tagged_evidence(self) -> Stage:
+        """Each triple's three sentences with their tokens and the trained tagger's tags."""
+
+        def write(triples: DataFrame, path: str) -> None:
+            tagger = taggers.load_tagger(scan(self.spark, self.tagger.path, "chain_weights"))
+            taggers.tag_evidence(triples, tagger, self.matching.decimals).write.parquet(path)
+
+        return self._stage_of_triples("tagged_evidence", write, self.tagger.path)
+
     @cached_property
     def triples(self) -> Stage:
-        def mine(paragraphs: DataFrame, path: str) -> None:
-            mentions = self.matching.mentions(paragraphs, read_vocabulary(self.spark, self.vocabulary.path))
+        def from_tagged_evidence() -> DataFrame:
+            tagged = "transform(tokens, (token, at) -> concat_ws('/', token, get(tags, at)))"
+            rows = self.spark.read.parquet(self.tagged_evidence.path)
+            return evidence_by_triple(rows.withColumn("evidence", F.expr(f"concat_ws(' ', {tagged})")))
+
+        def tag_and_write(triples: DataFrame, path: str) -> None:
             tags = tag_dictionary(scan(self.spark, self.lexicon, "tag_lexicon")) if self.lexicon else None
-            evidence_by_triple(attach_evidence(find_triples(mentions, sentences=True), tags)).write.parquet(path)
+            evidence_by_triple(attach_evidence(triples, tags, decimals=self.matching.decimals)).write.parquet(path)
 
-        lexicon = self.lexicon and input_version(self.spark, self.lexicon)
-        return self._stage_of_text("triples", mine, [self.vocabulary.path, lexicon, self.matching])
+        if self.tagger:
+            return self.workspace.snapshot("triples", from_tagged_evidence, [self.tagged_evidence.path])
+        return self._stage_of_triples("triples", tag_and_write, self.lexicon)
 
     @cached_property
     def report(self) -> Stage:
@@ -187,6 +271,24 @@ class MiningRun:
 
         return self.workspace.stage(name, parse_and_write, [*self._listing[0], *inputs])
 
+    def _stage_of_triples(self, name: str, write: Callable[[DataFrame, str], None], tags_from: str | None) -> Stage:
+        """A stage that `write` makes from the triples and their winning sentences, with the help of `tags_from`."""
+
+        def mine(paragraphs: DataFrame, path: str) -> None:
+            if self.sentence_ends:
+                sentences = split_learned_sentences(paragraphs, self.read_sentence_model())
+            else:
+                sentences = split_sentences(paragraphs, self.matching.abbreviations)
+            mentions = self.matching.sentence_mentions(sentences, read_vocabulary(self.spark, self.vocabulary.path))
+            write(find_triples(mentions, sentences=True), path)
+
+        models = (tags_from, self.sentence_ends and self.sentence_ends.path)
+        versions = [path and input_version(self.spark, path) for path in models]
+        return self._stage_of_text(name, mine, [self.vocabulary.path, *versions, self.matching])
+
+    def read_sentence_model(self) -> DataFrame:
+        return self.spark.read.schema(SENTENCE_MODEL_SCHEMA).parquet(self.sentence_ends.path)
+
     def read_paragraphs(self) -> DataFrame:
         stored = read_sifted(self.spark, self.paragraphs.path, PARAGRAPH_SCHEMA)
         return strip_non_ascii(stored.accepted.select("path", "para_idx", "text"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.operators import contexts, matching, sketches, substrings, summaries, tagging
-from litlode.operators.vocabulary import close_gaps
+from litlode.models.sentence_ends import split_learned_sentences
+from litlode.operators import contexts, matching, sketches, spelling, substrings, summaries, tagging
+from litlode.operators.suffix_index import SuffixIndex
+from litlode.operators.vocabulary import check_additions, close_gaps, normalize_vocabulary
 from litlode.plans.inputs import Inputs
+from litlode.plans.stages import MiningRun, suffix_index
+from litlode.storage.quarantine import split_failures
 from litlode.storage.scratch import checkpoint, materialize
 from litlode.storage.workspace import Workspace
 
@@ -17,6 +23,16 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).sentences()
 
 
+def learn_sentence_boundaries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Learn from the articles which full stops end a sentence, and split every paragraph only there.
+
+    No abbreviation list is needed; those found are reported. The model is saved, and a rerun loads it.
+    """
+    paths = map(Inputs(spark, data_dir).path, ("article_files", "descriptor_records"))
+    run = MiningRun(Workspace(spark, work_dir), *paths, learn_sentences=True)
+    return split_learned_sentences(run.read_paragraphs(), run.read_sentence_model())
+
+
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every sentence into ordered word and punctuation tokens."""
     return Inputs(spark, data_dir).tokens().drop("sentence")
@@ -47,6 +63,29 @@ def substring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return substrings.substring_hits(inputs.sentences(), close_gaps(inputs.vocabulary()))
 
 
+def match_misspelt_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the near spellings of terms that exact matching misses, such as typing errors, plurals and lost accents.
+
+    Terms of five or more characters allow one edit, and those of nine or more allow two.
+    """
+    inputs = Inputs(spark, data_dir)
+    return spelling.misspelt_terms(inputs.vocabulary(), spelling.spelling_counts(inputs.articles()))
+
+
+def search_stored_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, terms: Sequence[str] = ()
+) -> DataFrame:
+    """Find `terms` anywhere in the articles' sentences, from an index that is stored once and serves later searches.
+
+    Without `terms`, the curators' valid additions are looked up, in lower case.
+    """
+    inputs = Inputs(spark, data_dir)
+    index = SuffixIndex(spark, suffix_index(Workspace(spark, work_dir), inputs.path("article_files")).path)
+    if terms:
+        return index.search(spark.range(1, numPartitions=1).select(F.explode(F.lit(list(terms))).alias("term")))
+    return index.search(normalize_vocabulary(split_failures(check_additions(inputs.table("term_additions"))).accepted))
+
+
 def matching_mode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per term how many sentences exact token matching misses, against substring and phrase matching."""
     inputs = Inputs(spark, data_dir)

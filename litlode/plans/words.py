@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlode.models import embeddings, word_clusters, word_kinds
+from litlode.models.count_vectors import CountFactors
 from litlode.operators import corpus
 from litlode.operators.contexts import merge_term_units
 from litlode.operators.matching import phrase_table, spelling_table
@@ -19,9 +20,9 @@ from litlode.storage.scratch import checkpoint, materialize
 from litlode.storage.workspace import Workspace
 
 
-def _whole_archive(spark: SparkSession, data_dir: str, work_dir: str | None) -> MiningRun:
+def _whole_archive(spark: SparkSession, data_dir: str, work_dir: str | None, **options) -> MiningRun:
     paths = map(Inputs(spark, data_dir).path, ("article_files", "descriptor_records"))
-    return MiningRun(Workspace(spark, work_dir), *paths, store_paragraphs=False)
+    return MiningRun(Workspace(spark, work_dir), *paths, store_paragraphs=False, **options)
 
 
 def build_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -41,17 +42,30 @@ def corpus_word_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -
     return corpus.word_counts(corpus.build_corpus(Inputs(spark, data_dir).paragraphs()), min_count)
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn word vectors from the articles' corpus and save them. A rerun loads them instead."""
-    return spark.read.schema(embeddings.MODEL_SCHEMA).parquet(_whole_archive(spark, data_dir, work_dir).vectors.path)
+def train_word_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None, replicas: int = 8) -> DataFrame:
+    """Learn word vectors from the articles' corpus in `replicas` tasks and save them. A rerun loads them instead."""
+    run = _whole_archive(spark, data_dir, work_dir, embedding=embeddings.SkipGram(replicas=replicas))
+    return spark.read.schema(embeddings.MODEL_SCHEMA).parquet(run.vectors.path)
 
 
-def learn_phrase_synonyms(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3) -> DataFrame:
+def factorize_word_contexts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count which words stand near which, factorise the counts into word vectors and save them. A rerun loads them.
+
+    No process holds the model, so this suits vocabularies too large for `train_word_vectors`. The saved table can
+    be a mining run's `word_model`.
+    """
+    return spark.read.parquet(_whole_archive(spark, data_dir, work_dir, embedding=CountFactors()).vectors.path)
+
+
+def learn_phrase_synonyms(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3, replicas: int = 8
+) -> DataFrame:
     """Learn and save vectors in which every mention is one unit, and so find synonyms for longer terms too."""
     inputs = Inputs(spark, data_dir)
     phrases = phrase_table(inputs.vocabulary())
     units = materialize(merge_term_units(materialize(inputs.sentences()), phrases))
-    saved = Workspace(spark, work_dir).stage("phrase_model", embeddings.fit_embeddings(units).write.parquet)
+    vectors = embeddings.fit_embeddings(units, embeddings.SkipGram(replicas=replicas))
+    saved = Workspace(spark, work_dir).stage("phrase_model", vectors.write.parquet)
     model = spark.read.schema(embeddings.MODEL_SCHEMA).parquet(saved.path)
     term_units = checkpoint(model.join(phrases, F.col("word") == F.concat_ws(" ", "phrase"), "semi"))
     nearest = nearest_words(term_units, scan(spark, saved.path, "word_vectors", spread=True), k)

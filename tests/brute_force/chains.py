@@ -97,6 +97,18 @@ def best_labelling(tokens, weights):
     return chosen, float(max(rest[-1].values()))
 
 
+def log_sum_given(tokens, weights, fixed):
+    """The log partition sum over the labellings that agree with `fixed`, a mapping from places to labels."""
+    totals = {None: 0.0}
+    for at, token in enumerate(tokens):
+        totals = {
+            label: sum(weights[key] for key in parameters([token], [label]))
+            + np.logaddexp.reduce([total + weights["trans", earlier, label] for earlier, total in totals.items()])
+            for label in fixed.get(at, LABELS)
+        }
+    return np.logaddexp.reduce(list(totals.values()))
+
+
 class ChainJobs:
     @cached_property
     def revisions(self):
@@ -180,6 +192,18 @@ class ChainJobs:
             rows += [(*key, pos, *pair, score) for pos, pair in enumerate(zip(tokens, labelling))]
         return rows
 
+    @cached_property
+    def chain_span_probabilities(self):
+        rows = []
+        for (*key, label), run in itertools.groupby(self.chain_best_labels, lambda row: (*row[:2], row[4])):
+            if label == "B":
+                tokens, inside = self.chains[tuple(key)], {row[2]: "B" for row in run}
+                conditions = {}, inside, inside | {min(inside) - 1: "A", max(inside) + 1: "A"}
+                free, *fixed = (log_sum_given(tokens, self.weights, condition) for condition in conditions)
+                mention = " ".join(tokens[at] for at in inside)
+                rows.append((*key, min(inside), len(inside), mention, *np.exp(fixed - free).tolist()))
+        return rows
+
     @cached_property
     def label_wiki(self):
         weights = train(self.labelled_chains)

@@ -64,6 +64,43 @@ class FindingJobs:
             for kind, term_ord in self.terms[term].items()
         ]
 
+    @cached_property
+    def search_stored_index(self):
+        return [
+            (term, *key, places[0], len(places))
+            for term in {row[2] for row in self.append_terms if row[3] is not None}
+            for *key, sentence in self.split_sentences
+            if (places := text.substring_places(term, sentence))
+        ]
+
+    @cached_property
+    def match_misspelt_terms(self):
+        uses = grouped((row[4].lower(), row) for row in self.tokenize_sentences)
+        return [
+            (kind, term, spelling, distance, len(places), count_paths(places), spelling in self.terms)
+            for kind, term in self.kinds_and_terms
+            if text.tokens(term) == [term] and len(term) >= 5
+            for spelling, places in uses.items()
+            if abs(len(term) - len(spelling)) <= 2
+            if 1 <= (distance := text.edit_distance(term, spelling)) <= 1 + (len(term) >= 9)
+        ]
+
+    @cached_property
+    def mine_abstracts_and_articles(self):
+        reports = [(row[2:5], (row[0], self.journal[row[0]], self.year[row[0]], None)) for row in self.find_triples]
+        for row in {row["citation_id"]: row for row in self.table("citation_abstracts")}.values():
+            if won := text.winners(row["abstract"] or "", self.terms):
+                sentences = [text.tokens(one) for one in text.sentences(text.ascii_only(row["abstract"]))]
+                tagged = [" ".join(f"{t}/{self.tag(t)[0]}" for t in sentences[at]) for _, at in won.values()]
+                report = None, row["journal"], row["pub_year"], (row["citation_id"], *tagged)
+                reports.append((tuple(term for term, _ in won.values()), report))
+        rows = []
+        for terms, own in grouped(reports).items():
+            paths, journals, years, cited = (set(values) - {None} for values in zip(*own))
+            counts = len(cited), len(paths), len(journals)
+            rows.append((*terms, *counts, min(years, default=None), *min(cited, default=[None] * 4)))
+        return rows
+
     @cached_property
     def matching_mode_audit(self):
         exact = grouped((row[3:5], row[:3]) for row in self.match_terms)

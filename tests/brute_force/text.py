@@ -32,14 +32,18 @@ def sentences(text, abbreviations=()):
     return found + [current] if current else found
 
 
-def tokens(text):
+def tokens(text, decimals=False):
     def in_word(at):
         return at < len(text) and unicodedata.category(text[at])[0] in "LN"
 
+    def joins(at):
+        is_decimal_point = decimals and text[at : at + 1] == "." and (text[at - 1] + text[at + 1 : at + 2]).isdecimal()
+        return (text[at : at + 1] == "-" or is_decimal_point) and in_word(at + 1)
+
     found, start = [], 0
     while start < len(text):
         end = start + 1
-        while in_word(start) and (in_word(end) or (text[end : end + 1] == "-" and in_word(end + 1))):
+        while in_word(start) and (in_word(end) or joins(end)):
             end += 1
         if text[start] not in SPACE:
             found.append(text[start:end])
@@ -47,6 +51,19 @@ def tokens(text):
     return found
 
 
+def edit_distance(first, second):
+    row = list(range(len(second) + 1))
+    for char in first:
+        above, row = row, [row[0] + 1]
+        for at, other in enumerate(second):
+            row.append(min(above[at] + (char != other), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
+
+
+def substring_places(term, sentence):
+    return [at for at in range(len(sentence)) if sentence.startswith(term, at)] if term in sentence else []
+
+
 def term_runs(words, vocabulary_phrases):
     """(start, stop, kind) wherever the lower-cased words spell a phrase, given phrase -> kinds."""
     lowered, longest = [word.lower() for word in words], 12

@@ -126,6 +126,10 @@ class VocabularyJobs:
             for rank, neighbour in enumerate(self.nearest(term), 1)
         ]
 
+    @property
+    def nearest_terms_pruned(self):
+        return self.nearest_terms
+
     @cached_property
     def embeddable_terms(self):
         vectors = {row["word"]: row["vector"] for row in self.table("word_vectors")}

@@ -43,6 +43,7 @@ def nothing_is_small(spark):
         session.BROADCAST_BYTES.key: 0,
         session.SORT_SLICE_ROWS.key: 7,
         session.SEARCH_TILE_ROWS.key: 16,
+        session.MATRIX_TILE_ENTRIES.key: 400,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     for key, value in settings.items():

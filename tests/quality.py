@@ -3,6 +3,7 @@
 A check asserts the properties that hold on any input, and returns the job's quality figure.
 """
 
+import itertools
 import math
 from collections import Counter
 
@@ -85,6 +86,27 @@ def train_word_vectors(rows, expected):
     return (terms @ terms - count) / (count * count - count) - terms @ vectors[~is_term].mean(axis=0) / count
 
 
+def context_counts(lines, min_count=5, window=5):
+    """The frequent words' counts, and how often each ordered pair of them are neighbours."""
+    counts = {word: uses for word, uses in Counter(itertools.chain(*lines)).items() if uses >= min_count}
+    near = Counter(pair for line in lines for gap in range(1, window + 1) for pair in zip(line, line[gap:]))
+    forward = Counter({pair: uses for pair, uses in near.items() if counts.keys() >= set(pair)})
+    return counts, forward + Counter({pair[::-1]: uses for pair, uses in forward.items()})
+
+
+def factorize_word_contexts(rows, expected):
+    """The measure of `train_word_vectors`, and the share of terms whose nearest other word is a term."""
+    counts, together = context_counts([line.split(" ") for line, _ in expected.build_corpus])
+    by_word = grouped((word, uses) for (word, _), uses in together.items())
+    totals = [(word, uses, sum(by_word[word]), len(by_word[word])) for word, uses in counts.items()]
+    assert_same_rows([row[:4] for row in rows], totals)
+    vectors, is_term = np.array([row[4] for row in rows]), np.array([row[0] in expected.terms for row in rows])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors[is_term] @ vectors.T
+    cosines[np.arange(len(cosines)), np.flatnonzero(is_term)] = -1
+    return train_word_vectors([(*row[:2], row[4]) for row in rows], expected), is_term[cosines.argmax(axis=1)].mean()
+
+
 def term_units(expected):
     """The units of each paragraph, when each longest mention from the left is one."""
     lengths, units = grouped((row[:4], row[6]) for row in expected.match_phrases), []

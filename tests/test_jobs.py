@@ -16,6 +16,7 @@ EXACT_JOBS = [
     findings.article_key_terms,
     findings.disease_branch_rollup,
     findings.journal_yield,
+    findings.mine_abstracts_and_articles,
     findings.stage_counts,
     findings.term_frequencies,
     findings.term_trends,
@@ -36,10 +37,12 @@ EXACT_JOBS = [
     mining.triple_evidence,
     mining.triple_report,
     mining.vocabulary_change_impact,
+    text.match_misspelt_terms,
     text.match_phrases,
     text.match_terms,
     text.matching_mode_audit,
     text.relation_verbs,
+    text.search_stored_index,
     text.split_sentences,
     text.substring_hits,
     text.tag_tokens,
@@ -55,11 +58,13 @@ EXACT_JOBS = [
     vocabulary.filter_synonyms,
     vocabulary.model_coverage,
     vocabulary.nearest_terms,
+    vocabulary.nearest_terms_pruned,
     vocabulary.synonym_closure,
     vocabulary.vocabulary_conflicts,
     wiki.chain_best_labels,
     wiki.chain_likelihood,
     wiki.chain_marginals,
+    wiki.chain_span_probabilities,
     wiki.index_categories,
     wiki.label_sequences,
     wiki.label_wiki,
@@ -101,6 +106,12 @@ def test_large_input_strategies_give_the_same_rows(spark, odd, nothing_is_small,
     assert_same_rows(job(spark, odd.data_dir), getattr(odd, job.__name__))
 
 
+def test_the_joint_knowledge_base_has_relationships_of_either_source_and_of_both(spark, sample):
+    expected = sample.mine_abstracts_and_articles
+    assert {(row[3] > 0, row[4] > 0) for row in expected} == {(True, False), (False, True), (True, True)}
+    assert_same_rows(findings.mine_abstracts_and_articles(spark, sample.data_dir), expected)
+
+
 def test_every_failure_has_a_reason_and_a_message(spark, odd):
     failures = rows_of(articles.article_failures(spark, odd.data_dir))
     assert_same_rows([row[:4] for row in failures], odd.article_failures)

@@ -8,13 +8,15 @@ import pytest
 from litlode import cli
 from litlode.models.embeddings import load_or_fit_embeddings
 from litlode.plans import mining
-from litlode.plans.stages import MiningRun
+from litlode.plans.inputs import Inputs
+from litlode.plans.stages import MiningRun, readable_paragraphs
 from litlode.sources.vocabulary import read_vocabulary
 from litlode.storage.workspace import Workspace
-from tests.brute_force import Expected
+from tests.brute_force import Expected, text
 from tests.compare import assert_same_rows, rows_of
 from tests.files import write_archive, write_files, write_thesaurus
 from tests.odd_tables import article, write_tables
+from tests.test_sentence_ends import training_texts
 
 STAGES = ("manifest", "paragraphs", "vocabulary", "triples", "report")
 
@@ -81,3 +83,52 @@ def test_the_command_line_mines_with_a_json_vocabulary_and_looser_matching(spark
     assert abbreviated.chemical_evidence == "Aspirin/NNP vs/NN ./SYM albumin/NN ./SYM"
     assert (triple.chemical, triple.protein, triple.disease) == ("aspirin", "albumin", "heart failure")
     assert triple.disease_evidence == "Aspirin/NNP binds/NN albumin/NN in/NN heart/NN failure/NN ./SYM"
+
+
+def test_a_run_with_learned_models_keeps_sentences_and_decimals_whole_and_loads_its_models(spark, odd, tmp_path):
+    sentence = "Lind et al. (1999) gave 2.5 or 1.20.3 units, so the dose lowers aspirin, albumin and fever by 2."
+    files = {"a.nxml": article(f"It was new. {sentence}"), "b.nxml": article(*training_texts()), "cut.nxml": b"<cut"}
+    tables = [f"{odd.data_dir}/{name}.parquet" for name in ("descriptor_records", "annotated_sentences")]
+    workspace, archive = Workspace(spark, str(tmp_path / "work")), write_files(tmp_path / "tree", files)
+    rows = mining.mine_with_learned_models(spark, workspace.folder, archive, *tables, replicas=2).collect()
+
+    tokens, terms = text.tokens(sentence, decimals=True), zip(text.KINDS, ("aspirin", "albumin", "fever"))
+    assert {"2.5", "1.20.3"} < set(tokens) and tokens[-2:] == ["2", "."]
+    assert_same_rows([row[:6] for row in rows], [("a.nxml", 0, *term, 1, tokens) for term in terms])
+    assert all(len(row.tags) == len(tokens) and row.tags[tokens.index("lowers")] == "VBZ" for row in rows)
+    assert "the/DT dose/NN lowers/VBZ" in workspace.read("triples").first().disease_evidence
+    assert spark.read.text(workspace.latest("corpus")).where("contains(value, ' 2.5 or 1.20.3 ')").count() == 1
+
+    stored = set((tmp_path / "work").rglob("*"))
+    assert {"sentence_model", "word_model", "pos_tagger", "vocabulary", "report"} < {path.name for path in stored}
+    mining.mine_with_learned_models(spark, workspace.folder, archive, *tables, replicas=2)
+    assert set((tmp_path / "work").rglob("*")) == stored
+
+    saved = {name: workspace.latest(name) for name in ("sentence_model", "word_model")}
+    other = mining.mine_relationships(spark, str(tmp_path / "other"), archive, tables[0], fraction=1.0, **saved)
+    assert [tagged.rpartition("/")[0] for tagged in other.first().disease_evidence.split()] == text.tokens(sentence)
+
+
+def test_options_that_contradict_each_other_are_refused(spark, tmp_path):
+    for options in ({"abbreviations": ["al."], "learn_sentences": True}, {"lexicon": "a", "tagger_sentences": "b"}):
+        with pytest.raises(ValueError, match="Choose one"):
+            mining.mine_relationships(spark, str(tmp_path), "tree", "thesaurus.xml", **options)
+
+
+@pytest.mark.parametrize("job", ["mine_relationships", "train_word_vectors", "learn_phrase_synonyms"])
+def test_every_skip_gram_job_trains_as_many_replicas_as_asked(spark, odd, tmp_path, monkeypatch, job):
+    def refuse(trainer, corpus):
+        raise InterruptedError(f"{trainer.getNumPartitions()} replicas")
+
+    monkeypatch.setattr("pyspark.ml.feature.Word2Vec.fit", refuse)
+    tables = [f"{odd.data_dir}/{name}.parquet" for name in ("article_files", "descriptor_records")]
+    arguments = [str(tmp_path), *tables, "--fraction=1"] if job == "mine_relationships" else [odd.data_dir]
+    with pytest.raises(InterruptedError, match="37 replicas"):
+        cli.main([job, *arguments, "--replicas=37"])
+
+
+def test_skipped_articles_count_once_however_often_they_are_parsed(spark, odd):
+    workspace = Workspace(spark)
+    with readable_paragraphs(workspace, Inputs(spark, odd.data_dir).article_files()) as paragraphs:
+        assert paragraphs.count() == len(paragraphs.collect())
+    assert rows_of(workspace.read("skipped_articles")) == [(len(odd.article_failures),)]
