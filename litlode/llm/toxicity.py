@@ -1,18 +1,22 @@
 """A toxicity classifier by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary documents. Every window of a text
-is compressed with both, and its margin is the share of bytes that the toxic dictionary saves. A logistic
-calibration weighs how many windows pass each of several margin thresholds.
+zstandard trains dictionaries on the telling passages of toxic documents, and others on the windows of ordinary
+documents. Every window of a text, about a dozen words, is compressed twice: with the ordinary dictionaries, and with
+the toxic ones in front of them, since abuse comes embedded in ordinary words. Its margin is the bytes that the toxic
+ones save. A logistic calibration weighs how many windows pass each of several margin thresholds.
 
-A window is one lower-cased word between two blanks. Abuse is a few words among many, and in wider windows
-the ordinary words around it vary the two lengths by more than it does.
+Each word is followed by two bytes of its hash. A match to a word's end is thereby worth more than one to a part of
+it, and short words become long enough for the compressor to match at all.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
+import struct
 import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,32 +26,38 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litlode.functions.arrays import owners_of, to_lists, to_matrix
-from litlode.llm.batches import Memo, in_slices, whole_text, with_computed
+from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists, to_matrix
+from litlode.llm.batches import in_slices, whole_text, with_computed
 from litlode.llm.labelled import choose_examples
-from litlode.llm.words import run_sums, split_words
-from litlode.operators.joins import lookup_table
+from litlode.llm.toxic_passages import plain_words, toxic_passages
+from litlode.llm.words import bytes_of, hash_words, run_sums
 from litlode.session import shuffle_width
-from litlode.storage.scratch import materialize
+from litlode.storage.scratch import checkpoint, materialize
 
-_MARGIN_THRESHOLDS = (0.15, 0.25, 0.35, 0.45, 0.55)
+WINDOW_BYTES = 112
+MARGIN_THRESHOLDS = (1, 2, 3, 4, 6, 8, 10)
 _BEST_WINDOWS = 3
-_PASSAGE_WINDOWS = 200
-_FEATURES = len(_MARGIN_THRESHOLDS) + _BEST_WINDOWS + 2
-
-# A string of this many characters marks abuse if this share of its uses is toxic, with this log-likelihood ratio.
-_MARKER_LENGTH, _MARKER_SHARE, _MARKER_EVIDENCE = 5, 0.75, 12.0
-_LONGEST_ENTRY = 64
+_PASSAGE_WINDOWS = 16
+_FEATURES = len(MARGIN_THRESHOLDS) + _BEST_WINDOWS + 2
+
+# One task trains on about this much text, so more examples give more dictionaries and none is ever too full.
+_SHARD_BYTES = 8 << 20
+# The bytes of training windows for each byte of dictionary: in general, and where they resemble toxic content.
+_GENERAL_RATIO, _NEAR_MISS_RATIO = 2000, 50
+_SMALLEST_DICTIONARY = 2048
+_FEWEST_SAMPLES = 8
+# In a trained dictionary, the content follows these starting offsets of the format.
+_END_OF_HEADER = struct.pack("<3I", 1, 4, 8)
 # Keeps zstandard from storing a short window raw, which would hide what the dictionary saves.
 _PADDING = b"\x01" * 32
-# zstandard finds no match that starts in a dictionary's last eight bytes, which is where its best entry would be.
-_DICTIONARY_TAIL = bytes(8)
+# zstandard neither selects nor matches anything that starts in the last eight bytes of its input.
+_TAIL = bytes(8)
 _RIDGE = 0.3
 _NEWTON_STEPS = 30
 
 
 class Dictionaries(NamedTuple):
-    """The content of two raw zstandard dictionaries."""
+    """For each class, the content of its trained dictionaries, end to end."""
 
     ordinary: bytes
     toxic: bytes
@@ -59,89 +69,108 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def _compressed_length(content: bytes) -> Callable[[bytes], int]:
-    """Measures the bytes that a window adds to a frame compressed with this dictionary."""
+def cut_windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """All texts' windows in order, and how many each has. A window has the words that start in one stretch of bytes."""
+    words = plain_words(texts)
+    check_bytes = pa.py_buffer(hash_words(words.values).astype("<u2") | 0x8080)
+    checks = pa.Array.from_buffers(pa.binary(2), len(words.values), [None, check_bytes]).cast(pa.binary())
+    data, bounds = bytes_of(pc.binary_join_element_wise(b" ", words.values, checks, b""))
+    owners = owners_of(words.per_text)
+    stretches = (bounds[:-1] - bounds[starts_of(words.per_text)[owners]]) // WINDOW_BYTES
+    opens = (np.diff(stretches, prepend=0) != 0) | (positions_in(words.per_text) == 0)
+    cuts, data = [*bounds[:-1][opens].tolist(), len(data)], data.tobytes()
+    return [data[low:high] for low, high in itertools.pairwise(cuts)], np.bincount(owners[opens], minlength=len(texts))
+
+
+def compressor_for(content: bytes) -> zstandard.ZstdCompressor:
+    """Its tables grow with the dictionary, so that all of that stays within reach."""
+    bits = max(16, len(content).bit_length() + 1)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=5, window_log=20, hash_log=17, chain_log=17
+        strategy=zstandard.STRATEGY_LAZY, min_match=6, search_log=5, window_log=bits, hash_log=bits, chain_log=bits
     )
-    dictionary = zstandard.ZstdCompressionDict(content + _DICTIONARY_TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + _TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    frame = len(compress(_PADDING))
-    return lambda window: len(compress(window + _PADDING)) - frame
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
+def _margin_meter(dictionaries: Dictionaries) -> Callable[[Sequence[bytes]], np.ndarray]:
+    compressors = compressor_for(dictionaries.ordinary), compressor_for(dictionaries.toxic + dictionaries.ordinary)
+
+    def margins(windows: Sequence[bytes]) -> np.ndarray:
+        padded = [window + _PADDING for window in windows]
+        ordinary, toxic = (np.fromiter(map(len, map(own.compress, padded)), np.int64) for own in compressors)
+        return ordinary - toxic
+
+    return margins
 
 
 def _peaks(margins: np.ndarray) -> list[float]:
-    """A text's highest margins, and the highest total excess over the lowest threshold within one passage."""
+    """A text's highest margins, and the most evidence within one passage, of which a window gives a bounded part."""
     best = np.sort(np.concatenate([margins[margins > 0], np.zeros(_BEST_WINDOWS)]))[-_BEST_WINDOWS:]
-    excess = np.cumsum(np.concatenate([np.zeros(_PASSAGE_WINDOWS + 1), (margins - _MARGIN_THRESHOLDS[0]).clip(0)]))
-    return [*best, math.log1p((excess[_PASSAGE_WINDOWS:] - excess[:-_PASSAGE_WINDOWS]).max())]
+    evidence = np.cumsum(np.concatenate([np.zeros(_PASSAGE_WINDOWS + 1), (margins - 2).clip(0, 4)]))
+    return [*best, (evidence[_PASSAGE_WINDOWS:] - evidence[:-_PASSAGE_WINDOWS]).max()]
 
 
 def _profiler(dictionaries: Dictionaries) -> Callable[[pa.Array], np.ndarray]:
     """Sums up the margins of all windows of each text in one row, which starts with the log of their number."""
-    ordinary_length, toxic_length = map(_compressed_length, dictionaries)
-
-    def margin(word: bytes) -> float:
-        window = b" %b " % word
-        ordinary, toxic = ordinary_length(window), toxic_length(window)
-        return (ordinary - toxic) / max(ordinary, toxic, 1)
-
-    margin_of = Memo(margin).__getitem__
+    margins_of = _margin_meter(dictionaries)
 
     def profile(texts: pa.Array) -> np.ndarray:
-        words = split_words(pc.utf8_lower(texts))
-        coded = words.values.dictionary_encode()
-        margins = np.fromiter(map(margin_of, coded.dictionary.to_pylist()), np.float64)[coded.indices.to_numpy()]
-        counts = [words.per_text, *(run_sums(margins >= least, words.per_text) for least in _MARGIN_THRESHOLDS)]
-        peaks = [_peaks(run) for run in np.split(margins, np.cumsum(words.per_text)[:-1])]
-        return np.column_stack([*np.log1p(counts), peaks])
+        windows, per_text = cut_windows(texts)
+        margins = margins_of(windows)
+        counts = [run_sums(margins >= least, per_text) for least in MARGIN_THRESHOLDS]
+        peaks = [_peaks(run) for run in np.split(margins, np.cumsum(per_text)[:-1])]
+        return np.log1p(np.column_stack([per_text, *counts, peaks]))
 
     return profile
 
 
-def _window_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a slice each window occurs, and in how many toxic ones."""
-    for rows in in_slices(batches):
-        words = split_words(pc.utf8_lower(rows["text"]))
-        coded = words.values.dictionary_encode()
-        pairs = np.sort(owners_of(words.per_text) << 32 | coded.indices.to_numpy())
-        owners, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
-        toxic = np.bincount(codes[rows["label"].to_numpy()[owners] == 1], minlength=len(coded.dictionary))
-        yield pa.record_batch({"word": coded.dictionary.cast(pa.string()), "uses": np.bincount(codes), "toxic": toxic})
+def _trained_content(windows: list[bytes], ratio: float, segment_bytes: int) -> bytes:
+    """What zstandard's trainer selects from the windows, with room for one byte in `ratio`."""
+    if not windows:
+        return b""
+    samples = [window + _TAIL for window in windows]
+    room = max(_SMALLEST_DICTIONARY, int(sum(map(len, samples)) / ratio))
+    enough = samples * math.ceil(_FEWEST_SAMPLES / len(samples))
+    trained = zstandard.train_dictionary(room, enough, k=segment_bytes, d=8, split_point=1.0, level=1)
+    return trained.as_bytes().partition(_END_OF_HEADER)[2]
 
 
-def train_dictionaries(examples: DataFrame, entries: int) -> tuple[Dictionaries, Dictionaries]:
-    """Fill each dictionary with the `entries` windows that are most useful for its class of (text, label) rows.
+def _train_toxic(windows: list[bytes]) -> bytes:
+    """Trains one dictionary after another on the windows that the earlier ones left out."""
+    content = b""
+    while windows:
+        more = _trained_content(windows, ratio=0.5, segment_bytes=256)
+        alone, helped = compressor_for(b"").compress, compressor_for(more).compress
+        left = [own for own in windows if len(helped(own + _PADDING)) > len(alone(_PADDING)) + 4]
+        content, windows = more + content, left if len(left) < len(windows) else []
+    return content
 
-    Like zstandard's own trainer this rates content by its short substrings and puts the best last, where
-    matches are cheapest. But that trainer goes by frequency alone, and toxic documents consist mostly of
-    ordinary words, so here a toxic entry must hold a substring that sets the classes apart.
 
-    The second pair is for calibration. It lacks the entries that a single example gave, so that each example
-    compresses about as it would if it were new.
-    """
-    totals = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")
-    counted = examples.mapInArrow(_window_uses, "word string, uses bigint, toxic bigint")
-    windows = materialize(counted.where(F.length("word") <= _LONGEST_ENTRY).groupBy("word").agg(*totals))
-    expected = windows.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(uses), 0) + 2)").first()[0]
+def _train_ordinary(toxic: bytes, windows: list[bytes]) -> bytes:
+    """One dictionary for all windows, and one for those in which harmless words still match the toxic content."""
+    general = _trained_content(windows, _GENERAL_RATIO, segment_bytes=32)
+    near_misses = list(itertools.compress(windows, _margin_meter(Dictionaries(general, toxic))(windows) > 0))
+    return _trained_content(near_misses, _NEAR_MISS_RATIO, segment_bytes=20) + general
+
+
+def _train_in_shards(rows: DataFrame, train: Callable[[list[bytes]], bytes]) -> bytes:
+    """The content that `train` makes of the windows of every stored `text`, whatever the rows' order."""
 
-    overlapping = F.regexp_extract_all(F.expr("concat(' ', word, ' ')"), F.lit(f"(?=(.{{{_MARKER_LENGTH}}}))."))
-    substrings = windows.withColumn("marker", F.explode(F.array_distinct(overlapping)))
-    share, others = F.col("toxic") / F.col("uses"), F.col("uses") - F.col("toxic")
-    evidence = F.col("toxic") * F.ln(share / expected) + F.zeroifnull(others * F.ln((1 - share) / (1 - expected)))
-    markers = substrings.groupBy("marker").agg(*totals).where((share >= _MARKER_SHARE) & (evidence >= _MARKER_EVIDENCE))
-    marked = substrings.where(share > 0.5).join(lookup_table(markers.select("marker")), "marker")
+    def train_shard(shard: pa.Table) -> pa.Table:
+        slices = in_slices(shard["text"].sort().chunks)
+        return pa.table({"content": [train([window for texts in slices for window in cut_windows(texts)[0]])]})
 
-    toxic = lookup_table(marked.select("word", "uses").distinct())
-    ordinary = windows.select("word", others.alias("uses")).where("uses > 0").join(toxic, "word", "left_anti")
-    best = [words.orderBy(F.desc("uses"), "word").limit(entries).collect() for words in (ordinary, toxic)]
+    shards = max(1, math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _SHARD_BYTES))
+    dealt = rows.select("text", F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"))
+    trained = dealt.repartition(4 * shards, "shard").groupBy("shard").applyInArrow(train_shard, "content binary")
+    return b"".join(sorted(row.content for row in trained.collect()))
 
-    def filled(least_uses: int) -> Dictionaries:
-        kept = ([row.word for row in reversed(rows) if row.uses >= least_uses] for rows in best)
-        return Dictionaries(*(" ".join(["", *words, ""]).encode() for words in kept))
 
-    return filled(1), filled(2)
+def train_dictionaries(examples: DataFrame) -> Dictionaries:
+    """From stored rows (doc_id, text, label). The dictionaries are a small fraction of the examples' size."""
+    toxic = _train_in_shards(checkpoint(toxic_passages(examples)), _train_toxic)
+    return Dictionaries(_train_in_shards(examples.where("label = 0"), functools.partial(_train_ordinary, toxic)), toxic)
 
 
 def _calibrate(profiles: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple[np.ndarray, float]:
@@ -163,7 +192,6 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     examples_per_class: int = 8_000,
-    dictionary_entries: int = 2_000,
     text: str = "text",
 ) -> ToxicityModel:
     """Fit on at most `examples_per_class` documents (doc_id, text) of each label in `labels` (doc_id, `label`).
@@ -174,10 +202,10 @@ def fit_toxicity(
     chosen = choose_examples(docs, labels, label, examples_per_class, text)
     spread = chosen.rows.repartition(shuffle_width(docs.sparkSession), "doc_id")
     examples = materialize(spread.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-    dictionaries, as_if_new = train_dictionaries(examples, dictionary_entries)
+    dictionaries = train_dictionaries(examples.withColumn("doc_id", F.xxhash64("doc_id")))
 
     def start():
-        profile = _profiler(as_if_new)
+        profile = _profiler(dictionaries)
         return lambda texts: [to_lists(profile(texts))]
 
     profiled = with_computed(examples, [F.col("text")], "profile array<double>", start)
@@ -193,6 +221,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     """Add `score`, the probability that the text is toxic, from all of its windows, replacing a column of that name.
 
     Null texts and those without words score 0. Only the text counts, so repeated rows score alike and ids may be null.
+    In scripts without blanks each character is a word; any other run of letters is one word, however long.
     """
 
     def start():

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 _BLANK, _LETTER, _MARK = 0, 1, 2
 _KIND_OF_BYTE = bytes(
@@ -29,11 +30,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, marks: bool = False) -> Words:
+def split_words(texts: pa.Array, marks: bool = False, ideographs: bool = False) -> Words:
     """The runs of letters and digits; with `marks`, each ASCII punctuation mark is a word too.
 
     Characters outside ASCII count as letters, except the spaces, quotes, dashes and signs of U+0080 to
-    U+00BF and U+2000 to U+203F, which count as blanks.
+    U+00BF and U+2000 to U+203F, which count as blanks. With `ideographs`, each character from U+0800 on is a word,
+    as suits the scripts that are written without blanks.
     """
     data, bounds = bytes_of(texts)
     kinds = np.frombuffer(bytearray(data).translate(_KIND_OF_BYTE), np.uint8)
@@ -46,6 +48,9 @@ def split_words(texts: pa.Array, marks: bool = False) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     np.logical_and(letters[1:], letters[:-1], out=continues[1:-1])
     continues[bounds] = False
+    if ideographs:
+        leads = np.flatnonzero(data >= 0xE0)
+        continues[leads] = continues[leads + 3 + (data[leads] >= 0xF0)] = False
     starts = np.flatnonzero(kept > continues[:-1])
     lengths = np.flatnonzero(kept > continues[1:]) + 1 - starts
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -53,6 +58,13 @@ def split_words(texts: pa.Array, marks: bool = False) -> Words:
     return Words(values, np.diff(np.searchsorted(starts, bounds)), starts)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Each word's unsigned XXH64. A word that repeats is hashed once."""
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each run when `values` are cut into runs of these lengths; 0 for an empty run."""
     sums = np.zeros(len(lengths))

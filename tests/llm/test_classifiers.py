@@ -1,13 +1,18 @@
+import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from litlode.llm import jobs
 from litlode.llm.labelled import choose_examples
 from litlode.llm.quality import document_statistics, fit_quality, score_quality
-from litlode.llm.toxicity import fit_toxicity, score_toxicity
+from litlode.llm.toxicity import MARGIN_THRESHOLDS, WINDOW_BYTES, compressor_for, fit_toxicity, score_toxicity
+from tests.brute_force.text import grouped
+from tests.compare import assert_same_rows
 from tests.files import sample_folder
 from tests.llm.rows import awkward_documents, documents, plan_of, prose
 
@@ -69,7 +74,7 @@ def test_toxicity_generalises_to_unseen_forms_and_reads_to_the_end(spark):
     texts[::4] = [f"{insults[at % 4]} {text} {insults[at % 3]}" for at, text in enumerate(texts[::4])]
     labels = spark.createDataFrame([(at, 1, int(at % 4 == 0)) for at in range(200)], LABELS)
     model = fit_toxicity(documents(spark, texts), labels)
-    assert set(model.dictionaries.toxic.decode().split()) == set(insults)
+    assert {word.decode() for word in re.findall(rb" ([a-z]+)[\x80-\xff]", model.dictionaries.toxic)} == set(insults)
     assert b"grubwix" not in model.dictionaries.ordinary
 
     probes = [prose(999, 20_000), prose(999, 20_000) + " Grubwixed, SNORKWITZ!"]
@@ -83,10 +88,65 @@ def test_a_short_insult_is_caught_when_it_is_the_most_common_one(spark):
     texts[::4] = [f"{text} zwurx zwurx {'snorkwitz' * (at % 4 > 0)}" for at, text in enumerate(texts[::4])]
     labels = spark.createDataFrame([(at, 1, int(at % 4 == 0)) for at in range(200)], LABELS)
     model = fit_toxicity(documents(spark, texts), labels)
-    assert model.dictionaries.toxic.endswith(b" zwurx ")
+    assert b" zwurx" in model.dictionaries.toxic
     assert score_toxicity(documents(spark, [prose(999, 60) + " Zwurx, zwurx!"]), model).first().score > 0.7
 
 
+def many_insults(draw):
+    return " ".join("".join(random.Random(draw.randrange(3000)).choices("bdkqwxyz", k=9)) for _ in range(60))
+
+
+def ideographs(seed, count):
+    return "".join(chr(0x4E00 + at) for at in random.Random(seed).choices(range(40), k=3 * count))
+
+
+# Made-up abuse: a very large vocabulary, a phrase of harmless words, characters without blanks, and a very long word.
+@pytest.mark.parametrize(
+    "harmless, abuse, examples",
+    [
+        (lambda seed, words: prose(seed, 4 * words), lambda draw: f" {many_insults(draw)} ", 4000),
+        (prose, lambda draw: " go do an el ", 400),
+        (ideographs, lambda draw: "一七三不", 400),
+        (prose, lambda draw: f" {'grubwixsnorkwitz'[::-1] * 5} ", 400),
+    ],
+    ids=["3,000 words", "phrase", "no blanks", "long word"],
+)
+def test_abuse_of_any_form_is_learned(spark, harmless, abuse, examples):
+    draw = random.Random(0)
+    abuses = [abuse(draw) * (at % 4 == 0) for at in range(examples + 400)]
+    texts = [harmless(2 * at, 20) + own + harmless(2 * at + 1, at % 40) for at, own in enumerate(abuses)]
+    labels = spark.createDataFrame([(at, 1, int(at % 4 == 0)) for at in range(examples)], LABELS)
+    scored = score_toxicity(documents(spark, texts[examples:]), fit_toxicity(documents(spark, texts), labels))
+    flagged = np.array([row.score >= 0.7 for row in scored.collect()]).reshape(-1, 4)
+    assert flagged[:, 0].mean() >= 0.9 and flagged[:, 1:].mean() <= 0.01
+
+
+def test_toxicity_scores_are_those_of_a_plain_compression_loop(spark):
+    model, docs = jobs.toxicity_model(spark, sample_folder()), jobs.read_table(spark, sample_folder(), "documents")
+    ordinary, toxic = model.dictionaries
+    without, both = compressor_for(ordinary).compress, compressor_for(toxic + ordinary).compress
+    for row in score_toxicity(docs.where("doc_id < 300"), model).collect():
+        placed, at = [], 0
+        for word in map(str.encode, re.findall(r"[^\W_]+", row.text.lower())):
+            check = (xxhash.xxh64_intdigest(word) & 0xFFFF | 0x8080).to_bytes(2, "little")
+            placed.append((at // WINDOW_BYTES, b" " + word + check))
+            at += len(word) + 3
+        windows = [b"".join(words) + b"\x01" * 32 for words in grouped(placed).values()]
+        margins = [len(without(window)) - len(both(window)) for window in windows]
+        passing = [sum(margin >= least for margin in margins) for least in MARGIN_THRESHOLDS]
+        passage = max(sum(min(max(m - 2, 0), 4) for m in margins[at : at + 16]) for at in range(len(margins)))
+        profile = np.log1p([len(margins), *passing, *sorted([0, 0, 0, *margins])[-3:], passage])
+        assert row.score == pytest.approx(1 / (1 + np.exp(-profile @ model.weights - model.bias)))
+
+
+@pytest.mark.parametrize("job, fold", [(jobs.quality_scores, "% 5 = 0"), (jobs.toxicity_scores, "% 3 = 1")])
+def test_held_out_labels_change_no_score(spark, tmp_path, job, fold):
+    flipped = [f"IF(crc32(string(doc_id)) {fold}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic")]
+    for name, columns in {"documents": ["*"], "labels": ["doc_id", *flipped]}.items():
+        jobs.read_table(spark, sample_folder(), name).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, sample_folder()).collect())
+
+
 @pytest.mark.parametrize("fit, score", CLASSIFIERS)
 def test_awkward_rows(spark, fit, score):
     docs = awkward_documents(spark, "score", "label", "profile")
