@@ -1,12 +1,11 @@
 """Scoring documents by masked pseudo-likelihood: the sum of each token's log-probability given both sides.
 
-Tokens are words and punctuation marks. The probability is factored by word class (Goodman, 2001): a window
-network predicts the class, and corpus counts give the word within it. Every word of the corpus keeps its count:
-the frequent ones in a lexicon that each task holds, all others in a table that is joined. Those others form
-classes of their own, which keep a share for unseen words. Only unseen words are spelled out byte by byte.
+Tokens are words and punctuation marks. Each is hashed to one of 65,536 symbols, which a window network predicts.
+The few words that share a symbol share its probability by their counts, and every word of the corpus keeps its
+count in a table. A share is kept for unseen words, which are spelled out byte by byte.
 
 Counts and training cover every token of every document. Spark deals the documents to replicas, which train
-from the same weights and are then averaged. Their number follows the corpus, not the cluster.
+from the same weights and are then averaged. The numbers of replicas and of rounds follow the corpus.
 """
 
 from __future__ import annotations
@@ -27,17 +26,17 @@ from pyspark.sql import functions as F
 from litlode.functions.arrays import owners_of
 from litlode.llm.batches import in_slices, sum_over_tasks, whole_text, with_computed
 from litlode.llm.window_network import WindowNetwork
-from litlode.llm.words import Words, bytes_of, run_sums, split_words
+from litlode.llm.words import Words, bytes_of, hash_words, run_sums, split_words
 from litlode.operators.joins import lookup_table
 from litlode.storage.scratch import materialize
 
-# Replicas are averaged after these shares of the corpus; early, while they could still drift apart.
-_AVERAGING_POINTS = (0, 1 / 32, 1 / 4, 1)
-_SHARES = 1 << 20
+# Replicas are averaged whenever the text seen has grown by this factor: often at first, while they could drift apart.
+_ROUND_GROWTH = 4
+_SHARES = 1 << 40
 _BATCH_TOKENS = 2048
 _COUNTING_BYTES = 8 << 20
 _WORD_EDGE = 256
-_LONGEST_ENTRY = 64
+_LEXICON_ENTRY_BYTES = 16
 _RARE_USES = "text_key binary, word binary, times bigint, log_unseen double"
 
 
@@ -56,102 +55,89 @@ def _spelling_steps(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return before * (_WORD_EDGE + 1) + data, last * (_WORD_EDGE + 1) + _WORD_EDGE, np.diff(bounds)
 
 
-def _frequency_bands(counts: np.ndarray, bands: int) -> np.ndarray:
-    """For descending counts, bands from 1 of about equal mass; a word heavier than that has a band to itself."""
-    mass, ends = np.concatenate([[0], np.cumsum(counts)]), [0]
-    for left in range(bands, 1, -1):
-        done = mass[min(ends[-1], len(counts))]
-        ends.append(max(ends[-1] + 1, np.searchsorted(mass, done + (mass[-1] - done) / left)))
-    return np.searchsorted(ends, np.arange(len(counts)), side="right")
+def symbols_of(words: pa.Array, symbols: int) -> np.ndarray:
+    """A hash of each word. Capitalised words fill the upper half, so that the first digit tells their case."""
+    return (hash_words(words) % (symbols // 2)).astype(np.int64) + _capitalised(words) * (symbols // 2)
 
 
 class Lexicon(NamedTuple):
-    """The frequent words. Their entries start at 2, after those for all other lower-case and capitalised words.
-
-    The `log_shares` of those two are for a single use, and `log_unseen` has the uses that they keep for unseen words.
-    """
+    """The most frequent words, whose counts each task holds so that they need no join. This changes no score."""
 
     words: pa.BinaryArray
-    classes: np.ndarray
-    symbols: np.ndarray
-    log_shares: np.ndarray
-    class_shares: np.ndarray
+    uses: np.ndarray
+
+    def log_uses(self, words: pa.Array) -> np.ndarray:
+        """NaN for the other words."""
+        return np.append(np.log(self.uses), np.nan)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
+
+
+class Totals(NamedTuple):
+    """What all counts add up to: each symbol's uses, of which it keeps `unseen` for new words, and their spelling."""
+
+    symbol_uses: np.ndarray
+    unseen: float
     log_spelling: np.ndarray
-    log_unseen: np.ndarray
 
     @classmethod
-    def of(
-        cls, words: pa.Array, counts: np.ndarray, rare: np.ndarray, once: np.ndarray, network: WindowNetwork
-    ) -> Lexicon:
-        """From words in descending order of their counts, and per case the other words' tokens and those seen `once`.
-
-        Unseen words are expected as often as words were seen once (Good, 1953).
-        """
-        classes = np.concatenate([[0, 1], 2 * _frequency_bands(counts, network.classes // 2 - 1) + _capitalised(words)])
-        class_counts = np.bincount(classes, np.concatenate([rare + 0.5, counts]), network.classes)
-        unseen = once + 0.5
-        # Symbol 0 lies beyond the text's ends. Words without an embedding of their own use their class's.
-        own = 1 + network.classes + np.arange(len(classes))
-        steps = np.bincount(np.concatenate(_spelling_steps(words)[:2]), minlength=(_WORD_EDGE + 2) * (_WORD_EDGE + 1))
-        spelling = steps.reshape(-1, _WORD_EDGE + 1) + 0.01
-        return cls(
-            words,
-            classes,
-            np.where(own < network.symbols, own, 1 + classes),
-            np.log(np.concatenate([1 / (rare + unseen), counts / class_counts[classes[2:]]])),
-            (class_counts + 0.01) / (class_counts + 0.01).sum(),
-            np.log(spelling / spelling.sum(axis=1, keepdims=True)).ravel(),
-            np.log(unseen),
-        )
-
-    def entries(self, words: pa.Array) -> np.ndarray:
-        found = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return np.where(found < 0, _capitalised(words), found + 2)
+    def of(cls, counts: DataFrame, symbols: int) -> Totals:
+        """From rows (word, uses). Unseen words are expected as often as words were seen once (Good, 1953)."""
+        byte_pairs = (_WORD_EDGE + 2) * (_WORD_EDGE + 1)
+
+        def terms(slices: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for rows in slices:
+                words, uses = rows["word"], rows["uses"].to_numpy()
+                steps = np.bincount(np.concatenate(_spelling_steps(words)[:2]), minlength=byte_pairs)
+                yield np.hstack([np.sum(uses == 1), np.bincount(symbols_of(words, symbols), uses, symbols), steps])
+
+        (once,), uses, steps = np.split(sum_over_tasks(counts, 1 + symbols + byte_pairs, terms), [1, 1 + symbols])
+        unseen, spelling = (once + 0.5) / symbols, steps.reshape(-1, _WORD_EDGE + 1) + 0.01
+        return cls(uses + unseen, unseen, np.log(spelling / spelling.sum(axis=1, keepdims=True)).ravel())
 
     def log_uses_if_unseen(self, words: pa.Array) -> np.ndarray:
-        """What stands in for the count of a word that the corpus lacks."""
+        """What stands in for the count of a word that the corpus lacks. Its symbol is not paid for a second time."""
         inner, ends, lengths = _spelling_steps(words)
         spelled = run_sums(self.log_spelling[inner], lengths) + self.log_spelling[ends]
-        return self.log_unseen[_capitalised(words)] + spelled
+        return math.log(self.unseen) + np.minimum(spelled + math.log(len(self.symbol_uses)), 0)
 
 
 class MaskedModel(NamedTuple):
     """`rare_counts` has (word, uses) for every word outside the lexicon. The copies sent to tasks go without it."""
 
     lexicon: Lexicon
+    totals: Totals
     network: WindowNetwork
+    priors: np.ndarray
     weights: np.ndarray
     rare_counts: DataFrame | None = None
 
-    def windows(self, words: Words, entries: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Every token once, as batches of (places, contexts, classes) that each draw on all the texts."""
-        reach = self.network.reach
-        centres = np.arange(len(entries)) + reach * (1 + owners_of(words.per_text))
-        padded = np.zeros(len(entries) + reach * (1 + len(words.per_text)), np.int32)
-        padded[centres] = self.lexicon.symbols[entries]
+    def windows(self, words: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Every token once, as batches of (places, contexts, symbols) that each draw on all the texts."""
+        reach, symbols = self.network.reach, symbols_of(words.values, self.network.symbols)
+        centres = np.arange(len(symbols)) + reach * (1 + owners_of(words.per_text))
+        padded = np.zeros(len(symbols) + reach * (1 + len(words.per_text)), np.int64)
+        padded[centres] = self.network.inputs_of(symbols)
         around = np.delete(np.arange(-reach, reach + 1), reach)[:, None]
-        batches = math.ceil(len(entries) / _BATCH_TOKENS)
+        batches = math.ceil(len(symbols) / _BATCH_TOKENS)
         for places in (slice(first, None, batches) for first in range(batches)):
-            yield places, padded[around + centres[places]].T, self.lexicon.classes[entries[places]]
-
-    def entry_log_probabilities(self, words: Words, entries: np.ndarray) -> np.ndarray:
-        """Each token's log-probability; for a word outside the lexicon, the log of its uses is still to be added."""
-        result = self.lexicon.log_shares[entries]
-        for places, contexts, classes in self.windows(words, entries):
-            result[places] += self.network.log_probabilities(self.weights, contexts, classes)
+            yield places, padded[around + centres[places]].T, symbols[places]
+
+    def single_use_log_probabilities(self, words: Words) -> np.ndarray:
+        """Each token's log-probability had its word been used once. The log of its uses is still to be added."""
+        result = np.empty(len(words.values))
+        for places, contexts, symbols in self.windows(words):
+            predicted = self.network.log_probabilities(self.weights, self.priors, contexts, symbols)
+            result[places] = predicted - np.log(self.totals.symbol_uses[symbols])
         return result
 
     def token_log_probabilities(self, words: Words) -> np.ndarray:
         """For a close look at a few texts. Runs a job to fetch the counts of their rare words."""
-        entries = self.lexicon.entries(words.values)
-        rare = words.values.filter(entries < 2)
-        result = self.entry_log_probabilities(words, entries)
-        if len(rare):
+        log_uses = self.lexicon.log_uses(words.values)
+        if len(rare := words.values.filter(np.isnan(log_uses))):
             asked = self.rare_counts.sparkSession.createDataFrame(pa.table({"word": rare.unique()}))
             known = self.rare_counts.join(F.broadcast(asked), "word", "semi").toArrow()
-            log_uses = pc.ln(known["uses"].take(pc.index_in(rare, known["word"])))
-            result[entries < 2] += pc.coalesce(log_uses, pa.array(self.lexicon.log_uses_if_unseen(rare))).to_numpy()
-        return result
+            counted = pc.ln(known["uses"].take(pc.index_in(rare, known["word"])))
+            log_uses[np.isnan(log_uses)] = pc.coalesce(counted, pa.array(self.totals.log_uses_if_unseen(rare)))
+        return self.single_use_log_probabilities(words) + log_uses
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,33 +146,26 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counted.flatten(), names=["word", "uses"])
 
 
-def _split_counts(counts: DataFrame, lexicon_words: int, network: WindowNetwork) -> tuple[Lexicon, DataFrame, int]:
-    """The lexicon, the counts of all other words, and the number of tokens. Equally frequent words stay together."""
-    may_enter = (F.col("uses") > 1) & (F.length("word") <= _LONGEST_ENTRY)
-    capitalised = F.expr("substr(word, 1, 1) BETWEEN binary('A') AND binary('Z')")
-    tally = counts.groupBy("uses", may_enter, capitalised).count().collect()
-    uses, eligible, case, words = np.array(sorted(tally, reverse=True), np.int64).reshape(-1, 4).T
-    most_outside = int(uses[np.cumsum(words * eligible) > lexicon_words].max(initial=0))
-    rare = np.bincount(case, words * uses * (uses * eligible <= most_outside), 2)
-    once = np.bincount(case, words * (uses == 1), 2)
-
-    is_frequent = may_enter & (F.col("uses") > most_outside)
-    frequent = counts.where(is_frequent).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    lexicon = Lexicon.of(frequent["word"].combine_chunks(), frequent["uses"].to_numpy(), rare, once, network)
-    return lexicon, counts.where(~is_frequent), int(words @ uses)
+def _split_counts(counts: DataFrame, lexicon_bytes: int) -> tuple[Lexicon, DataFrame]:
+    """The lexicon, and the counts of all other words. Equally frequent words stay together."""
+    sizes = counts.groupBy("uses").agg(F.sum(F.length("word") + _LEXICON_ENTRY_BYTES)).collect()
+    uses, size = np.array(sorted(sizes, reverse=True), np.int64).reshape(-1, 2).T
+    is_frequent = F.col("uses") > int(uses[np.cumsum(size) > lexicon_bytes].max(initial=0))
+    frequent = counts.where(is_frequent).toArrow()
+    return Lexicon(frequent["word"].combine_chunks(), frequent["uses"].to_numpy()), counts.where(~is_frequent)
 
 
-def _rare_uses(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rare_uses(model: MaskedModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each text and each of its words outside the lexicon."""
     for rows in in_slices(batches):
         words = split_words(rows["text"], marks=True)
-        is_rare = lexicon.entries(words.values) < 2
+        is_rare = np.isnan(model.lexicon.log_uses(words.values))
         rare = words.values.filter(is_rare).dictionary_encode()
         if distinct := len(rare.dictionary):
             owners = owners_of(words.per_text)[is_rare].astype(np.int64)
             pairs, times = np.unique(owners * distinct + rare.indices.to_numpy(), return_counts=True)
             text, word = np.divmod(pairs, distinct)
-            log_unseen = lexicon.log_uses_if_unseen(rare.dictionary)[word]
+            log_unseen = model.totals.log_uses_if_unseen(rare.dictionary)[word]
             columns = [rows["text_key"].take(text), rare.dictionary.take(word), times, log_unseen]
             yield pa.record_batch(columns, names=["text_key", "word", "times", "log_unseen"])
 
@@ -196,8 +175,8 @@ def _averaged_replicas(texts: DataFrame, model: MaskedModel, rate: float) -> Mas
 
     def replica(slices: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         split = (split_words(rows["text"], marks=True) for rows in slices)
-        batches = (batch[1:] for words in split for batch in model.windows(words, model.lexicon.entries(words.values)))
-        weights, seen = model.network.train(model.weights, batches, rate)
+        batches = (batch[1:] for words in split for batch in model.windows(words))
+        weights, seen = model.network.train(model.weights, model.priors, batches, rate)
         yield np.append(weights, 1.0) * seen
 
     total = sum_over_tasks(texts, len(model.weights) + 1, replica)
@@ -207,7 +186,7 @@ def _averaged_replicas(texts: DataFrame, model: MaskedModel, rate: float) -> Mas
 def fit_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
-    lexicon_words: int = 100_000,
+    lexicon_bytes: int = 4 << 20,
     epochs: int = 1,
     rate: float = 0.02,
     replica_tokens: int = 2_000_000,
@@ -216,17 +195,20 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count and train on all of `docs` (doc_id, text). Repeated rows count each time; no rows give a valid model.
 
-    The lexicon holds at most `lexicon_words` repeated words of up to 64 bytes, the most frequent ones. The counts of
-    all other words stay in a table that lasts as long as the session. Each replica learns from about `replica_tokens`.
+    The counts stay in a table that lasts as long as the session. Tasks hold `lexicon_bytes` of the most frequent, which
+    saves work and changes no score. Each replica learns from about `replica_tokens`.
     """
     texts = docs.select(F.xxhash64("doc_id", text).alias("draw"), whole_text(text).alias("text"))
     counted = texts.select("text").mapInArrow(_word_counts, "word binary, uses bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    lexicon, rare_counts, total = _split_counts(counts, lexicon_words, network)
+    totals, (lexicon, rare_counts) = Totals.of(counts, network.symbols), _split_counts(counts, lexicon_bytes)
+    model = MaskedModel(lexicon, totals, network, network.log_priors(totals.symbol_uses), network.initial_weights(seed))
 
-    model = MaskedModel(lexicon, network, network.initial_weights(lexicon.class_shares, seed))
+    total = totals.symbol_uses.sum()
+    rounds = 1 + max(2, math.ceil(math.log(total / replica_tokens, _ROUND_GROWTH)))
+    seen_shares = [0, *(_ROUND_GROWTH**-left for left in reversed(range(rounds)))]
     share = F.pmod("draw", F.lit(_SHARES)) / _SHARES
-    for epoch, (low, high) in itertools.product(range(epochs), itertools.pairwise(_AVERAGING_POINTS)):
+    for epoch, (low, high) in itertools.product(range(epochs), itertools.pairwise(seen_shares)):
         replicas = max(1, math.ceil(total * (high - low) / replica_tokens))
         dealt = texts.where((share >= low) & (share < high)).repartition(replicas, "draw").sortWithinPartitions("draw")
         model = _averaged_replicas(dealt, model, rate * (1 - (epoch + (low + high) / 2) / epochs))
@@ -238,20 +220,20 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
 
     A null text or one without tokens has the log-likelihood 0 and a null perplexity. Repeated rows are each
     scored, and columns with these three names are replaced. `docs` is read twice: at once, to look up its rare
-    words, and again for the result.
+    words, and again for the result. A run of letters without blanks or marks is one token, however long.
     """
     in_task = model._replace(rare_counts=None)
     key, n_rare, mean = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "n_rare", "mean"))
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         words = split_words(texts, marks=True)
-        entries = in_task.lexicon.entries(words.values)
-        terms = in_task.entry_log_probabilities(words, entries), entries < 2
+        log_uses = in_task.lexicon.log_uses(words.values)
+        terms = in_task.single_use_log_probabilities(words) + np.nan_to_num(log_uses), np.isnan(log_uses)
         return [words.per_text, *(run_sums(values, words.per_text) for values in terms)]
 
     text_key = F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32))
     texts = docs.select(text_key.alias("text_key"), whole_text(text).alias("text"))
-    used = texts.mapInArrow(functools.partial(_rare_uses, model.lexicon), _RARE_USES)
+    used = texts.mapInArrow(functools.partial(_rare_uses, in_task), _RARE_USES)
     # Parquet's size understates the table's, so Spark must not choose to broadcast it.
     counted = used.join(model.rare_counts.hint("merge"), "word", "left")
     # Equal texts share a key. Unlike the sum over their rare tokens, the mean is the same for any number of copies.

@@ -1,4 +1,8 @@
-"""The small network of `pseudo_likelihood`: it sees the tokens on both sides of a gap and predicts the gap's class."""
+"""The network of `pseudo_likelihood`: it sees the tokens on both sides of a gap and predicts the gap's symbol.
+
+A symbol is a number of a few hexadecimal digits, predicted by a hierarchical softmax (Morin and Bengio, 2005).
+Every digit's softmax sees the window, and starts from the digit's frequency after the digits before it.
+"""
 
 from __future__ import annotations
 
@@ -8,78 +12,99 @@ from typing import NamedTuple
 
 import numpy as np
 
+_BITS, _BASE = 4, 16
+# Keeps every exponential within single precision.
+_LARGEST_LOGIT = 40
 _MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
 
 
 class WindowNetwork(NamedTuple):
-    """The shape of the network: embeddings side by side, one rectified layer and a softmax.
+    """The shape of the network: embeddings side by side, one rectified layer, and a softmax for each digit.
 
-    Its weights are one flat array, so that copies trained apart are easy to average.
+    Symbols that agree in their first `input_bits` share an embedding. The weights are one flat array, so that copies
+    trained apart are easy to average.
     """
 
-    symbols: int = 4096
-    classes: int = 32
+    digits: int = 4
+    input_bits: int = 14
     reach: int = 2
-    embedding: int = 8
-    hidden: int = 24
+    embedding: int = 12
+    hidden: int = 32
+
+    @property
+    def symbols(self) -> int:
+        return _BASE**self.digits
+
+    def inputs_of(self, symbols: np.ndarray) -> np.ndarray:
+        """The embedding of each symbol. Embedding 0 stands beyond a text's ends."""
+        return 1 + (symbols >> _BITS * self.digits - self.input_bits)
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
-        inputs = 2 * self.reach * self.embedding
-        layers = (self.hidden, inputs), (self.hidden, 1), (self.classes, self.hidden), (self.classes, 1)
-        return [(self.symbols, self.embedding), *layers]
+        layers = (2 * self.reach * self.embedding, self.hidden), (1, self.hidden), (self.hidden, self.digits * _BASE)
+        return [(1 + 2**self.input_bits, self.embedding), *layers]
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         cuts = np.cumsum([math.prod(shape) for shape in self._shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(weights, cuts), self._shapes)]
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Weights that give each class its share whatever the context."""
+    def log_priors(self, symbol_uses: np.ndarray) -> np.ndarray:
+        """For each beginning of a symbol, shorter ones first, the log share of each digit that can follow it."""
+        levels = [symbol_uses.reshape(_BASE**done, _BASE, -1).sum(axis=2) for done in range(self.digits)]
+        return np.log(np.vstack([uses / uses.sum(axis=1, keepdims=True) for uses in levels])).astype(np.float32)
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Weights that give each symbol its prior whatever the context."""
         weights = np.random.default_rng(seed).normal(0, 0.2, sum(map(math.prod, self._shapes))).astype(np.float32)
-        *_, output, output_bias = self._layers(weights)
-        output[:], output_bias[:, 0] = 0, np.log(class_shares)
+        self.layers(weights)[-1][:] = 0
         return weights
 
-    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden values and class probabilities; the last two have one column per window."""
-        embeddings, first, first_bias, output, output_bias = self._layers(weights)
+    def _forward(self, weights: np.ndarray, priors: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> tuple:
+        """Inputs, hidden values, one row of odds per window and digit, their sums, and the right odds' flat places."""
+        embeddings, first, first_bias, output = self.layers(weights)
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(first @ inputs.T + first_bias, 0)
-        chances = output @ hidden + output_bias
-        chances -= chances.max(axis=0)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(axis=0)
-        return inputs, hidden, chances
-
-    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        chances = self._forward(weights, contexts)[2][targets, np.arange(len(targets))]
-        return np.log(np.maximum(chances, np.finfo(np.float32).tiny))
-
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        hidden = np.maximum(inputs @ first + first_bias, 0)
+        done = np.arange(self.digits)
+        beginnings = targets[:, None] >> _BITS * (self.digits - 1 - done)
+        odds = (hidden @ output).reshape(-1, _BASE)
+        odds += priors.take(((beginnings >> _BITS) + _BASE**done // (_BASE - 1)).ravel(), axis=0)
+        np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
+        right = np.arange(0, odds.size, _BASE) + (beginnings.ravel() & _BASE - 1)
+        return inputs, hidden, odds, odds @ np.ones(_BASE, odds.dtype), right
+
+    def log_probabilities(
+        self, weights: np.ndarray, priors: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        *_, odds, sums, right = self._forward(weights, priors, contexts, targets)
+        return np.log(odds.take(right) / sums).reshape(-1, self.digits) @ np.ones(self.digits)
+
+    def gradient(
+        self, weights: np.ndarray, priors: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """Of the mean negative log-probability of the targets."""
-        embeddings, first, _, output, _ = self._layers(weights)
-        inputs, hidden, errors = self._forward(weights, contexts)
-        errors[targets, np.arange(len(targets))] -= 1
-        hidden_errors = (output.T @ errors) * (hidden > 0)
-        by_dimension = first.reshape(self.hidden, -1, self.embedding).T.reshape(-1, self.hidden)
-        input_errors, symbols = (by_dimension @ hidden_errors).reshape(self.embedding, -1), contexts.T.ravel()
-        parts = (
-            np.column_stack([np.bincount(symbols, row, len(embeddings)) for row in input_errors]),
-            hidden_errors @ inputs,
-            hidden_errors.sum(axis=1),
-            errors @ hidden.T,
-            errors.sum(axis=1),
-        )
-        return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype) / len(targets)
+        embeddings, first, _, output = self.layers(weights)
+        inputs, hidden, errors, sums, right = self._forward(weights, priors, contexts, targets)
+        errors *= np.repeat(1 / sums, _BASE).reshape(errors.shape)
+        errors.ravel()[right] -= 1
+        errors = errors.reshape(len(targets), -1)
+        hidden_errors = (errors @ output.T) * (hidden > 0)
+        by_dimension = first.reshape(-1, self.embedding, self.hidden).swapaxes(0, 1).reshape(-1, self.hidden)
+        input_errors, rows = (by_dimension @ hidden_errors.T).reshape(self.embedding, -1), contexts.T.ravel()
+
+        gradient = np.empty_like(weights)
+        parts = self.layers(gradient)
+        parts[0][:] = np.array([np.bincount(rows, own, len(embeddings)) for own in input_errors], weights.dtype).T
+        parts[1][:], parts[2][:], parts[3][:] = inputs.T @ hidden_errors, hidden_errors.sum(axis=0), hidden.T @ errors
+        return np.divide(gradient, len(targets), out=gradient)
 
     def train(
-        self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
+        self, weights: np.ndarray, priors: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
     ) -> tuple[np.ndarray, int]:
         """The weights after one Adam step per batch of (contexts, targets), and the number of windows seen."""
         weights, mean, variance, seen = weights.copy(), np.zeros_like(weights), np.zeros_like(weights), 0
         for step, (contexts, targets) in enumerate(batches, 1):
             # The tiny term keeps the averages of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(weights, contexts, targets) + 1e-15
+            gradient = self.gradient(weights, priors, contexts, targets) + 1e-15
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_MEMORY) * (gradient * gradient - variance)
             unbiased_rate = rate * math.sqrt(1 - _VARIANCE_MEMORY**step) / (1 - _MOMENTUM**step)

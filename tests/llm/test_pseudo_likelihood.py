@@ -1,10 +1,12 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from litlode.llm import jobs
 from litlode.llm.pseudo_likelihood import fit_masked_model, score_likelihood
@@ -15,6 +17,7 @@ from tests.llm.rows import awkward_documents, documents, prose
 
 # A made-up language in which an animal and its sound go together.
 SENTENCES = ["the cat purrs.", "the dog barks.", "the cow moos.", "the owl hoots."]
+TOKEN = r"\w+|\S"
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +42,9 @@ def test_words_and_marks():
 
 
 def test_gradient_matches_finite_differences():
-    network, draw = WindowNetwork(symbols=6, classes=4, embedding=3, hidden=5), np.random.default_rng(0)
-    weights = draw.normal(size=len(network.initial_weights(np.ones(4), 0)))
-    batch = draw.integers(6, size=(9, 4)), draw.integers(4, size=9)
+    network, draw = WindowNetwork(digits=2, input_bits=3, embedding=3, hidden=5), np.random.default_rng(0)
+    weights = 0.5 * draw.normal(size=len(network.initial_weights(0)))
+    batch = network.log_priors(draw.uniform(1, 9, 256)), draw.integers(9, size=(9, 4)), draw.integers(256, size=9)
     before = network.log_probabilities(weights, *batch).mean()
     nudged = [network.log_probabilities(weights + 1e-6 * step, *batch).mean() for step in np.eye(len(weights))]
     assert network.gradient(weights, *batch) == pytest.approx((before - np.array(nudged)) / 1e-6, abs=1e-4)
@@ -74,29 +77,52 @@ def test_awkward_rows_score_as_the_sum_over_their_own_tokens(spark):
         assert math.isfinite(row.log_likelihood) and (row.perplexity is None) == (row.n_tokens == 0)
 
 
-def test_the_rarest_and_longest_words_of_a_large_corpus_score_by_their_counts(spark):
-    uses = {"wren": 1, "nightingale": 1, "long" * 20: 3}
-    rare = " ".join(Counter(uses, twice=2).elements())
-    model = fit_masked_model(documents(spark, [" ".join(SENTENCES * 500)] * 260 + [rare]))
-    assert b"twice" in model.lexicon.words.to_pylist()
-    probes = documents(spark, [f"the {word} purrs." for word in [*uses, "unseen"]])
-    *seen, unseen = (row.log_likelihood for row in sorted(score_likelihood(probes, model).collect()))
-    assert np.exp(np.array(seen) - seen[0]) == pytest.approx(list(uses.values()), rel=1e-4)
-    assert -math.inf < unseen < seen[0]
-
-
-@pytest.mark.parametrize("lexicon_words", [0, 30])
-def test_words_outside_a_small_lexicon_keep_their_counts(spark, nothing_is_small, lexicon_words):
-    texts = [prose(seed % 8, 200) for seed in range(10)] + [prose(10, 200).title()]
-    model = fit_masked_model(documents(spark, texts), lexicon_words=lexicon_words)
-    counts, held = Counter(split_words(pa.array(texts), marks=True).values.to_pylist()), model.lexicon.words.to_pylist()
-    rare = {word: uses for word, uses in counts.items() if word not in held}
-    assert len(held) <= lexicon_words and dict(model.rare_counts.collect()) == rare
-
-    in_class = np.bincount(model.lexicon.entries(pa.array(list(rare))), list(rare.values()))
-    assert (in_class + np.exp(model.lexicon.log_unseen)) * np.exp(model.lexicon.log_shares[:2]) == pytest.approx(1)
-    for row in score_likelihood(documents(spark, [texts[0], texts[0], texts[-1], prose(11, 200)]), model).collect():
-        assert row.log_likelihood == pytest.approx(np.log(token_chances(model, row.text)).sum(), rel=1e-5)
+def plain_log_likelihood(model, counts, text):
+    """One token and one digit at a time, from the trained weights and independent counts."""
+
+    def symbol(word):
+        return xxhash.xxh64_intdigest(word.encode()) % 2**15 + 2**15 * ("A" <= word[0] <= "Z")
+
+    uses = np.full(2**16, (list(counts.values()).count(1) + 0.5) / 2**16)
+    np.add.at(uses, list(map(symbol, counts)), list(counts.values()))
+    embeddings, first, first_bias, output = model.network.layers(model.weights.astype(float))
+    tokens, total = re.findall(TOKEN, text), 0
+    inputs = [0, 0, *(1 + symbol(token) // 4 for token in tokens), 0, 0]
+    for at, token in enumerate(tokens):
+        window = embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].ravel()
+        hidden, candidates = (window @ first + first_bias).clip(0), uses
+        for digit, logits in zip(f"{symbol(token):04x}", (hidden @ output).reshape(4, 16)):
+            branches = candidates.reshape(16, -1)
+            odds, candidates = np.exp(logits) * branches.sum(axis=1), branches[int(digit, 16)]
+            total += math.log(odds[int(digit, 16)] / odds.sum())
+        total += math.log(counts[token] / uses[symbol(token)])
+    return total
+
+
+def test_scores_equal_a_plain_forward_pass_however_few_counts_the_tasks_hold(spark, nothing_is_small):
+    texts = [prose(seed % 8, 200) for seed in range(10)] + [prose(10, 200).title(), f"wren {'long' * 5000} " * 3]
+    counts, scores = Counter(re.findall(TOKEN, " ".join(texts))), []
+    probes = documents(spark, [texts[0], texts[0], *texts[-2:], prose(11, 200)])
+    for lexicon_bytes in (0, 700, 1 << 20):
+        model = fit_masked_model(documents(spark, texts), lexicon_bytes=lexicon_bytes)
+        held = dict(zip(model.lexicon.words.to_pylist(), model.lexicon.uses))
+        assert sum(map(len, held)) <= lexicon_bytes
+        assert held | dict(model.rare_counts.collect()) == {word.encode(): uses for word, uses in counts.items()}
+        *seen, new = rows = sorted(score_likelihood(probes, model).collect())
+        for row in seen:
+            assert row.log_likelihood == pytest.approx(plain_log_likelihood(model, counts, row.text), rel=1e-5)
+        assert new.log_likelihood == pytest.approx(np.log(token_chances(model, new.text)).sum(), rel=1e-5)
+        assert -math.inf < new.log_likelihood < seen[0].log_likelihood
+        scores.append([row.log_likelihood for row in rows])
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] == pytest.approx(scores[2])
+
+
+def test_the_context_picks_the_right_one_of_many_equally_frequent_words(spark):
+    draw, pairs = random.Random(0), [f"cue{at} word{at}." for at in range(500)]
+    model = fit_masked_model(documents(spark, [" ".join(draw.sample(pairs, 500)) for _ in range(1200)]))
+    tried = [f". cue{cue} word{at}. cue0" for cue in range(0, 500, 5) for at in range(500)]
+    chances = token_chances(model, *tried).reshape(100, 500, 5)[:, :, 2]
+    assert np.mean(chances.argmax(axis=1) == np.arange(0, 500, 5)) >= 0.9
 
 
 def test_a_model_of_no_documents_still_scores(spark):
