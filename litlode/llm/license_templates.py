@@ -1,16 +1,23 @@
-"""The wordings that `licenses` looks for by default: common statements, standard notices and short license texts."""
+"""The wordings that `licenses` looks for by default: common statements, standard notices and whole license texts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license, which is named by its SPDX identifier where it has one."""
+    """One wording of a license, which is named by its SPDX identifier where it has one.
+
+    `naming` lists the phrases that tell this license from its relatives. A match must have them word for word.
+    """
 
     license: str
     text: str
+    naming: tuple[str, ...] = ()
 
 
 # The published texts of short licenses, and the notices that longer ones ask to be put in each file.
@@ -54,6 +61,12 @@ modify, publish, use, compile, sell, or distribute this software, either in sour
 for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+_NAMING = {
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "BSD-3-Clause": ("endorse or promote",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0",),
+}
+
 # How running text usually names a license.
 _STATEMENTS = {
     "All-Rights-Reserved": ["All rights reserved"],
@@ -61,37 +74,57 @@ _STATEMENTS = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
-    "ISC": ["the ISC License"],
-    "MIT": ["the MIT License", "under MIT License"],
+    "ISC": ["ISC License", "License: ISC"],
+    "MIT": ["MIT License", "License: MIT"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
 }
 _GNU_LICENSES = {
     "AGPL": ("GNU Affero General Public License", ["3"]),
     "GPL": ("GNU General Public License", ["2", "3"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "LGPL": ("GNU Lesser General Public License", ["2", "2.1", "3"]),
+}
+_COMMONS_TERMS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "No Derivatives", "NoDerivs"],
+    "SA": ["ShareAlike", "Share Alike"],
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _COMMONS_VERSIONS = ["3.0", "4.0"]
+# What stands around a short name such as "GPLv3" where it states a license.
+_SHORT_NAME_FRAMES = ["License: {}", "Licensed {}", "under {}", "under the {}", "{} License"]
+
+
+def _statements(license: str, texts: Iterable[str]) -> list[Template]:
+    """In a mere statement, every word names the license."""
+    return [Template(license, text, (text,)) for text in texts]
 
 
 def _wordings() -> Iterator[Template]:
-    yield from map(Template._make, _TEXTS.items())
+    yield from (Template(name, text, _NAMING.get(name, ())) for name, text in _TEXTS.items())
     for name, statements in _STATEMENTS.items():
-        yield from (Template(name, statement) for statement in statements)
+        yield from _statements(name, statements)
     for family, (name, versions) in _GNU_LICENSES.items():
         for version in versions:
-            texts = f"{name}, version {version}", f"{name} v{version}", _GNU_NOTICE.format(name=name, version=version)
-            yield from (Template(f"{family}-{float(version)}", text) for text in texts)
-    for terms in _COMMONS_LICENSES:
-        spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        for version in _COMMONS_VERSIONS:
-            leads = f"under CC {terms}", f"Creative Commons {spelled}", f"creativecommons.org/licenses/{terms}/"
-            yield from (Template(f"CC-{terms}-{version}", f"{lead} {version}") for lead in leads)
+            license, notice = f"{family}-{float(version)}", _GNU_NOTICE.format(name=name, version=version)
+            yield Template(license, notice, (name, f"version {version} of"))
+            yield from _statements(license, [f"{name}, version {version}", f"{name} v{version}"])
+            yield from _statements(license, (frame.format(f"{family}v{version}") for frame in _SHORT_NAME_FRAMES))
+    for terms, version in itertools.product(_COMMONS_LICENSES, _COMMONS_VERSIONS):
+        spellings = itertools.product(*(_COMMONS_TERMS[term] for term in terms.split("-")))
+        texts = [f"Creative Commons {'-'.join(words)} {version}" for words in spellings]
+        texts += [frame.format(f"CC {terms} {version}") for frame in _SHORT_NAME_FRAMES]
+        yield from _statements(f"CC-{terms}-{version}", [*texts, f"creativecommons.org/licenses/{terms}/{version}"])
+
+
+def read_templates(folder: Traversable) -> list[Template]:
+    """The whole texts in a folder's files `<license>.txt`."""
+    files = sorted((file for file in folder.iterdir() if file.name.endswith(".txt")), key=lambda file: file.name)
+    return [Template(file.name.removesuffix(".txt"), file.read_text("utf-8").strip()) for file in files]
 
 
 def default_templates() -> list[Template]:
-    """All of the above, and an SPDX tag for each license."""
-    wordings = list(_wordings())
+    """All of the above, the published texts in `license_texts`, and an SPDX tag for each license."""
+    wordings = [*_wordings(), *read_templates(resources.files(__package__) / "license_texts")]
     names = dict.fromkeys(template.license for template in wordings)
-    return [*wordings, *(Template(name, f"SPDX-License-Identifier: {name}") for name in names)]
+    return [*wordings, *(tag for name in names for tag in _statements(name, [f"SPDX-License-Identifier: {name}"]))]

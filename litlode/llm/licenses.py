@@ -3,29 +3,32 @@
 Case, punctuation and line breaks are ignored. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks
 fingerprints of the remaining letters, and an inverted index of the templates' fingerprints turns them into
 votes for a template at a place. Where enough agree, the template's words are aligned with the document's
-within a band around that place.
+within a band around that place. Related licenses differ in only a few words, so those must match exactly.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from litlode.functions.arrays import positions_in, starts_of
 from litlode.llm.batches import whole_text, with_computed
 from litlode.llm.license_templates import Template, default_templates
 from litlode.llm.words import bytes_of, split_words
 from litlode.session import BROADCAST_BYTES
+from litlode.storage.scratch import materialize
 
 # Any shared run of `_GRAM + _WINDOW - 1` letters yields a shared fingerprint.
-_GRAM, _WINDOW = 8, 4
+_GRAM, _WINDOW = 8, 3
 _GOLDEN_RATIO_HASH = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 # In so short a wording every word matters, as in "version 2".
@@ -35,7 +38,9 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _FIELD_BITS = 20
 _INDEX_BYTES_PER_CHARACTER = 24
 
-_MATCHES = "licenses array<struct<license string, coverage double, matched_words int, start bigint, end bigint>>"
+_MATCH_FIELDS = "license string, coverage double, identity double, matched_words int, start bigint, end bigint"
+_MATCHES = f"array<struct<{_MATCH_FIELDS}>>"
+_OPTIONS = f"array<struct<{_MATCH_FIELDS}, score bigint, template bigint>>"
 
 
 def winnow(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,28 +71,41 @@ def align_in_band(template: np.ndarray, words: np.ndarray) -> Alignment:
     """
     band = len(words) - len(template) + 1
     unit, columns = 1 << 2 * _FIELD_BITS, np.arange(band)
-    equal = sliding_window_view(words, band) == template[:, None]
-    gains = np.where(equal, _MATCH * unit + (1 << _FIELD_BITS), _MISMATCH * unit)
-    cells, previous, slope = np.zeros_like(gains), np.zeros(band, np.int64), _GAP * unit * columns
-    for row, gain in enumerate(gains):
-        current = np.where(previous < unit, row + columns, previous) + gain
+    previous, slope, best, last = np.zeros(band, np.int64), _GAP * unit * columns, 0, 0
+    for row, word in enumerate(template):
+        gains = np.where(words[row : row + band] == word, _MATCH * unit + (1 << _FIELD_BITS), _MISMATCH * unit)
+        current = np.where(previous < unit, row + columns, previous) + gains
         np.maximum(current[:-1], previous[1:] + _GAP * unit, out=current[:-1])
-        cells[row] = previous = np.maximum.accumulate(current - slope) + slope
-    row, column = divmod(int(cells.argmax()), band)
-    score, rest = divmod(int(cells[row, column]), unit)
-    return Alignment(score, *divmod(rest, 1 << _FIELD_BITS), row + column)
+        previous = np.maximum.accumulate(current - slope) + slope
+        if previous[column := int(previous.argmax())] > best:
+            best, last = int(previous[column]), row + column
+    score, rest = divmod(best, unit)
+    return Alignment(score, *divmod(rest, 1 << _FIELD_BITS), last)
+
+
+def _spaced(words: pa.Array) -> bytes:
+    return b" ".join([b"", *words.to_pylist(), b""])
+
+
+def _naming_phrases(template: Template, words: int) -> list[bytes]:
+    phrases = [template.text] if words <= _ESSENTIAL_WORDS else template.naming
+    return [_spaced(split_words(pc.ascii_lower([phrase])).values) for phrase in phrases]
 
 
 class _Index:
     """The templates' words, and their fingerprints in sorted order with the template and word that each is from."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
+    def __init__(self, numbered: Sequence[tuple[int, Template]], min_coverage: float):
+        self.numbers, templates = zip(*numbered)
         self.names = [template.license for template in templates]
         words = split_words(pc.ascii_lower(pa.array([template.text for template in templates], pa.string())))
+        self.naming = list(map(_naming_phrases, templates, words.per_text))
         coded = words.values.dictionary_encode()
         self.vocabulary, self.words = coded.dictionary, np.split(coded.indices.to_numpy(), np.cumsum(words.per_text))
         self.needed = np.maximum(np.ceil(min_coverage * words.per_text), np.minimum(words.per_text, _ESSENTIAL_WORDS))
-        self.bands = np.maximum(_LEAST_BAND, np.ceil(_BAND_SHARE * words.per_text)).astype(np.int64)
+        # Insertions and deletions partly cancel, so a long text drifts only by the root of its length.
+        drift = np.minimum(_BAND_SHARE * words.per_text, 2 * np.sqrt(words.per_text))
+        self.bands = np.maximum(_LEAST_BAND, np.ceil(drift)).astype(np.int64)
 
         postings, votes = [], []
         for number, (first, length) in enumerate(zip(starts_of(words.per_text), words.per_text)):
@@ -95,6 +113,9 @@ class _Index:
             hashes, places = winnow(own)
             if not len(places):
                 raise ValueError(f"A template needs {_GRAM + _WINDOW - 1} letters or digits: {templates[number]}")
+            # Fingerprints that a template repeats would vote for many places, so only its rarest are indexed.
+            _, which, repeats = np.unique(hashes[places], return_inverse=True, return_counts=True)
+            places = places[repeats[which] == repeats.min()]
             postings.append((hashes[places], np.full(len(places), number), _words_at(own, places)))
             # A fingerprint spans up to three words, and survives only if they all do.
             votes.append(math.ceil(len(places) * (self.needed[number] / length) ** 3 / 2))
@@ -127,25 +148,35 @@ class _Index:
         region = np.pad(inside, (max(0, -low), max(0, high - len(words))), constant_values=-1)
         while (best := align_in_band(wanted, region)).matched >= self.needed[template]:
             region[best.first : best.last + 1] = -1
-            yield best._replace(first=low + best.first, last=low + best.last)
+            found = best._replace(first=low + best.first, last=low + best.last)
+            if all(phrase in _spaced(words[found.first : found.last + 1]) for phrase in self.naming[template]):
+                yield found
 
-    def scan(self, texts: pa.Array) -> list[list[list[tuple]]]:
+    def options(self, texts: pa.Array, earlier: pa.Array) -> list[list[dict]]:
+        """Each text's `earlier` options, followed by its matches of these templates, which may overlap."""
         words, (data, bounds) = split_words(pc.ascii_lower(texts)), bytes_of(texts)
         firsts, aligned = starts_of(words.per_text), {}
         for text, template, word in self.candidates(words.values, firsts + words.per_text):
             own = words.values.slice(firsts[text], words.per_text[text])
             for found in self.alignments(own, template, word - firsts[text]):
-                aligned.setdefault(text, set()).add((found, found.matched / len(self.words[template]), template))
+                aligned.setdefault(text, set()).add((found, template))
 
-        matches = [[] for _ in range(len(texts))]
-        for text, options in aligned.items():
+        options = earlier.to_pylist()
+        for text, own in aligned.items():
             characters = bounds[text] + np.flatnonzero(data[bounds[text] : bounds[text + 1]] >> 6 != 0b10)
-            for found, coverage, template in _without_overlaps(options, words.per_text[text]):
+            for found, template in own:
                 first, last = firsts[text] + found.first, firsts[text] + found.last
-                end = words.starts[last] + len(words.values[last].as_py())
-                span = np.searchsorted(characters, [words.starts[first], end])
-                matches[text].append((self.names[template], coverage, found.matched, *span))
-        return [matches]
+                span = words.starts[first], words.starts[last] + len(words.values[last].as_py())
+                option = {
+                    "license": self.names[template],
+                    "coverage": found.matched / len(self.words[template]),
+                    "identity": found.matched / (last + 1 - first),
+                    "matched_words": found.matched,
+                    "score": found.score,
+                    "template": self.numbers[template],
+                }
+                options[text].append(option | dict(zip(("start", "end"), np.searchsorted(characters, span))))
+        return options
 
 
 def _words_at(words: pa.Array, places: np.ndarray) -> np.ndarray:
@@ -156,32 +187,42 @@ def _filter_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
 
-def _without_overlaps(options: set[tuple[Alignment, float, int]], words: int) -> list[tuple[Alignment, float, int]]:
-    """In order of place, the options (alignment, coverage, template) that no better one overlaps."""
-    taken, kept = np.zeros(words, bool), []
-    for option in sorted(options, key=lambda option: (-option[0].score, -option[1], option[2], option[0])):
-        if not (span := taken[option[0].first : option[0].last + 1]).any():
-            span[:] = True
-            kept.append(option)
-    return sorted(kept, key=lambda option: option[0].first)
+def _without_overlaps(options: list[dict]) -> list[dict]:
+    """In order of place, the options that no better one overlaps."""
+    kept = []
+    for option in sorted(options, key=lambda own: (-own["score"], -own["coverage"], own["template"], own["start"])):
+        at = bisect.bisect_left(kept, option["end"], key=lambda own: own["start"])
+        if at == 0 or kept[at - 1]["end"] <= option["start"]:
+            kept.insert(at, option)
+    return kept
+
+
+def _scan(docs: DataFrame, text: str, index: _Index, kind: str, finish: Callable[[list[dict]], list]) -> DataFrame:
+    def scan(texts: pa.Array, earlier: pa.Array) -> list[list]:
+        return [list(map(finish, index.options(texts, earlier)))]
+
+    return with_computed(docs, [whole_text(text), F.col("licenses")], f"licenses {kind}", lambda: scan)
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.5, text: str = "text"
 ) -> DataFrame:
-    """Add `licenses`: every match (license, coverage, matched_words, start, end) in the whole text, in order.
+    """Add `licenses`: every match (license, coverage, identity, matched_words, start, end) in the whole text, in order.
 
     `coverage` is the share of a template's words that were aligned. It must reach `min_coverage`, and eight
-    words, or all of a shorter template. `start` and `end` count code points from 0, with `end` excluded.
+    words; a shorter template must stand there word for word, as must any template's naming phrases. `identity` is the
+    share of the span's words that were aligned. `start` and `end` count code points from 0, with `end` excluded.
     Of overlapping matches the best aligned stays; ties go to coverage, then to the earlier template. A null or
     empty text, like any other without a match, gets an empty list. Repeated rows are each scanned, and a column
-    named `licenses` is replaced. The templates go to every task, so their size is checked.
+    named `licenses` is replaced. Templates too many for one broadcast take several passes, with the same result.
     """
     templates = list(default_templates() if templates is None else templates)
     if not templates or not 0 < min_coverage <= 1:
         raise ValueError("Give at least one template, and a min_coverage in (0, 1]")
-    index_bytes = _INDEX_BYTES_PER_CHARACTER * sum(len(template.text) for template in templates)
-    if index_bytes > BROADCAST_BYTES.of(docs.sparkSession):
-        raise ValueError(f"The templates exceed {BROADCAST_BYTES.key}; scan for them in several batches")
-    index = _Index(templates, min_coverage)
-    return with_computed(docs, [whole_text(text)], _MATCHES, lambda: index.scan)
+    shard_characters = max(1, BROADCAST_BYTES.of(docs.sparkSession) // _INDEX_BYTES_PER_CHARACTER)
+    shard_of = np.cumsum([len(template.text) for template in templates]) // shard_characters
+    *earlier, last = (list(own) for _, own in itertools.groupby(enumerate(templates), lambda one: shard_of[one[0]]))
+    scanned = docs.withColumn("licenses", F.array().cast(_OPTIONS))
+    for shard in earlier:
+        scanned = materialize(_scan(scanned, text, _Index(shard, min_coverage), _OPTIONS, list))
+    return _scan(scanned, text, _Index(last, min_coverage), _MATCHES, _without_overlaps)

@@ -1,4 +1,6 @@
+import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,13 @@ def scanned(spark, texts, **options):
     return [row.licenses for row in scan_licenses(documents(spark, texts).coalesce(1), **options).collect()]
 
 
-def test_a_shared_run_of_eleven_letters_shares_a_fingerprint():
+def test_a_shared_run_of_ten_letters_shares_a_fingerprint():
     def fingerprints(text):
         hashes, places = winnow(pa.array([text]))
         return set(hashes[places])
 
     for seed in range(100):
-        shared = prose(seed, 9).encode()[:11]
+        shared = prose(seed, 9).encode()[:10]
         assert fingerprints(shared) & fingerprints(prose(-seed, seed % 5).encode() + shared + b"x" * seed)
 
 
@@ -49,13 +51,69 @@ def test_every_template_is_found_whole_and_not_as_a_relative(spark):
     leads = [prose(seed, seed * 7) + " 日本 " for seed in range(len(templates))]
     texts = [f"{lead}{template.text.upper()}\n{prose(1, 20)}" for lead, template in zip(leads, templates)]
     for lead, template, (match,) in zip(leads, templates, scanned(spark, texts)):
-        assert (match.license, match.coverage, match.start) == (template.license, 1.0, len(lead))
-        assert match.end == len(lead) + len(template.text.rstrip("./"))
+        assert (match.license, match.coverage, match.identity, match.start) == (template.license, 1, 1, len(lead))
+        assert match.end == len(lead) + len(template.text.rstrip("./>!]"))
+    assert max(len(template.text) for template in templates) > 35_000
+
+
+def test_inserted_and_changed_naming_words_never_give_the_wrong_license(spark):
+    notice = next(text for name, text, _ in default_templates() if name == "GPL-3.0")
+    expected = {
+        "Creative Commons Attribution-Non-Commercial 4.0": ["CC-BY-NC-4.0"],
+        "Creative Commons Attribution-NoDerivs 3.0": ["CC-BY-ND-3.0"],
+        "Creative Commons Attribution-NoResale 4.0": [],
+        "GNU Lesser General Public License, version 2": ["LGPL-2.0"],
+        "GNU Library General Public License, version 2": [],
+        notice.replace("version 3", "version 1"): [],
+        notice.replace("GNU", "GNU Library"): [],
+        "License: CC BY 4.0": ["CC-BY-4.0"],
+        "MIT License": ["MIT"],
+        "Licensed GPLv3": ["GPL-3.0"],
+    }
+    assert [[match.license for match in own] for own in scanned(spark, list(expected))] == list(expected.values())
+
+
+def test_scans_agree_with_an_alignment_that_has_neither_index_nor_band(spark):
+    def best_alignment(template, words):
+        """(score, matched words, first word, last word)"""
+        table = {}
+        for row, at in itertools.product(range(len(template)), range(len(words))):
+            fresh, is_equal = (0, 0, at), template[row] == words[at]
+            score, matched, first = cell if (cell := table.get((row - 1, at - 1), fresh))[0] > 0 else fresh
+            gaps = (table.get(before, fresh) for before in ((row - 1, at), (row, at - 1)))
+            aligned = score + 3 * is_equal - 1, matched + is_equal, first
+            table[row, at] = max(aligned, *((gap[0] - 1, *gap[1:]) for gap in gaps))
+        end = max(table, key=table.get)
+        return *table[end], end[1]
+
+    draw, texts, expected = random.Random(0), [], []
+    wordings = {f"made-up {seed}": re.findall(r"\w+", prose(seed, 60)) for seed in range(3)}
+    for seed in range(30):
+        original = wordings[f"made-up {seed % 3}"]
+        changes = (draw.choices([[word], [], ["x"], [word, "x"]], [88, 4, 4, 4]) for word in original)
+        words = re.findall(r"\w+", prose(100 + seed, seed)) + [word for (own,) in changes for word in own] * (seed < 25)
+        texts.append(" ".join(words))
+        expected.append([])
+        for name, template in wordings.items():
+            _, matched, first, last = best_alignment(template, words)
+            if matched >= len(template) / 2:
+                span = len(" ".join([*words[:first], ""])), len(" ".join(words[: last + 1]))
+                expected[-1].append((name, matched / len(template), matched / (last + 1 - first), matched, *span))
+    assert sum(map(len, expected)) == 25
+    templates = [Template(name, " ".join(words)) for name, words in wordings.items()]
+    assert scanned(spark, texts, templates=templates) == expected
+
+
+def test_overlaps_are_settled_across_shards_of_templates(spark, nothing_is_small):
+    wordings = {"part": "study use only", "whole": "for study use only", "notice": "keep this notice"}
+    own = [Template(*wording) for wording in wordings.items()]
+    (matches,) = scanned(spark, ["Keep this notice: for study use only. Study use only."], templates=own)
+    assert [match.license for match in matches] == ["notice", "whole", "part"]
 
 
 def test_edited_cut_and_repeated_wordings(spark):
     # The license text is deliberately damaged here.
-    words, draw = next(text for name, text in default_templates() if name == "MIT").split(), random.Random(0)
+    words, draw = next(text for name, text, _ in default_templates() if name == "MIT").split(), random.Random(0)
     edited = " ".join(draw.choices([word, "", "other", f"{word} extra"], [85, 5, 5, 5])[0] for word in words)
     cut, repeated = "\n# ".join(words[:110]), "All rights reserved. " * 50
     (damaged,), (partial,), many = scanned(spark, [edited, cut, repeated])
@@ -71,8 +129,8 @@ def test_near_misses_and_wordings_across_two_documents_do_not_match(spark):
 
 def test_own_templates(spark):
     own = [Template("first", "for study use only"), Template("tied", "For study use only!")]
-    assert scanned(spark, ["é for study use only"], templates=own) == [[("first", 1.0, 4, 2, 20)]]
-    with pytest.raises(ValueError, match="11 letters"):
+    assert scanned(spark, ["é for study use only"], templates=own) == [[("first", 1.0, 1.0, 4, 2, 20)]]
+    with pytest.raises(ValueError, match="10 letters"):
         scanned(spark, [], templates=[Template("short", "GPL")])
 
 
