@@ -81,7 +81,8 @@ def render(messages: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -
     """One row (conv_id, part, formatted, loss_spans) per part of the messages from `fold_events`.
 
     Messages are ordered by turn and then by id. `loss_spans` (start, end) cover the escaped texts of the
-    `trained_roles` and nothing else, in code points from 0 with `end` excluded.
+    `trained_roles` and nothing else, in code points from 0 with `end` excluded. Folding leaves no null role or text.
+    Other columns are ignored, and no messages give no rows.
     """
     role = _escaped("role", f"{_CONTROL_CHARACTERS}| (?<={_SEPARATOR})")
     turns = messages.select(

@@ -23,12 +23,13 @@ from litlode.llm.binary_codes import Bands, Quantizer
 from litlode.llm.groups import linked_groups, stars
 from litlode.llm.words import bytes_of
 from litlode.operators.joins import lookup_table
-from litlode.session import shuffle_width
+from litlode.session import width_for_rows
 from litlode.storage.scratch import checkpoint, materialize
 
 _BUCKET = ["dimensions", "band", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 _ROUNDING = 1e-9
+_ENTRY_BYTES = 160
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -140,8 +141,8 @@ def _tiles(entries: DataFrame, crowds: DataFrame, tile_rows: int) -> DataFrame:
     return paired.select(*_BUCKET, *tile, "block", "vec_id", "leader", "code", "factors")
 
 
-def _per_tile(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
-    tiles = rows.repartition(shuffle_width(rows.sparkSession), *_TILE).groupBy(*_TILE)
+def _per_tile(rows: DataFrame, tasks: int, step: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    tiles = rows.repartition(tasks, *_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: step(tile), schema)
 
 
@@ -175,7 +176,8 @@ def embedding_groups(
     usable = F.min(F.when(_is_usable(F.col(vector)), F.col(vector))).alias("vector")
     by_id = materialize(embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(usable))
     vectors = by_id.dropna()
-    search = _Search(Bands.sized(vectors.count(), bucket_rows, threshold, miss_rate, seed), threshold, confidence, seed)
+    count = vectors.count()
+    search = _Search(Bands.sized(count, bucket_rows, threshold, miss_rate, seed), threshold, confidence, seed)
     layout = "vec_id bigint, dimensions int, code binary, factors array<float>, keys array<bigint>"
     codes = materialize(vectors.mapInArrow(search.encode, layout))
     entries = codes.select("*", F.posexplode("keys").alias("band", "key")).drop("keys")
@@ -186,8 +188,9 @@ def embedding_groups(
     cliques = lookup_table(_cliques(entries.join(crowds, _BUCKET), vectors, threshold))
     led = codes.join(cliques, "vec_id", "left").select("*", F.posexplode("keys").alias("band", "key"))
     tiles = _tiles(led, crowds.drop("leader"), tile_rows)
-    needed = _per_tile(tiles, search.screen, tiles.schema).join(vectors.hint("merge"), "vec_id")
-    recomputed = _per_tile(needed, search.recompute, "src bigint, dst bigint, links bigint")
+    tasks = width_for_rows(embeddings.sparkSession, count * len(search.bands.positions), _ENTRY_BYTES)
+    needed = _per_tile(tiles, tasks, search.screen, tiles.schema).join(vectors.hint("merge"), "vec_id")
+    recomputed = _per_tile(needed, tasks, search.recompute, "src bigint, dst bigint, links bigint")
     clique_sizes = lookup_table(cliques.groupBy("leader").count())
     certain = cliques.join(clique_sizes, "leader").selectExpr("vec_id", "leader", "count - 1")
 

@@ -22,12 +22,13 @@ from litlode.functions.arrays import positions_in, starts_of
 from litlode.llm.batches import in_slices, sum_over_tasks
 from litlode.llm.groups import stars
 from litlode.operators.joins import lookup_table
-from litlode.session import shuffle_width
+from litlode.session import width_for_rows
 
 BITS = 64
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 50
 _HISTOGRAM_BITS = 13
+_ENTRY_BYTES_PER_FINGERPRINT = 1024
 _ROWS_AT_ONCE = 1 << 20
 _ALLOCATION_BYTES = 1 << 17
 
@@ -165,7 +166,7 @@ def _entries(fingerprints: DataFrame, partitions: list[Partition], total: int) -
     )
 
 
-def _cells(entries: DataFrame, cell_rows: int) -> DataFrame:
+def _cells(entries: DataFrame, cell_rows: int, tasks: int) -> DataFrame:
     """(probes, members) per key. A crowded key is cut into a grid of cells with about `cell_rows` of each."""
     blocks = [F.ceil(F.count_if(f"is_{role}") / cell_rows).alias(f"{role}_blocks") for role in ("probe", "member")]
     crowded = entries.groupBy("part", "key").agg(*blocks).where("greatest(probe_blocks, member_blocks) > 1")
@@ -182,7 +183,7 @@ def _cells(entries: DataFrame, cell_rows: int) -> DataFrame:
                 false AS probes, true AS belongs)), array()))
         END)""")
     placed = sized.select("part", "key", "fingerprint", places)
-    spread = placed.repartition(shuffle_width(entries.sparkSession), "part", "key", "cell")
+    spread = placed.repartition(tasks, "part", "key", "cell")
     filled = spread.groupBy("part", "key", "cell").agg(
         F.expr("collect_list(IF(probes, fingerprint, NULL)) AS probes"),
         F.expr("collect_list(IF(belongs, fingerprint, NULL)) AS members"),
@@ -219,5 +220,6 @@ def spanning_links(
         for cells in in_slices(batches):
             yield from _verified(cells, distance)
 
-    cells = _cells(_entries(fingerprints, plan, total), cell_rows)
+    tasks = width_for_rows(fingerprints.sparkSession, total, _ENTRY_BYTES_PER_FINGERPRINT)
+    cells = _cells(_entries(fingerprints, plan, total), cell_rows, tasks)
     return cells.mapInArrow(verify, "src bigint, dst bigint").where("src != dst")

@@ -64,7 +64,10 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row (sequence_id, ids, pieces) per sequence, unpadded. `pieces` gives the borders for attention masks."""
+    """One row (sequence_id, ids, pieces) per sequence, unpadded. `pieces` gives the borders for attention masks.
+
+    A piece with null `ids` makes its sequence's null. Other columns are ignored, and no pieces give no rows.
+    """
     members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(members, F.lit(b""), lambda ids, member: F.concat(ids, member.ids)).alias("ids"),

@@ -132,7 +132,7 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
-def fingerprint(text: Column, width: int = WIDTH) -> Column:
+def fingerprint(text: Column, width: int | Column = WIDTH) -> Column:
     """A text's sketch as a string to store, with `count:digests:checks` for each of its 3 x `width` cells.
 
     Texts with the same set of paragraphs have the same fingerprint; for a null or empty one all cells are zero.

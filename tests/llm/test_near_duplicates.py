@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 import re
+import re
 
 import numpy as np
 import pytest
@@ -12,8 +13,9 @@ from litlode.llm.binary_codes import Quantizer
 from litlode.llm.embedding_duplicates import embedding_groups
 from litlode.llm.groups import stars
 from litlode.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from litlode.session import TASK_INPUT_BYTES
 from tests.files import sample_folder
-from tests.llm.rows import awkward_documents, documents
+from tests.llm.rows import awkward_documents, documents, plan_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -105,6 +107,19 @@ def test_simhash_of_awkward_rows(spark):
     assert kept.columns == docs.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 3, 4, 5, 6, 8, None]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_hamming_join_takes_more_tasks_for_more_fingerprints(spark):
+    def tasks(rows):
+        links = hamming.spanning_links(spark.range(rows).selectExpr("xxhash64(id) AS fingerprint"), 4)
+        return int(re.search(r"cell#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(links))[1])
+
+    spark.conf.set(TASK_INPUT_BYTES.key, 10 << 10)
+    try:
+        assert (tasks(100), tasks(1000)) == (10, 100)
+    finally:
+        spark.conf.unset(TASK_INPUT_BYTES.key)
 
 
 @pytest.mark.parametrize("cosine", [0.0, 0.6, 0.9])

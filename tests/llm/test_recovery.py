@@ -3,16 +3,26 @@ import pytest
 
 import corpus_pipeline
 from litlode.llm import jobs
+from litlode.llm.embedding_duplicates import embedding_groups
 from tests.files import sample_folder
 from tests.worker_loss import losing_shuffle_files
 
 
+def planted_duplicates(spark, data_dir):
+    """The sample has no close vectors, so each is given a slightly shifted copy."""
+    vectors = jobs.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    copies = vectors.selectExpr("-1 - vec_id", "transform(embedding, x -> float(x + 0.01))")
+    return embedding_groups(vectors.union(copies)).where("n_links > 0")
+
+
 @pytest.mark.parametrize(
     "job, keys",
     [
         (corpus_pipeline.run, ["doc_id", "piece"]),
-        (jobs.embedding_duplicates, ["vec_id"]),
+        (planted_duplicates, ["vec_id"]),
         (jobs.likelihood_scores, ["doc_id"]),
+        (jobs.phrase_collocations, ["lang", "rank"]),
+        (jobs.whitened_embeddings, ["vec_id", "component"]),
     ],
 )
 def test_losing_shuffle_files_does_not_change_the_result(spark, job, keys):
