@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder whose labelled documents train the
 classifiers. The filters return the rows that stay, with all their columns. Null and blank texts go in the
-first stage, repeated rows in the third, and an empty table stays empty.
+first stage, repeated rows in the third, and an empty table stays empty. Every stage reads texts of any length
+whole, and no name of an extra column clashes with its work.
 """
 
 from __future__ import annotations
