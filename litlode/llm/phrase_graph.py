@@ -39,10 +39,10 @@ _PIECE_ENDS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _WORD, _BLANK, _PIECE_END = 0, 1, 2
 _KIND_OF_BYTE = bytes(_PIECE_END if byte in _PIECE_ENDS else _BLANK * (byte in _BLANKS) for byte in range(256))
 
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 16
 _MOST_PARCELS = 1024
-_UNSUMMED_GRAMS = 1_000_000
-_PARCELS = "bucket bigint, grams binary, uses array<bigint>, ends array<bigint>"
+_UNSUMMED_GRAMS = 500_000
+_PARCELS = "bucket bigint, grams binary, counts binary"
 
 Tallies = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]]
 
@@ -128,11 +128,14 @@ def _parcels(tallies: Tallies, buckets: int, span: int, batches: Iterator[pa.Rec
         addresses = hashes % buckets // span * span + TaskContext.get().partitionId() % span
         order = np.argsort(addresses)
         targets, firsts = np.unique(addresses[order], return_index=True)
-        bounds, columns = np.append(firsts, len(order)), tally.take(order).columns
-        grams, uses, ends = (pa.ListArray.from_arrays(bounds, column.combine_chunks()) for column in columns)
-        lines = pc.binary_join(grams, "\n").cast(pa.binary()).to_pylist()
-        packed = list(map(zstandard.ZstdCompressor(level=1).compress, lines))
-        yield pa.record_batch({"bucket": targets, "grams": packed, "uses": uses, "ends": ends})
+        bounds, ordered = np.append(firsts, len(order)), tally.take(order)
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, ordered["gram"].combine_chunks()), "\n")
+        # Counts go byte by byte, all lowest bytes first, so that the many zero bytes form long runs.
+        count_bytes = np.column_stack([ordered["uses"], ordered["ends"]]).view(np.uint8)
+        planes = (part.T.tobytes() for part in np.split(count_bytes, firsts[1:]))
+        pack = zstandard.ZstdCompressor(level=1).compress
+        grams, counts = list(map(pack, lines.cast(pa.binary()).to_pylist())), list(map(pack, planes))
+        yield pa.record_batch({"bucket": targets, "grams": grams, "counts": counts})
 
 
 def _bucket_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -147,7 +150,8 @@ def _bucket_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = []
         for run in parcels:
             grams = pc.split_pattern(pa.array(map(unpack, run["grams"].to_pylist()), pa.string()), "\n")
-            held.append(_tally(grams.flatten(), run["uses"].flatten().to_numpy(), run["ends"].flatten().to_numpy()))
+            planes = [np.frombuffer(unpack(counts), np.uint8).reshape(16, -1) for counts in run["counts"].to_pylist()]
+            held.append(_tally(grams.flatten(), *np.hstack(planes).T.copy().view(np.int64).T))
             if sum(map(len, held[1:])) > _UNSUMMED_GRAMS:
                 held = [_summed(held)]
         yield _summed(held)
@@ -230,7 +234,7 @@ def build_phrase_graph(
     scope: str = "lang",
     unknown_scope: str = "und",
     text: str = "text",
-    bucket_bytes: int = 4 << 20,
+    bucket_bytes: int = 2 << 20,
 ) -> PhraseGraph:
     """Count the phrases of up to `longest` words in whole texts, apart for each value of the column `scope`.
 
