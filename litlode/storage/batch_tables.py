@@ -48,76 +48,32 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class KeyedTable:
-    """A table in which a batch's rows replace the earlier rows with their key, which must not be null.
+class ChangeLog:
+    """An `AppendTable` of the rows that each batch changed, which is what a stream in update mode gives.
 
-    A batch writes only its own rows, and readers take each key's latest. Every `compact_every` batches the
-    whole table is written instead, and starts a new generation in a folder of its own. Readers list and merge
-    only that; once it has a second batch, older generations may be removed. `compact_every` must stay the same
-    for the life of a table.
+    A key's current row is its latest. Keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32):
-        self.spark, self.folder, self.schema = spark, folder, f"{schema}, batch_id bigint"
-        self.key, self.compact_every = list(key), compact_every
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+        self.table, self.key = AppendTable(spark, folder, f"{schema}, batch_id bigint"), list(key)
 
     def next_batch_id(self) -> int:
-        for folder in reversed(filesystem.glob(self.spark, f"{self.folder}/generation-*")):
-            if batches := AppendTable(self.spark, folder, self.schema).batches():
-                return max(batches) + 1
-        return INITIAL_BATCH + 1
+        return max(self.table.batches(), default=INITIAL_BATCH) + 1
 
-    def upsert(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
+    def write(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
         """Store `build()`, which has each key at most once, unless the batch is stored already."""
+        self.table.write(batch_id, lambda: build().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-        def rows() -> DataFrame:
-            changes = build().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            earlier = self._live_paths(batch_id) if batch_id == self._first_of_generation(batch_id) else []
-            return self._latest(changes.unionByName(self._scan(earlier))) if earlier else changes
-
-        self._generation(batch_id).write(batch_id, rows)
+    def history(self, before: int | None = None) -> DataFrame:
+        """All rows written before a batch, replaced or not."""
+        return self.table.scan(list(self.table.batches(before).values()))
 
-    def read(self) -> DataFrame:
-        """The current rows. The oldest batch, usually by far the largest, is filtered and not shuffled."""
-        paths = self._live_paths(self.next_batch_id())
-        oldest, newer = self._scan(paths[:1]), self._scan(paths[1:])
-        if len(paths) > 1:
-            oldest = oldest.join(broadcast_if_small(newer.select(*self.key)), self.key, "anti").unionByName(
-                self._latest(newer)
-            )
-        return oldest.drop("batch_id")
-
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows of some stored keys, as they stood before a batch."""
-        history = self.history(before).join(broadcast_if_small(keys.select(*self.key)), self.key, "semi")
-        return self._latest(history).drop("batch_id")
-
-    def history(self, before: int) -> DataFrame:
-        """The rows that were current before a batch, along with some that they had replaced."""
-        return self._scan(self._live_paths(before))
+    def current(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all keys or of some stored ones, now or as they stood before a batch."""
+        rows = self.history(before)
+        if keys is not None:
+            rows = rows.join(broadcast_if_small(keys.select(*self.key)), self.key, "semi")
+        return top_rows(rows, 1, [F.desc("batch_id")], self.key).drop("rank", "batch_id")
 
     def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        paths = [path for stored, path in self._generation(batch_id).batches().items() if stored == batch_id]
-        return self._scan(paths).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def _first_of_generation(self, batch_id: int) -> int:
-        return batch_id - (batch_id - INITIAL_BATCH) % self.compact_every
-
-    def _generation(self, batch_id: int) -> AppendTable:
-        number = (batch_id - INITIAL_BATCH) // self.compact_every
-        return AppendTable(self.spark, f"{self.folder}/generation-{number:09d}", self.schema)
-
-    def _live_paths(self, before: int) -> list[str]:
-        """The batches from the last whole one before `before`."""
-        batches = {}
-        while before > INITIAL_BATCH and before not in batches:
-            batches = self._generation(before - 1).batches(before) | batches
-            before = self._first_of_generation(before - 1)
-        return list(batches.values())
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return top_rows(rows, 1, [F.desc("batch_id")], self.key).drop("rank")
+        return self.table.scan([self.table.batches()[batch_id]]).drop("batch_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litlode.functions.columns import evaluated_once
 from litlode.functions.paths import is_article
 from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.articles import extract_paragraphs, failure_reason, parse_articles
@@ -13,7 +14,7 @@ from litlode.operators.matching import term_mentions
 from litlode.operators.triples import mine_files, mine_paragraphs
 from litlode.operators.updates import article_versions
 from litlode.operators.vocabulary import KINDS
-from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, KeyedTable
+from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, ChangeLog
 from litlode.storage.scratch import checkpoint
 from litlode.streaming.job import StreamJob
 from litlode.streaming.triple_store import TripleStore, unnest_triples
@@ -61,7 +62,7 @@ class DailyMentions(StreamJob):
     """Counts, per day of change and term, the article versions that mention it and their mentions.
 
     Messages are reduced to their term counts where they are read, so repeats are dropped without moving any
-    content. A batch writes the message ids that it saw first and the counts that it changed.
+    content. What was seen and the running totals are the stream's state, and a batch writes the totals it changed.
     """
 
     layout = "article_updates"
@@ -69,45 +70,37 @@ class DailyMentions(StreamJob):
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame):
         super().__init__(spark, source_dir, work_dir)
         self.terms = terms
-        self.counts = KeyedTable(spark, f"{work_dir}/daily_mentions", DAILY_SCHEMA, ["day", "kind", "term"])
-        self.seen = KeyedTable(spark, f"{work_dir}/seen_updates", "update_id bigint", ["update_id"])
+        self.counts = ChangeLog(spark, f"{work_dir}/daily_mentions", DAILY_SCHEMA, ["day", "kind", "term"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return article_versions(stream).select("update_id", F.to_date("modified_at").alias("day"), "content")
-
-    def message_counts(self, versions: DataFrame) -> DataFrame:
-        """Each term's `occurrences` per message, summed over the message's copies, which are all alike."""
-        words = tokens_of(ascii_only(F.concat_ws(" ", "paragraphs")))
-        tokens = parse_articles(versions).select("update_id", "day", F.explode(words).alias("token"))
-        mentions = term_mentions(tokens, self.terms)
-        return mentions.groupBy("update_id", *self.counts.key).agg(F.count("*").alias("occurrences"))
+        versions = article_versions(stream).select("update_id", F.to_date("modified_at").alias("day"), "content")
+        words = evaluated_once(tokens_of(ascii_only(F.concat_ws(" ", "paragraphs"))))
+        lists = parse_articles(versions).select("update_id", "day", words.alias("words"))
+        mentioned = term_mentions(lists.withColumn("token", F.explode(F.array_distinct("words"))), self.terms)
+        uses = "size(words) - size(array_remove(words, term)) AS uses"
+        unseen = mentioned.selectExpr("update_id", *self.counts.key, uses).dropDuplicates(["update_id", "kind", "term"])
+        return unseen.groupBy(*self.counts.key).agg(F.count("*").alias("versions"), F.sum("uses").alias("occurrences"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ids = checkpoint(batch.groupBy("update_id").agg(F.count("*").alias("copies")))
-        unseen = checkpoint(ids.join(self.seen.lookup(ids, before=batch_id), "update_id", "anti"))
-
-        def changed_counts() -> DataFrame:
-            new = self.message_counts(batch).join(broadcast_if_small(unseen), "update_id").groupBy(*self.counts.key)
-            added = checkpoint(new.agg(F.count("*"), F.expr("sum(occurrences div copies)")))
-            both = self.counts.lookup(added, before=batch_id).union(added)
-            return both.groupBy(*self.counts.key).sum().toDF(*both.columns)
-
-        self.counts.upsert(batch_id, changed_counts)
-        self.seen.upsert(batch_id, lambda: unseen.select("update_id"))
+        changed = checkpoint(batch)
+        self.counts.write(batch_id, lambda: changed)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.current()
 
 
 class TripleSupport(StreamJob):
-    """Keeps each relationship's support current, taking back what corrected or withdrawn articles said."""
+    """Keeps each relationship's support current, taking back what corrected or withdrawn articles said.
+
+    The support table is a ledger: each batch adds the gains and losses that it brings, and never reads the others.
+    """
 
     layout = "article_updates"
 
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame, files: DataFrame):
         super().__init__(spark, source_dir, work_dir)
         self.store = TripleStore(spark, f"{work_dir}/triples", terms)
-        self.support = KeyedTable(spark, f"{work_dir}/support", SUPPORT_SCHEMA, KINDS)
+        self.support = AppendTable(spark, f"{work_dir}/support", SUPPORT_SCHEMA)
         self.files = files
 
     def prepare(self) -> None:
@@ -116,21 +109,21 @@ class TripleSupport(StreamJob):
             return counts.toDF(*KINDS, "paragraphs", "articles").withColumn("paragraphs_before", F.col("paragraphs"))
 
         self.store.load(self.files)
-        self.support.upsert(INITIAL_BATCH, initial_support)
+        self.support.write(INITIAL_BATCH, initial_support)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def changed_support() -> DataFrame:
             new = self.store.table.written_by(batch_id)
-            old = self.store.table.lookup(new, before=batch_id)
-            changes = checkpoint(self._support_of(new).union(self._support_of(old, sign=-1)))
-            both = self.support.lookup(changes, before=batch_id).unionByName(changes, allowMissingColumns=True)
-            return both.groupBy(*KINDS).sum().toDF(*both.columns).fillna(0)
+            old = self.store.table.current(new, before=batch_id)
+            changes = self._support_of(new).union(self._support_of(old, sign=-1))
+            return changes.groupBy(*KINDS).sum().toDF(*changes.columns).withColumn("paragraphs_before", F.expr("0L"))
 
         self.store.apply(batch, batch_id)
-        self.support.upsert(batch_id, changed_support)
+        self.support.write(batch_id, changed_support)
 
     def result(self) -> DataFrame:
-        return self.support.read().where("paragraphs_before > 0 OR paragraphs > 0")
+        ledger = self.support.read()
+        return ledger.groupBy(*KINDS).sum().toDF(*ledger.columns).where("paragraphs_before > 0 OR paragraphs > 0")
 
     @staticmethod
     def _support_of(articles: DataFrame, sign: int = 1) -> DataFrame:
@@ -149,7 +142,7 @@ class NewTripleAlerts(StreamJob):
         super().__init__(spark, source_dir, work_dir)
         self.terms, self.files = terms, files
         self.known = AppendTable(spark, f"{work_dir}/known", _TERMS)
-        self.alerts = KeyedTable(spark, f"{work_dir}/alerts", ALERTS_SCHEMA, KINDS)
+        self.alerts = ChangeLog(spark, f"{work_dir}/alerts", ALERTS_SCHEMA, KINDS)
 
     def prepare(self) -> None:
         articles = self.files.where(is_article()).select("path", "content")
@@ -162,11 +155,11 @@ class NewTripleAlerts(StreamJob):
             found = checkpoint(mine_files(versions, self.terms).groupBy(*KINDS).agg(F.min(report).alias("report")))
             known = self.known.read().join(broadcast_if_small(found.select(*KINDS)), list(KINDS), "semi")
             # A message that was received earlier but read later takes over the alert.
-            alerted = self.alerts.lookup(found, before=batch_id).select(*KINDS, report.alias("alerted"))
+            alerted = self.alerts.current(found, before=batch_id).select(*KINDS, report.alias("alerted"))
             rivals = found.join(known, list(KINDS), "anti").join(alerted, list(KINDS), "left")
             return rivals.where("alerted IS NULL OR report < alerted").select(*KINDS, "report.*")
 
-        self.alerts.upsert(batch_id, new_alerts)
+        self.alerts.write(batch_id, new_alerts)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.current()

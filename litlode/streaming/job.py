@@ -32,7 +32,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch. Doing so twice must change nothing."""
+        """Bring the tables up to date with one batch. Doing so twice must change nothing.
+
+        If `transform` keeps state, even a batch that is stored already must be computed, since that updates the state.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -11,8 +11,7 @@ from litlode.operators.corpus import token_index
 from litlode.operators.joins import broadcast_if_small
 from litlode.operators.vocabulary import check_additions, normalize_vocabulary
 from litlode.sources.tables import SCHEMAS
-from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, KeyedTable
-from litlode.storage.quarantine import split_failures
+from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, ChangeLog
 from litlode.storage.scratch import checkpoint
 from litlode.streaming.job import StreamJob
 
@@ -24,7 +23,8 @@ NEW_TERMS_SCHEMA = (
 class TermAdditions(StreamJob):
     """Looks up each requested term that `terms` lacks in the article `files`, and counts its requests.
 
-    The articles are reduced to a token index once, so a batch never reads their text.
+    The articles are reduced to a token index once, so a batch never reads their text. The requests seen and each
+    term's totals are the stream's state.
     """
 
     layout = "term_additions"
@@ -34,32 +34,30 @@ class TermAdditions(StreamJob):
         self.terms, self.files = terms, files
         self.index = AppendTable(spark, f"{work_dir}/token_index", "term string, paragraphs bigint, articles bigint")
         self.quarantine = AppendTable(spark, f"{work_dir}/quarantine", f"{SCHEMAS[self.layout]}, error string")
-        self.new_terms = KeyedTable(spark, f"{work_dir}/new_terms", NEW_TERMS_SCHEMA, ["kind", "term"])
+        self.new_terms = ChangeLog(spark, f"{work_dir}/new_terms", NEW_TERMS_SCHEMA, ["kind", "term"])
 
     def prepare(self) -> None:
         articles = self.files.where(is_article()).select("content")
         self.index.write(INITIAL_BATCH, lambda: token_index(parse_articles(articles)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return check_additions(stream)
+        """The totals of each unlisted kind and term. An invalid request is a group of its own, as `rejected`."""
+        checked = check_additions(stream).withColumn("rejected", F.when(F.isnotnull("error"), F.struct("*")))
+        unlisted = normalize_vocabulary(checked).join(self.terms, ["kind", "term"], "anti")
+        return unlisted.groupBy("kind", "term", "rejected").agg(
+            F.count("*").alias("requests"), F.min("added_at").alias("first_added_at")
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Computed even for a batch that is stored already, since that is what records its ids as seen.
-        valid, invalid = split_failures(checkpoint(batch))
+        changed = checkpoint(batch)
 
-        def changed_terms() -> DataFrame:
-            unlisted = normalize_vocabulary(valid).join(self.terms, ["kind", "term"], "anti")
-            asked = unlisted.selectExpr("kind", "term", "1L AS requests", "added_at AS first_added_at")
-            totals = checkpoint(
-                asked.union(self.new_terms.lookup(asked, before=batch_id).select(*asked.columns))
-                .groupBy("kind", "term")
-                .agg(F.sum("requests").alias("requests"), F.min("first_added_at").alias("first_added_at"))
-            )
+        def looked_up() -> DataFrame:
+            totals = changed.where("rejected IS NULL").drop("rejected")
             found = self.index.read().join(broadcast_if_small(totals.select("term")), "term", "semi")
             return totals.join(found, "term", "left").fillna(0)
 
-        self.quarantine.write(batch_id, lambda: invalid)
-        self.new_terms.upsert(batch_id, changed_terms)
+        self.quarantine.write(batch_id, lambda: changed.where("rejected IS NOT NULL").select("rejected.*"))
+        self.new_terms.write(batch_id, looked_up)
 
     def result(self) -> DataFrame:
-        return self.new_terms.read()
+        return self.new_terms.current()

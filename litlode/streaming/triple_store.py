@@ -9,7 +9,7 @@ from litlode.functions.paths import is_article
 from litlode.operators.triples import mine_files
 from litlode.operators.updates import VERSION, Mirror, check_updates, winning_updates
 from litlode.operators.vocabulary import KINDS
-from litlode.storage.batch_tables import INITIAL_BATCH, KeyedTable
+from litlode.storage.batch_tables import INITIAL_BATCH, ChangeLog
 from litlode.storage.quarantine import split_failures
 
 SCHEMA = (
@@ -30,11 +30,11 @@ class TripleStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, terms: DataFrame):
-        self.table, self.terms = KeyedTable(spark, folder, SCHEMA, ["path"]), terms
+        self.table, self.terms = ChangeLog(spark, folder, SCHEMA, ["path"]), terms
 
     def load(self, files: DataFrame) -> None:
         """Mine the mirrored files, unless the store was loaded before."""
-        self.table.upsert(INITIAL_BATCH, lambda: self._mine(Mirror.of(files).files))
+        self.table.write(INITIAL_BATCH, lambda: self._mine(Mirror.of(files).files))
 
     def apply(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Mine the files that a batch of updates changes, and no others. Stale and repeated updates do nothing."""
@@ -45,11 +45,11 @@ class TripleStore:
             winners = winning_updates(valid, self.table.history(batch_id).select(*VERSION))
             return self._mine(winners.withColumn("content", F.when(F.col("change_type") == "put", F.col("content"))))
 
-        self.table.upsert(batch_id, changed)
+        self.table.write(batch_id, changed)
 
     def triples(self) -> DataFrame:
         """The current triples, each with the `update_id` that supplied its article or null."""
-        return unnest_triples(self.table.read())
+        return unnest_triples(self.table.current())
 
     def _mine(self, files: DataFrame) -> DataFrame:
         found = mine_files(files.where(is_article()).select(*VERSION, "content"), self.terms)

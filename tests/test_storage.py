@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from litlode.storage import filesystem, scratch
-from litlode.storage.batch_tables import AppendTable, KeyedTable
+from litlode.storage.batch_tables import AppendTable, ChangeLog
 from litlode.storage.workspace import Workspace, input_version
 from tests.compare import assert_same_rows
 
@@ -60,29 +60,16 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,), (0,)])
 
 
-def test_a_keyed_table_keeps_the_latest_row_across_compactions(spark, tmp_path):
-    table, current = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], compact_every=3), {}
+def test_a_change_log_gives_the_latest_row_of_each_key(spark, tmp_path):
+    table, current = ChangeLog(spark, str(tmp_path), "id bigint, value int", ["id"]), {}
     for batch_id in range(5):
         rows, before = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value"), dict(current)
-        table.upsert(batch_id, rows.distinct)
-        table.upsert(batch_id, must_not_run)
+        table.write(batch_id, rows.distinct)
+        table.write(batch_id, must_not_run)
         current |= {batch_id: batch_id, batch_id + 1: batch_id}
-        assert_same_rows(table.read(), list(current.items()))
+        assert_same_rows(table.current(), list(current.items()))
         assert_same_rows(table.written_by(batch_id), [(batch_id, batch_id), (batch_id + 1, batch_id)])
-        assert_same_rows(table.lookup(rows, before=batch_id), [row for row in before.items() if row[0] >= batch_id])
-
-
-def test_a_lookup_lists_only_the_live_batches(spark, tmp_path, monkeypatch):
-    table, listed, glob = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2), [], filesystem.glob
-    for batch_id in range(7):
-        table.upsert(batch_id, spark.range(batch_id, batch_id + 1).distinct)
-
-    def recording_glob(*arguments):
-        listed.extend(found := glob(*arguments))
-        return found
-
-    monkeypatch.setattr(filesystem, "glob", recording_glob)
-    assert table.lookup(spark.range(9), before=7).count() == 7 and len(listed) == 2
+        assert_same_rows(table.current(rows, before=batch_id), [row for row in before.items() if row[0] >= batch_id])
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
