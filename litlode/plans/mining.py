@@ -42,11 +42,13 @@ def mine_relationships(
     learn_sentences: bool = False,
     decimals: bool = False,
     tagger_sentences: str | None = None,
+    track_changes: bool = False,
 ) -> DataFrame:
     """Run the whole job: sample an archive, learn synonyms, and write the triples with evidence and a report.
 
     The default `fraction` makes a trial run that leaves the other files unread; 1 mines everything. Every
-    stage is stored in `work_dir`, so a stopped or repeated run does only what is missing or out of date.
+    stage is stored in `work_dir`, so a stopped or repeated run does only what is missing or out of date. With
+    `track_changes` it also notices added, changed and removed files, and parses no others again.
 
     Word vectors are trained by skip-gram in `replicas` tasks, or with `factorize` from counts. Sentences are not cut
     after `abbreviations`, such as `Fig.` and `al.`; `learn_sentences` finds those itself, and `sentence_model` names
@@ -67,6 +69,7 @@ def mine_relationships(
         sentence_model=sentence_model,
         learn_sentences=learn_sentences,
         tagger_sentences=tagger_sentences,
+        track_changes=track_changes,
     )
     return run.finish()
 

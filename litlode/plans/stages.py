@@ -26,6 +26,7 @@ from litlode.operators.tagging import tag_dictionary
 from litlode.operators.text import split_sentences, strip_non_ascii, tokenize, tokenize_in_context
 from litlode.operators.triples import attach_evidence, evidence_by_triple, find_triples, triple_report
 from litlode.operators.vocabulary import classify_descriptors, close_gaps, reject_nameless
+from litlode.plans.tracked_run import MANIFEST, TrackedRun
 from litlode.sources.archive import MANIFEST_SCHEMA, TableArchive, open_archive
 from litlode.sources.corpus import write_corpus
 from litlode.sources.tables import scan
@@ -136,6 +137,9 @@ class MiningRun:
     Sentences are cut by rule, by a saved `sentence_model`, or with `learn_sentences` by one learned from the sample.
     Evidence is tagged in context by a tagger trained on `tagger_sentences`, or else from `lexicon`, or else by the
     shape of its tokens alone. If only one stage reads the text, turning `store_paragraphs` off spares a copy of it.
+
+    A folder tree is listed once and then taken to stay as it is. With `track_changes` every run compares it with
+    the last one's manifest instead, parses what is new, and builds the later stages again if anything was.
     """
 
     workspace: Workspace
@@ -152,6 +156,7 @@ class MiningRun:
     sentence_model: str | None = None
     learn_sentences: bool = False
     tagger_sentences: str | None = None
+    track_changes: bool = False
 
     def __post_init__(self):
         if sum(map(bool, (self.matching.abbreviations, self.sentence_model, self.learn_sentences))) > 1:
@@ -177,6 +182,10 @@ class MiningRun:
     @cached_property
     def paragraphs(self) -> Stage:
         """The sampled articles, parsed once for all later stages; unreadable ones are quarantined."""
+        if self.track_changes:
+            before = self.workspace.latest(MANIFEST)
+            TrackedRun(self.workspace).refresh(self.archive, None, self.fraction, self.seed)
+            return Stage(after := self.workspace.latest(MANIFEST), reused=after == before)
         sample, manifest = self._listing
 
         def write(path: str) -> None:
@@ -261,7 +270,7 @@ class MiningRun:
 
     def _stage_of_text(self, name: str, write: Callable[[DataFrame, str], None], inputs: list) -> Stage:
         """A stage that `write` makes from the sample's paragraphs, which are stored or parsed on the way."""
-        if self.store_paragraphs:
+        if self.store_paragraphs or self.track_changes:
             inputs = [self.paragraphs.path, *inputs]
             return self.workspace.stage(name, lambda path: write(self.read_paragraphs(), path), inputs)
 
@@ -290,8 +299,12 @@ class MiningRun:
         return self.spark.read.schema(SENTENCE_MODEL_SCHEMA).parquet(self.sentence_ends.path)
 
     def read_paragraphs(self) -> DataFrame:
-        stored = read_sifted(self.spark, self.paragraphs.path, PARAGRAPH_SCHEMA)
-        return strip_non_ascii(stored.accepted.select("path", "para_idx", "text"))
+        path = self.paragraphs.path
+        if self.track_changes:
+            stored = extract_paragraphs(TrackedRun(self.workspace).articles().accepted)
+        else:
+            stored = read_sifted(self.spark, path, PARAGRAPH_SCHEMA).accepted
+        return strip_non_ascii(stored.select("path", "para_idx", "text"))
 
     def read_triples(self) -> DataFrame:
         return self.spark.read.schema(TRIPLE_SCHEMA).parquet(self.triples.path)

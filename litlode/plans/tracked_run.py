@@ -15,13 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlode.operators.articles import extract_paragraphs, parse_articles
+from litlode.operators.articles import extract_paragraphs, in_sample, parse_articles
 from litlode.operators.joins import lookup_table
 from litlode.operators.manifests import compare_manifests, digest_files
 from litlode.operators.matching import term_table
 from litlode.operators.triples import mine_paragraphs
 from litlode.sources.archive import open_archive
 from litlode.sources.vocabulary import read_vocabulary
+from litlode.storage import filesystem
 from litlode.storage.quarantine import Sifted, split_failures
 from litlode.storage.scratch import materialize
 from litlode.storage.workspace import Workspace, input_version, report_quarantined
@@ -66,14 +67,16 @@ class TrackedRun:
     def triples(self) -> DataFrame:
         return self._read(TRIPLES, _parts_of(self.manifest())).drop("part")
 
-    def refresh(self, archive: str, thesaurus: str) -> DataFrame:
+    def refresh(self, archive: str, thesaurus: str | None, fraction: float = 1.0, seed: int = 42) -> DataFrame:
         """Make the stored tables equal those of a fresh run, and return each article's (path, status).
 
-        Every file is read for its digest, but only new bytes are parsed. If the thesaurus has changed, all articles
-        are mined again from their stored paragraphs. If nothing has, nothing is written.
+        Every file of the sample is read for its digest, but only new bytes are parsed. If the thesaurus has changed,
+        all articles are mined again from their stored paragraphs; without one there are no triples. If nothing has
+        changed, nothing is written.
         """
-        source, vocabulary = open_archive(self.spark, archive), input_version(self.spark, thesaurus)
-        found = digest_files(source.read_articles(source.list_articles(), F.lit(True)))
+        source = open_archive(self.spark, archive)
+        vocabulary = input_version(self.spark, thesaurus) if thesaurus else ""
+        found = digest_files(source.read_articles(source.list_articles(), in_sample(fraction, seed)))
         changes = materialize(compare_manifests(self.manifest(), found))
         log.info("articles: %s", dict(changes.groupBy("status").count().collect()))
         outdated = changes.where((F.col("status") != "unchanged") | (F.col("vocabulary") != vocabulary))
@@ -82,7 +85,8 @@ class TrackedRun:
             stale, attempt = _parts_of(outdated), posixpath.basename(manifest_path)
             new_files = source.read_listed(changes.where("status IN ('added', 'changed')"))
             rebuilt = self._rebuild_paragraphs(stale, changes.where("status != 'unchanged'"), new_files, attempt)
-            self._rebuild_triples(stale, outdated, rebuilt, term_table(read_vocabulary(self.spark, thesaurus)))
+            if thesaurus:
+                self._rebuild_triples(stale, outdated, rebuilt, term_table(read_vocabulary(self.spark, thesaurus)))
             moves = rebuilt.selectExpr("path", "part AS new_part")
             placed = changes.where("status != 'removed'").join(moves, "path", "left")
             current = placed.withColumns({"part": F.coalesce("new_part", "part"), "vocabulary": F.lit(vocabulary)})
@@ -116,7 +120,8 @@ class TrackedRun:
         return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema).limit(0)
 
     def _read(self, table: str, parts: list[str]) -> DataFrame:
-        return self._scan(table, self._folder(table) if parts else None).where(_in_parts(parts))
+        is_stored = parts and filesystem.exists(self.spark, self._folder(table))
+        return self._scan(table, self._folder(table) if is_stored else None).where(_in_parts(parts))
 
     def _append(self, table: str, rows: DataFrame) -> None:
         rows.write.partitionBy("part").mode("append").parquet(self._folder(table))

@@ -97,3 +97,20 @@ def test_a_stopped_refresh_leaves_the_last_state_and_an_emptied_tree_leaves_noth
     (tmp_path / "a.nxml").unlink()
     assert rows_of(run.refresh(str(tmp_path), thesaurus)) == [("a.nxml", "removed")]
     assert run.triples().isEmpty() and run.manifest().isEmpty() and run.articles().accepted.isEmpty()
+
+
+def test_the_whole_run_can_follow_its_archive(spark, odd, tmp_path, parsed):
+    tables = [f"{odd.data_dir}/{name}.parquet" for name in ("descriptor_records", "tag_lexicon", "word_vectors")]
+    workspace, tree = Workspace(spark), write_archive(tmp_path, odd)
+
+    def run():
+        parsed.clear()
+        return rows_of(mining.mine_relationships(spark, workspace.folder, tree, *tables, 1.0, track_changes=True))
+
+    write_files(tree, {"top.nxml": b"<cut"})
+    assert_same_rows(run(), [row for row in odd.mine_with_stored_model if row[0] != "top.nxml"])
+    write_files(tree, {"top.nxml": WORKED_ARTICLE})
+    assert_same_rows(run(), odd.mine_with_stored_model)
+    assert parsed == ["top.nxml"]
+    report = workspace.latest("report")
+    assert run() and not parsed and workspace.latest("report") == report
