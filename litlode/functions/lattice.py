@@ -148,10 +148,10 @@ def best_path(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray) -> tup
 
 
 class Runs(NamedTuple):
-    """The longest runs of one label in a labelling, by their first token in the block.
+    """The longest runs of a labelling in which each label continues the one before, by their first token in the block.
 
-    `covering` is the probability that all of a run's tokens have its label, and `exact` that moreover the tokens
-    next to it have not.
+    `covering` is the probability that all of a run's tokens have their labels, and `exact` that moreover the run
+    begins and ends just there.
     """
 
     starts: np.ndarray
@@ -160,17 +160,19 @@ class Runs(NamedTuple):
     exact: np.ndarray
 
 
-def run_probabilities(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, path: np.ndarray) -> Runs:
+def run_probabilities(
+    scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray, path: np.ndarray, continues: np.ndarray
+) -> Runs:
     """Forward-backward constrained to each run of `path` (Culotta and McCallum, 2004), under one model.
 
-    Within a run only one labelling is left, and outside it the free sums apply, so one pass serves all runs. Each
-    factor is a probability given the neighbouring label and is normalised where it stands, which keeps the rounding
-    of a long chain's partition sum out of the result.
+    `continues[earlier, later]` says which neighbours belong to one run. Within a run only one labelling is left, and
+    outside it the free sums apply, so one pass serves all runs. Each factor is a probability given the neighbouring
+    label and is normalised where it stands, which keeps the rounding of a long chain's partition sum out of the result.
     """
     forward = scores + _from_left(scores, trans, lengths, _sum_step)
     beyond = _from_right(scores, trans, lengths, _sum_step)
     moves, is_first = trans[:, :, 0], positions_in(lengths) == 0
-    starts = np.flatnonzero(is_first | (path != np.roll(path, 1)))
+    starts = np.flatnonzero(is_first | ~continues[np.roll(path, 1), path])
     following = np.roll(starts, -1)
 
     def log_shares(options: np.ndarray) -> np.ndarray:
@@ -178,12 +180,10 @@ def run_probabilities(scores: np.ndarray, trans: np.ndarray, lengths: np.ndarray
         return options - _log_sum(options)
 
     given_previous = log_shares(moves[np.roll(path, 1)].T + scores + beyond)
-    before_start = log_shares(forward[:, starts - 1] + moves[:, path[starts]])
-    is_other = np.arange(len(scores))[:, None] != path[starts]
-    enters, leaves = (
-        np.where(is_first[edge], 1, (np.exp(shares) * is_other).sum(axis=0).clip(max=1))
-        for edge, shares in ((starts, before_start), (following, given_previous[:, following]))
-    )
+    given_start = log_shares(forward[:, starts - 1] + moves[:, path[starts]])
+    enters = (np.exp(given_start) * ~continues[:, path[starts]]).sum(axis=0).clip(max=1)
+    leaves = (np.exp(given_previous[:, following]) * ~continues[path[following - 1]].T).sum(axis=0).clip(max=1)
+    enters[is_first[starts]] = leaves[is_first[following]] = 1
     given_previous[:, starts] = log_shares((forward + beyond)[:, starts])
     covering = np.exp(np.add.reduceat(given_previous[path, np.arange(len(path))], starts))
     return Runs(starts, np.diff(starts, append=len(path)), covering, covering * enters * leaves)

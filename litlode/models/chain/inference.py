@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,18 +59,21 @@ def chain_best_labels(chains: DataFrame, weights: DataFrame, spec: ChainSpec) ->
     return blocks.apply(weights, decode, f"{blocks.key_schema}, best_label array<string>, best_score double")
 
 
-def chain_spans(chains: DataFrame, weights: DataFrame, spec: ChainSpec) -> DataFrame:
-    """One row per chain, with the `spans` of its best labelling: the longest runs of each label but the first.
+def chain_spans(chains: DataFrame, weights: DataFrame, spec: ChainSpec, outside: str) -> DataFrame:
+    """One row per chain, with the `spans` of its best labelling whose label is not `outside`.
 
-    A span has its `label`, its `start_pos` from 0, its `n_tokens`, the exact probability `prob_covered` that all its
-    tokens have the label, and `prob_span` that it also begins and ends just there.
+    A span is a longest run of one label, or a `B-kind` with the `I-kind` after it. It has its first `label`, its
+    `start_pos` from 0, its `n_tokens`, the exact probability `prob_covered` that all its tokens have their labels, and
+    `prob_span` that it also begins and ends just there.
     """
+    sequels = [re.sub(r"\AB-", "I-", label) for label in spec.labels]
+    continues, is_inside = np.equal.outer(sequels, spec.labels), np.not_equal(spec.labels, outside)
 
     def extract(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
         lattice = block.lattice(matrix)
         path, _ = best_path(*lattice)
-        runs = run_probabilities(*lattice, path)
-        starts, lengths, covering, exact = (values[path[runs.starts] > 0] for values in runs)
+        runs = run_probabilities(*lattice, path, continues)
+        starts, lengths, covering, exact = (values[is_inside[path[runs.starts]]] for values in runs)
         fields = {
             "label": pa.array(spec.labels).take(path[starts]),
             "start_pos": positions_in(block.lengths)[starts].astype(np.int32),

@@ -134,13 +134,16 @@ def occurring_labels(chains: DataFrame) -> tuple[str, ...]:
 
 
 def fit_chain_model(
-    chains: DataFrame | Blocks, spec: ChainSpec, optimizer: AdaGrad | IterativeScaling = AdaGrad()
+    chains: DataFrame | Blocks, spec: ChainSpec, optimizer: AdaGrad | IterativeScaling | QuasiNewton = AdaGrad()
 ) -> DataFrame:
     """Train one model on all chains by full-batch steps from zero, with a weight per occurring feature and label.
 
     Each step is one pass over the stored blocks and one shuffle, which sums their counts by parameter and
     meets the optimizer's state there. The state is a table, so the model may outgrow any one machine.
+    `QuasiNewton` takes as many steps as it needs; see `fit_to_convergence`.
     """
+    if isinstance(optimizer, QuasiNewton):
+        return fit_to_convergence(chains, spec, optimizer).parameters.drop("observed", "gradient")
 
     def count(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
         observed, expected, _ = _parameter_counts(block, matrix)
@@ -181,7 +184,7 @@ def _loss_terms(block: Block, weights: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"parameter": block.parameters, **lists, "loss": loss})
 
 
-def fit_to_convergence(chains: DataFrame, spec: ChainSpec, settings: QuasiNewton = QuasiNewton()) -> Minimum:
+def fit_to_convergence(chains: DataFrame | Blocks, spec: ChainSpec, settings: QuasiNewton = QuasiNewton()) -> Minimum:
     """Train from zero by L-BFGS until the penalised negative log-likelihood is as near its minimum as `settings` ask.
 
     The result's `parameters` are rows (factor, feature, label, observed, weight, gradient); none without chains.

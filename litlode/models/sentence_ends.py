@@ -100,7 +100,7 @@ def _abbreviations(uses: DataFrame, min_evidence: float) -> DataFrame:
     runs_on = _log_ratio("continued", "cuts", 1 - _ABBREVIATION_IS_LAST * (1 - continue_rate), continue_rate)
     # Abbreviations are short, so each letter between two dots costs a nat.
     length_cost = F.length("word") / F.size(F.split("word", r"\."))
-    passed = words.where((keeps_dot > 0) & (runs_on > 0) & F.col("word").rlike(r"\p{L}"))
+    passed = words.where((keeps_dot > 0) & (runs_on > 0) & F.col("word").rlike(r"\A[\p{L}.]+\z"))
     scored = passed.select("word", "uses", (keeps_dot + runs_on - length_cost).alias("evidence"))
     return scored.where(F.col("evidence") >= min_evidence)
 

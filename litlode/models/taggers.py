@@ -18,9 +18,11 @@ from litlode.models.chain import (
     IterativeScaling,
     Template,
     chain_best_labels,
+    chain_spans,
     fit_chain_model,
     occurring_labels,
 )
+from litlode.models.quasi_newton import QuasiNewton
 from litlode.operators.text import PARAGRAPH_KEY, SENTENCE_KEY
 from litlode.operators.triples import winning_sentences
 from litlode.operators.vocabulary import KINDS
@@ -66,7 +68,9 @@ class Tagger(NamedTuple):
 
 
 def fit_tagger(
-    sentences: DataFrame, optimizer: IterativeScaling = IterativeScaling(), keys: Sequence[str] = ("sentence_id",)
+    sentences: DataFrame,
+    optimizer: IterativeScaling | QuasiNewton = IterativeScaling(),
+    keys: Sequence[str] = ("sentence_id",),
 ) -> Tagger:
     """Train on stored rows with `keys`, `tokens` and their `label` list."""
     spec = ChainSpec(tuple(keys), occurring_labels(sentences), TEMPLATES)
@@ -136,6 +140,34 @@ def named_mentions(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return mentions.select(*keys, "kind", F.expr("lower(concat_ws(' ', slice(tokens, start, length))) AS name"))
 
 
+def scored_mentions(sentences: DataFrame, tagger: Tagger, keys: Sequence[str]) -> DataFrame:
+    """One row (kind, start, length, name, probability) per mention in the best labelling of each row's `tokens`.
+
+    `tagger` comes from `with_well_formed_mentions`. The probability is that of this very mention, borders and kind.
+    """
+    spec = ChainSpec((*keys, "tokens"), tagger.labels, TEMPLATES)
+    spans = chain_spans(sentences, tagger.weights, spec, outside="O").selectExpr("*", "inline(spans)")
+    return spans.where("startswith(label, 'B-')").selectExpr(
+        *keys,
+        "substr(label, 3) AS kind",
+        "start_pos + 1 AS start",
+        "n_tokens AS length",
+        "lower(concat_ws(' ', slice(tokens, start_pos + 1, n_tokens))) AS name",
+        "prob_span AS probability",
+    )
+
+
+def mention_calibration(sentences: DataFrame, tagger: Tagger, keys: Sequence[str] = ("sentence_id",)) -> DataFrame:
+    """For each tenth of probability, the share of the scored mentions that the sentences' `label` lists confirm."""
+    given = labelled_mentions(sentences.selectExpr(*keys, "label AS labels")).withColumn("confirmed", F.lit(1))
+    judged = scored_mentions(sentences, tagger, keys).join(given, [*keys, "kind", "start", "length"], "left")
+    return judged.groupBy(F.expr("least(int(10 * probability), 9) AS tenth")).agg(
+        F.count("*").alias("mentions"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.zeroifnull("confirmed")).alias("share_right"),
+    )
+
+
 def token_accuracy(tagged: DataFrame) -> DataFrame:
     """One row: how many tokens were tagged, and the share whose `predicted` label is the given one."""
     right = F.size(F.filter(F.zip_with("label", "predicted", lambda a, b: a == b), lambda agrees: agrees))

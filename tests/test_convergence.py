@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from litlode.models.quasi_newton import QuasiNewton, minimize, search_direction
-from litlode.plans import learning
+from litlode.plans import learning, wiki
 from litlode.storage.workspace import Workspace
-from tests.brute_force.chains import parameters
+from tests.brute_force.chains import counts, infer, parameters
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import write_tables
 
@@ -78,3 +78,28 @@ def test_the_line_search_recovers_from_a_step_that_is_far_too_long(spark):
 def test_without_usable_sentences_there_are_no_weights(spark, tmp_path):
     folder = write_tables(tmp_path, annotated_sentences=[(1, "train", [], [], [])])
     assert learning.fit_chain_to_convergence(spark, folder).collect() == []
+    assert learning.entity_mention_probabilities(spark, folder).collect() == []
+
+
+def test_the_wiki_model_is_trained_until_its_gradient_proves_convergence(spark, odd):
+    workspace = Workspace(spark)
+    rows = wiki.label_wiki_to_convergence(spark, odd.data_dir, workspace.folder)
+    weights = Counter({row[:3]: row[3] for row in rows_of(workspace.read("wiki_model"))})
+    inferred = {key: infer(tokens, weights)[:2] for key, tokens in odd.chains.items()}
+    assert_same_rows(rows, [(*key, len(probs), log_z, probs[0, 0]) for key, (log_z, probs) in inferred.items()])
+
+    observed, expected = counts(odd.labelled_chains, weights)
+    loss = sum(log_z for log_z, _ in inferred.values()) + sum(w * (w / 2 - observed[key]) for key, w in weights.items())
+    assert sum((expected[key] - observed[key] + w) ** 2 for key, w in weights.items()) / 2 <= 0.01 * loss
+
+
+def test_mention_probabilities_are_calibrated_on_held_out_sentences(spark, sample):
+    workspace = Workspace(spark)
+    rows = rows_of(learning.entity_mention_probabilities(spark, sample.data_dir, workspace.folder))
+    for *sentence, tok_idx, n_tokens, _, name, probability in rows:
+        assert name == " ".join(sample.sentence_tokens[tuple(sentence)][tok_idx : tok_idx + n_tokens]).lower()
+        assert 0 < probability <= 1
+    assert len({row[:4] for row in rows} & {row[:4] for row in sample.mentions}) > 0.7 * len(sample.mentions)
+
+    _, mentions, promised, right = np.array(sorted(rows_of(workspace.read("mention_calibration")))).T
+    assert np.average(np.abs(promised - right), weights=mentions) < 0.1 and right[-1] > 0.9 > right[:-3].mean()

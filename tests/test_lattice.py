@@ -72,25 +72,26 @@ def test_a_tie_at_the_first_token_decides_a_whole_long_chain():
 @pytest.mark.parametrize("scale", [0.1, 1.0, 2000.0])
 @pytest.mark.parametrize("n_labels", [1, 2, 3])
 @pytest.mark.parametrize("seed", range(3))
-def test_the_probabilities_of_whole_runs_agree_with_enumeration(seed, n_labels, scale):
+@pytest.mark.parametrize("sequel", [lambda label: label, lambda label: 2 * (label > 0)], ids=["repeats", "O, B and I"])
+def test_the_probabilities_of_whole_runs_agree_with_enumeration(seed, n_labels, scale, sequel):
     block = random_block(seed, [4, 1, 7, 2, 1], n_labels, scale, one_model=True)
+    continues = sequel(np.arange(n_labels))[:, None] == np.arange(n_labels)
     path, expected = best_path(*block)[0], []
     for _, tokens, scores, trans in chains_of(*block):
         every = np.array(list(itertools.product(range(n_labels), repeat=scores.shape[1])))
         totals = scores[every, np.arange(every.shape[1])].sum(axis=1) + trans[every[:, :-1], every[:, 1:]].sum(axis=1)
-        probs, start = np.exp(totals - np.logaddexp.reduce(totals)), 0
-        for label, run in itertools.groupby(path[tokens]):
-            stop, has_label = start + len(list(run)), np.pad(every == label, [(0, 0), (1, 1)])
-            covers = has_label[:, start + 1 : stop + 1].all(axis=1)
-            is_exact = covers & ~has_label[:, start] & ~has_label[:, stop + 1]
+        probs, agrees = np.exp(totals - np.logaddexp.reduce(totals)), every == path[tokens]
+        borders = np.pad(~continues[every[:, :-1], every[:, 1:]], [(0, 0), (1, 1)], constant_values=True)
+        for start, stop in itertools.pairwise(np.flatnonzero(borders[agrees.all(axis=1)])):
+            covers = agrees[:, start:stop].all(axis=1)
+            is_exact = covers & borders[:, start] & borders[:, stop]
             expected.append((tokens.start + start, stop - start, probs @ covers, probs @ is_exact))
-            start = stop
-    assert np.allclose(np.column_stack(run_probabilities(*block, path)), expected)
+    assert np.allclose(np.column_stack(run_probabilities(*block, path, continues)), expected)
 
 
 def test_a_run_in_a_very_long_chain_keeps_its_precision():
     scores = np.tile([[30.0], [0.0]], 200_000)
     scores[:, 70_000:70_050] = [[0.0], [1.0]]
     block = scores, np.zeros((2, 2, 1)), np.array([200_000])
-    runs = run_probabilities(*block, best_path(*block)[0])
+    runs = run_probabilities(*block, best_path(*block)[0], np.eye(2, dtype=bool))
     assert runs.lengths[1] == 50 and runs.exact[1] == pytest.approx((1 + np.exp(-1)) ** -50, rel=1e-7)
