@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from litlode.functions.arrays import owners_of, pop_best
 from litlode.functions.columns import evaluated_once
 from litlode.operators.approximate import search_without_copies
-from litlode.operators.joins import broadcast_if_small, lookup_table
+from litlode.operators.joins import broadcast_if_small, lookup_table, table_bytes
 from litlode.operators.ordering import top_rows
-from litlode.session import shuffle_width
+from litlode.session import width_for_rows
 from litlode.storage.scratch import checkpoint, materialize
 
 _PAIRS = "item bigint, neighbour bigint, similarity double"
@@ -68,7 +68,8 @@ def _search_trees(profiles: DataFrame, trees: range, k: int, threshold: float) -
     keyed = keyed.withColumn("branch", F.get("hashes", 0))
     if trees.start:
         keyed = keyed.join(lookup_table(keyed.where("asks").select("branch").distinct()), "branch", "semi")
-    ranges = keyed.repartitionByRange(shuffle_width(profiles.sparkSession), "branch", "hashes")
+    tasks = width_for_rows(profiles.sparkSession, len(trees), table_bytes(profiles))
+    ranges = keyed.repartitionByRange(tasks, "branch", "hashes")
     return ranges.sortWithinPartitions("branch", "hashes").select(*profiles.columns).mapInArrow(search, _PAIRS)
 
 
