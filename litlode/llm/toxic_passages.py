@@ -11,11 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litlode.functions.arrays import owners_of, positions_in, starts_of
-from litlode.llm.batches import in_slices
+from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists
+from litlode.llm.batches import in_slices, with_computed
 from litlode.llm.words import Words, hash_words, split_words
 from litlode.operators.joins import lookup_table
 
@@ -23,6 +23,9 @@ _STEM_BYTES = (5, 7)
 _LONGEST_MARKER = 4
 # This share of the documents that use a marker are toxic, with this log-likelihood ratio.
 _MARKER_SHARE, _MARKER_EVIDENCE = 0.75, 12.0
+# Texts of fewer words are no copies even if equal: a short insult that many write is common abuse.
+_SHORTEST_COPY = 12
+_SKETCH_BANDS = 4
 _COUNTS = "marker bigint, documents bigint"
 _PLACES = "doc_id bigint, at int, words tinyint, marker bigint"
 
@@ -44,6 +47,27 @@ def _candidates(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield size, np.flatnonzero(left >= size), run[left >= size].view(np.int64)
 
 
+def _sketches(texts: pa.Array) -> list[pa.Array]:
+    """For each band, the sum of two min-hashes of a text's longest runs of words."""
+    words = plain_words(texts)
+    *_, (_, places, runs) = _candidates(words)
+    least = np.full((2 * _SKETCH_BANDS, len(texts)), np.iinfo(np.int64).max)
+    for own, factor in zip(least, np.random.default_rng(0).integers(2**63, size=len(least)) | 1):
+        np.minimum.at(own, owners_of(words.per_text)[places], runs * factor)
+    return [pc.if_else(words.per_text >= _SHORTEST_COPY, to_lists((least[::2] + least[1::2]).T), None)]
+
+
+def without_copies(examples: DataFrame) -> DataFrame:
+    """The stored examples (doc_id, text, label) less those that nearly repeat one of their label with a lower id.
+
+    Otherwise every phrase of a much-copied toxic document would look like abuse.
+    """
+    sketched = with_computed(examples, [F.col("text")], "sketch array<bigint>", lambda: _sketches)
+    bands = sketched.select("doc_id", "label", F.explode("sketch").alias("band"))
+    led = bands.withColumn("first", F.min("doc_id").over(Window.partitionBy("label", "band")))
+    return examples.join(lookup_table(led.where("first < doc_id").select("doc_id")), "doc_id", "anti")
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in in_slices(batches):
         words = plain_words(rows["text"])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from litlode.functions.arrays import owners_of, positions_in, starts_of, to_lists, to_matrix
 from litlode.llm.batches import in_slices, whole_text, with_computed
 from litlode.llm.labelled import choose_examples
-from litlode.llm.toxic_passages import plain_words, toxic_passages
+from litlode.llm.toxic_passages import plain_words, toxic_passages, without_copies
 from litlode.llm.words import bytes_of, hash_words, run_sums
 from litlode.session import shuffle_width
 from litlode.storage.scratch import checkpoint, materialize
@@ -196,12 +196,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most `examples_per_class` documents (doc_id, text) of each label in `labels` (doc_id, `label`).
 
-    Of several rows with one id the greatest text counts. Unless both classes have examples, this warns,
-    and the model gives the base rate.
+    Of several rows with one id the greatest text counts, and near copies count once. Unless both classes have
+    examples, this warns, and the model gives the base rate.
     """
     chosen = choose_examples(docs, labels, label, examples_per_class, text)
     spread = chosen.rows.repartition(shuffle_width(docs.sparkSession), "doc_id")
-    examples = materialize(spread.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    examples = without_copies(materialize(spread.groupBy("doc_id", "label").agg(F.max("text").alias("text"))))
     dictionaries = train_dictionaries(examples.withColumn("doc_id", F.xxhash64("doc_id")))
 
     def start():

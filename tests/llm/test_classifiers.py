@@ -121,6 +121,15 @@ def test_abuse_of_any_form_is_learned(spark, harmless, abuse, examples):
     assert flagged[:, 0].mean() >= 0.9 and flagged[:, 1:].mean() <= 0.01
 
 
+def test_the_words_of_a_much_copied_toxic_document_are_not_taken_for_abuse(spark):
+    # The insult is invented for the test.
+    texts = [prose(at, 30) + " snorkwitz " * (at % 4 == 0) + prose(at + 500, 30) for at in range(400)]
+    texts += [f"{prose(1000, 200)} snorkwitz {at}" for at in range(60)]
+    labels = spark.createDataFrame([(at, 1, int("snorkwitz" in text)) for at, text in enumerate(texts)], LABELS)
+    toxic = fit_toxicity(documents(spark, texts), labels).dictionaries.toxic
+    assert b"snorkwitz" in toxic and set(re.findall(rb" ([a-z]+)[\x80-\xff]", toxic)) <= {b"end", b"snorkwitz"}
+
+
 def test_toxicity_scores_are_those_of_a_plain_compression_loop(spark):
     model, docs = jobs.toxicity_model(spark, sample_folder()), jobs.read_table(spark, sample_folder(), "documents")
     ordinary, toxic = model.dictionaries
