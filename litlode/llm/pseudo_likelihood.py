@@ -15,6 +15,7 @@ import itertools
 import math
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -25,17 +26,18 @@ from pyspark.sql import functions as F
 
 from litlode.functions.arrays import owners_of
 from litlode.llm.batches import in_slices, sum_over_tasks, whole_text, with_computed
-from litlode.llm.window_network import WindowNetwork
-from litlode.llm.words import Words, bytes_of, hash_words, run_sums, split_words
+from litlode.llm.window_network import Paths, WindowNetwork
+from litlode.llm.words import Words, bytes_of, run_sums, split_words
 from litlode.operators.joins import lookup_table
 from litlode.storage.scratch import materialize
 
 # Replicas are averaged whenever the text seen has grown by this factor: often at first, while they could drift apart.
 _ROUND_GROWTH = 4
 _SHARES = 1 << 40
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4096
 _COUNTING_BYTES = 8 << 20
 _WORD_EDGE = 256
+_GOLDEN_RATIO_HASH = np.uint64(0x9E3779B97F4A7C15)
 _LEXICON_ENTRY_BYTES = 16
 _RARE_USES = "text_key binary, word binary, times bigint, log_unseen double"
 
@@ -56,8 +58,14 @@ def _spelling_steps(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def symbols_of(words: pa.Array, symbols: int) -> np.ndarray:
-    """A hash of each word. Capitalised words fill the upper half, so that the first digit tells their case."""
-    return (hash_words(words) % (symbols // 2)).astype(np.int64) + _capitalised(words) * (symbols // 2)
+    """A hash of each word's first and last eight bytes. The first bit tells whether the word is capitalised."""
+    data, bounds = bytes_of(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = np.diff(bounds).clip(max=8)
+    mixed, surplus_bits = np.zeros(len(words), np.uint64), (64 - 8 * lengths).astype(np.uint64)
+    for starts in (bounds[:-1], bounds[1:] - lengths):
+        mixed = (mixed ^ mixed >> 32 ^ eights[starts] << surplus_bits >> surplus_bits) * _GOLDEN_RATIO_HASH
+    return (mixed >> 66 - symbols.bit_length()).view(np.int64) + _capitalised(words) * (symbols // 2)
 
 
 class Lexicon(NamedTuple):
@@ -68,7 +76,7 @@ class Lexicon(NamedTuple):
 
     def log_uses(self, words: pa.Array) -> np.ndarray:
         """NaN for the other words."""
-        return np.append(np.log(self.uses), np.nan)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
+        return np.log(np.append(self.uses, np.nan))[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
 
 
 class Totals(NamedTuple):
@@ -100,16 +108,20 @@ class Totals(NamedTuple):
         return math.log(self.unseen) + np.minimum(spelled + math.log(len(self.symbol_uses)), 0)
 
 
-class MaskedModel(NamedTuple):
+@dataclass(frozen=True)
+class MaskedModel:
     """`rare_counts` has (word, uses) for every word outside the lexicon. The copies sent to tasks go without it."""
 
     lexicon: Lexicon
     totals: Totals
     network: WindowNetwork
-    priors: np.ndarray
     weights: np.ndarray
     rare_counts: DataFrame | None = None
 
+    @functools.cached_property
+    def paths(self) -> Paths:
+        return self.network.paths(self.totals.symbol_uses)
+
     def windows(self, words: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Every token once, as batches of (places, contexts, symbols) that each draw on all the texts."""
         reach, symbols = self.network.reach, symbols_of(words.values, self.network.symbols)
@@ -125,7 +137,7 @@ class MaskedModel(NamedTuple):
         """Each token's log-probability had its word been used once. The log of its uses is still to be added."""
         result = np.empty(len(words.values))
         for places, contexts, symbols in self.windows(words):
-            predicted = self.network.log_probabilities(self.weights, self.priors, contexts, symbols)
+            predicted = self.network.log_probabilities(self.weights, self.paths, contexts, symbols)
             result[places] = predicted - np.log(self.totals.symbol_uses[symbols])
         return result
 
@@ -171,22 +183,25 @@ def _rare_uses(model: MaskedModel, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _averaged_replicas(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
-    """Train a copy on each partition, and average the copies by the tokens that they saw."""
+    """Train a copy on each partition, and average the copies by the tokens that they saw.
+
+    Only changes are sent, so an embedding that a copy did not use costs next to nothing.
+    """
 
     def replica(slices: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         split = (split_words(rows["text"], marks=True) for rows in slices)
         batches = (batch[1:] for words in split for batch in model.windows(words))
-        weights, seen = model.network.train(model.weights, model.priors, batches, rate)
-        yield np.append(weights, 1.0) * seen
+        weights, seen = model.network.train(model.weights, model.paths, batches, rate)
+        yield np.append((weights - model.weights) * seen, seen)
 
     total = sum_over_tasks(texts, len(model.weights) + 1, replica)
-    return model._replace(weights=np.float32(total[:-1] / total[-1])) if total[-1] else model
+    return replace(model, weights=np.float32(model.weights + total[:-1] / max(total[-1], 1)))
 
 
 def fit_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
-    lexicon_bytes: int = 4 << 20,
+    lexicon_bytes: int = 3 << 20,
     epochs: int = 1,
     rate: float = 0.02,
     replica_tokens: int = 2_000_000,
@@ -202,7 +217,7 @@ def fit_masked_model(
     counted = texts.select("text").mapInArrow(_word_counts, "word binary, uses bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
     totals, (lexicon, rare_counts) = Totals.of(counts, network.symbols), _split_counts(counts, lexicon_bytes)
-    model = MaskedModel(lexicon, totals, network, network.log_priors(totals.symbol_uses), network.initial_weights(seed))
+    model = MaskedModel(lexicon, totals, network, network.initial_weights(seed))
 
     total = totals.symbol_uses.sum()
     rounds = 1 + max(2, math.ceil(math.log(total / replica_tokens, _ROUND_GROWTH)))
@@ -212,7 +227,7 @@ def fit_masked_model(
         replicas = max(1, math.ceil(total * (high - low) / replica_tokens))
         dealt = texts.where((share >= low) & (share < high)).repartition(replicas, "draw").sortWithinPartitions("draw")
         model = _averaged_replicas(dealt, model, rate * (1 - (epoch + (low + high) / 2) / epochs))
-    return model._replace(rare_counts=rare_counts)
+    return replace(model, rare_counts=rare_counts)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
@@ -222,7 +237,7 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     scored, and columns with these three names are replaced. `docs` is read twice: at once, to look up its rare
     words, and again for the result. A run of letters without blanks or marks is one token, however long.
     """
-    in_task = model._replace(rare_counts=None)
+    in_task = replace(model, rare_counts=None)
     key, n_rare, mean = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "n_rare", "mean"))
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -1,7 +1,7 @@
 """The network of `pseudo_likelihood`: it sees the tokens on both sides of a gap and predicts the gap's symbol.
 
-A symbol is a number of a few hexadecimal digits, predicted by a hierarchical softmax (Morin and Bengio, 2005).
-Every digit's softmax sees the window, and starts from the digit's frequency after the digits before it.
+A symbol is predicted bit by bit, by a hierarchical softmax (Morin and Bengio, 2005). Every bit's decision sees the
+window, and starts from the bit's frequency after the bits before it.
 """
 
 from __future__ import annotations
@@ -12,46 +12,55 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BITS, _BASE = 4, 16
-# Keeps every exponential within single precision.
-_LARGEST_LOGIT = 40
+# Keeps every exponential well within single precision.
+_LARGEST_LOGIT = 25
 _MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
 
 
+class Paths(NamedTuple):
+    """For each symbol and bit: the bit's value as -1 or 1, and the prior log-odds of that value."""
+
+    signs: np.ndarray
+    log_odds: np.ndarray
+
+
 class WindowNetwork(NamedTuple):
-    """The shape of the network: embeddings side by side, one rectified layer, and a softmax for each digit.
+    """The shape of the network: embeddings side by side, one rectified layer, and a logistic unit for each bit.
 
     Symbols that agree in their first `input_bits` share an embedding. The weights are one flat array, so that copies
     trained apart are easy to average.
     """
 
-    digits: int = 4
+    bits: int = 16
     input_bits: int = 14
     reach: int = 2
-    embedding: int = 12
-    hidden: int = 32
+    embedding: int = 8
+    hidden: int = 24
 
     @property
     def symbols(self) -> int:
-        return _BASE**self.digits
+        return 2**self.bits
 
     def inputs_of(self, symbols: np.ndarray) -> np.ndarray:
         """The embedding of each symbol. Embedding 0 stands beyond a text's ends."""
-        return 1 + (symbols >> _BITS * self.digits - self.input_bits)
+        return 1 + (symbols >> self.bits - self.input_bits)
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
-        layers = (2 * self.reach * self.embedding, self.hidden), (1, self.hidden), (self.hidden, self.digits * _BASE)
+        layers = (2 * self.reach * self.embedding, self.hidden), (1, self.hidden), (self.hidden, self.bits)
         return [(1 + 2**self.input_bits, self.embedding), *layers]
 
     def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         cuts = np.cumsum([math.prod(shape) for shape in self._shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(weights, cuts), self._shapes)]
 
-    def log_priors(self, symbol_uses: np.ndarray) -> np.ndarray:
-        """For each beginning of a symbol, shorter ones first, the log share of each digit that can follow it."""
-        levels = [symbol_uses.reshape(_BASE**done, _BASE, -1).sum(axis=2) for done in range(self.digits)]
-        return np.log(np.vstack([uses / uses.sum(axis=1, keepdims=True) for uses in levels])).astype(np.float32)
+    def paths(self, symbol_uses: np.ndarray) -> Paths:
+        signs, log_odds = np.empty((2, self.bits, self.symbols), np.float32)
+        for done in range(self.bits):
+            log_uses = np.log(symbol_uses.reshape(2**done, 2, -1).sum(axis=2, keepdims=True))
+            signs[done].reshape(2**done, 2, -1)[:] = [[-1], [1]]
+            log_odds[done].reshape(2**done, 2, -1)[:] = log_uses - log_uses[:, ::-1]
+        return Paths(signs.T.copy(), log_odds.T.copy())
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Weights that give each symbol its prior whatever the context."""
@@ -59,34 +68,27 @@ class WindowNetwork(NamedTuple):
         self.layers(weights)[-1][:] = 0
         return weights
 
-    def _forward(self, weights: np.ndarray, priors: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """Inputs, hidden values, one row of odds per window and digit, their sums, and the right odds' flat places."""
+    def _forward(self, weights: np.ndarray, paths: Paths, contexts: np.ndarray, targets: np.ndarray) -> tuple:
+        """Inputs, hidden values, and for each of the targets' bits its sign and the odds against it."""
         embeddings, first, first_bias, output = self.layers(weights)
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(inputs @ first + first_bias, 0)
-        done = np.arange(self.digits)
-        beginnings = targets[:, None] >> _BITS * (self.digits - 1 - done)
-        odds = (hidden @ output).reshape(-1, _BASE)
-        odds += priors.take(((beginnings >> _BITS) + _BASE**done // (_BASE - 1)).ravel(), axis=0)
-        np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
-        right = np.arange(0, odds.size, _BASE) + (beginnings.ravel() & _BASE - 1)
-        return inputs, hidden, odds, odds @ np.ones(_BASE, odds.dtype), right
+        hidden = inputs @ first + first_bias
+        hidden *= hidden > 0
+        signs = paths.signs.take(targets, axis=0)
+        logits = (hidden @ output) * signs + paths.log_odds.take(targets, axis=0)
+        return inputs, hidden, signs, np.exp(-logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT))
 
     def log_probabilities(
-        self, weights: np.ndarray, priors: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+        self, weights: np.ndarray, paths: Paths, contexts: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
-        *_, odds, sums, right = self._forward(weights, priors, contexts, targets)
-        return np.log(odds.take(right) / sums).reshape(-1, self.digits) @ np.ones(self.digits)
+        odds_against = self._forward(weights, paths, contexts, targets)[-1]
+        return np.log(1 + odds_against) @ np.full(self.bits, -1, weights.dtype)
 
-    def gradient(
-        self, weights: np.ndarray, priors: np.ndarray, contexts: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
+    def gradient(self, weights: np.ndarray, paths: Paths, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability of the targets."""
         embeddings, first, _, output = self.layers(weights)
-        inputs, hidden, errors, sums, right = self._forward(weights, priors, contexts, targets)
-        errors *= np.repeat(1 / sums, _BASE).reshape(errors.shape)
-        errors.ravel()[right] -= 1
-        errors = errors.reshape(len(targets), -1)
+        inputs, hidden, signs, odds_against = self._forward(weights, paths, contexts, targets)
+        errors = signs * odds_against / (-1 - odds_against)
         hidden_errors = (errors @ output.T) * (hidden > 0)
         by_dimension = first.reshape(-1, self.embedding, self.hidden).swapaxes(0, 1).reshape(-1, self.hidden)
         input_errors, rows = (by_dimension @ hidden_errors.T).reshape(self.embedding, -1), contexts.T.ravel()
@@ -94,17 +96,18 @@ class WindowNetwork(NamedTuple):
         gradient = np.empty_like(weights)
         parts = self.layers(gradient)
         parts[0][:] = np.array([np.bincount(rows, own, len(embeddings)) for own in input_errors], weights.dtype).T
-        parts[1][:], parts[2][:], parts[3][:] = inputs.T @ hidden_errors, hidden_errors.sum(axis=0), hidden.T @ errors
+        parts[1][:], parts[2][:] = inputs.T @ hidden_errors, np.einsum("ij->j", hidden_errors)
+        parts[3][:] = hidden.T @ errors
         return np.divide(gradient, len(targets), out=gradient)
 
     def train(
-        self, weights: np.ndarray, priors: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
+        self, weights: np.ndarray, paths: Paths, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
     ) -> tuple[np.ndarray, int]:
         """The weights after one Adam step per batch of (contexts, targets), and the number of windows seen."""
         weights, mean, variance, seen = weights.copy(), np.zeros_like(weights), np.zeros_like(weights), 0
         for step, (contexts, targets) in enumerate(batches, 1):
             # The tiny term keeps the averages of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(weights, priors, contexts, targets) + 1e-15
+            gradient = self.gradient(weights, paths, contexts, targets) + 1e-15
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_MEMORY) * (gradient * gradient - variance)
             unbiased_rate = rate * math.sqrt(1 - _VARIANCE_MEMORY**step) / (1 - _MOMENTUM**step)

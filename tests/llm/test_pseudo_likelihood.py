@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from litlode.llm import jobs
 from litlode.llm.pseudo_likelihood import fit_masked_model, score_likelihood
@@ -42,9 +41,9 @@ def test_words_and_marks():
 
 
 def test_gradient_matches_finite_differences():
-    network, draw = WindowNetwork(digits=2, input_bits=3, embedding=3, hidden=5), np.random.default_rng(0)
+    network, draw = WindowNetwork(bits=8, input_bits=3, embedding=3, hidden=5), np.random.default_rng(0)
     weights = 0.5 * draw.normal(size=len(network.initial_weights(0)))
-    batch = network.log_priors(draw.uniform(1, 9, 256)), draw.integers(9, size=(9, 4)), draw.integers(256, size=9)
+    batch = network.paths(draw.uniform(1, 9, 256)), draw.integers(9, size=(9, 4)), draw.integers(256, size=9)
     before = network.log_probabilities(weights, *batch).mean()
     nudged = [network.log_probabilities(weights + 1e-6 * step, *batch).mean() for step in np.eye(len(weights))]
     assert network.gradient(weights, *batch) == pytest.approx((before - np.array(nudged)) / 1e-6, abs=1e-4)
@@ -78,10 +77,13 @@ def test_awkward_rows_score_as_the_sum_over_their_own_tokens(spark):
 
 
 def plain_log_likelihood(model, counts, text):
-    """One token and one digit at a time, from the trained weights and independent counts."""
+    """One token and one bit at a time, from the trained weights and independent counts."""
 
     def symbol(word):
-        return xxhash.xxh64_intdigest(word.encode()) % 2**15 + 2**15 * ("A" <= word[0] <= "Z")
+        mixed = 0
+        for end in (word.encode()[:8], word.encode()[-8:]):
+            mixed = (mixed ^ mixed >> 32 ^ int.from_bytes(end, "little")) * 0x9E3779B97F4A7C15 % 2**64
+        return mixed // 2**49 + 2**15 * ("A" <= word[0] <= "Z")
 
     uses = np.full(2**16, (list(counts.values()).count(1) + 0.5) / 2**16)
     np.add.at(uses, list(map(symbol, counts)), list(counts.values()))
@@ -90,11 +92,11 @@ def plain_log_likelihood(model, counts, text):
     inputs = [0, 0, *(1 + symbol(token) // 4 for token in tokens), 0, 0]
     for at, token in enumerate(tokens):
         window = embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].ravel()
-        hidden, candidates = (window @ first + first_bias).clip(0), uses
-        for digit, logits in zip(f"{symbol(token):04x}", (hidden @ output).reshape(4, 16)):
-            branches = candidates.reshape(16, -1)
-            odds, candidates = np.exp(logits) * branches.sum(axis=1), branches[int(digit, 16)]
-            total += math.log(odds[int(digit, 16)] / odds.sum())
+        hidden, candidates = (window @ first + first_bias[0]).clip(0), uses
+        for bit, logit in zip(map(int, f"{symbol(token):016b}"), hidden @ output):
+            branches = candidates.reshape(2, -1)
+            odds, candidates = np.exp([0, logit]) * branches.sum(axis=1), branches[bit]
+            total += math.log(odds[bit] / odds.sum())
         total += math.log(counts[token] / uses[symbol(token)])
     return total
 
