@@ -9,7 +9,7 @@ parts that the latest manifest does not name are the owner's to remove.
 from __future__ import annotations
 
 import logging
-import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -82,7 +82,8 @@ class TrackedRun:
         outdated = changes.where((F.col("status") != "unchanged") | (F.col("vocabulary") != vocabulary))
 
         def rebuild(manifest_path: str) -> None:
-            stale, attempt = _parts_of(outdated), posixpath.basename(manifest_path)
+            # A stopped refresh may have left parts behind, so each attempt names its own.
+            stale, attempt = _parts_of(outdated), uuid.uuid4().hex
             new_files = source.read_listed(changes.where("status IN ('added', 'changed')"))
             rebuilt = self._rebuild_paragraphs(stale, changes.where("status != 'unchanged'"), new_files, attempt)
             if thesaurus:

@@ -93,6 +93,8 @@ def test_a_stopped_refresh_leaves_the_last_state_and_an_emptied_tree_leaves_noth
         patch.setattr(TrackedRun, "_rebuild_triples", stop)
         run.refresh(write_files(tmp_path, {"a.nxml": article("zn renin fever")}), thesaurus)
     assert rows_of(run.articles().accepted.select("paragraphs")) == [(["zn renin gout"],)]
+    assert rows_of(run.refresh(str(tmp_path), thesaurus)) == [("a.nxml", "changed")]
+    assert rows_of(run.articles().accepted.select("paragraphs")) == [(["zn renin fever"],)]
 
     (tmp_path / "a.nxml").unlink()
     assert rows_of(run.refresh(str(tmp_path), thesaurus)) == [("a.nxml", "removed")]
