@@ -11,6 +11,7 @@ Training stops once that bound is small enough, which proves the result instead
 
 from __future__ import annotations
 
+import contextlib
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from litlode.functions.arrays import to_lists, to_matrix
 from litlode.operators.sums import sum_arrays
-from litlode.storage.scratch import checkpoint
+from litlode.storage.scratch import checkpoint, materialized
 
 # From rows (parameter, weight) to rows (parameter, gradient, curvature, loss). All but `loss` are equally long lists;
 # `curvature` need only be a rough second derivative, and the loss is the sum of its column.
@@ -65,13 +66,14 @@ class Minimum(NamedTuple):
 class _Point(NamedTuple):
     """A row's `history` holds pairs of a step and the gradient's change over it, oldest first.
 
-    `products` has the scaled inner products of those vectors and, last, of the gradient.
+    `products` has the scaled inner products of those vectors and, last, of the gradient. `release` frees the state.
     """
 
     state: DataFrame
     loss: float
     squared_gradient: float
     products: np.ndarray
+    release: Callable[[], None]
 
 
 def _scaled_basis(history: np.ndarray, gradient: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -126,11 +128,11 @@ def _evaluate(moved: DataFrame, objective: Objective, ridge: float, pairs: int)
             lists = {name: to_lists(matrix) for name, matrix in matrices.items()}
             yield pa.record_batch({"parameter": rows["parameter"], **lists, "sums": [sums] + [None] * (len(rows) - 1)})
 
-    measured = objective(moved.select("parameter", "weight"))
-    state = checkpoint(measured.join(moved.hint("merge"), "parameter").mapInArrow(update, _STATE))
-    vectors = 2 * pairs + 1
+    measured = objective(moved.select("parameter", "weight")).join(moved.hint("merge"), "parameter")
+    vectors, lifetime = 2 * pairs + 1, contextlib.ExitStack()
+    state = lifetime.enter_context(materialized(measured.mapInArrow(update, _STATE)))
     loss, squared_gradient, *products = sum_arrays(state.where("sums IS NOT NULL"), "sums", 2 + vectors**2).tolist()
-    return _Point(state, loss, squared_gradient, np.reshape(products, (vectors, vectors)))
+    return _Point(state, loss, squared_gradient, np.reshape(products, (vectors, vectors)), lifetime.close)
 
 
 def minimize(objective: Objective, start: DataFrame, settings: QuasiNewton = QuasiNewton()) -> Minimum:
@@ -144,7 +146,9 @@ def minimize(objective: Objective, start: DataFrame, settings: QuasiNewton = Qua
     point, passes = _evaluate(at_rest, objective, settings.ridge, pairs=0), 1
 
     def stopped(reason: str) -> Minimum:
-        return Minimum(point.state.select("parameter", "weight", "gradient"), point.loss, excess, passes, reason)
+        parameters = checkpoint(point.state.select("parameter", "weight", "gradient"))
+        point.release()
+        return Minimum(parameters, point.loss, excess, passes, reason)
 
     while (excess := point.squared_gradient / (2 * settings.ridge)) > settings.tolerance * (point.loss - excess):
         log.info("pass %d: loss %.6g, at most %.3g above the minimum", passes, point.loss, excess)
@@ -157,7 +161,9 @@ def minimize(objective: Objective, start: DataFrame, settings: QuasiNewton = Qua
             passes += 1
             if trial.loss <= point.loss + _SUFFICIENT_DECREASE * length * slope:
                 break
+            trial.release()
             # Back to the lowest point of the parabola through what is now known, but not too little or too far.
             length *= min(0.5, max(0.1, -slope * length / (2 * (trial.loss - point.loss - slope * length))))
+        point.release()
         point = trial
     return stopped("within_tolerance")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 import tempfile
 import uuid
 import warnings
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +41,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table. Suits large results that several steps read in part."""
-    spark = rows.sparkSession
-    path = filesystem.make_temporary_folder(spark, shared_folder(spark)) + "/table"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(filesystem.make_temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)), rows)
+
+
+@contextlib.contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table lasts only as long as the `with` block. Suits the states of a long loop."""
+    with filesystem.temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _stored_in(folder, rows)
