@@ -69,12 +69,15 @@ def without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A document counts once for each of its distinct words or runs that have a marker."""
     for rows in in_slices(batches):
         words = plain_words(rows["text"])
-        for _, places, markers in _candidates(words):
-            order = np.argsort(markers, kind="stable")
+        word_hashes = hash_words(words.values).view(np.int64)
+        for size, places, markers in _candidates(words):
+            covered = markers if size > 1 else word_hashes
+            order = np.argsort(covered, kind="stable")
             markers, owners = markers[order], owners_of(words.per_text)[places[order]]
-            is_new = (np.diff(markers, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
+            is_new = (np.diff(covered[order], prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
             yield pa.record_batch(list(np.unique(markers[is_new], return_counts=True)), names=["marker", "documents"])
 
 
@@ -102,7 +105,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def toxic_passages(examples: DataFrame) -> DataFrame:
-    """Each distinct passage, as `text`, that two or more toxic ones among the stored (doc_id, text, label) hold.
+    """Each distinct passage of the stored toxic rows (doc_id, text, label) as `text`, and if it `recurs` in several.
 
     All markers count, however many. Only what toxic documents share is counted in the others.
     """
@@ -124,4 +127,4 @@ def toxic_passages(examples: DataFrame) -> DataFrame:
     hits = toxic.mapInArrow(_places, _PLACES).join(lookup_table(markers.select("marker", "toxic")), "marker")
     marked = toxic.join(hits.groupBy("doc_id").agg(F.expr("collect_list(struct(at, words, toxic)) AS hits")), "doc_id")
     found = marked.mapInArrow(_passages, "doc_id bigint, text string").groupBy("text")
-    return found.agg(F.expr("min(doc_id) < max(doc_id) AS recurs")).where("recurs").select("text")
+    return found.agg(F.expr("min(doc_id) < max(doc_id) AS recurs"))

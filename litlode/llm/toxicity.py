@@ -167,10 +167,16 @@ def _train_in_shards(rows: DataFrame, train: Callable[[list[bytes]], bytes]) ->
     return b"".join(sorted(row.content for row in trained.collect()))
 
 
-def train_dictionaries(examples: DataFrame) -> Dictionaries:
-    """From stored rows (doc_id, text, label). The dictionaries are a small fraction of the examples' size."""
-    toxic = _train_in_shards(checkpoint(toxic_passages(examples)), _train_toxic)
-    return Dictionaries(_train_in_shards(examples.where("label = 0"), functools.partial(_train_ordinary, toxic)), toxic)
+def train_dictionaries(examples: DataFrame) -> tuple[Dictionaries, Dictionaries]:
+    """From stored rows (doc_id, text, label). The dictionaries are a small fraction of the examples' size.
+
+    The second pair is for calibration. It lacks the passages that a single example gave, so that each example
+    compresses about as it would if it were new.
+    """
+    passages = checkpoint(toxic_passages(examples))
+    rare, recurring = (_train_in_shards(passages.where(own), _train_toxic) for own in ("NOT recurs", "recurs"))
+    ordinary = _train_in_shards(examples.where("label = 0"), functools.partial(_train_ordinary, rare + recurring))
+    return Dictionaries(ordinary, rare + recurring), Dictionaries(ordinary, recurring)
 
 
 def _calibrate(profiles: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple[np.ndarray, float]:
@@ -202,10 +208,10 @@ def fit_toxicity(
     chosen = choose_examples(docs, labels, label, examples_per_class, text)
     spread = chosen.rows.repartition(shuffle_width(docs.sparkSession), "doc_id")
     examples = without_copies(materialize(spread.groupBy("doc_id", "label").agg(F.max("text").alias("text"))))
-    dictionaries = train_dictionaries(examples.withColumn("doc_id", F.xxhash64("doc_id")))
+    dictionaries, as_if_new = train_dictionaries(examples.withColumn("doc_id", F.xxhash64("doc_id")))
 
     def start():
-        profile = _profiler(dictionaries)
+        profile = _profiler(as_if_new)
         return lambda texts: [to_lists(profile(texts))]
 
     profiled = with_computed(examples, [F.col("text")], "profile array<double>", start)
