@@ -150,8 +150,9 @@ def test_the_hops_of_a_closure_are_spread_by_word_and_not_only_by_kind(spark, od
 def test_daily_mentions_shuffle_counts_and_never_content(spark, odd, tmp_path):
     inputs = Inputs(spark, odd.data_dir)
     job = DailyMentions(spark, str(tmp_path), str(tmp_path), inputs.terms)
-    plan = plan_of(job.message_counts(job.transform(inputs.table("article_updates"))))
-    assert needed_shuffles(plan) == 1 and "content" not in plan[: plan.index("partial_count")]
+    plan = plan_of(job.transform(inputs.table("article_updates")))
+    # One shuffle drops the repeats and one sums the days.
+    assert needed_shuffles(plan) == 2 and "content" not in plan[: plan.index("BroadcastHashJoin")]
 
 
 def test_sampling_reads_no_content(spark, odd):
