@@ -2,7 +2,7 @@
 
 A word is an abbreviation if two tests agree: it hardly occurs without its dot, and what follows the dot seldom looks
 like the start of a sentence. The second test keeps out words such as "respectively", which merely like to come
-last. Each test weighs two fixed rates against each other, so more text settles a verdict and does not shift it.
+last. Each test weighs two fixed rates against each other, so more text settles a decision and does not shift it.
 
 A stop after an abbreviation still ends a sentence if one of the corpus's usual opening words follows.
 """
