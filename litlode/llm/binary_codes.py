@@ -8,15 +8,11 @@ code of one vector times the second code of another is unbiased too.
 
 from __future__ import annotations
 
-import itertools
 import math
-from typing import NamedTuple
 
 import numpy as np
 
 _LEAST_BITS = 256
-_INDEXED_BITS = 2 * _LEAST_BITS
-_LEAST_BAND_BITS = 6
 
 
 class Quantizer:
@@ -44,27 +40,3 @@ class Quantizer:
         estimates = self._restored(codes[left], factors[left], 0) @ self._restored(codes[right], factors[right], 1).T
         variances = (np.outer(factors[left, 0] ** -2, factors[right, 1] ** -2) - 1) / (self.bits - 1)
         return estimates, np.sqrt(variances.clip(0))
-
-
-class Bands(NamedTuple):
-    """An index over the codes: two vectors meet if they agree in all `positions` of some band."""
-
-    positions: np.ndarray
-
-    @classmethod
-    def sized(cls, vectors: int, bucket_rows: int, cosine: float, miss_rate: float, seed: int) -> Bands:
-        """Bands wide enough for buckets of about `bucket_rows`, and so many that a pair at `cosine` rarely misses."""
-        width = max(_LEAST_BAND_BITS, math.ceil(math.log2(max(vectors, 1) / bucket_rows)))
-        flip, size = math.acos(cosine) / math.pi, _INDEXED_BITS
-        chances = np.array([math.comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size + 1)])
-        apart = np.array([1 - math.comb(size - n, width) / math.comb(size, width) for n in range(size + 1)])
-        count = next(count for count in itertools.count(1) if chances @ apart**count <= miss_rate)
-        draw = np.random.default_rng([seed, width])
-        return cls(np.array([draw.choice(size, width, replace=False) for _ in range(count)]))
-
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """Per vector, its bucket in each band."""
-        bits, keys = np.unpackbits(codes, axis=1), np.zeros((len(codes), len(self.positions)), np.int64)
-        for positions in self.positions.T:
-            keys = keys << 1 | bits[:, positions]
-        return keys

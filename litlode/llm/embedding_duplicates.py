@@ -1,28 +1,32 @@
 """Near-duplicate embeddings: binary codes find and screen the pairs, and exact cosines decide the rest.
 
-Vectors meet in the buckets of a banded index, where only their codes are present. A pair is recomputed from
-the vectors if its estimate plus the confidence margin reaches the threshold. Tasks return link counts and
-stars, never the pairs. Crowded buckets are cut into tiles, and a crowd of copies is not compared with
-itself at all: vectors within half the threshold's angle of one leader are certain to link with each other.
+Each unit vector is coded by the direction and the radius of its offset from the mean of all, so the more the vectors
+have in common, the narrower the bounds are. They meet in the buckets of a `DirectionIndex`, where only their codes
+are present. A pair is recomputed from the vectors if its estimate plus the confidence margin reaches the threshold.
+
+Tasks return link counts and stars, never the pairs. Crowded buckets are cut into tiles, and a crowd of copies is not
+compared with itself at all: vectors within half the threshold's angle of one leader are certain to link.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litlode.functions.arrays import to_lists, to_matrix
-from litlode.llm.batches import in_slices, with_computed
-from litlode.llm.binary_codes import Bands, Quantizer
+from litlode.llm.batches import in_slices, sum_over_tasks, with_computed
+from litlode.llm.binary_codes import Quantizer
+from litlode.llm.direction_index import DirectionIndex
 from litlode.llm.groups import linked_groups, stars
 from litlode.llm.words import bytes_of
-from litlode.operators.joins import lookup_table
+from litlode.operators.joins import broadcast_if_small, lookup_table
 from litlode.session import width_for_rows
 from litlode.storage.scratch import checkpoint, materialize
 
@@ -30,6 +34,11 @@ _BUCKET = ["dimensions", "band", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 _ROUNDING = 1e-9
 _ENTRY_BYTES = 160
+_RADIUS_STEPS = 256
+_CODES = "vec_id bigint, dimensions int, code binary, factors array<float>, radius double, keys binary"
+_CORE_BAND = -1
+
+log = logging.getLogger(__name__)
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,46 +53,81 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(length), np.flatnonzero(lengths == length)) for length in np.unique(lengths))
 
 
+def _offsets(vectors: pa.Array, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The direction and radius of each unit vector from the centre, or from the origin if their lengths differ."""
+    units = _units(vectors)
+    offsets = units - centre if units.shape[1] == len(centre) else units
+    radii = np.linalg.norm(offsets, axis=1, keepdims=True).clip(_ROUNDING)
+    return np.where(radii > _ROUNDING, offsets / radii, units), radii[:, 0]
+
+
+def _centre_and_radii(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean of all unit vectors of the most common length, and a histogram (radii, counts) of all offsets."""
+    lengths = vectors.groupBy(F.size("vector").alias("size")).count()
+    total, commonest = lengths.agg(F.sum("count"), F.max(F.struct("count", "size"))).first()
+    if not total:
+        return np.zeros(0), np.zeros(0), np.zeros(0)
+    count, size = commonest
+    usual, bins = vectors.where(F.size("vector") == size).select("vector"), 2 * _RADIUS_STEPS + 1
+    centre = sum_over_tasks(usual, size, lambda parts: (_units(part["vector"]).sum(axis=0) for part in parts)) / count
+
+    def histograms(parts: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        steps = (np.rint(_offsets(part["vector"], centre)[1] * _RADIUS_STEPS) for part in parts)
+        return (np.bincount(own.astype(np.int64), minlength=bins) for own in steps)
+
+    counts = sum_over_tasks(usual, bins, histograms)
+    counts[_RADIUS_STEPS] += total - count
+    return centre, np.flatnonzero(counts) / _RADIUS_STEPS, counts[counts > 0]
+
+
 class _Search:
     """The parts of the search that run inside tasks."""
 
-    def __init__(self, bands: Bands, threshold: float, confidence: float, seed: int):
-        self.bands, self.threshold, self.confidence, self.seed = bands, threshold, confidence, seed
+    def __init__(self, index: DirectionIndex, centre: np.ndarray, threshold: float, confidence: float):
+        self.index, self.centre, self.threshold, self.confidence = index, centre, threshold, confidence
         self.quantizers: dict[int, Quantizer] = {}
 
     def quantizer(self, dimensions: int) -> Quantizer:
         if dimensions not in self.quantizers:
-            self.quantizers[dimensions] = Quantizer(dimensions, self.seed)
+            self.quantizers[dimensions] = Quantizer(dimensions, self.index.seed)
         return self.quantizers[dimensions]
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             for dimensions, places in _by_length(batch["vector"]):
                 rows = batch.take(places)
-                codes, factors = self.quantizer(dimensions).encode(_units(rows["vector"]))
+                directions, radii = _offsets(rows["vector"], self.centre)
+                codes, factors = self.quantizer(dimensions).encode(directions)
                 identity = {"vec_id": rows["vec_id"], "dimensions": np.full(len(rows), dimensions, np.int32)}
-                coded = {"code": list(map(bytes, codes)), "factors": to_lists(factors)}
-                yield pa.record_batch(identity | coded | {"keys": to_lists(self.bands.keys(codes))})
+                coded = {"code": list(map(bytes, codes)), "factors": to_lists(factors), "radius": radii}
+                yield pa.record_batch(identity | coded | {"keys": self.index.keys(directions, radii)})
 
     def open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a tile's rows that their codes cannot rule out, and that no clique or earlier band covers."""
         dimensions, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
         rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-        if not (len(rows) and len(columns)):
+        if len(tile) < 2 or not (len(rows) and len(columns)):
             return rows[:0], rows[:0]
         codes = bytes_of(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
         factors = to_matrix(tile["factors"]).astype(np.float32)
         estimates, errors = self.quantizer(dimensions).estimate(codes, factors, rows, columns)
-        at_row, at_column = np.nonzero(estimates + self.confidence * errors >= self.threshold)
+        # By the law of cosines, a cosine is 1 - (r² + s²) / 2 + r s c for offsets of radii r and s at cosine c.
+        radii = tile["radius"].to_numpy()
+        first, second = radii[rows, None].astype(np.float32), radii[columns].astype(np.float32)
+        highest = (estimates + self.confidence * errors) * first * second - second**2 / 2
+        at_row, at_column = np.nonzero(highest >= self.threshold - 1 + first**2 / 2)
         left, right = rows[at_row], columns[at_column]
 
         in_clique, leaders = tile["leader"].is_valid().to_numpy(), tile["leader"].fill_null(0).to_numpy()
         certain = in_clique[left] & in_clique[right] & (leaders[left] == leaders[right])
-        still_open = ~certain & ((left < right) | (low != high))
+        met_in_core = self.index.in_core(np.maximum(radii[left], radii[right])) & (band != _CORE_BAND)
+        still_open = ~certain & ~met_in_core & ((left < right) | (low != high))
         left, right = left[still_open], right[still_open]
-        for keys in self.bands.keys(codes).T[:band] if len(left) else ():
-            still_open = keys[left] != keys[right]
-            left, right = left[still_open], right[still_open]
+        if band > 0 and len(left):
+            earlier = np.frombuffer(b"".join(tile["earlier_keys"].to_pylist()), self.index.key_type)
+            for keys in earlier.reshape(len(tile), band).T:
+                still_open = keys[left] != keys[right]
+                left, right = left[still_open], right[still_open]
         return left, right
 
     def screen(self, tile: pa.Table) -> pa.Table:
@@ -119,6 +163,14 @@ def _cliques(in_crowds: DataFrame, vectors: DataFrame, threshold: float) -> Data
     return close.groupBy("vec_id").agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
 
 
+def _entries(codes: DataFrame, index: DirectionIndex) -> DataFrame:
+    """A row for each bucket of each code. Its keys of earlier bands tell whether a pair has met before."""
+    width, first_band = index.key_type.itemsize, F.when(index.in_core(F.col("radius")), _CORE_BAND).otherwise(0)
+    banded = codes.withColumn("band", F.explode(F.sequence(first_band, F.expr(f"int(length(keys) div {width}) - 1"))))
+    key = f"substr(keys, {width} * band + 1, if(band = {_CORE_BAND}, 0, {width})) AS key"
+    return banded.selectExpr("*", key, f"substr(keys, 1, {width} * band) AS earlier_keys").drop("keys")
+
+
 def _tiles(entries: DataFrame, crowds: DataFrame, tile_rows: int) -> DataFrame:
     """Copy each entry into the tiles (low, high) that pair its block with the other blocks of its bucket.
 
@@ -138,7 +190,7 @@ def _tiles(entries: DataFrame, crowds: DataFrame, tile_rows: int) -> DataFrame:
         END)""")
     paired = sized.withColumn("block", block).withColumn("other", partners)
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return paired.select(*_BUCKET, *tile, "block", "vec_id", "leader", "code", "factors")
+    return paired.select(*_BUCKET, *tile, "block", "vec_id", "leader", "code", "factors", "radius", "earlier_keys")
 
 
 def _per_tile(rows: DataFrame, tasks: int, step: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
@@ -164,7 +216,8 @@ def embedding_groups(
     """One row (vec_id, n_links, component_id, kept) per id, linking vectors whose cosine is at least `threshold`.
 
     No pair below the threshold is linked. The index misses a pair exactly at the threshold with probability
-    `miss_rate`, and closer pairs far less often. `confidence` is the margin in standard errors.
+    at most about `miss_rate`, and closer pairs far less often; its size goes with the logarithm of that rate, and
+    the share of all pairs that its buckets hold is logged. `confidence` is the margin in standard errors.
     `component_id` is the least id that links reach, and that vector is `kept`.
 
     Vectors that are null, empty or zero, or hold null or non-finite values, link with nothing, and so do
@@ -176,19 +229,22 @@ def embedding_groups(
     usable = F.min(F.when(_is_usable(F.col(vector)), F.col(vector))).alias("vector")
     by_id = materialize(embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(usable))
     vectors = by_id.dropna()
-    count = vectors.count()
-    search = _Search(Bands.sized(count, bucket_rows, threshold, miss_rate, seed), threshold, confidence, seed)
-    layout = "vec_id bigint, dimensions int, code binary, factors array<float>, keys array<bigint>"
-    codes = materialize(vectors.mapInArrow(search.encode, layout))
-    entries = codes.select("*", F.posexplode("keys").alias("band", "key")).drop("keys")
+    centre, radii, counts = _centre_and_radii(vectors)
+    index = DirectionIndex.planned(radii, counts, 1 - np.linalg.norm(centre), threshold, miss_rate, bucket_rows, seed)
+    search = _Search(index, centre, threshold, confidence)
+    codes = materialize(vectors.mapInArrow(search.encode, _CODES))
+    entries = _entries(codes, index)
 
-    leader = F.min_by("vec_id", F.xxhash64("vec_id")).alias("leader")
+    leader, effort = F.min_by("vec_id", F.xxhash64("vec_id")).alias("leader"), Observation()
     buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("rows"), leader)
-    crowds = lookup_table(buckets.where(F.col("rows") > tile_rows).drop("rows"))
+    measured = buckets.observe(effort, F.expr("coalesce(sum(rows * (rows - 1D)), 0) AS pairs"))
+    crowds = broadcast_if_small(materialize(measured.where(F.col("rows") > tile_rows).drop("rows")))
+    log.info("embedding index: its buckets hold %.3g of all pairs", effort.get["pairs"] / max(counts.sum(), 1) ** 2)
     cliques = lookup_table(_cliques(entries.join(crowds, _BUCKET), vectors, threshold))
-    led = codes.join(cliques, "vec_id", "left").select("*", F.posexplode("keys").alias("band", "key"))
-    tiles = _tiles(led, crowds.drop("leader"), tile_rows)
-    tasks = width_for_rows(embeddings.sparkSession, count * len(search.bands.positions), _ENTRY_BYTES)
+    tiles = _tiles(_entries(codes.join(cliques, "vec_id", "left"), index), crowds.drop("leader"), tile_rows)
+    bands = index.bands(radii)
+    entry_bytes = counts @ (bands * (_ENTRY_BYTES + bands * index.key_type.itemsize / 2))
+    tasks = width_for_rows(embeddings.sparkSession, int(entry_bytes), 1)
     needed = _per_tile(tiles, tasks, search.screen, tiles.schema).join(vectors.hint("merge"), "vec_id")
     recomputed = _per_tile(needed, tasks, search.recompute, "src bigint, dst bigint, links bigint")
     clique_sizes = lookup_table(cliques.groupBy("leader").count())
@@ -197,8 +253,8 @@ def embedding_groups(
     links = materialize(recomputed.union(certain))
     members = checkpoint(linked_groups(links.drop("links")))
     names = lookup_table(members.groupBy("component").agg(F.min("node").alias("component_id")))
-    counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("n_links"))
-    linked = members.join(names, "component").join(counts, "node", "left").withColumnRenamed("node", "vec_id")
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("n_links"))
+    linked = members.join(names, "component").join(degrees, "node", "left").withColumnRenamed("node", "vec_id")
     grouped = by_id.join(linked, "vec_id", "left").selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )

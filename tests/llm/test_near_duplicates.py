@@ -1,8 +1,8 @@
 import itertools
+import logging
 import math
 import random
 import re
-import re
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ import xxhash
 
 from litlode.llm import hamming, jobs
 from litlode.llm.binary_codes import Quantizer
+from litlode.llm.direction_index import DirectionIndex
 from litlode.llm.embedding_duplicates import embedding_groups
 from litlode.llm.groups import stars
 from litlode.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -146,6 +147,46 @@ def test_embedding_groups_match_brute_force_near_the_threshold_and_in_a_crowd(sp
     assert sorted(embedding_groups(table, tile_rows=tile_rows).collect()) == expected
 
 
+def in_a_cone(draw, count: int, dimensions: int, mean_cosine: float) -> np.ndarray:
+    spread = draw.standard_normal((count, dimensions)) * math.sqrt((1 - mean_cosine) / dimensions)
+    return units(spread + math.sqrt(mean_cosine / dimensions))
+
+
+@pytest.mark.parametrize("tile_rows", [1024, 100])
+def test_embedding_groups_match_brute_force_from_the_axis_of_a_cone_to_its_edge(spark, tile_rows):
+    draw = np.random.default_rng(3)
+    axis = units(np.ones((60, 48)))
+    anchors = np.vstack([in_a_cone(draw, 400, 48, 0.7), at_cosine(draw, axis, np.linspace(0.85, 1, 60))])
+    vectors = np.vstack([anchors, at_cosine(draw, anchors, draw.uniform(0.89, 0.91, len(anchors)))])
+    linked = vectors @ vectors.T >= 0.9
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    expected = [(at, linked[at].sum() - 1, least, at == least) for at, least in enumerate(least_reachable(linked))]
+    assert sorted(embedding_groups(table, tile_rows=tile_rows).collect()) == expected
+
+
+def test_vectors_with_a_common_direction_do_not_crowd_the_index(spark, caplog):
+    draw = np.random.default_rng(4)
+    anchors = in_a_cone(draw, 6000, 128, 0.7)
+    vectors = np.vstack([anchors, at_cosine(draw, anchors[:300], np.full(300, 0.901))])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    with caplog.at_level(logging.INFO, "litlode.llm.embedding_duplicates"):
+        found = embedding_groups(table, miss_rate=0.05, bucket_rows=32).orderBy("vec_id").collect()
+    links, exact = np.array([row.n_links for row in found]), (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (links <= exact).all() and links.sum() >= 0.9 * exact.sum()
+    assert caplog.records[-1].args[0] < 0.2
+
+
+def test_a_billion_spread_out_vectors_need_few_bands():
+    index = DirectionIndex.planned(np.ones(1), np.array([1e9]), 1, 0.9, 1e-4, 256, 0)
+    assert index.bands(np.ones(1)) < 100 and not index.in_core(np.ones(1))
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.9])
+def test_equal_vectors_link_although_they_are_the_centre(spark, threshold):
+    table = spark.createDataFrame([(vec_id, [3.0, 4.0]) for vec_id in range(5)], VECTORS)
+    assert sorted(embedding_groups(table, threshold).collect()) == [(at, 4, 0, at == 0) for at in range(5)]
+
+
 def test_awkward_embeddings(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (-(2**62), [1.0, 2.0]), (20, [1e300, 2e300]), (21, [1e-300, 2e-300])]
