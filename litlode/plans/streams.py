@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from litlode.plans.inputs import Inputs
-from litlode.streaming.articles import DailyMentions, NewTripleAlerts, TripleStream, TripleSupport
+from litlode.streaming.articles import DailyMentions, TripleStream
+from litlode.streaming.relationships import NewTripleAlerts, TripleSupport
 from litlode.streaming.terms import TermAdditions
 from litlode.streaming.wiki import WikiLabels
 

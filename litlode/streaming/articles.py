@@ -9,22 +9,17 @@ from litlode.functions.columns import evaluated_once
 from litlode.functions.paths import is_article
 from litlode.functions.text import ascii_only, tokens_of
 from litlode.operators.articles import extract_paragraphs, failure_reason, parse_articles
-from litlode.operators.joins import broadcast_if_small
 from litlode.operators.matching import term_mentions
-from litlode.operators.triples import mine_files, mine_paragraphs
+from litlode.operators.triples import mine_paragraphs
 from litlode.operators.updates import article_versions
 from litlode.operators.vocabulary import KINDS
-from litlode.storage.batch_tables import INITIAL_BATCH, AppendTable, ChangeLog
+from litlode.storage.batch_tables import AppendTable, ChangeLog
 from litlode.storage.scratch import checkpoint
 from litlode.streaming.job import StreamJob
-from litlode.streaming.triple_store import TripleStore, unnest_triples
 
-_TERMS = "chemical string, protein string, disease string"
-TRIPLES_SCHEMA = f"path string, para_idx int, {_TERMS}, modified_at timestamp_ntz"
+TRIPLES_SCHEMA = "path string, para_idx int, chemical string, protein string, disease string, modified_at timestamp_ntz"
 QUARANTINE_SCHEMA = "path string, reason string, error string, content binary"
 DAILY_SCHEMA = "day date, kind string, term string, versions bigint, occurrences bigint"
-SUPPORT_SCHEMA = f"{_TERMS}, paragraphs_before bigint, paragraphs bigint, articles bigint"
-ALERTS_SCHEMA = f"{_TERMS}, received_at timestamp_ntz, update_id bigint, path string, para_idx int"
 
 
 class TripleStream(StreamJob):
@@ -87,79 +82,3 @@ class DailyMentions(StreamJob):
 
     def result(self) -> DataFrame:
         return self.counts.current()
-
-
-class TripleSupport(StreamJob):
-    """Keeps each relationship's support current, taking back what corrected or withdrawn articles said.
-
-    The support table is a ledger: each batch adds the gains and losses that it brings, and never reads the others.
-    """
-
-    layout = "article_updates"
-
-    def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame, files: DataFrame):
-        super().__init__(spark, source_dir, work_dir)
-        self.store = TripleStore(spark, f"{work_dir}/triples", terms)
-        self.support = AppendTable(spark, f"{work_dir}/support", SUPPORT_SCHEMA)
-        self.files = files
-
-    def prepare(self) -> None:
-        def initial_support() -> DataFrame:
-            counts = self._support_of(self.store.table.written_by(INITIAL_BATCH)).groupBy(*KINDS).sum()
-            return counts.toDF(*KINDS, "paragraphs", "articles").withColumn("paragraphs_before", F.col("paragraphs"))
-
-        self.store.load(self.files)
-        self.support.write(INITIAL_BATCH, initial_support)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def changed_support() -> DataFrame:
-            new = self.store.table.written_by(batch_id)
-            old = self.store.table.current(new, before=batch_id)
-            changes = self._support_of(new).union(self._support_of(old, sign=-1))
-            return changes.groupBy(*KINDS).sum().toDF(*changes.columns).withColumn("paragraphs_before", F.expr("0L"))
-
-        self.store.apply(batch, batch_id)
-        self.support.write(batch_id, changed_support)
-
-    def result(self) -> DataFrame:
-        ledger = self.support.read()
-        return ledger.groupBy(*KINDS).sum().toDF(*ledger.columns).where("paragraphs_before > 0 OR paragraphs > 0")
-
-    @staticmethod
-    def _support_of(articles: DataFrame, sign: int = 1) -> DataFrame:
-        """What each of the store's articles adds to a relationship, or with `sign` -1 takes from it."""
-        counts = unnest_triples(articles).groupBy("path", *KINDS).count()
-        return counts.selectExpr(*KINDS, f"{sign} * count AS paragraphs", f"{sign}L AS articles")
-
-
-class NewTripleAlerts(StreamJob):
-    """Keeps one alert, naming the first report, for each relationship that the mirrored `files` do not have."""
-
-    layout = "article_updates"
-    _REPORT = ("received_at", "update_id", "path", "para_idx")
-
-    def __init__(self, spark: SparkSession, source_dir: str, work_dir: str, terms: DataFrame, files: DataFrame):
-        super().__init__(spark, source_dir, work_dir)
-        self.terms, self.files = terms, files
-        self.known = AppendTable(spark, f"{work_dir}/known", _TERMS)
-        self.alerts = ChangeLog(spark, f"{work_dir}/alerts", ALERTS_SCHEMA, KINDS)
-
-    def prepare(self) -> None:
-        articles = self.files.where(is_article()).select("path", "content")
-        self.known.write(INITIAL_BATCH, lambda: mine_files(articles, self.terms).select(*KINDS).distinct())
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def new_alerts() -> DataFrame:
-            versions = article_versions(batch).select("received_at", "update_id", "path", "content")
-            report = F.struct(*self._REPORT)
-            found = checkpoint(mine_files(versions, self.terms).groupBy(*KINDS).agg(F.min(report).alias("report")))
-            known = self.known.read().join(broadcast_if_small(found.select(*KINDS)), list(KINDS), "semi")
-            # A message that was received earlier but read later takes over the alert.
-            alerted = self.alerts.current(found, before=batch_id).select(*KINDS, report.alias("alerted"))
-            rivals = found.join(known, list(KINDS), "anti").join(alerted, list(KINDS), "left")
-            return rivals.where("alerted IS NULL OR report < alerted").select(*KINDS, "report.*")
-
-        self.alerts.write(batch_id, new_alerts)
-
-    def result(self) -> DataFrame:
-        return self.alerts.current()

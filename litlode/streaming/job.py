@@ -23,6 +23,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str):
         self.spark, self.source_dir, self.work_dir = spark, source_dir, work_dir
 
+    @property
+    def source_schema(self) -> str:
+        return SCHEMAS[self.layout]
+
     def prepare(self) -> None:
         """Store what the job needs before its first batch. A restarted job finds it there."""
 
@@ -44,7 +48,7 @@ class StreamJob(ABC):
     def start(self, max_files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Start following the source; `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         self.prepare()
-        reader = self.spark.readStream.schema(SCHEMAS[self.layout]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.source_schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.transform(reader.parquet(self.source_dir)).writeStream.outputMode("update")

@@ -23,6 +23,20 @@ def unnest_triples(articles: DataFrame) -> DataFrame:
     return articles.select("path", F.inline("triples"), "update_id")
 
 
+def put_content(updates: DataFrame) -> DataFrame:
+    """The updates, with the `content` of all but puts taken away."""
+    return updates.withColumn("content", F.when(F.col("change_type") == "put", F.col("content")))
+
+
+def mine_versions(files: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
+    """One row per version of a file, with the columns in `keep` and the list of its `triples`, which may be empty."""
+    version = [*VERSION, *keep]
+    found = mine_files(files.where(is_article()).select(*version, "content"), terms)
+    rows = found.select(*version, F.struct("para_idx", *KINDS).alias("triple"))
+    every_path = rows.unionByName(files.select(*version), allowMissingColumns=True)
+    return every_path.groupBy(*version).agg(F.sort_array(F.collect_list("triple")).alias("triples"))
+
+
 class TripleStore:
     """One row per path with its current version and all its triples, so an article is replaced as a whole.
 
@@ -34,7 +48,7 @@ class TripleStore:
 
     def load(self, files: DataFrame) -> None:
         """Mine the mirrored files, unless the store was loaded before."""
-        self.table.write(INITIAL_BATCH, lambda: self._mine(Mirror.of(files).files))
+        self.table.write(INITIAL_BATCH, lambda: mine_versions(Mirror.of(files).files, self.terms))
 
     def apply(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Mine the files that a batch of updates changes, and no others. Stale and repeated updates do nothing."""
@@ -43,16 +57,10 @@ class TripleStore:
         def changed() -> DataFrame:
             valid = split_failures(check_updates(updates)).accepted
             winners = winning_updates(valid, self.table.history(batch_id).select(*VERSION))
-            return self._mine(winners.withColumn("content", F.when(F.col("change_type") == "put", F.col("content"))))
+            return mine_versions(put_content(winners), self.terms)
 
         self.table.write(batch_id, changed)
 
     def triples(self) -> DataFrame:
         """The current triples, each with the `update_id` that supplied its article or null."""
         return unnest_triples(self.table.current())
-
-    def _mine(self, files: DataFrame) -> DataFrame:
-        found = mine_files(files.where(is_article()).select(*VERSION, "content"), self.terms)
-        rows = found.select(*VERSION, F.struct("para_idx", *KINDS).alias("triple"))
-        every_path = rows.unionByName(files.select(*VERSION), allowMissingColumns=True)
-        return every_path.groupBy(*VERSION).agg(F.sort_array(F.collect_list("triple")).alias("triples"))
