@@ -72,13 +72,16 @@ def thesaurus_vocabulary(workspace: Workspace, thesaurus: str) -> Stage:
     return workspace.stage("thesaurus", write, [input_version(spark, thesaurus)])
 
 
-def extended_vocabulary(workspace: Workspace, listed: Stage, word_model: str, rule: SynonymRule) -> Stage:
-    """A saved vocabulary and its synonyms in a table of word vectors, as JSON."""
+def extended_vocabulary(
+    workspace: Workspace, listed: Stage, word_model: str, rule: SynonymRule, terms: DataFrame | None = None
+) -> Stage:
+    """A saved vocabulary and its synonyms in a table of word vectors, as JSON. Give its `terms` if they are at hand."""
     spark = workspace.spark
 
     def write(path: str) -> None:
         vectors = scan(spark, word_model, "word_vectors", spread=True)
-        write_vocabulary(expand_vocabulary(read_vocabulary(spark, listed.path), vectors, rule), path)
+        known = read_vocabulary(spark, listed.path) if terms is None else terms
+        write_vocabulary(expand_vocabulary(known, vectors, rule), path)
 
     versions = [input_version(spark, path) for path in (listed.path, word_model)]
     return workspace.stage("vocabulary", write, [*versions, rule])

@@ -113,8 +113,9 @@ def expand_vocabulary(
     """Extend each kind once with word-model neighbours. The result is saved as JSON, which a rerun loads."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     listed = stages.thesaurus_vocabulary(workspace, inputs.path("descriptor_records"))
-    saved = stages.extended_vocabulary(workspace, listed, inputs.path("word_vectors"), SynonymRule(k, threshold, keep))
-    is_added = F.col("term_ord") >= vocabulary.list_length(read_vocabulary(spark, listed.path))
+    terms, rule = read_vocabulary(spark, listed.path), SynonymRule(k, threshold, keep)
+    saved = stages.extended_vocabulary(workspace, listed, inputs.path("word_vectors"), rule, terms)
+    is_added = F.col("term_ord") >= vocabulary.list_length(terms)
     return read_vocabulary(spark, saved.path).withColumn("added", is_added)
 
 
