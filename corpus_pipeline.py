@@ -8,6 +8,7 @@ whole, and no name of an extra column clashes with its work.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from litlode.llm.packing import pack_pieces
 from litlode.llm.quality import score_quality
 from litlode.llm.simhash import drop_near_duplicates
 from litlode.llm.toxicity import score_toxicity
-from litlode.storage.scratch import materialize
+from litlode.storage.scratch import materialize, materialized
 
 _SCORE = f"score_{uuid.uuid4().hex}"
 
@@ -54,9 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each filter's result as Parquet for the next to read."""
+    """Apply the stages to the folder's `documents`, writing each filter's result as Parquet for the next to read.
+
+    Each such copy is freed once the next is written. Only the last filter's stays, since the result may read it.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    *filters, (_, last_filter), (_, last) = STAGES
+    with contextlib.ExitStack() as held:
+        for _, stage in filters:
+            with held.pop_all():
+                docs = held.enter_context(materialized(stage(spark, docs, sf_dir)))
+        docs = materialize(last_filter(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
