@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import bisect
 import collections
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ _OPTIMALITY_GAP = 1e-4
 _PIVOTS_PER_SIZE = 30
 _TOLERANCE = 1e-9
 
+log = logging.getLogger(__name__)
+
 
 class Placement(NamedTuple):
     """Where `pieces` pieces of a length go, from rank `first_rank`: `per_sequence` side by side from `offset`."""
@@ -72,7 +75,8 @@ def _most_valuable(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.n
 def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, one per row, and the fractional uses of each that meet the demands in the fewest sequences.
 
-    This is the simplex method with each entering configuration found by a knapsack. Every step is feasible.
+    This is the simplex method with each entering configuration found by a knapsack. Every step is feasible,
+    so if the pivots run out all demands are still met, and a warning bounds the distance from the optimum.
     """
     basis = np.diag(capacity // sizes).astype(np.float64)
     inverse = np.diag(1 / np.diag(basis))
@@ -87,6 +91,8 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
         pivot = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot)
         basis[leaving], inverse[leaving] = entering, pivot
+    else:
+        log.warning("packing: the pivots ran out at most %.2f%% above the optimum", 100 * (prices @ entering - 1))
     return basis.astype(np.int64), (inverse @ demands).clip(0)
 
 

@@ -37,6 +37,14 @@ def test_deltas_edits_and_regenerations_become_the_final_text(spark):
     assert format_conversations(spark.createDataFrame([], EVENTS)).collect() == []
 
 
+def test_different_events_with_one_sequence_number_apply_by_kind_and_text(spark):
+    tied = [("delta", "b"), ("delta", "a"), ("delta", "a")], [("message", "m"), ("edit", "e"), ("delta", "d")]
+    log = [(1, turn, turn, 5, kind, "user", text) for turn, events in enumerate(tied) for kind, text in events]
+    for delivered in (log, log[::-1]):
+        messages = fold_events(spark.createDataFrame(delivered, EVENTS))
+        assert sorted(messages.select("turn", "text").collect()) == [(0, "ab"), (1, "m")]
+
+
 @pytest.mark.parametrize("busy_events, shuffles", [(0, 2), (3000, 2), (BUSY_EVENTS, 1)])
 def test_folding_in_stretches_equals_replaying_the_log(spark, busy_events, shuffles):
     draw, log, state = random.Random(0), [], {}

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from litlode.llm import jobs
+from litlode.storage import filesystem
 from tests.files import sample_folder
 from tests.llm.rows import awkward_documents, documents
 
@@ -29,10 +30,25 @@ def test_each_stage_on_awkward_rows(spark, name, blanks_kept):
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_folder("sf0.001"))
     rows = result.collect()
     assert sum(row.doc_id in (0, 1, 2) for row in rows) == blanks_kept
+    assert sum(row.doc_id == 3 for row in rows) in {"near_duplicates": [1], "packing": [2]}.get(name, [0, 2])
     if name != "packing":
         assert result.columns == docs.columns and set(rows) <= set(docs.collect())
 
 
+def test_each_copy_of_the_documents_is_freed_once_the_next_is_written(spark, monkeypatch):
+    inputs, alive = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        alive.append([filesystem.exists(spark, file) for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    folder = sample_folder("sf0.001")
+    assert corpus_pipeline.run(spark, folder).count() == jobs.read_table(spark, folder, "documents").count()
+    assert alive[2:] == [[True, False, True], [True, False, False, True]]
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -66,6 +66,14 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_does_not():
     assert planned_sequences(counts, 1000, groups=5) == 900
 
 
+def test_running_out_of_pivots_is_reported_and_every_piece_is_still_placed(monkeypatch, caplog):
+    counts = {length: 50 + length % 7 for length in range(130, 600, 9)}
+    fewest = planned_sequences(counts, 1000)
+    assert not caplog.records
+    monkeypatch.setattr("litlode.llm.packing_plan._PIVOTS_PER_SIZE", 1)
+    assert planned_sequences(counts, 1000) <= fewest * (1 + caplog.records[-1].args[0] / 100)
+
+
 def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     lengths = np.random.default_rng(0).lognormal(6.5, 1, 100_000).astype(int) % 2048 + 1
     counts = {length: count * 100_003 for length, count in collections.Counter(lengths.tolist()).items()}
@@ -108,7 +116,8 @@ def test_awkward_documents_come_back_out_of_their_sequences(spark, tokenizer):
 
 
 def test_no_pieces_and_impossible_lengths(spark):
-    assert pack_pieces(jobs.training_pieces(documents(spark, []))).collect() == []
+    nothing = pack_pieces(jobs.training_pieces(documents(spark, [])))
+    assert nothing.collect() == assemble_sequences(nothing).collect() == []
     pieces = spark.createDataFrame([(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], "doc_id int, piece int, length int")
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(pieces, 8)
