@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from litlode.functions.arrays import single_rows, to_lists
+from litlode.functions.arrays import single_rows, to_lists, to_matrix
 from litlode.operators.sums import sum_arrays
 from litlode.session import MATRIX_TILE_ENTRIES, cores
 from litlode.storage.scratch import checkpoint
@@ -98,6 +98,18 @@ class TiledMatrix:
 
         return Factor(spark.range(self.blocks).mapInArrow(fill, "block bigint, columns binary"), np.eye(width))
 
+    def factor_of(self, rows: DataFrame, width: int) -> Factor:
+        """The factor with one (index, vector) per row, each of `width` numbers. Absent rows are zero."""
+        blocks, height = self.blocks, self.height
+
+        def pack(block: pa.Table) -> pa.Table:
+            columns = np.zeros((width, height))
+            columns[:, block["index"].to_numpy() // blocks] = to_matrix(block["vector"]).T
+            return pa.table({"block": block["block"][:1], "columns": _packed(columns)})
+
+        placed = rows.selectExpr(f"index % {blocks}L AS block", "index", "vector").repartition(blocks, "block")
+        return Factor(placed.groupBy("block").applyInArrow(pack, "block bigint, columns binary"), np.eye(width))
+
     def times(self, factor: Factor, transposed: bool = False) -> tuple[Factor, np.ndarray, np.ndarray]:
         """The product with a factor, decomposed as `basis @ diag(scales) @ rotation.T`, by falling scale.
 

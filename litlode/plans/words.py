@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from litlode.models import embeddings, word_clusters, word_kinds
 from litlode.models.count_vectors import CountFactors
+from litlode.models.induced_vectors import induce_vectors
 from litlode.operators import corpus
 from litlode.operators.contexts import merge_term_units
 from litlode.operators.matching import phrase_table, spelling_table
@@ -57,6 +58,24 @@ def factorize_word_contexts(spark: SparkSession, data_dir: str, work_dir: str |
     return spark.read.parquet(_whole_archive(spark, data_dir, work_dir, embedding=CountFactors()).vectors.path)
 
 
+def induce_term_synonyms(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3) -> DataFrame:
+    """Suggest synonyms for the terms that the word model lacks: rare ones, capitalised ones and longer ones.
+
+    Each gets a vector from the words around its mentions, so a new thesaurus needs no new model. That of
+    `factorize_word_contexts` is used, and loaded if `work_dir` has it. The induced vectors are saved, and it is
+    reported how close those of held-out model words come to their true ones.
+    """
+    run = _whole_archive(spark, data_dir, work_dir, embedding=CountFactors())
+    model = spark.read.parquet(run.vectors.path)
+    lacking = Inputs(spark, data_dir).vocabulary().join(model, F.col("term") == F.col("word"), "anti")
+    induced = induce_vectors(read_corpus(spark, run.corpus.path), model, lacking)
+    accuracy = induced.held_out.selectExpr("count(*) AS words", "avg(cosine) AS mean_cosine")
+    run.workspace.report("induction_accuracy", accuracy)
+    saved = run.workspace.save("induced_vectors", induced.terms.withColumnRenamed("term", "word"))
+    nearest = nearest_words(saved, usable_vectors(scan(spark, run.vectors.path, "word_vectors", spread=True)), k)
+    return nearest.selectExpr("word AS term", "rank", "mentions", "neighbour AS synonym", "cosine")
+
+
 def learn_phrase_synonyms(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 3, replicas: int = 8
 ) -> DataFrame:
