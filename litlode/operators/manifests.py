@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,21 @@ def compare_manifests(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return both.withColumn("status", status).drop("old_digest")
+
+
+def support_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each `key` whose support differs between two tables of rows with a `path`: by how much, and from where.
+
+    `articles_gained` newly have the key, `articles_lost` no longer do, and `net_paragraphs` is the change in its
+    rows. A row that only moved within its article is no change. `first_gained` is the least path among the gained.
+    """
+    sides = before.selectExpr(*key, "path", "false AS is_new").union(after.selectExpr(*key, "path", "true"))
+    by_article = sides.groupBy(*key, "path").agg(
+        F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
+    )
+    return by_article.where("old != new").groupBy(*key).agg(
+        F.expr("count_if(old = 0) AS articles_gained"),
+        F.expr("count_if(new = 0) AS articles_lost"),
+        F.expr("sum(new - old) AS net_paragraphs"),
+        F.expr("min(path) FILTER (WHERE old = 0) AS first_gained"),
+    )

@@ -16,7 +16,7 @@ from litlode.operators.synonyms import SynonymRule, expand_vocabulary
 from litlode.operators.vocabulary import KINDS, close_gaps
 from litlode.plans.inputs import Inputs
 from litlode.plans.stages import MatchRule, MiningRun
-from litlode.plans.tracked_run import TrackedRun
+from litlode.plans.tracked_run import MANIFEST, TrackedRun
 from litlode.storage.workspace import Workspace
 
 
@@ -43,12 +43,14 @@ def mine_relationships(
     decimals: bool = False,
     tagger_sentences: str | None = None,
     track_changes: bool = False,
+    trust_times: bool = False,
 ) -> DataFrame:
     """Run the whole job: sample an archive, learn synonyms, and write the triples with evidence and a report.
 
     The default `fraction` makes a trial run that leaves the other files unread; 1 mines everything. Every
     stage is stored in `work_dir`, so a stopped or repeated run does only what is missing or out of date. With
-    `track_changes` it also notices added, changed and removed files, and parses no others again.
+    `track_changes` it also notices added, changed and removed files, and parses no others again. Adding
+    `trust_times` leaves the files unopened whose size and time of change are as before.
 
     Word vectors are trained by skip-gram in `replicas` tasks, or with `factorize` from counts. Sentences are not cut
     after `abbreviations`, such as `Fig.` and `al.`; `learn_sentences` finds those itself, and `sentence_model` names
@@ -70,6 +72,7 @@ def mine_relationships(
         learn_sentences=learn_sentences,
         tagger_sentences=tagger_sentences,
         track_changes=track_changes,
+        trust_times=trust_times,
     )
     return run.finish()
 
@@ -86,14 +89,16 @@ def mine_with_learned_models(
     return Workspace(spark, work_dir).read("tagged_evidence")
 
 
-def refresh_mining_run(spark: SparkSession, work_dir: str, archive: str, thesaurus: str) -> DataFrame:
+def refresh_mining_run(
+    spark: SparkSession, work_dir: str, archive: str, thesaurus: str, trust_times: bool = False
+) -> DataFrame:
     """Mine an archive, or bring the run in `work_dir` up to date with it, parsing only added and changed articles.
 
     Lists each article of this run or the last with its `status`, its number of stored `paragraphs`, and its stored
-    `triples` in order, each as its paragraph's number and its three terms.
+    `triples` in order, each as its paragraph's number and its three terms. See `TrackedRun.refresh` for `trust_times`.
     """
     run = TrackedRun(Workspace(spark, work_dir))
-    changes = run.refresh(archive, thesaurus)
+    changes = run.refresh(archive, thesaurus, trust_times=trust_times)
     counts = run.articles().accepted.select("path", F.size("paragraphs").alias("paragraphs"))
     entry = F.struct("para_idx", F.concat_ws(" ", "para_idx", *KINDS).alias("text"))
     found = run.triples().groupBy("path").agg(F.sort_array(F.collect_list(entry))["text"].alias("triples"))
@@ -101,6 +106,19 @@ def refresh_mining_run(spark: SparkSession, work_dir: str, archive: str, thesaur
     return described.fillna(0).withColumn("triples", F.coalesce("triples", F.array()))
 
 
+def refresh_relationship_changes(
+    spark: SparkSession, work_dir: str, archive: str, thesaurus: str, trust_times: bool = True
+) -> DataFrame:
+    """Refresh the run in `work_dir`, and list the relationships that gained or lost support, for curators to review.
+
+    Beyond the listing, the work follows the changes: untouched files stay unopened and untouched parts unmined.
+    """
+    run = TrackedRun(Workspace(spark, work_dir))
+    before = run.workspace.latest(MANIFEST)
+    run.refresh(archive, thesaurus, trust_times=trust_times)
+    return run.relationship_changes(since=before)
+
+
 def mine_with_stored_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mine all mirrored articles with a vocabulary extended by the saved word model, and keep the evidence."""
     paths = map(Inputs(spark, data_dir).path, ("article_files", "descriptor_records", "tag_lexicon", "word_vectors"))

@@ -142,7 +142,8 @@ class MiningRun:
     shape of its tokens alone. If only one stage reads the text, turning `store_paragraphs` off spares a copy of it.
 
     A folder tree is listed once and then taken to stay as it is. With `track_changes` every run compares it with
-    the last one's manifest instead, parses what is new, and builds the later stages again if anything was.
+    the last one's manifest instead, parses what is new, and builds the later stages again if anything was. With
+    `trust_times` too, it opens only the files whose size or time has changed.
     """
 
     workspace: Workspace
@@ -160,12 +161,15 @@ class MiningRun:
     learn_sentences: bool = False
     tagger_sentences: str | None = None
     track_changes: bool = False
+    trust_times: bool = False
 
     def __post_init__(self):
         if sum(map(bool, (self.matching.abbreviations, self.sentence_model, self.learn_sentences))) > 1:
             raise ValueError("Choose one of abbreviations, sentence_model and learn_sentences")
         if self.lexicon and self.tagger_sentences:
             raise ValueError("Choose one of lexicon and tagger_sentences")
+        if self.trust_times and not self.track_changes:
+            raise ValueError("trust_times needs track_changes")
         self.spark = self.workspace.spark
         self._source = open_archive(self.spark, self.archive)
 
@@ -187,7 +191,7 @@ class MiningRun:
         """The sampled articles, parsed once for all later stages; unreadable ones are quarantined."""
         if self.track_changes:
             before = self.workspace.latest(MANIFEST)
-            TrackedRun(self.workspace).refresh(self.archive, None, self.fraction, self.seed)
+            TrackedRun(self.workspace).refresh(self.archive, None, self.fraction, self.seed, self.trust_times)
             return Stage(after := self.workspace.latest(MANIFEST), reused=after == before)
         sample, manifest = self._listing
 

@@ -9,6 +9,7 @@ parts that the latest manifest does not name are the owner's to remove.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from litlode.operators.articles import extract_paragraphs, in_sample, parse_articles
 from litlode.operators.joins import lookup_table
-from litlode.operators.manifests import compare_manifests, digest_files
+from litlode.operators.manifests import compare_manifests, digest_files, support_changes
 from litlode.operators.matching import term_table
 from litlode.operators.triples import mine_paragraphs
-from litlode.sources.archive import open_archive
+from litlode.operators.vocabulary import KINDS
+from litlode.sources.archive import FolderArchive, open_archive
 from litlode.sources.vocabulary import read_vocabulary
 from litlode.storage import filesystem
 from litlode.storage.quarantine import Sifted, split_failures
@@ -28,9 +30,14 @@ from litlode.storage.scratch import materialize
 from litlode.storage.workspace import Workspace, input_version, report_quarantined
 
 MANIFEST, PARAGRAPHS, TRIPLES = "tracked_manifest", "tracked_paragraphs", "tracked_triples"
+DIGESTS = "tracked_digests"
+
+# A file changed this shortly before a listing might change again unnoticed, given coarse or unequal clocks.
+SETTLING_SECONDS = 60
 
 # An article's paragraphs share a row, so that no article can straddle two parts.
 _SCHEMAS = {
+    DIGESTS: "root string, path string, size_bytes bigint, changed_micros bigint, digest binary",
     MANIFEST: "path string, size_bytes bigint, digest binary, vocabulary string, part string",
     PARAGRAPHS: "path string, paragraphs array<string>, error string, content binary, part string",
     TRIPLES: (
@@ -67,16 +74,33 @@ class TrackedRun:
     def triples(self) -> DataFrame:
         return self._read(TRIPLES, _parts_of(self.manifest())).drop("part")
 
-    def refresh(self, archive: str, thesaurus: str | None, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+    def relationship_changes(self, since: str | None) -> DataFrame:
+        """The `support_changes` of all relationships since the manifest at that path, or with None since the start.
+
+        A part never changes, so only the parts that one of the two manifests lacks are read.
+        """
+        before, after = (set(_parts_of(manifest)) for manifest in (self._scan(MANIFEST, since), self.manifest()))
+        old, new = (self._read(TRIPLES, sorted(parts)) for parts in (before - after, after - before))
+        return support_changes(old, new, KINDS)
+
+    def refresh(
+        self, archive: str, thesaurus: str | None, fraction: float = 1.0, seed: int = 42, trust_times: bool = False
+    ) -> DataFrame:
         """Make the stored tables equal those of a fresh run, and return each article's (path, status).
 
         Every file of the sample is read for its digest, but only new bytes are parsed. If the thesaurus has changed,
         all articles are mined again from their stored paragraphs; without one there are no triples. If nothing has
         changed, nothing is written.
+
+        With `trust_times`, a file of a tree is not even opened if its size and time of change are as at the last such
+        refresh. A table's times are only data, so its rows are always read.
         """
         source = open_archive(self.spark, archive)
         vocabulary = input_version(self.spark, thesaurus) if thesaurus else ""
-        found = digest_files(source.read_articles(source.list_articles(), in_sample(fraction, seed)))
+        if trust_times and isinstance(source, FolderArchive):
+            found = self._remembered_digests(source, in_sample(fraction, seed))
+        else:
+            found = digest_files(source.read_articles(source.list_articles(), in_sample(fraction, seed)))
         changes = materialize(compare_manifests(self.manifest(), found))
         log.info("articles: %s", dict(changes.groupBy("status").count().collect()))
         outdated = changes.where((F.col("status") != "unchanged") | (F.col("vocabulary") != vocabulary))
@@ -98,6 +122,23 @@ class TrackedRun:
         report_quarantined("articles", self.articles().quarantined, self._folder(PARAGRAPHS))
         return changes.select("path", "status")
 
+    def _remembered_digests(self, tree: FolderArchive, chosen: Column) -> DataFrame:
+        """Like `digest_files`, reading only the files whose digest is not stored for their present size and time.
+
+        The digests are kept apart from the manifest, so that a file that was merely touched outdates no later stage.
+        """
+        root, stamp = tree.version(), ["path", "size_bytes", "changed_micros"]
+        is_settled = F.col("changed_micros") < int((time.time() - SETTLING_SECONDS) * 1e6)
+        stored = self._scan(DIGESTS, self.workspace.latest(DIGESTS)).where(F.col("root") == root).drop("root")
+        files = materialize(tree.list_articles_with_times().where(chosen).join(stored, stamp, "left"))
+        unknown = files.where("digest IS NULL")
+        if to_read := unknown.count():
+            times = unknown.where(is_settled).select(*stamp)
+            read = digest_files(tree.read_listed(unknown)).join(times, ["path", "size_bytes"], "left")
+            files = self.workspace.save(DIGESTS, files.dropna().unionByName(read).withColumn("root", F.lit(root)))
+        log.info("articles: read %d for their digests", to_read)
+        return files.select("path", "size_bytes", "digest")
+
     def _rebuild_paragraphs(self, stale: list[str], replaced: DataFrame, files: DataFrame, attempt: str) -> DataFrame:
         """Store what stays of the stale parts, and the parsed files. Each task writes a part, so no text moves."""
         kept = self._read(PARAGRAPHS, stale).drop("part").join(lookup_table(replaced.select("path")), "path", "anti")

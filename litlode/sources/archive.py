@@ -46,16 +46,22 @@ def open_filesystem(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def _children(system: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
-    """Each file's name and size, and each subfolder's name with None. A mounted folder is read bit by bit."""
+def _children(system: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """Each file's name, size and time of change, and each subfolder's name alone. A mounted folder is read bit by bit.
+
+    There the time is that of the file's last change of any kind, which a copying tool cannot set back.
+    """
     if isinstance(system, pyarrow.fs.LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+                if entry.is_file():
+                    status = entry.stat()
+                    yield entry.name, status.st_size, max(status.st_mtime_ns, status.st_ctime_ns) // 1000
+                elif entry.is_dir(follow_symlinks=False):
+                    yield entry.name, None, None
     else:
         for info in system.get_file_info(pyarrow.fs.FileSelector(folder)):
-            yield info.base_name, info.size
+            yield info.base_name, info.size, info.mtime_ns and info.mtime_ns // 1000
 
 
 def _walk(system: pyarrow.fs.FileSystem, base: str, top: str) -> Iterator[dict]:
@@ -65,27 +71,33 @@ def _walk(system: pyarrow.fs.FileSystem, base: str, top: str) -> Iterator[dict]:
         if not pending:
             break
         folder = pending.popleft()
-        for name, size in _children(system, posixpath.join(base, folder)):
+        for name, size, changed in _children(system, posixpath.join(base, folder)):
             if size is None:
                 pending.append(posixpath.join(folder, name))
             else:
-                yield {"path": posixpath.join(folder, name), "size_bytes": size}
+                yield {"path": posixpath.join(folder, name), "size_bytes": size, "changed_micros": changed}
     yield from ({"path": folder} for folder in pending)
 
 
 def _list_folders(root: str, batches):
     system, base = open_filesystem(root)
     entries = (entry for batch in batches for top in batch["path"].to_pylist() for entry in _walk(system, base, top))
+    schema = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "changed_micros": pa.int64()})
     while chunk := list(itertools.islice(entries, _BATCH_ENTRIES)):
-        yield pa.RecordBatch.from_pylist(chunk, pa.schema({"path": pa.string(), "size_bytes": pa.int64()}))
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root` as (path, size_bytes), with paths relative to the root."""
+    return list_files_with_times(spark, root).drop("changed_micros")
+
+
+def list_files_with_times(spark: SparkSession, root: str) -> DataFrame:
+    """Like `list_files`, with each file's last change as `changed_micros` since 1970, or null if it is unknown."""
     lister = functools.partial(_list_folders, filesystem.qualify(spark, root))
     folders, found = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
     while True:
-        entries = checkpoint(folders.mapInArrow(lister, "path string, size_bytes bigint"))
+        entries = checkpoint(folders.mapInArrow(lister, "path string, size_bytes bigint, changed_micros bigint"))
         found.append(entries.where("size_bytes IS NOT NULL"))
         unlisted = entries.where("size_bytes IS NULL").select("path")
         if unlisted.isEmpty():
@@ -139,6 +151,9 @@ class FolderArchive:
     def list_articles(self) -> DataFrame:
         return _manifest(list_files(self.spark, self.root))
 
+    def list_articles_with_times(self) -> DataFrame:
+        return list_files_with_times(self.spark, self.root).where(is_article())
+
     def read_articles(self, manifest: DataFrame, chosen: Column) -> DataFrame:
         """(path, content) of the manifest's articles that meet `chosen`, a condition on `path`."""
         return self.read_listed(manifest.where(chosen))

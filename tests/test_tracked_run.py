@@ -1,6 +1,7 @@
 """Refreshing a mining run after its files have changed."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -116,3 +117,68 @@ def test_the_whole_run_can_follow_its_archive(spark, odd, tmp_path, parsed):
     assert parsed == ["top.nxml"]
     report = workspace.latest("report")
     assert run() and not parsed and workspace.latest("report") == report
+
+
+def test_trusted_times_spare_reading_settled_files_and_miss_no_change(spark, odd, tmp_path, monkeypatch):
+    run, opened, digest = TrackedRun(Workspace(spark)), [], tracked_run.digest_files
+
+    def watched(files):
+        opened.extend(row.path for row in files.select("path").collect())
+        return digest(files)
+
+    def refresh():
+        opened.clear()
+        changes = run.refresh(str(tmp_path), None, trust_times=True)
+        return sorted(opened), dict(changes.where("status != 'unchanged'").collect())
+
+    monkeypatch.setattr(tracked_run, "digest_files", watched)
+    names = ["a.nxml", "b.nxml", "c.nxml", "d.nxml"]
+    write_files(tmp_path, dict.fromkeys(names, article("zn renin gout")))
+    assert refresh() == (names, dict.fromkeys(names, "added"))
+    # The files were too young for their times to be remembered.
+    monkeypatch.setattr(tracked_run, "SETTLING_SECONDS", 0)
+    assert refresh() == (names, {})
+    stages = [run.workspace.latest(name) for name in (tracked_run.MANIFEST, tracked_run.DIGESTS)]
+    assert refresh() == ([], {})
+    assert stages == [run.workspace.latest(name) for name in (tracked_run.MANIFEST, tracked_run.DIGESTS)]
+
+    times = (tmp_path / "a.nxml").stat()
+    write_files(tmp_path, {"a.nxml": article("zn renin acne"), "e.nxml": b""})
+    os.utime(tmp_path / "a.nxml", ns=(times.st_atime_ns, times.st_mtime_ns))
+    (tmp_path / "b.nxml").touch()
+    (tmp_path / "c.nxml").unlink()
+    assert refresh() == (["a.nxml", "b.nxml", "e.nxml"], {"a.nxml": "changed", "c.nxml": "removed", "e.nxml": "added"})
+    stored = run.articles().accepted.selectExpr("path", "paragraphs[0]")
+    assert_same_rows(stored, [("a.nxml", "zn renin acne"), ("b.nxml", "zn renin gout"), ("d.nxml", "zn renin gout")])
+
+
+def changed_support(before, after, terms):
+    old, new = (
+        Counter((tuple(triple[1:]), path) for path in files for triple in text.triples(paragraphs(files[path]), terms))
+        for files in (before, after)
+    )
+    rows = []
+    for key, paths in text.grouped(use for use in old | new if old[use] != new[use]).items():
+        gained, lost = ([path for path in paths if not side[key, path]] for side in (old, new))
+        net = sum(new[key, path] - old[key, path] for path in paths)
+        rows.append((*key, len(gained), len(lost), net, min(gained, default=None)))
+    return rows
+
+
+def test_a_refresh_reports_the_relationships_that_gained_or_lost_support(spark, odd, tmp_path):
+    work, thesaurus = Workspace(spark).folder, f"{odd.data_dir}/descriptor_records.parquet"
+
+    def refresh(before):
+        expected = changed_support(before, articles_in(tmp_path), odd.terms)
+        assert_same_rows(mining.refresh_relationship_changes(spark, work, str(tmp_path), thesaurus), expected)
+        return articles_in(tmp_path), sorted(expected)
+
+    gout, fever = "zn renin gout", "zn renin fever"
+    write_files(tmp_path, {f"{name}.nxml": article(gout) for name in ("moved", "doubled", "corrected", "gone", "same")})
+    first, _ = refresh({})
+    changes = {"moved": ["New.", gout], "doubled": [gout, gout], "corrected": [fever], "added": [fever, fever]}
+    write_files(tmp_path, {f"{name}.nxml": article(*texts) for name, texts in changes.items()})
+    (tmp_path / "gone.nxml").unlink()
+    second, rows = refresh(first)
+    assert rows == [("zn", "renin", "fever", 2, 0, 3, "added.nxml"), ("zn", "renin", "gout", 0, 2, -1, None)]
+    assert refresh(second)[1] == []
