@@ -20,16 +20,20 @@ _USER_INFO = _MAILBOX | set("~!$&'()*,;=:")
 _DIALLED = _DIGITS | set(" ().-")
 _HEX_GROUPS = _DIGITS | set("abcdef:")
 _AFTER_CUE = frozenset(" \t:#=.")
+_KEY_BODY = _ALPHANUMERIC | set("_-+/~")
+_BEFORE_KEY = frozenset(" \t:=\"'")
 
 _SPELLED_AT, _SPELLED_DOT = (" [at] ", "[at]", " (at) ", "(at)"), (" [dot] ", "[dot]", " (dot) ", "(dot)", ".")
 _SCHEMES = "http https ftp ftps sftp ssh smtp imap ldap amqp redis mysql postgres postgresql mongodb".split()
 _PHONE_CUES = ("tel", "phone", "phone number", "telephone", "mobile", "fax", "sms")
 _ACCOUNT_CUES = ("account number", "account no", "account #", "acct", "acct no", "customer number", "kontonummer")
 _SOCIAL_SECURITY_CUES = ("ssn", "social security number", "social security no")
+_KEY_CUES = ("token", "secret", "bearer", "apikey", "api key", "api-key", "access key", "_key")
 _STREET_TYPES = (" street", " avenue", " road", " boulevard", " lane")
 _NOT_IN_STREET_NAMES = frozenset("a along and at by down for from in of off on per the to up with".split())
 _MOST_STREET_WORDS = 3
 _IBAN_LENGTHS = range(15, 35)
+_SHORTEST_KEY, _LEAST_KEY_SWITCHES = 20, 4
 
 
 class Reading(NamedTuple):
@@ -141,6 +145,22 @@ def _street(text: str, start: int, end: int, floor: int) -> Reading | None:
     return None
 
 
+def _access_key(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A long value after a cue. Unlike a name or a placeholder, it switches often between digits and other signs.
+
+    A value that fails is passed over, but for a cue at its very end, as in `token: the_service_access_token = ...`.
+    """
+    first = _right(text, end, _BEFORE_KEY)
+    parts = _groups(text, first, _KEY_BODY, (".",)) if first > end else []
+    if not parts:
+        return None
+    value = text[first : parts[-1]]
+    switches = sum((one in _DIGITS) != (other in _DIGITS) for one, other in itertools.pairwise(value))
+    if len(value) >= _SHORTEST_KEY and switches >= _LEAST_KEY_SWITCHES:
+        return Reading(first, parts[-1], True)
+    return Reading(first, max(first, parts[-1] - max(map(len, _KEY_CUES))), False)
+
+
 def _local_phone(text: str, at: int) -> Reading:
     number = _dialled(text, at)
     return Reading(at, at + len(number), 7 <= len(_digits_in(number)) <= 15)
@@ -198,4 +218,5 @@ RECOGNISERS = (
     Recogniser("account", _ACCOUNT_CUES, _after_cue(_account_number)),
     Recogniser("iban", ("iban",), _after_cue(_iban)),
     Recogniser("social_security", _SOCIAL_SECURITY_CUES, _after_cue(_social_security_number)),
+    Recogniser("access_key", _KEY_CUES, _access_key),
 )
