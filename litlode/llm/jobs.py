@@ -130,23 +130,24 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whiten the embeddings, taken in fixed point, and list each one's coordinates on the first eight components.
 
-    Vectors that cannot be whitened give no rows. `deviation` is a vector's exact distance figure (see
-    `whitening.with_deviation`), `explained` a component's share of the variance, and `identity_error` how far the
-    covariance of all the coordinates is from the identity.
+    Vectors that cannot be whitened give no rows. `deviation` and `wide_deviation` are a vector's exact distance figure
+    (see `whitening.with_deviation`), `explained` is a component's share of the variance, and `identity_error` how far
+    the covariance of all the coordinates is from the identity.
     """
     fixed = whitening.in_fixed_point("embedding", FIXED_POINT_SCALE, FIXED_POINT_OFFSET)
     vectors = materialize(read_table(spark, data_dir, "embeddings").select("vec_id", fixed.alias("embedding")))
     model = whitening.fit_whitening(vectors, components=8)
     fitted = vectors.where(whitening.is_finite_vector("embedding") & (F.size("embedding") == len(model.axes)))
     whitened = materialize(whitening.whiten(whitening.with_deviation(fitted, "embedding"), model).drop("embedding"))
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+    return whitened.select("*", F.posexplode("whitened").alias("at", "coordinate")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(model.moments.count).cast("bigint").alias("n"),
         "deviation",
-        "whitened",
+        F.col("coordinate").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
         F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+        "wide_deviation",
     )
 
 

@@ -20,6 +20,7 @@ from litlode.llm.contour_eigen import leading_eigenpairs
 
 # A variance below this share of the total, or a spread below this share of the mean's length, is rounding noise.
 _NOISE = 1e-12
+_WIDE_INTEGER = "decimal(38, 0)"
 
 
 class Moments(NamedTuple):
@@ -116,7 +117,8 @@ def in_fixed_point(vector: str, scale: int, offset: int) -> Column:
 def with_deviation(rows: DataFrame, vector: str) -> DataFrame:
     """Add `deviation`: a vector's squared distance from the mean times the squared number of rows, in exact integers.
 
-    The vectors must be equally long lists of integers without nulls. A deviation that exceeds 64 bits is null.
+    The vectors must be equally long lists of integers without nulls. A deviation that exceeds 64 bits, as is usual
+    beyond a few million rows, is null; `wide_deviation` is the same figure with up to 38 digits, and null beyond those.
     """
     entries = rows.select(F.posexplode(vector).alias("at", "entry"))
     totals = entries.groupBy("at").agg(F.count("*").alias("rows"), F.expr("sum(1BD * entry) AS total")).collect()
@@ -129,4 +131,10 @@ def with_deviation(rows: DataFrame, vector: str) -> DataFrame:
         offset = F.try_subtract(F.try_multiply(F.try_subtract(entry, wholes[at]), F.lit(count)), remainders[at])
         return F.try_multiply(offset, offset)
 
-    return rows.withColumn("deviation", F.aggregate(F.transform(vector, square), F.lit(0).cast("bigint"), F.try_add))
+    def total(number_type: str) -> Column:
+        squares = F.transform(F.col(vector).cast(f"array<{number_type}>"), square)
+        return F.aggregate(squares, F.lit(0).cast(number_type), F.try_add)
+
+    # Decimals are slow, so they are worked out only where 64 bits did not suffice.
+    wide = F.coalesce(F.col("deviation").cast(_WIDE_INTEGER), total(_WIDE_INTEGER))
+    return rows.withColumn("deviation", total("bigint")).withColumn("wide_deviation", wide)

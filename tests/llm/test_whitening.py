@@ -84,6 +84,17 @@ def test_a_deviation_is_exact_or_null(spark):
     assert deviations(-(2**40), 0, 2**40) == [None, 0, None]
 
 
+def test_a_deviation_beyond_64_bits_is_still_given_exactly(spark):
+    def wide_deviations(points):
+        table = spark.createDataFrame([(point,) for point in points], "x array<bigint>")
+        return [row.wide_deviation for row in with_deviation(table, "x").collect()]
+
+    points = [[-(2**60), 7], [1, 8], [2**60 + 5, 11]]
+    sums = list(map(sum, zip(*points)))
+    assert wide_deviations(points) == [sum((3 * x - total) ** 2 for x, total in zip(own, sums)) for own in points]
+    assert wide_deviations([[-(2**62)], [0], [2**62]]) == [None, 0, None]
+
+
 def test_job_agrees_with_a_dense_eigensolver(spark, tmp_path):
     given = pq.read_table(f"{sample_folder()}/embeddings.parquet")["embedding"].to_pylist()
     odd = [None, [math.nan] * 64, [None] * 64, [3e38] * 64]
