@@ -1,4 +1,4 @@
-"""Sorting all suffixes of one task's slice of texts by prefix doubling (Manber and Myers, 1993)."""
+"""Grouping the places in one task's slice of texts: by word, or by prefix doubling (Manber and Myers, 1993)."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from litlode.functions.arrays import owners_of, positions_in
+from litlode.functions.arrays import owners_of, positions_in, starts_of
 
 
 class SortedSuffixes(NamedTuple):
@@ -44,3 +44,21 @@ def sort_suffixes(texts: pa.StringArray, depth: int) -> SortedSuffixes:
     head_bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
     heads = pa.StringArray.from_buffers(len(firsts), pa.py_buffer(head_bounds), pa.py_buffer(head_bytes))
     return SortedSuffixes(heads, np.append(run_starts, len(order)), owners[order], offsets[order])
+
+
+def group_words(texts: pa.StringArray) -> SortedSuffixes:
+    """Cut texts at every space, and give each distinct word a run. A word keeps the space on either side of it."""
+    split = pc.split_pattern(texts, " ")
+    counts, words = pc.list_value_length(split).to_numpy().astype(np.int64), split.flatten().dictionary_encode()
+    codes, owners, positions = words.indices.to_numpy().astype(np.int64), owners_of(counts), positions_in(counts)
+    spaced_before, spaced_after = positions > 0, positions < counts[owners] - 1
+    starts = starts_of(pc.utf8_length(words.dictionary).to_numpy().astype(np.int64)[codes] + 1)
+    offsets = starts - starts[starts_of(counts)][owners] - spaced_before
+
+    forms = 4 * codes + 2 * spaced_before + spaced_after
+    order = np.argsort(forms, kind="stable")
+    run_starts = np.flatnonzero(np.diff(forms[order], prepend=-1))
+    firsts = order[run_starts]
+    before, after = (pc.if_else(spaced[firsts], " ", "") for spaced in (spaced_before, spaced_after))
+    heads = pc.binary_join_element_wise(before, words.dictionary.take(codes[firsts]).cast(pa.string()), after, "")
+    return SortedSuffixes(heads, np.append(run_starts, len(order)), owners[order], offsets[order])

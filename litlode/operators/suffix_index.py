@@ -1,48 +1,58 @@
 """A stored suffix index, which finds any substring of the indexed sentences without reading their text.
 
-Each task sorts the suffixes of its own sentences, so building shuffles nothing and no frequent string gathers in
-one place. Suffixes with the same first `depth` characters, their head, share a row. Rows lie in sorted Parquet
-pages, in folders by first character, so a search reads only the pages whose range can hold a term.
-
-A term up to `depth` long is a range of heads. A longer one is covered by pieces of that length: its rarest piece
-proposes places, and all the others must stand at the right distances from there.
+Sentences are cut into words that keep the spaces on both their sides. Each task lists the places of its own words,
+so no frequent word gathers in one place. Only the distinct words are shuffled, and only their suffixes are sorted.
+Suffixes with the same first `depth` characters, their head, share a row. The rows of both tables lie in sorted
+Parquet pages, in folders by first character, so a search reads only the pages whose range can hold what it needs.
+
+A term is cut at its spaces too, so that each part lies within one word. A part up to `depth` long is a range of
+heads. A longer one is covered by pieces of that length: its rarest piece proposes places in words, and all the others
+must stand at the right distances from there. The parts' places in sentences then make up the term in the same way.
 """
 
 from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlode.functions.arrays import starts_of
-from litlode.functions.suffixes import sort_suffixes
+from litlode.functions.arrays import in_segments
+from litlode.functions.suffixes import SortedSuffixes, group_words, sort_suffixes
 from litlode.operators.joins import broadcast_if_small, lookup_table
 from litlode.operators.text import SENTENCE_KEY
 from litlode.storage.scratch import checkpoint, materialize
 
-_SUFFIXES = "head string, sentence_ids array<bigint>, offsets array<int>"
-_SEGMENT_BYTES = 1 << 20
+# Names the stored form, so that an index saved in another one is built again and not misread.
+INDEX_LAYOUT = "suffixes of words"
+
+_RUNS = "head string, text_ids array<bigint>, offsets array<int>"
+_SUFFIX_SEGMENT_BYTES = 1 << 20
+_WORD_SEGMENT_BYTES = 4 << 20
 _SHELVES = 16
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False, "compression": "zstd"}
 # Parquet is given at most this many ranges to look for. More pieces share shorter beginnings, and so wider ranges.
 _MOST_RANGES = 128
+# Many beginnings this short skip too few pages to repay testing every row for each of them.
+_WIDE_RANGE_LENGTH = 2
+
 
+def _write_runs(texts: DataFrame, path: str, group: Callable[[pa.Array], SortedSuffixes], segment_bytes: int) -> None:
+    """Store the runs of places that `group` finds in each segment of (text_id, text), sorted by their heads."""
 
-def _suffix_rows(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        segments = starts_of(pc.binary_length(batch["sentence"]).to_numpy().astype(np.int64)) // _SEGMENT_BYTES
-        for _, first, count in zip(*np.unique(segments, return_index=True, return_counts=True)):
-            segment = batch.slice(first, count)
-            found = sort_suffixes(segment["sentence"], depth)
-            places = segment["sentence_id"].take(found.texts), found.offsets.astype(np.int32)
-            sentence_ids, offsets = (pa.ListArray.from_arrays(found.run_bounds, values) for values in places)
-            yield pa.record_batch({"head": found.heads, "sentence_ids": sentence_ids, "offsets": offsets})
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in in_segments(batches, segment_bytes):
+            found = group(segment["text"])
+            places = segment["text_id"].take(found.texts), found.offsets.astype(np.int32)
+            text_ids, offsets = (pa.ListArray.from_arrays(found.run_bounds, values) for values in places)
+            yield pa.record_batch({"head": found.heads, "text_ids": text_ids, "offsets": offsets})
+
+    shelved = texts.mapInArrow(runs, _RUNS).withColumn("shelf", F.ascii(F.ltrim("head")) % _SHELVES)
+    shelved.sortWithinPartitions("shelf", "head").write.options(**_SMALL_PAGES).partitionBy("shelf").parquet(path)
 
 
 def write_suffix_index(sentences: DataFrame, path: str, depth: int = 8, key: Sequence[str] = SENTENCE_KEY) -> None:
@@ -52,19 +62,58 @@ def write_suffix_index(sentences: DataFrame, path: str, depth: int = 8, key: Seq
     spark, filled = sentences.sparkSession, sentences.where("sentence != ''")
     numbered = materialize(filled.select(F.monotonically_increasing_id().alias("sentence_id"), *key, "sentence"))
     numbered.drop("sentence").write.parquet(f"{path}/sentences")
-    rows = numbered.select("sentence_id", "sentence").mapInArrow(functools.partial(_suffix_rows, depth), _SUFFIXES)
-    shelved = rows.withColumn("shelf", F.ascii("head") % _SHELVES).sortWithinPartitions("shelf", "head")
-    shelved.write.options(**_SMALL_PAGES).partitionBy("shelf").parquet(f"{path}/suffixes")
+    texts = numbered.selectExpr("sentence_id AS text_id", "sentence AS text")
+    _write_runs(texts, f"{path}/places", group_words, _WORD_SEGMENT_BYTES)
+
+    distinct = spark.read.schema(_RUNS).parquet(f"{path}/places").selectExpr("head AS text").distinct()
+    distinct.withColumn("text_id", F.monotonically_increasing_id()).write.parquet(f"{path}/words")
+    by_head = functools.partial(sort_suffixes, depth=depth)
+    _write_runs(spark.read.parquet(f"{path}/words"), f"{path}/suffixes", by_head, _SUFFIX_SEGMENT_BYTES)
     spark.range(1, numPartitions=1).select(F.lit(depth).alias("depth")).write.parquet(f"{path}/settings")
 
 
+def _cut(terms: DataFrame, shifts: str, length: str) -> DataFrame:
+    """(term, pieces, shift, piece) for each distinct term, given SQL for its `shifts` and the `length` at each."""
+    covered = terms.select("term").where("term != ''").distinct().withColumn("shifts", F.expr(shifts))
+    cut = covered.selectExpr("*", "size(shifts) AS pieces", "posexplode(shifts) AS (at, shift)")
+    return checkpoint(cut.selectExpr("term", "pieces", "shift", f"substr(term, shift + 1, {length}) AS piece"))
+
+
+def _assembled(pieces: DataFrame, runs: DataFrame) -> DataFrame:
+    """(term, text_id, start) wherever stored `runs` (piece, text_ids, offsets, skip) hold all of a term's pieces.
+
+    A run's piece begins `skip` characters after each of its offsets.
+    """
+    listed = runs.selectExpr("piece", "skip", "inline(arrays_zip(text_ids, offsets)) AS (text_id, offset)")
+    places = listed.selectExpr("piece", "text_id", "offset + skip AS offset")
+    uses = runs.groupBy("piece").agg(F.sum(F.size("offsets")).alias("uses"))
+    rarest = pieces.join(uses, "piece", "left").groupBy("term", "pieces").agg(
+        F.expr("min(struct(coalesce(uses, 0) AS uses, shift, piece)) AS rarest")
+    )
+    leads = lookup_table(rarest.where("rarest.uses > 0").select("term", "pieces", "rarest.shift", "rarest.piece"))
+
+    def proposed(which: str) -> DataFrame:
+        chosen = leads.where(which)
+        return places.join(chosen, "piece").selectExpr("term", "text_id", "offset - shift AS start", "pieces")
+
+    others = checkpoint(pieces.drop("pieces").join(leads, "term", "semi").join(leads, ["term", "shift"], "anti"))
+    needed = proposed("pieces > 1").join(broadcast_if_small(others), "term")
+    placed = needed.withColumn("offset", F.col("start") + F.col("shift"))
+    at_hand = places.join(lookup_table(others.select("piece").distinct()), "piece", "semi")
+    met = placed.join(at_hand.hint("merge"), ["text_id", "offset", "piece"], "semi")
+    confirmed = met.groupBy("term", "text_id", "start", "pieces").count().where("count = pieces - 1").drop("count")
+    return proposed("pieces = 1").union(confirmed).drop("pieces")
+
+
 class SuffixIndex:
     """The index that `write_suffix_index` stored at `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.depth = spark.read.schema("depth int").parquet(f"{path}/settings").first().depth
         self.sentences = spark.read.parquet(f"{path}/sentences")
-        self.suffixes = spark.read.schema(f"{_SUFFIXES}, shelf int").parquet(f"{path}/suffixes")
+        self.words = spark.read.schema("text_id bigint, text string").parquet(f"{path}/words")
+        self.places = spark.read.schema(f"{_RUNS}, shelf int").parquet(f"{path}/places")
+        self.suffixes = spark.read.schema(f"{_RUNS}, shelf int").parquet(f"{path}/suffixes")
 
     def _may_hold(self, pieces: DataFrame) -> Column:
         """A condition that folders and pages can be skipped by, and that every row with one of the pieces meets."""
@@ -77,45 +126,49 @@ class SuffixIndex:
             return F.lit(True)
         starts = [row.start for row in ranges.where(F.col("length") == length).collect()]
         in_a_range = functools.reduce(operator.or_, map(F.col("head").startswith, starts), F.lit(False))
-        return F.col("shelf").isin(sorted({ord(start[0]) % _SHELVES for start in starts})) & in_a_range
+        if length <= _WIDE_RANGE_LENGTH and len(starts) > _SHELVES:
+            in_a_range = F.lit(True)
+        initials = {start.lstrip(" ")[:1] for start in starts}
+        if "" in initials:
+            return in_a_range
+        return F.col("shelf").isin(sorted({ord(initial) % _SHELVES for initial in initials})) & in_a_range
 
     def runs_of(self, pieces: DataFrame) -> DataFrame:
-        """(piece, sentence_ids, offsets) for the rows that start with a stored `piece`, at most `depth` long."""
+        """(piece, text_ids, offsets) for the words' suffixes that start with a stored `piece`, at most `depth` long."""
         lengths = "explode(sequence(1, length(head))) AS length"
         beginnings = self.suffixes.where(self._may_hold(pieces)).selectExpr("*", lengths)
         wanted = lookup_table(pieces.select("piece").distinct())
-        return beginnings.selectExpr("left(head, length) AS piece", "sentence_ids", "offsets").join(wanted, "piece")
+        return beginnings.selectExpr("left(head, length) AS piece", "text_ids", "offsets").join(wanted, "piece")
 
-    def occurrences(self, terms: DataFrame) -> DataFrame:
-        """(term, sentence_id, start) for every place where a distinct `term` starts. Null and empty ones have none."""
+    def _words_with(self, parts: DataFrame) -> DataFrame:
+        """(piece, head, skip) for each place in a word, the `head`, at which a `piece` of any length starts."""
         last_shift = f"greatest(length(term) - {self.depth}, 0)"
         shifts = f"transform(sequence(0, length(term) - 1, {self.depth}), at -> least(at, {last_shift}))"
-        covered = terms.select("term").where("term != ''").distinct().withColumn("shifts", F.expr(shifts))
-        cut = covered.selectExpr("term", "size(shifts) AS pieces", "explode(shifts) AS shift")
-        pieces = checkpoint(cut.withColumn("piece", F.expr(f"substr(term, shift + 1, {self.depth})")))
-
-        runs = materialize(self.runs_of(pieces))
-        places = runs.selectExpr("piece", "inline(arrays_zip(sentence_ids, offsets)) AS (sentence_id, offset)")
-        uses = runs.groupBy("piece").agg(F.sum(F.size("offsets")).alias("uses"))
-        rarest = pieces.join(uses, "piece", "left").groupBy("term", "pieces").agg(
-            F.expr("min(struct(coalesce(uses, 0), shift, piece)) AS rarest")
-        )
-        proposed = places.join(lookup_table(rarest.select("term", "pieces", "rarest.shift", "rarest.piece")), "piece")
-        starts = proposed.selectExpr("term", "sentence_id", "offset - shift AS start", "pieces")
+        pieces = _cut(parts.selectExpr("piece AS term"), shifts, str(self.depth))
+        found = _assembled(pieces, materialize(self.runs_of(pieces)).withColumn("skip", F.lit(0)))
+        spelt = found.join(self.words, "text_id")
+        return checkpoint(spelt.selectExpr("term AS piece", "text AS head", "start AS skip"))
 
-        needed = starts.where("pieces > 1").join(broadcast_if_small(pieces.drop("pieces")), "term")
-        placed = needed.withColumn("offset", F.col("start") + F.col("shift"))
-        met = placed.join(places.hint("merge"), ["sentence_id", "offset", "piece"], "semi")
-        confirmed = met.groupBy(*starts.columns).count().where("count = pieces").drop("count")
-        return starts.where("pieces = 1").union(confirmed).drop("pieces")
+    def occurrences(self, terms: DataFrame) -> DataFrame:
+        """(term, sentence_id, start) for every place where a distinct `term` starts. Null and empty ones have none."""
+        shifts = "filter(sequence(0, greatest(length(term) - 2, 0)), at -> at = 0 OR substr(term, at + 1, 1) = ' ')"
+        parts = _cut(terms, shifts, "coalesce(get(shifts, at + 1) + 1, length(term)) - shift")
+        words = self._words_with(parts)
+        nearby = self.places.where(self._may_hold(words.selectExpr("head AS piece")))
+        runs = materialize(nearby.join(broadcast_if_small(words), "head").drop("head", "shelf"))
+        found = _assembled(parts, runs).withColumnRenamed("text_id", "sentence_id")
+        if parts.where("term = ' '").isEmpty():
+            return found
+        # A lone space is the only string that two neighbouring words both hold.
+        return found.where("term != ' '").union(found.where("term = ' '").distinct())
 
     def search(self, terms: DataFrame) -> DataFrame:
         """One row per term and sentence that holds it literally, with its `first_offset` and its `occurrences`.
 
         Offsets count code points from 0, and overlapping occurrences all count.
         """
-        hits = self.occurrences(terms).groupBy("term", "sentence_id").agg(
+        hits = self.occurrences(terms).repartition("sentence_id").groupBy("term", "sentence_id").agg(
             F.min("start").alias("first_offset"), F.count("*").cast("int").alias("occurrences")
         )
-        named = self.sentences.join(lookup_table(hits), "sentence_id")
+        named = self.sentences.join(hits, "sentence_id")
         return named.select("term", *self.sentences.columns[1:], "first_offset", "occurrences")

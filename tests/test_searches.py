@@ -86,6 +86,19 @@ def test_the_index_finds_every_substring_and_nothing_across_sentences(
     assert_same_rows(found, [(term, at, places[0], len(places)) for term, at, places in hits if places])
 
 
+def test_a_repeated_word_has_its_suffixes_stored_once_and_spaces_still_match_exactly(spark, tmp_path):
+    sentences = ["heart failure of the heart"] * 200 + [" ", "   ", " a  b ", "a", "é 🙂 é 🙂 é"]
+    table = spark.createDataFrame(list(enumerate(sentences)), "number int, sentence string")
+    write_suffix_index(table, f"{tmp_path}/index", key=["number"])
+    index = SuffixIndex(spark, f"{tmp_path}/index")
+    assert sum(len(row.offsets) for row in index.suffixes.collect()) < 100
+
+    terms = [" ", "  ", "   ", " a", "a ", "a  b", " heart", "heart ", "rt failure of t", "the failure", "é 🙂 é", "a"]
+    hits = [(term, at, substring_places(term, sentence)) for term in terms for at, sentence in enumerate(sentences)]
+    found = index.search(column(spark, "term", terms))
+    assert_same_rows(found, [(term, at, places[0], len(places)) for term, at, places in hits if places])
+
+
 def test_an_empty_index_and_an_empty_search_find_nothing(spark, tmp_path):
     write_suffix_index(column(spark, "sentence", []).selectExpr("1 AS number", "*"), f"{tmp_path}/i", key=["number"])
     for terms in ([], ["a"]):
