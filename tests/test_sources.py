@@ -54,6 +54,14 @@ def test_a_file_that_vanished_after_listing_has_null_content(spark, tmp_path):
     assert_same_rows(read_files(write_files(tmp_path, {"here": b"x"}), listing), [("here", b"x"), ("gone", None)])
 
 
+def test_each_task_reads_one_stretch_of_the_tree_in_order(spark, tmp_path):
+    contents = {f"{min(at % 9, 4)}/{at}": str(at).encode() * (at % 3) for at in range(600)}
+    root = write_files(tmp_path, contents)
+    rows = read_files(root, list_files(spark, root)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert [(row.path, row.content) for row in rows] == sorted(contents.items())
+    assert len({row.task for row in rows if row.path.startswith("4/")}) > 1
+
+
 def test_every_article_of_a_tree_is_ingested_or_quarantined(spark, odd, tmp_path):
     work_dir = str(tmp_path / "work")
     paragraphs = articles.ingest_articles(spark, write_archive(tmp_path / "tree", odd), work_dir)
