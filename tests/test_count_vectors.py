@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from litlode.models.count_vectors import CountFactors, fit_count_vectors
+from litlode.models.count_vectors import CountFactors, fit_count_vectors, neighbour_counts
 from litlode.models.low_rank import TiledMatrix, randomized_svd
 from litlode.plans import words
 from litlode.plans.stages import MiningRun
@@ -37,6 +37,19 @@ def test_the_tiled_factorisation_finds_the_leading_singular_vectors(spark, nothi
     assert np.abs(found.T @ vectors[:, :4]) == pytest.approx(np.eye(4), abs=1e-4)
 
 
+def test_neighbours_are_counted_exactly_without_a_row_for_each_pair_in_the_text(spark, monkeypatch):
+    monkeypatch.setattr("litlode.models.count_vectors._COUNTED_BYTES", 200)
+    monkeypatch.setattr("litlode.models.count_vectors._HELD_PAIRS", 14)
+    draw, known = random.Random(0), ["a", "A", "é", "", "."]
+    lines = [draw.choices([*known, f"rare{at}"], k=draw.randrange(12)) for at in range(200)] + [["unknown"] * 40]
+    indexes = spark.createDataFrame(list(enumerate(known)), "index bigint, word string")
+    counts = neighbour_counts(corpus_of(spark, [*lines, None, [None, "a"]]), indexes, window=5)
+
+    _, together = quality.context_counts(lines)
+    assert_same_rows(counts, [(*at, together[known[at[0]], known[at[1]]]) for at in np.ndindex(5, 5)])
+    assert "posexplode" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_of_a_small_vocabulary_keep_all_angles_of_its_weighted_counts(spark, nothing_is_small):
     draw = random.Random(0)
     topics = [["a", "A", "b", "."], ["c", "d", "é", ".", ""], ["e", "f", "a"]]
