@@ -10,7 +10,7 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +61,12 @@ def predict_future_links(mentions: DataFrame, cutoff_year: int = 2011, training_
     examples = checkpoint(
         _candidates(oldest, recent).select(as_vector, F.col("linked_later").cast("double").alias("label"))
     )
-    rows = _candidates(earlier, later).withColumn("features", as_vector)
+    rows = _candidates(earlier, later)
     if is_learned := examples.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=1e-3, maxIter=20).fit(examples)
-        scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        # The model itself would bring its session to the tasks, which fails once that has observed any metric.
+        margin = sum(F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+        scored = rows.withColumn("score", 1 / (1 + F.exp(-(margin + model.intercept))))
     else:
         log.warning("The articles up to %d give nothing to learn from; pairs are ranked by their bridges", cutoff_year)
         scored = rows.withColumn("score", F.expr("bridges / (bridges + 1)"))

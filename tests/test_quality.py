@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from litlode.models import embeddings, link_prediction, taggers, word_kinds
 from litlode.operators.contexts import merge_term_units
@@ -137,6 +139,12 @@ def test_future_links_are_ranked_better_than_chance(spark, measure, sample, tmp_
     assert reported.is_learned and reported.auc == pytest.approx(auc, abs=0.01)
 
 
+def test_future_links_are_ranked_in_a_session_that_has_observed_metrics(spark, sample):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert graph.predict_future_links(session, sample.data_dir).where("score > 0 AND score < 1").count() > 0
+
+
 def test_a_ranking_with_nothing_to_learn_from_says_so(spark, caplog):
     terms = [("a", "chemical", "zn"), ("a", "protein", "renin"), ("b", "protein", "renin"), ("b", "disease", "gout")]
     mentions = spark.createDataFrame(terms, ["path", "kind", "term"]).selectExpr("*", "0 para_idx", "2000 pub_year")
