@@ -1,5 +1,6 @@
 """Refreshing a mining run after its files have changed."""
 
+import hashlib
 import os
 from collections import Counter
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 
 from litlode.plans import mining, tracked_run
 from litlode.plans.tracked_run import TrackedRun
+from litlode.sources.archive import FolderArchive
 from litlode.storage.workspace import Workspace
 from tests.brute_force import text
 from tests.brute_force.articles import is_article, paragraphs
@@ -74,6 +76,24 @@ def test_a_refresh_equals_a_fresh_run_and_redoes_only_what_changed(spark, odd, t
     assert not parsed and stored == {path: path.stat().st_mtime_ns for path in work.rglob("*")}
 
 
+@pytest.mark.parametrize("trust_times", [False, True])
+def test_a_new_file_is_read_once_for_its_digest_and_its_paragraphs(spark, tmp_path, monkeypatch, trust_times):
+    run, opened, read = TrackedRun(Workspace(spark)), [], FolderArchive.read_listed
+
+    def watched(tree, listing):
+        opened.extend(row.path for row in listing.select("path").collect())
+        return read(tree, listing)
+
+    monkeypatch.setattr(FolderArchive, "read_listed", watched)
+    # The cut file is made up for the test.
+    files = {"a.nxml": article("zn renin gout"), "cut.nxml": b"<cut", "empty.nxml": b""}
+    run.refresh(write_files(tmp_path, files), None, trust_times=trust_times)
+    assert sorted(opened) == sorted(files)
+    recorded = {row.path: (row.size_bytes, bytes(row.digest)) for row in run.manifest().collect()}
+    assert recorded == {path: (len(content), hashlib.sha256(content).digest()) for path, content in files.items()}
+    assert_same_rows(run.articles().accepted.select("path", "paragraphs"), [("a.nxml", ["zn renin gout"])])
+
+
 def test_a_new_thesaurus_mines_the_stored_paragraphs_again(spark, odd, tmp_path, parsed, nothing_is_small):
     run, archive = TrackedRun(Workspace(spark)), f"{odd.data_dir}/article_files.parquet"
     write_files(tmp_path, {"terms.json": b'{"chemicals": ["dose"], "proteins": ["albumin"], "diseases": ["fever"]}'})
