@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from litlode import cli
-from litlode.models.embeddings import load_or_fit_embeddings
+from litlode import cli, session
+from litlode.models.embeddings import fit_embeddings, load_or_fit_embeddings
 from litlode.plans import mining
 from litlode.plans.inputs import Inputs
 from litlode.plans.stages import MiningRun, readable_paragraphs
@@ -127,6 +127,19 @@ def test_every_skip_gram_job_trains_as_many_replicas_as_asked(spark, odd, tmp_pa
         cli.main([job, *arguments, "--replicas=37"])
 
 
+@pytest.mark.parametrize(("cores", "words", "replicas"), [(4, 900, 8), (12, 900, 12), (64, 200, 20), (64, 30, 8)])
+def test_skip_gram_uses_every_core_that_has_enough_text_to_learn_from(spark, monkeypatch, cores, words, replicas):
+    def refuse(trainer, corpus):
+        raise InterruptedError(f"{trainer.getNumPartitions()} replicas")
+
+    monkeypatch.setattr("pyspark.ml.feature.Word2Vec.fit", refuse)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+    own = spark.newSession()
+    own.conf.set(session.REPLICA_WORDS.key, 10)
+    with pytest.raises(InterruptedError, match=f"^{replicas} replicas"):
+        fit_embeddings(own.range(words, numPartitions=2).selectExpr("array('usual', concat('rare', id)) AS words"))
+
+
 def test_skipped_articles_count_once_however_often_they_are_parsed(spark, odd):
     workspace = Workspace(spark)
     with readable_paragraphs(workspace, Inputs(spark, odd.data_dir).article_files()) as paragraphs:
