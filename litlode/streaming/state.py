@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# A worker holds the state of every key that it has seen until enough output rows fill a batch. So a key whose row stays
+# gives a row too, which is dropped again.
+_NO_TAKEOVER = pd.DataFrame({"old": [None], "new": [None]}, dtype=object)
 
 
 def microseconds(time: str) -> Column:
@@ -23,6 +26,8 @@ def _keep_least(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     if held_rank is None or rank < list(held_rank):
         state.update((rank, row))
         yield pd.DataFrame({"old": [held_row], "new": [row]}, dtype=object)
+    else:
+        yield _NO_TAKEOVER
 
 
 def takeovers(stream: DataFrame, key: Sequence[str], rank: Sequence[Column]) -> DataFrame:
@@ -35,5 +40,5 @@ def takeovers(stream: DataFrame, key: Sequence[str], rank: Sequence[Column]) ->
     offers = stream.select(*key, F.array(*rank).cast("array<bigint>").alias("rank"), row.alias("row"))
     changes = offers.groupBy(*key).applyInPandasWithState(
         _keep_least, "old string, new string", "rank array<bigint>, row string", "update", GroupStateTimeout.NoTimeout
-    )
+    ).where("new IS NOT NULL")
     return changes.select([F.from_json(name, stream.schema, _EXACT_TIMES).alias(name) for name in changes.columns])
