@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
+from litlode.functions import lattice
 from litlode.functions.lattice import best_path, posterior, run_probabilities
 
 
@@ -64,6 +65,20 @@ def test_chains_that_are_cut_into_pieces_agree_with_the_plain_recursion(lengths,
     assert model.pairs.sum() == pytest.approx(sum(lengths) - len(lengths))
 
 
+@pytest.mark.parametrize("one_model", [True, False])
+def test_short_chains_are_decoded_with_one_choice_per_token_however_many_labels(monkeypatch, one_model):
+    block, choices, choose = random_block(0, [1, 12, 30] * 40, 20, 1.0, one_model), [], lattice._first_best
+    alone = [best_path(own, trans[:, :, None], np.array(own.shape[1:]))[0] for _, _, own, trans in chains_of(*block)]
+
+    def counted(onward, moves):
+        choices.append(onward.shape[1])
+        return choose(onward, moves)
+
+    monkeypatch.setattr(lattice, "_first_best", counted)
+    assert list(best_path(*block)[0]) == list(np.concatenate(alone))
+    assert sum(choices) == block[2].sum()
+
+
 def test_a_tie_at_the_first_token_decides_a_whole_long_chain():
     path, _ = best_path(np.zeros((2, 20_000)), -np.eye(2)[:, :, None], np.array([20_000]))
     assert list(path) == [0, 1] * 10_000
